@@ -11,6 +11,8 @@ from creditloom.functions.sql import mapped, one_of, with_columns
 
 STATEMENT_KEY = ("account_id", "statement_date")
 IS_REVOLVING = one_of("credit_line_type", ("revolving", "loc"))
+# A statement shows a conversion factor if a default followed it while part of its limit was undrawn.
+CONVERSION_OBSERVED = "ead_ratio IS NOT NULL AND credit_limit > current_balance"
 POSTED_TRANSACTIONS = "filter(transactions, entry -> entry.posted_on IS NOT NULL AND entry.amount IS NOT NULL)"
 
 TREND_MONTHS = (3, 6, 12)

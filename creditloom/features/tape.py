@@ -52,7 +52,7 @@ def origination_features(as_of: date) -> Features:
         "dti_installment": feature(ratio("12 * installment", "annual_inc"), "installment", "annual_inc"),
         "loan_to_income": feature(ratio("loan_amnt", "annual_inc"), "loan_amnt", "annual_inc"),
         "fico_avg": feature("(fico_range_low + fico_range_high) / 2", "fico_range_low", "fico_range_high"),
-        "credit_utilization_amount": feature("revol_bal", "revol_bal"),
+        "credit_utilization_amount": feature("revol_bal", "revol_bal", "revol_util"),
         "credit_history_length": feature(f"datediff({literal(as_of)}, earliest_cr_line) / 365.25D", "earliest_cr_line"),
         "high_risk_grade": feature(flag(one_of("grade", HIGH_RISK_GRADES)), "grade"),
     }

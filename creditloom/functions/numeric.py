@@ -1,5 +1,7 @@
 """Arithmetic that keeps nulls null, never fails on a zero divisor and rounds money exactly."""
 
+from decimal import Decimal
+
 from creditloom.functions.sql import holds, literal
 
 # Wide enough for any summed amount, with room for the six decimals of an amount times a probability.
@@ -30,11 +32,12 @@ def clip(value: str, low: float, high: float) -> str:
 def rounded_ratio(part: str, whole: str, places: int, factor: int = 1) -> str:
     """``factor * part / whole`` of integers or decimals, rounded with halves away from zero.
 
-    Integer division decides the last digit, so no intermediate quotient is ever rounded.
+    An exact remainder decides the last digit, so no intermediate quotient is ever rounded.
     """
-    top, bottom = f"CAST({part} AS {_EXACT})", f"CAST({whole} AS {_EXACT})"
-    units = f"(abs({top}) * {2 * factor * 10**places} + abs({bottom})) div nullif(abs({bottom}) * 2, 0)"
-    return f"(int(sign({top}) * sign({bottom})) * ({units}) / {10**places}D)"
+    scaled, divisor = f"CAST({part} AS {_EXACT}) * {factor * 10**places}", f"nullif(CAST({whole} AS {_EXACT}), 0)"
+    pushed_out = f"({scaled} + abs({divisor}) * if({part} < 0, -0.5, 0.5))"
+    units = f"CAST(({pushed_out} - {pushed_out} % {divisor}) / {divisor} AS DECIMAL(30, 0))"
+    return f"double({units} * {Decimal(1).scaleb(-places):f})"
 
 
 def rounded_percent(part: str, whole: str) -> str:

@@ -1,17 +1,20 @@
 """Looking rows up in a table of any size when a few keys may hold most of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.sql import one_of, quote, struct_of, with_columns
+from creditloom.functions.sql import literal, one_of, quote, struct_of, with_columns
 
 SMALL_INPUT_BYTES = 16 * 2**20
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 64 * 2**20
 HOT_KEY_SHARE = 0.001
 HOT_KEY_SAMPLE = 1_000_000
+# Salts land on tasks at random, so it takes many more salts than tasks to even them out.
+SALTS_PER_TASK = 128
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -26,24 +29,30 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """A shuffle join that splits the keys holding more than ``HOT_KEY_SHARE`` of ``rows``.
+    """A shuffle join that splits each key holding more than ``HOT_KEY_SHARE`` of ``rows``, in proportion to its share.
 
     The salt is a hash of the row, so a task that is run again sends every row to the same place.
     """
     key = f"xxhash64({', '.join(f'string({quote(name)})' for name in on)})"
-    is_hot = one_of(key, _hot_values(rows, key))
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = with_columns(rows, _salt=f"if({is_hot}, pmod(hash({struct_of(rows.columns)}), {ways}), 0)")
-    copies = with_columns(table, _salt=f"explode(sequence(0, if({is_hot}, {ways - 1}, 0)))")
+    shares = _hot_values(rows, key)
+    if not shares:
+        return rows.join(table, list(on), how)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = [math.ceil(share * tasks * SALTS_PER_TASK) for share in shares.values()]
+    salts = f"map_from_arrays({literal(list(shares))}, {literal(counts)})[{key}]"
+    is_hot = one_of(key, shares)
+    spread = with_columns(rows, _salt=f"if({is_hot}, pmod(hash({struct_of(rows.columns)}), {salts}), 0)")
+    copies = with_columns(table, _salt=f"explode(sequence(0, if({is_hot}, {salts} - 1, 0)))")
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_values(rows: DataFrame, value: str) -> list[int]:
-    """At most ``1 / HOT_KEY_SHARE`` values, judged on a sample. A miss costs balance, never rows."""
-    size = rows.count()
-    fraction = min(1.0, HOT_KEY_SAMPLE / max(size, 1))
-    counts = rows.selectExpr(f"{value} AS value").sample(fraction, seed=0).groupBy("value").count()
-    return [row.value for row in counts.where(f"count > {HOT_KEY_SHARE * size * fraction}").collect()]
+def _hot_values(rows: DataFrame, value: str) -> dict[int, float]:
+    """The shares of at most ``1 / HOT_KEY_SHARE`` values, judged on a sample. A miss costs balance, never rows."""
+    size = max(rows.count(), 1)
+    sampled = min(size, HOT_KEY_SAMPLE)
+    counts = rows.selectExpr(f"{value} AS value").sample(sampled / size, seed=0).groupBy("value").count()
+    hot = counts.where(f"count > {HOT_KEY_SHARE * sampled}").collect()
+    return {found: count / sampled for found, count in sorted(hot, key=lambda row: -row["count"])}
 
 
 def _input_bytes(df: DataFrame) -> int:

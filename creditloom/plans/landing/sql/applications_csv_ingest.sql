@@ -24,9 +24,13 @@ SELECT line_id,
     cells[list_position(names, 'loan_intent')] AS loan_intent,
     cells[list_position(names, 'loan_grade')] AS loan_grade,
     try_cast(regexp_extract(cells[list_position(names, 'loan_amnt')], '^-?[0-9]+$') AS BIGINT) AS loan_amnt,
-    try_cast(regexp_extract(cells[list_position(names, 'loan_int_rate')], '^-?[0-9]+(\.[0-9]+)?$') AS DOUBLE) AS loan_int_rate,
+    nullif(try_cast(
+        regexp_extract(cells[list_position(names, 'loan_int_rate')], '^-?[0-9]+(\.[0-9]+)?$') AS DOUBLE
+    ), 'inf') AS loan_int_rate,
     cells[list_position(names, 'loan_status')] AS loan_status,
-    try_cast(regexp_extract(cells[list_position(names, 'loan_percent_income')], '^-?[0-9]+(\.[0-9]+)?$') AS DOUBLE) AS loan_percent_income,
+    nullif(try_cast(
+        regexp_extract(cells[list_position(names, 'loan_percent_income')], '^-?[0-9]+(\.[0-9]+)?$') AS DOUBLE
+    ), 'inf') AS loan_percent_income,
     cells[list_position(names, 'cb_person_default_on_file')] AS cb_person_default_on_file,
     try_cast(regexp_extract(cells[list_position(names, 'cb_person_cred_hist_length')], '^-?[0-9]+$') AS BIGINT) AS cb_person_cred_hist_length
 FROM matched

@@ -17,13 +17,21 @@ WITH lines AS (
     WHERE header.line_no = 1 AND line.line_no > 1 AND len(line.fields) = len(header.fields)
 )
 SELECT line_id,
-    try_cast(regexp_extract(cells[list_position(names, 'loan_amnt')], '^-?[0-9]+(\.[0-9]+)?$') AS DOUBLE) AS loan_amnt,
-    try_cast(regexp_extract(cells[list_position(names, 'funded_amnt')], '^-?[0-9]+(\.[0-9]+)?$') AS DOUBLE) AS funded_amnt,
-    try_cast(regexp_extract(cells[list_position(names, 'int_rate')], '^-?[0-9]+(\.[0-9]+)?$') AS DOUBLE) AS int_rate,
+    nullif(try_cast(
+        regexp_extract(cells[list_position(names, 'loan_amnt')], '^-?[0-9]+(\.[0-9]+)?$') AS DOUBLE
+    ), 'inf') AS loan_amnt,
+    nullif(try_cast(
+        regexp_extract(cells[list_position(names, 'funded_amnt')], '^-?[0-9]+(\.[0-9]+)?$') AS DOUBLE
+    ), 'inf') AS funded_amnt,
+    nullif(try_cast(
+        regexp_extract(cells[list_position(names, 'int_rate')], '^-?[0-9]+(\.[0-9]+)?$') AS DOUBLE
+    ), 'inf') AS int_rate,
     cells[list_position(names, 'grade')] AS grade,
     cells[list_position(names, 'loan_status')] AS loan_status,
     cells[list_position(names, 'emp_title')] AS emp_title,
-    try_cast(regexp_extract(cells[list_position(names, 'annual_inc')], '^-?[0-9]+(\.[0-9]+)?$') AS DOUBLE) AS annual_inc,
+    nullif(try_cast(
+        regexp_extract(cells[list_position(names, 'annual_inc')], '^-?[0-9]+(\.[0-9]+)?$') AS DOUBLE
+    ), 'inf') AS annual_inc,
     try_strptime(
         regexp_extract(cells[list_position(names, 'issue_d')], '^(\d{4}-\d\d-\d\d|[A-Z][a-z]{2}-\d{4})$'),
         ['%Y-%m-%d', '%b-%Y']

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.features.credit_lines import distinct_statements
+from creditloom.features.credit_lines import CONVERSION_OBSERVED, distinct_statements
 from creditloom.functions.dates import month_index, month_label
 from creditloom.functions.numeric import denoised, ratio
 from creditloom.functions.sql import holds, literal, mapped, named, with_columns
+from creditloom.models.targets import TARGETS
 from creditloom.operators.evaluation import population_stability
 from creditloom.plans.monitoring.validation import IS_LABELLED
-from creditloom.settings import DEFAULTS, Settings
+from creditloom.settings import DEFAULTS, Periods, Settings
 from creditloom.sources.schemas import TAPE_NUMBERS
 from creditloom.sources.tables import read_table, read_tables
 
@@ -50,7 +51,7 @@ def monitoring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         average_lgd="avg(loss_rate)",
         recovery_rate="1 - avg(loss_rate)",
     )
-    could_draw = "FILTER (WHERE ead_ratio IS NOT NULL AND credit_limit > current_balance)"
+    could_draw = f"FILTER (WHERE {CONVERSION_OBSERVED})"
     statements = monthly_metrics(
         distinct_statements(lines),
         "statement_date",
@@ -65,7 +66,16 @@ def monitoring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift_psi(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how far each origination number has drifted between the base year and the loans issued since."""
-    tape = read_table(spark, data_dir, "loan_tape")
-    start, cutoff = literal(settings.periods.drift_base_start), literal(settings.periods.scoring_start)
-    base = tape.where(f"issue_d >= {start} AND issue_d < {cutoff}")
-    return population_stability(base, tape.where(f"issue_d >= {cutoff}"), TAPE_NUMBERS)
+    periods = _base_and_since(read_table(spark, data_dir, "loan_tape"), "issue_d", settings.periods)
+    return population_stability(*periods, TAPE_NUMBERS)
+
+
+def score_drift_psi(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure how far the default, loss and exposure scores have drifted between the base year and the cuts since."""
+    periods = _base_and_since(read_table(spark, data_dir, "scored_loans"), "fecha_corte", settings.periods)
+    return population_stability(*periods, [target.score for target in TARGETS])
+
+
+def _base_and_since(df: DataFrame, day: str, periods: Periods) -> tuple[DataFrame, DataFrame]:
+    start, cutoff = literal(periods.drift_base_start), literal(periods.scoring_start)
+    return df.where(f"{day} >= {start} AND {day} < {cutoff}"), df.where(f"{day} >= {cutoff}")

@@ -7,6 +7,7 @@ from creditloom.functions import measures as m
 from creditloom.functions.dates import Calendar
 from creditloom.functions.numeric import percent, total
 from creditloom.functions.sql import named, record, rows_of, with_columns
+from creditloom.operators.aggregation import roll_up, summarize
 from creditloom.operators.dedupe import latest_per_key
 from creditloom.operators.joins import lookup
 from creditloom.operators.reshape import ALL
@@ -32,15 +33,15 @@ _PERIODS = rows_of(
 def period_totals(loans: DataFrame, calendar: Calendar = DEFAULTS.calendar) -> DataFrame:
     """The book by month, quarter and year. Balances do not add up over time, so they are those of the last cut."""
     book = active_book(loans).where(calendar.contains("id_fecha"))
-    cuts = book.groupBy(*named(id_fecha_cierre="id_fecha")).agg(
-        *named(
-            prestamos_cierre=m.LOANS,
-            saldo_pendiente=m.BALANCE,
-            perdida_esperada=m.EXPECTED_LOSS,
-            provision_constituida=m.PROVISIONS,
-            tasa_default_pct=m.DEFAULT_PCT_UNROUNDED,
-            par_30_pct=percent(m.balance_at_risk(30), m.BALANCE),
-        )
+    cuts = summarize(
+        with_columns(book, id_fecha_cierre="id_fecha"),
+        ["id_fecha_cierre"],
+        prestamos_cierre=m.LOANS,
+        saldo_pendiente=m.BALANCE,
+        perdida_esperada=m.EXPECTED_LOSS,
+        provision_constituida=m.PROVISIONS,
+        tasa_default_pct=m.DEFAULT_PCT_UNROUNDED,
+        par_30_pct=percent(m.balance_at_risk(30), m.BALANCE),
     )
     cuts = with_columns(cuts, month=dates.key_month_index("id_fecha_cierre")).selectExpr(_PERIODS, "* EXCEPT (month)")
     closings = latest_per_key(cuts, ["nivel", "periodo"], ["id_fecha_cierre"])
@@ -64,24 +65,17 @@ def _loans_per_period(book: DataFrame) -> DataFrame:
 
 def hierarchy_totals(book: DataFrame, hierarchies: dict[str, tuple[str, ...]]) -> DataFrame:
     """Per cut date, the totals of every node of each hierarchy, from the root at ``profundidad`` 0 downward."""
-    levels = range(1, max(map(len, hierarchies.values())) + 1)
-    nodes = rows_of(
-        record(
-            jerarquia=f"'{name}'",
-            profundidad=str(depth),
-            **{f"nivel_{level}": path[level - 1] if level <= depth else "string(NULL)" for level in levels},
-        )
-        for name, path in hierarchies.items()
-        for depth in range(len(path) + 1)
-    )
-    node = ("jerarquia", "profundidad", *(f"nivel_{level}" for level in levels))
-    return book.selectExpr("*", nodes).groupBy("id_fecha", *node).agg(
-        *named(
-            total_prestamos=m.LOANS,
-            saldo_pendiente=m.BALANCE,
-            perdida_esperada=total("perdida_esperada"),
-            tasa_default_pct=m.DEFAULT_PCT_UNROUNDED,
-        )
+    sums = {"n_rows": m.ROWS, "defaults": m.DEFAULTS, "balance": m.BALANCE, "loss": total("perdida_esperada")}
+    levels = range(max(map(len, hierarchies.values())))
+    return roll_up(book, ["id_fecha"], hierarchies, "numero_prestamo", sums).selectExpr(
+        "id_fecha",
+        "hierarchy AS jerarquia",
+        "size(node) AS profundidad",
+        *(f"get(node, {level}) AS nivel_{level + 1}" for level in levels),
+        "n_distinct AS total_prestamos",
+        "balance AS saldo_pendiente",
+        "loss AS perdida_esperada",
+        f"{percent('defaults', 'n_rows')} AS tasa_default_pct",
     )
 
 

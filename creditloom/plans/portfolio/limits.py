@@ -5,23 +5,27 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.dates import key_year
+from creditloom.functions.measures import BALANCE
 from creditloom.functions.numeric import percent, percent_above, ratio, total
 from creditloom.functions.sql import named, with_columns
-from creditloom.functions.windows import grand_total
+from creditloom.functions.windows import grand_total, ranking, to_date
 from creditloom.operators.joins import lookup
 from creditloom.operators.reshape import at_position, melt
 from creditloom.plans.warehouse.views import month_end_book
 from creditloom.settings import DEFAULTS, Settings
 from creditloom.sources.tables import read_tables
 
+LARGEST_BORROWERS = 20
+
 
 def exposure_shares(book: DataFrame, limits: Mapping[str, float]) -> DataFrame:
     """Per cut date, each label's share of the exposure in the columns that ``limits`` names, against the limit.
 
     Rows without a label count in the total but form no group.
     """
-    labels = melt(book, list(limits), ["id_fecha", "exposicion_en_default"], "string")
-    groups = labels.groupBy("id_fecha", "position", "value").agg(*named(exposure=total("exposicion_en_default")))
+    cells = book.groupBy("id_fecha", *limits).agg(*named(exposure=total("exposicion_en_default")))
+    labels = melt(cells, list(limits), ["id_fecha", "exposure"], "string").repartition("id_fecha")
+    groups = labels.groupBy("id_fecha", "position", "value").agg(*named(exposure="sum(exposure)"))
     shared = with_columns(groups, whole=grand_total("exposure", ["id_fecha", "position"])).where("value IS NOT NULL")
     breaches = ", ".join(percent_above("exposure", "whole", limit) for limit in limits.values())
     return shared.select(
@@ -37,6 +41,25 @@ def exposure_shares(book: DataFrame, limits: Mapping[str, float]) -> DataFrame:
     )
 
 
+def largest_exposures(book: DataFrame, customers: DataFrame, top: int = LARGEST_BORROWERS) -> DataFrame:
+    """Per cut date, the ``top`` borrowers by balance across all their versions, with their shares of the book.
+
+    Rows of unknown customers count in the book but rank nowhere.
+    """
+    holdings = lookup(book, customers.select("id_cliente", "codigo_cliente"), ["id_cliente"], "inner")
+    borrowers = holdings.groupBy("id_fecha", "codigo_cliente").agg(*named(balance=BALANCE))
+    # Spark applies a filter on a row number before the shuffle too, so each task sends on only its own top rows.
+    leaders = with_columns(borrowers, ranking=ranking("balance DESC, codigo_cliente", ["id_fecha"])).where(f"ranking <= {top}")
+    return leaders.join(book.groupBy("id_fecha").agg(*named(whole=BALANCE)), "id_fecha").selectExpr(
+        "id_fecha",
+        "ranking",
+        "codigo_cliente",
+        "double(balance) AS saldo_pendiente",
+        f"{percent('balance', 'whole')} AS share_pct",
+        f"{percent(to_date('balance', 'ranking', ['id_fecha']), 'whole')} AS cumulative_share_pct",
+    )
+
+
 def risk_adjusted_returns(book: DataFrame, by: str) -> DataFrame:
     """Yearly return on economic capital after expected loss, from the means of a month-end book's totals.
 
@@ -69,6 +92,12 @@ def concentration_limits(spark: SparkSession, data_dir: str, settings: Settings
     return exposure_shares(book, {"region": settings.limits.region_share, "producto": settings.limits.product_share})
 
 
+def largest_borrowers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List each month-end's twenty largest borrowers and the share of the book that depends on them."""
+    loans, customers = read_tables(spark, data_dir, "fact_prestamos", "dim_cliente")
+    return largest_exposures(month_end_book(loans, settings.calendar), customers)
+
+
 def raroc_by_business_line(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure each business line's yearly risk-adjusted return on capital and its unexpected loss."""
     loans, products = read_tables(spark, data_dir, "fact_prestamos", "dim_producto_credito")

@@ -10,6 +10,7 @@ from creditloom.functions.numeric import percent, ratio, total
 from creditloom.functions.sql import literal, named, record, with_columns
 from creditloom.functions.windows import share_of_total
 from creditloom.operators.dimensions import with_version_on
+from creditloom.operators.joins import lookup
 from creditloom.plans.warehouse.facts import monthly_panel
 from creditloom.plans.warehouse.views import month_end_book
 from creditloom.session import materialize
@@ -85,6 +86,27 @@ def roll_rates(loans: DataFrame, calendar: Calendar = DEFAULTS.calendar) -> Data
     )
 
 
+def grade_migrations(loans: DataFrame, scale: DataFrame, calendar: Calendar = DEFAULTS.calendar) -> DataFrame:
+    """Per year, how the loans of each internal grade at its start are graded at its end.
+
+    A loan that is no longer on the book by then has ``EXITED``. A year without December rows is not reported.
+    """
+    decembers = monthly_panel(loans.where(f"{dates.key_month('id_fecha')} = 12"), calendar, "id_riesgo", "estado_prestamo")
+    graded = with_columns(
+        lookup(decembers.where(m.IS_ACTIVE), scale.select("id_riesgo", "grado_interno"), ["id_riesgo"]),
+        from_grade=f"if(estado_prestamo = 'DEFAULT', 'DEFAULT', coalesce(grado_interno, '{UNKNOWN}'))",
+        year=f"{dates.key_year('id_fecha')} + 1",
+    )
+    a_year_later = "OVER (PARTITION BY numero_prestamo ORDER BY year RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING)"
+    moved = with_columns(graded, to_grade=f"coalesce(max(from_grade) {a_year_later}, 'EXITED')")
+    counts = with_columns(
+        moved.groupBy("year", "from_grade", "to_grade").agg(*named(loans="count(*)")),
+        loans_pct=share_of_total("loans", ["year", "from_grade"]),
+        has_ended="count(*) OVER (ORDER BY year RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING) > 0",
+    )
+    return counts.where("has_ended").drop("has_ended")
+
+
 def segments_on_date(book: DataFrame, customers: DataFrame) -> DataFrame:
     """Per cut date, the book by the segment that each customer was in on that day, rather than when booked.
 
@@ -120,6 +142,11 @@ def arrears_roll_rates(spark: SparkSession, data_dir: str, settings: Settings =
     return roll_rates(read_table(spark, data_dir, "fact_prestamos"), settings.calendar)
 
 
+def rating_migration_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show, year by year, how loans move between internal grades, into default and off the book."""
+    return grade_migrations(*read_tables(spark, data_dir, "fact_prestamos", "dim_riesgo"), settings.calendar)
+
+
 def point_in_time_segment_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure month-end risk by each customer's segment on that date, and how much of the book has migrated."""
     loans, customers = read_tables(spark, data_dir, "fact_prestamos", "dim_cliente")

@@ -64,10 +64,12 @@ def discounted_default_share(yearly_pd: str, yearly_rate_pct: str, months_left:
     rate discounts.
     """
     survival = f"pow(1 - {yearly_pd}, 1 / 12)"
-    discount = f"1 / (1 + greatest(double({yearly_rate_pct}), 0D) / 1200)"
-    in_month = f"pow({survival} * {discount}, month) * (1 - month / {months_left})"
-    months = f"aggregate(sequence(0, {horizon} - 1), 0D, (so_far, month) -> so_far + {in_month})"
-    return f"((1 - {survival}) * {discount} * {months})"
+    discount = f"(1 / (1 + greatest(double({yearly_rate_pct}), 0D) / 1200))"
+    decay = f"({survival} * {discount})"
+    # The sums over the months m of decay^m and of m * decay^m. They are undefined only if nothing defaults.
+    level = f"try_divide(1 - pow({decay}, {horizon}), 1 - {decay})"
+    rising = f"try_divide({decay} * {level} - {horizon} * pow({decay}, {horizon}), 1 - {decay})"
+    return f"((1 - {survival}) * {discount} * coalesce({level} - {rising} / {months_left}, 0D))"
 
 
 def stage_loans(loans: DataFrame, scale: DataFrame, as_of: date, policy: StagingPolicy = STANDARD_POLICY) -> DataFrame:

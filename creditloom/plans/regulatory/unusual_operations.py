@@ -21,10 +21,11 @@ class AlertPolicy:
     """The thresholds of the alert rules.
 
     An amount is out of profile if it is ``profile_multiple`` times the geometric mean of the account's other
-    operations and ``profile_deviations`` of their deviations above it, given ``min_history`` of them.
+    operations and ``profile_deviations`` of their deviations above it, given ``min_history`` of them. Smaller cash
+    payments are structured, and many operations are a burst, if one day's add up to the ``reportable_amount``.
     """
 
-    cash_threshold: float = 5_000.0
+    reportable_amount: float = 5_000.0
     min_amount: float = 500.0
     min_history: int = 5
     profile_multiple: float = 5.0
@@ -68,13 +69,13 @@ def flag_operations(ledger: DataFrame, policy: AlertPolicy = STANDARD_POLICY) ->
     operations, so the suspense number costs no more than any other account.
     """
     account, day = ["source", "account"], ["source", "account", "operation_date"]
-    threshold = literal(policy.cash_threshold)
+    threshold = literal(policy.reportable_amount)
     ledger = with_columns(ledger, size="ln(abs(amount))", is_small_cash=f"is_cash AND amount > 0 AND amount < {threshold}")
     profiles = ledger.groupBy(*account).agg(*named(n="count(size)", sizes="sum(size)", squares="sum(size * size)"))
     days = ledger.groupBy(*day).agg(
         *named(
             is_structured=f"sum(if(is_small_cash, round(amount * 100), 0D)) >= {threshold} * 100",
-            is_burst=f"count(*) > {policy.max_daily_operations}",
+            is_burst=f"count(*) > {policy.max_daily_operations} AND sum(round(amount * 100)) >= {threshold} * 100",
         )
     )
     has_owner = f"account <> {literal(SUSPENSE_NUMBER)}"

@@ -10,13 +10,14 @@ from creditloom.operators.imputation import count_nulls, has_missing
 from creditloom.operators.reshape import union_all
 from creditloom.plans.warehouse.dimensions import load_calendar
 from creditloom.plans.warehouse.facts import payment_fact
+from creditloom.plans.warehouse.starter_data import STARTER_TABLES
 from creditloom.plans.warehouse.views import publish_views
 from creditloom.session import in_parallel
 from creditloom.settings import DEFAULTS, Settings
 from creditloom.sources import files, schemas
 from creditloom.sources.output import OutputFolder
 from creditloom.sources.schemas import COLUMN_DEFAULTS
-from creditloom.sources.tables import StructureError, conform, empty_table, read_table
+from creditloom.sources.tables import StructureError, conform, empty_table, read_table, table_path
 
 DIMENSIONS = {
     "dim_cliente": schemas.DIM_CLIENTE,
@@ -45,11 +46,15 @@ def open_warehouse(spark: SparkSession, warehouse_dir: str, settings: Settings =
 def warehouse_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Load the seven typed tables with their column defaults, publish the views, and return control figures."""
+    """Load the seven typed tables with their column defaults, publish the views, and return control figures.
+
+    A delivery without a rating scale or product catalogue gets the standard one.
+    """
     output = OutputFolder(spark, output_dir)
 
     def load_dimension(name: str) -> tuple[DataFrame, int]:
-        delivered = read_table(spark, data_dir, name)
+        is_delivered = name not in STARTER_TABLES or files.exists(spark, table_path(data_dir, name))
+        delivered = read_table(spark, data_dir, name) if is_delivered else STARTER_TABLES[name](spark)
         stored = output.publish(name, conform(delivered, DIMENSIONS[name], COLUMN_DEFAULTS))
         return stored, _cells_to_default(delivered)
 

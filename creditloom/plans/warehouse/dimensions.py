@@ -19,7 +19,8 @@ from creditloom.operators.reshape import union_all
 from creditloom.session import in_parallel, materialize
 from creditloom.settings import DEFAULTS, Settings
 from creditloom.sources.output import OutputFolder
-from creditloom.sources.tables import for_reporting, read_table
+from creditloom.sources.schemas import DIM_TIEMPO
+from creditloom.sources.tables import conform, for_reporting, read_table
 
 # A change in one of these opens a new version of the customer.
 TRACKED = ("bracket_ingreso", "segmento_cliente", "score_crediticio")
@@ -62,7 +63,7 @@ def load_calendar(output: OutputFolder, calendar: Calendar) -> DataFrame:
     """Add the days that the stored calendar lacks. Stored days keep their edits, such as marked holidays."""
     days, stored = calendar_days(output.spark, calendar), output.published("dim_tiempo")
     merged = days if stored is None else upsert(stored, days, ["id_fecha"], ["fecha"]).drop("merge_action")
-    return output.publish("dim_tiempo", merged)
+    return output.publish("dim_tiempo", conform(merged, DIM_TIEMPO))
 
 
 def merge_customer_versions(customers: DataFrame, updates: DataFrame) -> VersionMerge:

@@ -14,8 +14,9 @@ from creditloom.functions import measures as m
 from creditloom.functions.bands import ARREARS
 from creditloom.functions.dates import Calendar
 from creditloom.functions.numeric import denoised, percent, percent_above, percent_below, rounded_mean, rounded_percent
-from creditloom.functions.sql import literal, named
+from creditloom.functions.sql import literal, named, with_columns
 from creditloom.functions.windows import change, earlier, grand_total, moving_average
+from creditloom.operators.aggregation import summarize
 from creditloom.operators.dedupe import latest_per_key
 from creditloom.operators.joins import lookup
 from creditloom.operators.reshape import melt
@@ -60,26 +61,26 @@ def alerts(limits: Limits) -> dict[str, str]:
 def executive_view(loans: DataFrame, calendar: Calendar = DEFAULTS.calendar) -> DataFrame:
     """The book's size, arrears, expected loss, coverage and return by month."""
     book = active_book(loans).where(calendar.contains("id_fecha"))
-    months = book.groupBy(*named(anio=_YEAR, mes=_MONTH, trimestre=dates.key_quarter("id_fecha"))).agg(
-        *named(
-            total_prestamos=m.LOANS,
-            monto_originado_total=m.ORIGINATED,
-            saldo_pendiente_total=m.BALANCE,
-            exposicion_total="sum(exposicion_en_default)",
-            prestamos_default=m.DEFAULTS,
-            tasa_default_pct=m.DEFAULT_PCT,
-            par_30_monto=m.balance_at_risk(30),
-            par_30_pct=rounded_percent(m.balance_at_risk(30), m.BALANCE),
-            par_90_monto=m.balance_at_risk(90),
-            par_90_pct=rounded_percent(m.balance_at_risk(90), m.BALANCE),
-            perdida_esperada_total=m.EXPECTED_LOSS,
-            provision_constituida_total=m.PROVISIONS,
-            cobertura_provision_pct=m.COVERAGE_PCT,
-            pd_promedio_ponderada=m.balance_weighted("probabilidad_default"),
-            lgd_promedio_ponderada=m.balance_weighted("perdida_dado_default"),
-            intereses_cobrados=m.INTEREST,
-            roa_pct=m.RETURN_PCT,
-        )
+    months = summarize(
+        with_columns(book, anio=_YEAR, mes=_MONTH, trimestre=dates.key_quarter("id_fecha")),
+        ["anio", "mes", "trimestre"],
+        total_prestamos=m.LOANS,
+        monto_originado_total=m.ORIGINATED,
+        saldo_pendiente_total=m.BALANCE,
+        exposicion_total="sum(exposicion_en_default)",
+        prestamos_default=m.DEFAULTS,
+        tasa_default_pct=m.DEFAULT_PCT,
+        par_30_monto=m.balance_at_risk(30),
+        par_30_pct=rounded_percent(m.balance_at_risk(30), m.BALANCE),
+        par_90_monto=m.balance_at_risk(90),
+        par_90_pct=rounded_percent(m.balance_at_risk(90), m.BALANCE),
+        perdida_esperada_total=m.EXPECTED_LOSS,
+        provision_constituida_total=m.PROVISIONS,
+        cobertura_provision_pct=m.COVERAGE_PCT,
+        pd_promedio_ponderada=m.balance_weighted("probabilidad_default"),
+        lgd_promedio_ponderada=m.balance_weighted("perdida_dado_default"),
+        intereses_cobrados=m.INTEREST,
+        roa_pct=m.RETURN_PCT,
     )
     labelled = months.selectExpr(
         "anio",
@@ -134,21 +135,21 @@ def product_view(loans: DataFrame, products: DataFrame, as_of: date | None = Non
     """Credit quality, arrears mix, expected loss and return by kind of product."""
     catalogue = products.selectExpr("id_producto", *_PRODUCT_GROUP)
     book = lookup(active_book(loans, as_of), catalogue, ["id_producto"], "inner")
-    groups = book.groupBy(*_PRODUCT_GROUP).agg(
-        *named(
-            total_prestamos=m.LOANS,
-            monto_originado=m.ORIGINATED,
-            saldo_pendiente=m.BALANCE,
-            prestamos_default=m.DEFAULTS,
-            tasa_default_pct=m.DEFAULT_PCT,
-            dias_mora_promedio=rounded_mean("dias_mora", 1),
-            **{f"{band.lower()}_count": f"count_if(categoria_mora = '{band}')" for band in ARREARS.labels},
-            pd_promedio=rounded_mean("probabilidad_default", 4),
-            lgd_promedio=rounded_mean("perdida_dado_default", 4),
-            perdida_esperada_total=m.EXPECTED_LOSS,
-            intereses_cobrados_total=m.INTEREST,
-            roa_producto=m.RETURN_PCT,
-        )
+    groups = summarize(
+        book,
+        _PRODUCT_GROUP,
+        total_prestamos=m.LOANS,
+        monto_originado=m.ORIGINATED,
+        saldo_pendiente=m.BALANCE,
+        prestamos_default=m.DEFAULTS,
+        tasa_default_pct=m.DEFAULT_PCT,
+        dias_mora_promedio=rounded_mean("dias_mora", 1),
+        **{f"{band.lower()}_count": f"count_if(categoria_mora = '{band}')" for band in ARREARS.labels},
+        pd_promedio=rounded_mean("probabilidad_default", 4),
+        lgd_promedio=rounded_mean("perdida_dado_default", 4),
+        perdida_esperada_total=m.EXPECTED_LOSS,
+        intereses_cobrados_total=m.INTEREST,
+        roa_producto=m.RETURN_PCT,
     )
     return for_reporting(groups).orderBy(F.desc("saldo_pendiente"), *_PRODUCT_GROUP)
 
@@ -161,25 +162,25 @@ def vintage_view(loans: DataFrame, calendar: Calendar = DEFAULTS.calendar) -> Da
     originated = "id_fecha_originacion"
     age = dates.complete_months(originated, "id_fecha")
     dated = f"{calendar.contains('id_fecha')} AND {calendar.contains(originated)} AND {age} >= 0"
-    cells = named(
-        anio_originacion=dates.key_year(originated),
-        trimestre_originacion=dates.key_quarter(originated),
-        anio_observacion=_YEAR,
-        mes_observacion=_MONTH,
-    )
-    cohorts = loans.where(f"{m.IS_ACTIVE_OR_PAID} AND {dated}").groupBy(*cells).agg(
-        *named(
-            meses_vintage=f"max({age})",
-            prestamos_cohorte=m.LOANS,
-            monto_originado_cohorte=m.ORIGINATED,
-            saldo_actual_cohorte=m.BALANCE,
-            defaults_acumulados=m.DEFAULTS,
-            tasa_default_acumulada_pct=m.DEFAULT_PCT,
-            intereses_cobrados_acumulados=m.INTEREST,
-            perdida_esperada_acumulada=m.EXPECTED_LOSS,
-            factor_utilizacion_pct=rounded_percent(m.BALANCE, m.ORIGINATED),
-            amortizacion_pct=rounded_percent("sum(total_capital_pagado)", m.ORIGINATED),
-        )
+    cell = {
+        "anio_originacion": dates.key_year(originated),
+        "trimestre_originacion": dates.key_quarter(originated),
+        "anio_observacion": _YEAR,
+        "mes_observacion": _MONTH,
+    }
+    cohorts = summarize(
+        with_columns(loans.where(f"{m.IS_ACTIVE_OR_PAID} AND {dated}"), **cell),
+        list(cell),
+        meses_vintage=f"max({age})",
+        prestamos_cohorte=m.LOANS,
+        monto_originado_cohorte=m.ORIGINATED,
+        saldo_actual_cohorte=m.BALANCE,
+        defaults_acumulados=m.DEFAULTS,
+        tasa_default_acumulada_pct=m.DEFAULT_PCT,
+        intereses_cobrados_acumulados=m.INTEREST,
+        perdida_esperada_acumulada=m.EXPECTED_LOSS,
+        factor_utilizacion_pct=rounded_percent(m.BALANCE, m.ORIGINATED),
+        amortizacion_pct=rounded_percent("sum(total_capital_pagado)", m.ORIGINATED),
     )
     labelled = cohorts.selectExpr(
         "anio_originacion",
@@ -192,19 +193,19 @@ def vintage_view(loans: DataFrame, calendar: Calendar = DEFAULTS.calendar) -> Da
 
 def risk_band_view(loans: DataFrame, scale: DataFrame, as_of: date | None = None) -> DataFrame:
     """What each rating band's loans show against what the band expects. The scale is joined to the totals only."""
-    totals = active_book(loans, as_of).groupBy("id_riesgo").agg(
-        *named(
-            prestamos_banda=m.LOANS,
-            exposure_banda=m.BALANCE,
-            pd_observada=rounded_mean("probabilidad_default", 4),
-            lgd_observada=rounded_mean("perdida_dado_default", 4),
-            defaults_observados=m.DEFAULTS,
-            defaults_esperados="bigint(round(sum(probabilidad_default)))",
-            perdida_esperada_total=m.EXPECTED_LOSS,
-            el_rate_pct=m.LOSS_RATE_PCT,
-            provision_constituida=m.PROVISIONS,
-            cobertura_pct=m.COVERAGE_PCT,
-        )
+    totals = summarize(
+        active_book(loans, as_of),
+        ["id_riesgo"],
+        prestamos_banda=m.LOANS,
+        exposure_banda=m.BALANCE,
+        pd_observada=rounded_mean("probabilidad_default", 4),
+        lgd_observada=rounded_mean("perdida_dado_default", 4),
+        defaults_observados=m.DEFAULTS,
+        defaults_esperados="bigint(round(sum(probabilidad_default)))",
+        perdida_esperada_total=m.EXPECTED_LOSS,
+        el_rate_pct=m.LOSS_RATE_PCT,
+        provision_constituida=m.PROVISIONS,
+        cobertura_pct=m.COVERAGE_PCT,
     )
     bands = lookup(totals, scale, ["id_riesgo"], "inner").selectExpr(
         "id_riesgo",
@@ -236,8 +237,10 @@ def leading_segments(loans: DataFrame, customers: DataFrame, products: DataFrame
     brackets = customers.where("es_actual").select("id_cliente", "bracket_ingreso")
     rows = lookup(loans.select("id_fecha", "id_cliente", "id_producto", "saldo_pendiente"), brackets, ["id_cliente"])
     rows = lookup(rows, products.select("id_producto", "linea_negocio"), ["id_producto"])
-    labels = melt(rows, ["bracket_ingreso", "linea_negocio"], ["id_fecha", "saldo_pendiente"], "string")
-    balances = labels.where("value IS NOT NULL").groupBy("id_fecha", "position", "value").agg(*named(balance=m.BALANCE))
+    kinds = ["bracket_ingreso", "linea_negocio"]
+    cells = rows.groupBy("id_fecha", *kinds).agg(*named(balance=m.BALANCE))
+    labels = melt(cells, kinds, ["id_fecha", "balance"], "string").where("value IS NOT NULL").repartition("id_fecha")
+    balances = labels.groupBy("id_fecha", "position", "value").agg(*named(balance="sum(balance)"))
     leader = "min_by(value, struct(-balance, value))"
     return balances.groupBy("id_fecha").agg(
         *named(
@@ -262,7 +265,7 @@ def dashboard_view(
         "cobertura_provision": m.COVERAGE_PCT,
     }
     warnings = alerts(settings.limits)
-    headline = active_book(cuts).groupBy("id_fecha").agg(*named(**ratios, **warnings))
+    headline = summarize(active_book(cuts), ["id_fecha"], **ratios, **warnings)
     summary = headline.join(leading_segments(cuts, customers, products), "id_fecha", "left").selectExpr(
         *_month_end_columns(),
         f"{dates.month_name(_MONTH)} AS mes_nombre",
@@ -294,6 +297,26 @@ def trends_view(loans: DataFrame, calendar: Calendar = DEFAULTS.calendar) -> Dat
     return cuts.selectExpr(*_month_end_columns(), *rounded).orderBy("fecha")
 
 
+def detail_view(
+    loans: DataFrame, customers: DataFrame, products: DataFrame, scale: DataFrame, calendar: Calendar = DEFAULTS.calendar
+) -> DataFrame:
+    """The active book row by row with the labels of all four dimensions, which are null where an id is unknown."""
+    rows = active_book(loans).where(calendar.contains("id_fecha"))
+    labels = {
+        "id_cliente": (customers, ("codigo_cliente", *_CUSTOMER_SEGMENT)),
+        "id_producto": (products, ("codigo_producto", "linea_negocio", "grado_credito")),
+        "id_riesgo": (scale, ("codigo_riesgo", "categoria_regulatoria")),
+    }
+    for key, (dimension, names) in labels.items():
+        rows = lookup(rows, dimension.selectExpr(key, *names), [key])
+    return for_reporting(
+        with_columns(rows, fecha=dates.key_date("id_fecha"), es_fin_mes=calendar.is_month_end("id_fecha")),
+        *("id_prestamo", "numero_prestamo", "fecha", "es_fin_mes"),
+        *(name for _, names in labels.values() for name in names),
+        *("estado_prestamo", "dias_mora", "saldo_pendiente", "perdida_esperada", "provision_constituida"),
+    )
+
+
 def publish_views(
     loans: DataFrame, customers: DataFrame, products: DataFrame, scale: DataFrame, settings: Settings = DEFAULTS
 ) -> None:
@@ -344,6 +367,12 @@ def risk_trends(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return _publish(TRENDS_VIEW, trends_view(read_table(spark, data_dir, "fact_prestamos"), settings.calendar))
 
 
+def loan_book_detail(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the loan rows behind the views with their customer, product and rating, for drill-through."""
+    tables = read_tables(spark, data_dir, "fact_prestamos", "dim_cliente", "dim_producto_credito", "dim_riesgo")
+    return detail_view(*tables, settings.calendar)
+
+
 def _month_end_columns() -> list[str]:
     return [f"{dates.key_date('id_fecha')} AS fecha", f"{_YEAR} AS anio", f"{_MONTH} AS mes"]
 

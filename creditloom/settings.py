@@ -49,7 +49,8 @@ class Boosting:
     """Parameters of a gradient-boosted tree model.
 
     A leaf holds at least ``min_leaf_share`` of the training rows. Training ends before ``max_trees`` once a
-    tree lowers the validation loss by less than the fraction ``min_improvement``.
+    tree lowers the validation loss by less than the fraction ``min_improvement``. With ``logit_target`` a
+    regression model learns the logit of its bounded label instead of the label itself.
     """
 
     max_trees: int
@@ -59,6 +60,7 @@ class Boosting:
     column_share: float
     min_leaf_share: float = 0.02
     min_improvement: float = 0.001
+    logit_target: bool = False
 
 
 @dataclass(frozen=True)

@@ -52,12 +52,6 @@ def require_columns(df: DataFrame, required: Iterable[str], table: str) -> None:
         raise StructureError(f"{table} lacks required columns: {', '.join(missing)}")
 
 
-def require_rows(df: DataFrame, table: str) -> None:
-    """Fail if ``df`` is empty."""
-    if df.isEmpty():
-        raise StructureError(f"{table} has no rows")
-
-
 def conform(df: DataFrame, schema: StructType, defaults: Mapping[str, object] | None = None) -> DataFrame:
     """``df`` in a declared layout. Absent columns become typed nulls, and nulls take their column's default."""
     present, defaults = set(df.columns), defaults or {}

@@ -79,7 +79,7 @@ class KeyedTable:
         merged = self._merged(self.read(self.partitions_of(delivery)), delivery)
         with files.staging_folder(spark, staging) as folder:
             merged.write.parquet(f"{folder}/rows")
-            report = self._publish(spark.read.schema(merged.schema).parquet(f"{folder}/rows"), force=bool(stopped))
+            report = self._publish(spark.read.schema(merged.schema).parquet(f"{folder}/rows"))
         for folder in stopped:
             files.write_text(spark, f"{folder}/{_RECOVERED}", "")
         return report
@@ -88,18 +88,20 @@ class KeyedTable:
         rows = union_all([with_columns(stored, _stored="true"), with_columns(delivery, _stored="false")])
         values = [name for name in rows.columns if name not in self.keys]
         chosen = rows.groupBy(*self.keys).agg(
-            *named(_row=winner(values, [*self.precedence, "_stored"]), _known="max(_stored)")
+            *named(_row=winner(values, [*self.precedence, "_stored"]), _copies="count_if(_stored)")
         )
-        action = "CASE WHEN NOT _known THEN 'inserted' WHEN NOT _row._stored THEN 'replaced' END"
+        action = """CASE
+            WHEN _copies = 0 THEN 'inserted'
+            WHEN NOT _row._stored THEN 'replaced'
+            WHEN _copies > 1 THEN 'deduplicated'
+        END"""
         return chosen.selectExpr(*map(quote, self.keys), "_row.*", f"{action} AS _action").drop("_stored")
 
-    def _publish(self, staged: DataFrame, force: bool) -> MergeReport:
-        actions = named(inserted="count_if(_action = 'inserted')", replaced="count_if(_action = 'replaced')")
-        counts = staged.groupBy(self.partition_by).agg(*actions).collect()
-        changed = [row[0] for row in counts if force or row.inserted or row.replaced]
-        if changed:
+    def _publish(self, staged: DataFrame) -> MergeReport:
+        counts = staged.where("_action IS NOT NULL").groupBy(self.partition_by, "_action").count().collect()
+        if changed := sorted({partition for partition, *_ in counts}):
             self._replace(staged.where(one_of(quote(self.partition_by), changed)).drop("_action"))
-        return MergeReport(sum(row.inserted for row in counts), sum(row.replaced for row in counts))
+        return MergeReport(*(sum(rows for _, action, rows in counts if action == name) for name in MergeReport._fields))
 
     def _replace(self, rows: DataFrame) -> None:
         self.output.replace_partitions(self.name, rows, self.partition_by)
