@@ -4,20 +4,28 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import Phase, settings
 
-from creditloom.operators import cumulative, joins
 from creditloom.session import get_session
 from creditloom.sources.output import OutputFolder
+from tests.distorted import write_distorted_copy
+from tests.helpers import pretend_large
 
-pytest.register_assert_rewrite("tests.helpers")
+# Every example runs Spark jobs, so there are few of them, each with many rows, and a failure is not shrunk.
+settings.register_profile(
+    "spark", max_examples=6, deadline=None, derandomize=True, database=None, phases=(Phase.explicit, Phase.generate)
+)
+settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
 def spark():
+    # The tables are small, so the JVM's optimising compiler would cost more time than it saves.
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "3g",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = get_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")
@@ -40,14 +48,20 @@ def data_dir(samples) -> str:
     return str(samples / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def distorted_dir(tiny_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("distorted")
+    write_distorted_copy(Path(tiny_dir), folder)
+    return str(folder)
+
+
 @pytest.fixture
 def output(spark, tmp_path) -> OutputFolder:
     return OutputFolder(spark, str(tmp_path))
 
 
-@pytest.fixture
-def as_if_large(monkeypatch) -> None:
-    """Make small tables take the paths meant for large ones: sliced windows and salted joins."""
-    monkeypatch.setattr(cumulative, "ROWS_PER_SLICE", 50)
-    monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", -1)
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+@pytest.fixture(params=["small", "large"])
+def either_size(request, monkeypatch) -> None:
+    """Run a test twice, the second time on the paths meant for large tables."""
+    if request.param == "large":
+        pretend_large(monkeypatch)

@@ -2,15 +2,28 @@
 
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import replace
+from decimal import Decimal
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
+
+from creditloom.operators import cumulative, joins
+from creditloom.settings import DEFAULTS
+from creditloom.sources.schemas import FACT_PRESTAMOS
+
+# Settings for tests of what happens around a model. Its accuracy is tested under the default settings.
+QUICK = replace(DEFAULTS, pd=replace(DEFAULTS.pd, max_trees=3))
 
 INPUT_TABLES = (
     "applications",
@@ -30,6 +43,40 @@ INPUT_TABLES = (
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+class Result(NamedTuple):
+    """A computed DataFrame."""
+
+    dtypes: list[tuple[str, str]]
+    rows: list[Row]
+    plan: str
+
+    @classmethod
+    def of(cls, df: DataFrame) -> "Result":
+        return cls(df.dtypes, df.collect(), plan_of(df))
+
+    @property
+    def table(self) -> pd.DataFrame:
+        return pd.DataFrame(self.rows, columns=[name for name, _ in self.dtypes])
+
+
+def compute_together(jobs: Mapping[str, Callable[[], DataFrame]]) -> dict[str, Future[Result]]:
+    """Compute jobs side by side, since each mostly waits on small tasks. A failure is raised by its own future."""
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(lambda job=job: Result.of(job())) for name, job in jobs.items()}
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it in formatted mode."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def pretend_large(patch: pytest.MonkeyPatch) -> None:
+    """Make small tables take the paths meant for large ones: sliced windows and salted joins."""
+    patch.setattr(cumulative, "ROWS_PER_SLICE", 20)
+    patch.setattr(joins, "SMALL_INPUT_BYTES", -1)
+    patch.setattr(joins, "BROADCAST_ROWS", -1)
+
+
 def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[Sequence | Mapping]) -> DataFrame:
     """A DataFrame of tuples, or of dictionaries whose absent columns are null."""
     layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -37,6 +84,15 @@ def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[Sequence
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
 
 
+def loan(number: int, **values: object) -> dict:
+    """A row of the loan fact: a current loan unless ``values`` say otherwise, with amounts as integers or text."""
+    usual = {"numero_prestamo": str(number), "id_fecha": 20240131, "estado_prestamo": "VIGENTE"}
+    for name, value in values.items():
+        is_amount = isinstance(FACT_PRESTAMOS[name].dataType, DecimalType) and value is not None
+        usual[name] = Decimal(value) if is_amount else value
+    return {"id_prestamo": number, "id_cliente": 1, "id_producto": 1} | usual
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows of ``df``, or some expressions of them, as sorted tuples."""
     return _sorted(map(tuple, (df.selectExpr(*columns) if columns else df).collect()))
@@ -67,12 +123,12 @@ def query(data_dir: Path | str, sql: str) -> duckdb.DuckDBPyRelation:
     return database.sql(sql)
 
 
-def assert_matches_sql(result: DataFrame, data_dir: Path | str, sql: str) -> None:
+def assert_matches_sql(result: Result, data_dir: Path | str, sql: str) -> None:
     """Same column names, order and types, and the same rows in any order."""
     expected = query(data_dir, sql)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(result.collect(), expected.fetchall())
+    assert result.dtypes == list(zip(expected.columns, types)), f"{result.dtypes} against {expected.columns} {types}"
+    assert_same_rows(result.rows, expected.fetchall())
 
 
 def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
