@@ -44,6 +44,6 @@ def moving_average(value: str, rows: int, order: str, within: Sequence[str] = ()
     return f"avg({value}) {_over(order, within, f'ROWS {rows - 1} PRECEDING')}"
 
 
-def to_date(value: str, order: str, within: Sequence[str] = ()) -> str:
+def running_sum(value: str, order: str, within: Sequence[str] = ()) -> str:
     """The sum of ``value`` up to and including this row."""
     return f"sum({value}) {_over(order, within, 'ROWS UNBOUNDED PRECEDING')}"

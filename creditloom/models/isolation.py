@@ -1,7 +1,7 @@
 """Isolation forest, after Liu, Ting and Zhou (2008): unusual rows are set apart by few random splits.
 
-By design each tree grows on 256 rows, however large the table. Spark draws those rows by a seeded hash and
-scores the whole table in parallel.
+By design each tree grows on 256 rows, however large the table. Spark draws those rows by a seeded hash,
+grows the trees in parallel and scores the whole table.
 """
 
 import math
@@ -13,11 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.sql import literal, quote
+from creditloom.functions.sql import literal, quote, with_columns
+from creditloom.session import send_with_tasks
 
 TREES = 100
 ROWS_PER_TREE = 256
 
+_TREE = "tree int, features array<bigint>, thresholds array<double>, path_lengths array<double>"
+
+send_with_tasks(__name__)
+
 
 def average_path_length(rows: int) -> float:
     """The expected number of random splits that isolate one of ``rows`` rows."""
@@ -26,76 +31,86 @@ def average_path_length(rows: int) -> float:
     return 2 * (math.log(rows - 1) + np.euler_gamma) - 2 * (rows - 1) / rows
 
 
-@dataclass(frozen=True)
-class IsolationForest:
-    """Trees as complete binary arrays, in which node ``n`` has the children ``2n`` and ``2n + 1``.
+def grow_tree(sample: np.ndarray, random: np.random.Generator) -> dict[str, np.ndarray]:
+    """A random tree as complete binary arrays, in which node ``n`` has the children ``2n`` and ``2n + 1``.
 
     A node that does not split has an infinite threshold, so all rows take the same number of steps.
     """
+    height = math.ceil(math.log2(len(sample)))
+    leaves = 2**height
+    features, thresholds, path_lengths = np.zeros(leaves, np.int64), np.full(leaves, np.inf), np.zeros(leaves)
+    pending = [(1, 0, sample)]
+    while pending:
+        node, depth, rows = pending.pop()
+        low, high = rows.min(axis=0, initial=np.inf), rows.max(axis=0, initial=-np.inf)
+        varying = np.flatnonzero(low < high)
+        if depth == height or not varying.size:
+            path_lengths[(node << (height - depth)) - leaves] = depth + average_path_length(len(rows))
+            continue
+        features[node] = feature = varying[random.integers(varying.size)]
+        thresholds[node] = random.uniform(low[feature], high[feature])
+        above = rows[:, feature] > thresholds[node]
+        pending += [(2 * node, depth + 1, rows[~above]), (2 * node + 1, depth + 1, rows[above])]
+    return {"features": features, "thresholds": thresholds, "path_lengths": path_lengths}
+
+
+def path_lengths_in(tree: dict[str, np.ndarray], rows: np.ndarray) -> np.ndarray:
+    """How many splits of ``tree`` it takes to isolate each row."""
+    leaves = len(tree["features"])
+    values, row_starts = rows.ravel(), np.arange(0, rows.size, rows.shape[1])
+    node = np.ones(len(rows), np.int64)
+    for _ in range(leaves.bit_length() - 1):
+        node += node + (values[row_starts + tree["features"][node]] > tree["thresholds"][node])
+    return tree["path_lengths"][node - leaves]
+
+
+@dataclass(frozen=True)
+class IsolationForest:
+    """Random trees over some numeric ``columns``, each grown on ``sample_size`` rows."""
 
     columns: tuple[str, ...]
-    features: np.ndarray
-    thresholds: np.ndarray
-    path_lengths: np.ndarray
-    typical_path_length: float
+    trees: list[dict[str, np.ndarray]]
+    sample_size: int
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], key: Sequence[str], seed: int) -> "IsolationForest":
-        """Grow a forest on non-null ``columns``. The draw depends on the unique ``key``, not on row order."""
-        pool = _draw(df, columns, key, seed, TREES * ROWS_PER_TREE)
-        size = min(ROWS_PER_TREE, len(pool))
-        leaves = 2 ** math.ceil(math.log2(max(size, 2)))
-        forest = cls(
-            tuple(columns),
-            features=np.zeros((TREES, leaves), np.intp),
-            thresholds=np.full((TREES, leaves), np.inf),
-            path_lengths=np.zeros((TREES, leaves)),
-            typical_path_length=average_path_length(max(size, 2)),
-        )
-        random = np.random.default_rng(seed)
-        for tree in range(TREES):
-            forest._grow(tree, 1, pool[random.choice(len(pool), size, replace=False)], random)
-        return forest
+        """Grow a forest on non-null ``columns``. The draws depend on the unique ``key``, not on row order."""
+
+        def grow(candidates: pa.Table) -> pa.Table:
+            number, drawn = candidates["_tree"][0].as_py(), candidates.sort_by("_ticket")[:ROWS_PER_TREE]
+            sample = np.column_stack([drawn[name].to_numpy() for name in columns]).astype(float)
+            tree = grow_tree(sample, np.random.default_rng([seed, number]))
+            return pa.table({"tree": pa.array([number], pa.int32()), **{name: [part] for name, part in tree.items()}})
+
+        size = df.count()
+        grown = _candidates(df, size, key, seed).select("_tree", "_ticket", *columns).groupBy("_tree")
+        found = sorted(grown.applyInArrow(grow, _TREE).collect())
+        trees = [{name: np.array(row[name]) for name in ("features", "thresholds", "path_lengths")} for row in found]
+        return cls(tuple(columns), trees, min(size, ROWS_PER_TREE))
 
     def score(self, df: DataFrame, name: str) -> DataFrame:
         """Add the anomaly score, in (0, 1]: about 0.5 or less for ordinary rows and near 1 for isolated ones."""
-        trees = df.sparkSession.sparkContext.broadcast(list(zip(self.features, self.thresholds, self.path_lengths)))
-        leaves = self.features.shape[1]
-        total_typical_length = len(self.features) * self.typical_path_length
+        trees = df.sparkSession.sparkContext.broadcast(self.trees)
+        typical_total = len(self.trees) * average_path_length(max(self.sample_size, 2))
 
         @F.arrow_udf("double")
         def anomaly_score(*columns: pa.Array) -> pa.Array:
-            values = np.column_stack([column.to_numpy() for column in columns]).ravel()
-            row_starts = np.arange(0, values.size, len(columns))
-            total_length = np.zeros(len(row_starts))
-            for features, thresholds, path_lengths in trees.value:
-                node = np.ones(len(row_starts), np.intp)
-                for _ in range(leaves.bit_length() - 1):
-                    node += node + (values[row_starts + features[node]] > thresholds[node])
-                total_length += path_lengths[node - leaves]
-            return pa.array(np.exp2(-total_length / total_typical_length))
+            rows = np.column_stack([column.to_numpy() for column in columns])
+            return pa.array(np.exp2(-sum(path_lengths_in(tree, rows) for tree in trees.value) / typical_total))
 
         return df.withColumn(name, anomaly_score(*self.columns))
 
-    def _grow(self, tree: int, node: int, rows: np.ndarray, random: np.random.Generator) -> None:
-        leaves = self.features.shape[1]
-        low, high = rows.min(axis=0, initial=np.inf), rows.max(axis=0, initial=-np.inf)
-        varying = np.flatnonzero(low < high)
-        if node >= leaves or not varying.size:
-            leftmost_descendant = node << (leaves.bit_length() - node.bit_length())
-            self.path_lengths[tree, leftmost_descendant - leaves] = node.bit_length() - 1 + average_path_length(len(rows))
-            return
-        feature = varying[random.integers(varying.size)]
-        threshold = random.uniform(low[feature], high[feature])
-        self.features[tree, node], self.thresholds[tree, node] = feature, threshold
-        above = rows[:, feature] > threshold
-        self._grow(tree, 2 * node, rows[~above], random)
-        self._grow(tree, 2 * node + 1, rows[above], random)
-
-
-def _draw(df: DataFrame, columns: Sequence[str], key: Sequence[str], seed: int, rows: int) -> np.ndarray:
-    """At most ``rows`` random rows. A filter on the ticket spares every task from sending that many."""
-    ticket = f"shiftrightunsigned(xxhash64({', '.join(map(quote, key))}, {seed}), 11) / {2**53}D"
-    tickets = df.selectExpr(f"{ticket} AS _ticket", *(f"double({quote(name)})" for name in columns))
-    likely = tickets.where(f"_ticket < {literal(2 * rows / max(df.count(), 1))}")
-    return likely.orderBy("_ticket").limit(rows).drop("_ticket").toArrow().to_pandas().to_numpy(float)
+
+def _candidates(df: DataFrame, size: int, key: Sequence[str], seed: int) -> DataFrame:
+    """For each ``_tree``, about twice the rows that it needs, with a ``_ticket`` to choose them by.
+
+    A first draw narrows the table to a pool of fixed size, so that only the pool is repeated per tree.
+    """
+
+    def ticket(draw: str) -> str:
+        return f"shiftrightunsigned(xxhash64({', '.join(map(quote, key))}, {seed}, {draw}), 11) / {2**53}D"
+
+    pool_size = max(min(size, TREES * ROWS_PER_TREE), 1)
+    pool = df.where(f"{ticket('0')} < {literal(pool_size / max(size, 1))}")
+    entries = with_columns(with_columns(pool, _tree=f"explode(sequence(1, {TREES}))"), _ticket=ticket("_tree"))
+    return entries.where(f"_ticket < {literal(2 * ROWS_PER_TREE / pool_size)}")

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.sql import literal, with_columns
 from creditloom.models.boosting import RiskModel
+from creditloom.session import send_with_tasks
 
-# MLlib's log loss makes the log-odds twice the weighted sum of the trees.
-_LOG_ODDS_PER_MARGIN = 2.0
+send_with_tasks(__name__)
 
 
 class Condition(NamedTuple):
@@ -36,6 +36,11 @@ class Leaf(NamedTuple):
     value: float
     conditions: dict[int, Condition]
 
+    @property
+    def ranges(self) -> dict[int, tuple[float, float]]:
+        """The bounds of each condition."""
+        return {feature: (low, high) for feature, (low, high, _) in self.conditions.items()}
+
 
 def read_leaves(nodes: DataFrame, tree_weights: list[float]) -> list[Leaf]:
     """The leaves of an ensemble, from the table of nodes that MLlib saves for it."""
@@ -43,7 +48,7 @@ def read_leaves(nodes: DataFrame, tree_weights: list[float]) -> list[Leaf]:
 
     def below(tree: int, node: Row, conditions: dict[int, Condition]) -> Iterator[Leaf]:
         if node.leftChild < 0:
-            yield Leaf(_LOG_ODDS_PER_MARGIN * tree_weights[tree] * node.prediction, conditions)
+            yield Leaf(tree_weights[tree] * node.prediction, conditions)
             return
         feature, (threshold,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
         low, high, share = conditions.get(feature, Condition())
@@ -76,33 +81,34 @@ def contribution_table(leaf: Leaf) -> np.ndarray:
     return leaf.value * (met - shares) * ((factors.prod(axis=0) / factors) @ (weights / 2))
 
 
+def look_up(tabulated: list[tuple[dict[int, tuple[float, float]], np.ndarray]], rows: np.ndarray) -> np.ndarray:
+    """The contributions of all features to all ``rows``, from each leaf's ranges and ``contribution_table``."""
+    values = np.ascontiguousarray(rows.T)
+    result = np.zeros_like(values)
+    for ranges, table in tabulated:
+        pattern = np.zeros(len(rows), np.intp)
+        for feature, (low, high) in reversed(ranges.items()):
+            pattern += pattern + ((values[feature] > low) & (values[feature] <= high))
+        for feature, by_pattern in zip(ranges, table):
+            result[feature] += by_pattern[pattern]
+    return result.T
+
+
 def explain(model: RiskModel, model_path: str, df: DataFrame) -> DataFrame:
     """Score ``df`` with a model saved at ``model_path``, and add ``base_value`` and the array ``contributions``.
 
     The array follows the model's feature order. With the base value it sums to the row's log-odds.
     """
-    spark = df.sparkSession
-    leaves = read_leaves(spark.read.parquet(f"{model_path}/trees/data"), model.trees.treeWeights)
-    tables = spark.sparkContext.broadcast(
-        [
-            ([(feature, low, high) for feature, (low, high, _) in leaf.conditions.items()], contribution_table(leaf))
-            for leaf in leaves
-            if leaf.conditions
-        ]
-    )
-    width = len(model.preparation.features)
+    spark, width = df.sparkSession, len(model.preparation.features)
+    weights = [model.calibration.slope * weight for weight in model.trees.treeWeights]
+    leaves = read_leaves(spark.read.parquet(f"{model_path}/trees/data"), weights)
+    tabulated = spark.sparkContext.broadcast([(leaf.ranges, contribution_table(leaf)) for leaf in leaves])
 
     @F.arrow_udf("array<double>")
     def contributions(features: pa.Array) -> pa.Array:
-        values = np.ascontiguousarray(features.flatten().to_numpy().reshape(-1, width).T)
-        result = np.zeros_like(values)
-        for conditions, table in tables.value:
-            pattern = np.zeros(len(features), np.intp)
-            for feature, low, high in reversed(conditions):
-                pattern += pattern + ((values[feature] > low) & (values[feature] <= high))
-            for (feature, *_), by_pattern in zip(conditions, table):
-                result[feature] += by_pattern[pattern]
-        return pa.ListArray.from_arrays(np.arange(0, result.size + 1, width, dtype=np.int32), result.T.ravel())
-
-    scored = with_columns(model.score_features(model.with_features(df)), base_value=literal(expected_value(leaves)))
+        found = look_up(tabulated.value, features.flatten().to_numpy().reshape(-1, width))
+        return pa.ListArray.from_arrays(np.arange(0, found.size + 1, width, dtype=np.int32), found.ravel())
+
+    base_value = literal(model.calibration.intercept + expected_value(leaves))
+    scored = with_columns(model.score_features(model.with_features(df)), base_value=base_value)
     return scored.withColumn("contributions", contributions("features")).drop("features")

@@ -12,10 +12,13 @@ from creditloom.functions.sql import literal, named, quote, record, rows_of, wit
 from creditloom.functions.windows import ranking
 from creditloom.operators.imputation import means
 from creditloom.operators.reshape import at_position, melt, with_blank_row
+from creditloom.session import send_with_tasks
 
 _SUMS = ("n", "x", "y", "xx", "yy", "xy")
 _RANGES = ("min_x", "max_x", "min_y", "max_y")
 
+send_with_tasks(__name__)
+
 
 def target_correlations(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """Rank features by the strength of their correlation with ``target``.
@@ -68,34 +71,35 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     centred = df.selectExpr(
         *(f"double({quote(name)}) - {literal(centres.get(name, 0.0))} AS c{n}" for n, name in enumerate(columns))
     )
-
-    def sum_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = len(columns)
-        n, x, xx, xy = np.zeros((4, width, width))
-        low, high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
-        for batch in batches:
-            cells = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-            known = ~np.isnan(cells)
-            weights, values = known.astype(float), np.where(known, cells, 0.0)
-            n += weights @ weights.T
-            x += values @ weights.T
-            xx += (values * values) @ weights.T
-            xy += values @ values.T
-            # The ranges only have to show that a column varies beside another, so settled pairs are skipped.
-            for other in range(width):
-                unsettled = np.flatnonzero(low[:, other] >= high[:, other])
-                beside = cells[np.ix_(unsettled, known[other])]
-                low[unsettled, other] = np.fmin(low[unsettled, other], np.fmin.reduce(beside, 1, initial=np.inf))
-                high[unsettled, other] = np.fmax(high[unsettled, other], np.fmax.reduce(beside, 1, initial=-np.inf))
-        earlier, later = np.triu_indices(width, 1)
-        matrices = (n, x, x.T, xx, xx.T, xy, low, high, low.T, high.T)
-        cells_by_pair = [earlier, later, *(matrix[earlier, later] for matrix in matrices)]
-        yield pa.record_batch(cells_by_pair, names=["earlier", "later", *_SUMS, *_RANGES])
-
     schema = ", ".join(["earlier bigint", "later bigint", *(f"{name} double" for name in _SUMS + _RANGES)])
-    totals = centred.mapInArrow(sum_pairs, schema).groupBy("earlier", "later").agg(
+    by_task = centred.mapInArrow(lambda batches: _sum_pairs(batches, len(columns)), schema)
+    totals = by_task.groupBy("earlier", "later").agg(
         *named(**{name: f"sum({name})" for name in _SUMS}),
         *named(defined="min(min_x) < max(max_x) AND min(min_y) < max(max_y)"),
     )
     r = "try_divide(n * xy - x * y, sqrt(greatest((n * xx - x * x) * (n * yy - y * y), 0D)))"
     return totals.selectExpr("int(earlier)", "int(later)", f"if(defined, {clip(r, -1.0, 1.0)}, NULL) AS correlation")
+
+
+def _sum_pairs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """One task's ``_SUMS`` and ``_RANGES`` per pair. Entry [i, j] is about column i on the rows that have column j."""
+    n, x, xx, xy = np.zeros((4, width, width))
+    low, high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
+    for batch in batches:
+        cells = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        known = ~np.isnan(cells)
+        weights, values = known.astype(float), np.where(known, cells, 0.0)
+        n += weights @ weights.T
+        x += values @ weights.T
+        xx += (values * values) @ weights.T
+        xy += values @ values.T
+        # The ranges only have to show that a column varies beside another, so settled pairs are skipped.
+        for other in range(width):
+            unsettled = np.flatnonzero(low[:, other] >= high[:, other])
+            beside = cells[np.ix_(unsettled, known[other])]
+            low[unsettled, other] = np.fmin(low[unsettled, other], np.fmin.reduce(beside, 1, initial=np.inf))
+            high[unsettled, other] = np.fmax(high[unsettled, other], np.fmax.reduce(beside, 1, initial=-np.inf))
+    earlier, later = np.triu_indices(width, 1)
+    matrices = (n, x, x.T, xx, xx.T, xy, low, high, low.T, high.T)
+    by_pair = [earlier, later, *(matrix[earlier, later] for matrix in matrices)]
+    yield pa.record_batch(by_pair, names=["earlier", "later", *_SUMS, *_RANGES])

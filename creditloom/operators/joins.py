@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.sql import literal, one_of, quote, struct_of, with_columns
+from creditloom.session import input_bytes
 
 SMALL_INPUT_BYTES = 16 * 2**20
 BROADCAST_ROWS = 1_000_000
@@ -23,7 +24,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     A table that is shown to be small is broadcast. Otherwise both sides are shuffled, and the rows of each
     hot key are spread over many tasks that all get a copy of its table row.
     """
-    if _input_bytes(table) <= SMALL_INPUT_BYTES or _measures_small(table):
+    if input_bytes(table) <= SMALL_INPUT_BYTES or _measures_small(table):
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, how)
 
@@ -55,12 +56,6 @@ def _hot_values(rows: DataFrame, value: str) -> dict[int, float]:
     return {found: count / sampled for found, count in sorted(hot, key=lambda row: -row["count"])}
 
 
-def _input_bytes(df: DataFrame) -> int:
-    """The size of the files that ``df`` is computed from, which Spark knows without running a job."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
-
-
 def _measures_small(table: DataFrame) -> bool:
     width = f"octet_length(string({struct_of(table.columns)}))"
     size = table.selectExpr("count(*) AS rows", f"coalesce(sum({width}), 0) AS bytes").first()

@@ -1,64 +1,55 @@
 """Exact quantiles of many columns at once, without sorting them or gathering their values in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a column in one buffer. Here a first scan counts
-the values into logarithmic buckets about 0.5% wide, which shows the bucket that holds each wanted rank.
-Further scans subdivide only those buckets, until each rank is the least or greatest value of its cell.
-Two or three scans are usual. Each is a hash aggregate whose size is bounded by the number of cells,
-whatever the number of rows and however often a value repeats.
+the values into logarithmic cells about 0.5% wide, which shows the cell that holds each wanted rank. Further
+scans subdivide only those cells, until each rank is the least or greatest value of its cell. Two scans are
+usual. Each is a hash aggregate whose size is bounded by the number of cells, whatever the number of rows and
+however often a value repeats, and only the few cells around the wanted ranks are collected.
 """
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from creditloom.functions.sql import literal, named, with_columns
+from creditloom.functions.sql import any_of, literal, named, with_columns
+from creditloom.functions.windows import grand_total, running_sum
 from creditloom.operators.reshape import at_position, melt, with_blank_row
 
 DECILES = tuple(tenth / 10 for tenth in range(1, 10))
+SUBDIVISIONS = 32_768
 
 # The logarithm of a double lies in (-745, 710), so the buckets are ordered like the values and finite in number.
 _BUCKET = "int(signum(value) * (least(ln(abs(value)), 710) + 750) * 200)"
-_CELLS_PER_SCAN = 500_000
-_MIN_SUBDIVISIONS = 256
+_CELL = {"size": "count(*)", "low": "min(value)", "high": "max(value)"}
 
 
 @dataclass
 class Ranked:
-    """The number of values in a column, and some of them by 0-based position in sorted order."""
+    """The number of values in a column, and some of them by 0-based rank."""
 
     count: int = 0
     at: dict[int, float] = field(default_factory=dict)
 
-    def quantile(self, share: float) -> float | None:
-        """The linearly interpolated quantile; ``interpolation_ranks`` names the positions it needs."""
-        if not self.count:
-            return None
-        position = _position(self.count, share)
+    def position(self, share: float) -> Fraction:
+        """Where a quantile lies among the ranks. In floating point, 0.7 * 90 would fall just short of 63."""
+        return (self.count - 1) * Fraction(str(share))
+
+    def quantile(self, share: float) -> float:
+        """The linearly interpolated quantile."""
+        position = self.position(share)
         below, above = self.at[math.floor(position)], self.at[math.ceil(position)]
         return below + float(position % 1) * (above - below)
 
 
-def interpolation_ranks(count: int, shares: Iterable[float]) -> set[int]:
-    """The positions on both sides of each quantile."""
-    return {side(_position(count, share)) for share in shares for side in (math.floor, math.ceil)}
-
-
-def _position(count: int, share: float) -> Fraction:
-    """A fraction, because in floating point 0.7 * 90 falls just short of position 63."""
-    return (count - 1) * Fraction(str(share))
-
-
 def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, list[float]]:
     """Linearly interpolated quantiles of the non-null values of each column that has any."""
-    ranked = order_statistics(df, columns, lambda count: interpolation_ranks(count, shares))
-    return {name: [found.quantile(share) for share in shares] for name, found in ranked.items() if found.count}
+    ranked = order_statistics(df, columns, shares)
+    return {name: [found.quantile(share) for share in shares] for name, found in ranked.items()}
 
 
 def positional_quartiles(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float, float]]:
@@ -67,15 +58,11 @@ def positional_quartiles(df: DataFrame, columns: Sequence[str]) -> dict[str, tup
     Up to four values are too few to cut, and give the minimum and maximum instead.
     """
 
-    def outer(count: int) -> tuple[int, int]:
-        return (count // 4, 3 * count // 4) if count > 4 else (0, count - 1)
+    def quartiles(found: Ranked) -> tuple[float, float, float]:
+        lower, upper = (found.count // 4, 3 * found.count // 4) if found.count > 4 else (0, found.count - 1)
+        return found.at[lower], found.quantile(0.5), found.at[upper]
 
-    ranked = order_statistics(df, columns, lambda count: {*outer(count), *interpolation_ranks(count, [0.5])})
-    return {
-        name: (found.at[outer(found.count)[0]], found.quantile(0.5), found.at[outer(found.count)[1]])
-        for name, found in ranked.items()
-        if found.count
-    }
+    return {name: quartiles(found) for name, found in order_statistics(df, columns, [0.25, 0.5, 0.75]).items()}
 
 
 def approximate_quantiles(
@@ -83,60 +70,47 @@ def approximate_quantiles(
 ) -> DataFrame:
     """Per ``column_name`` and ``pct``, a value whose rank is off by at most ``n / accuracy``, from one scan."""
     shares = literal([percent / 100 for percent in percents])
-    sketched = melt(with_blank_row(df), columns).groupBy("position").agg(
-        *named(n="count(value)", found=f"percentile_approx(value, {shares}, {accuracy})")
-    )
+    cells = melt(with_blank_row(df), columns).groupBy("position")
+    sketched = cells.agg(*named(n="count(value)", found=f"percentile_approx(value, {shares}, {accuracy})"))
     listed = sketched.selectExpr("*", f"posexplode({literal(list(percents))}) AS (place, pct)")
     return listed.selectExpr(f"{at_position(columns)} AS column_name", "pct", "n", "found[place] AS quantile_value")
 
 
-def order_statistics(
-    df: DataFrame, columns: Sequence[str], ranks: Callable[[int], Iterable[int]]
-) -> dict[str, Ranked]:
-    """Each column's exact values at the positions that ``ranks`` asks for, given the column's count."""
+def order_statistics(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, Ranked]:
+    """For each column that has values, the one at or just before each share's ``position`` and the one after it."""
     result = {name: Ranked() for name in columns}
-    if not columns:
-        return result
     values = with_columns(melt(df, columns).where("value IS NOT NULL AND NOT isnan(value)"), bucket=_BUCKET)
-    cells = _histogram(values)
-    while True:
-        cells = cells.sort_values(["position", "low"], ignore_index=True)
-        unsettled = set()
-        for position, column_cells in cells.groupby("position"):
-            unsettled |= _settle(result[columns[position]], column_cells, ranks)
-        if not unsettled:
-            return result
-        labels = sorted(unsettled)
-        cells = pd.concat([cells.drop(labels), _subdivide(values, cells.loc[labels])])
-
-
-def _settle(found: Ranked, cells: pd.DataFrame, ranks: Callable[[int], Iterable[int]]) -> set[int]:
-    """Record the ranks that one column's sorted cells decide, and return the cells that hide the others."""
-    sizes, lows, highs = (cells[name].to_numpy() for name in ("size", "low", "high"))
-    ends = np.cumsum(sizes)
-    found.count = int(ends[-1])
-    unsettled = set()
-    for rank in ranks(found.count):
-        cell = np.searchsorted(ends, rank, side="right")
-        if rank == ends[cell] - sizes[cell] or lows[cell] == highs[cell]:
-            found.at[rank] = float(lows[cell])
-        elif rank == ends[cell] - 1:
-            found.at[rank] = float(highs[cell])
-        else:
-            unsettled.add(cells.index[cell])
-    return unsettled
-
-
-def _subdivide(values: DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
-    parts = max(_MIN_SUBDIVISIONS, _CELLS_PER_SCAN // len(cells))
-    bounds = pa.table({"position": cells.position, "bucket": cells.bucket, "start": cells.low, "stop": cells.high})
-    # There is at most one cell per wanted rank, so the broadcast does not grow with the data.
-    inside = values.join(F.broadcast(values.sparkSession.createDataFrame(bounds)), ["position", "bucket"])
-    inside = inside.where("value BETWEEN start AND stop")
-    return _histogram(with_columns(inside, part=f"int((value - start) / (stop - start) * {parts})"), "start", "part")
-
-
-def _histogram(values: DataFrame, *subdivision: str) -> pd.DataFrame:
-    cells = values.groupBy("position", "bucket", *subdivision)
-    counted = cells.agg(*named(size="count(*)", low="min(value)", high="max(value)"))
-    return counted.drop(*subdivision).toArrow().to_pandas()
+    histogram = _first_histogram(values) if columns else None
+    while histogram is not None:
+        is_near = any_of(f"{literal(share)} * (total - 1) BETWEEN first - 2 AND first + size + 1" for share in shares)
+        cells = histogram.where(is_near).collect()
+        unsettled = [cell for cell in cells if not _settle(result[columns[cell.position]], cell, shares)]
+        histogram = _finer_histogram(values, unsettled) if unsettled else None
+    return {name: found for name, found in result.items() if found.count}
+
+
+def _settle(found: Ranked, cell: Row, shares: Sequence[float]) -> bool:
+    """Record the wanted ranks that a cell decides, and tell whether it hides none."""
+    found.count, last = cell.total, cell.first + cell.size - 1
+    wanted = {math.floor(found.position(share)) + step for share in shares for step in (0, 1)}
+    if cell.low < cell.high and any(cell.first < rank < last for rank in wanted):
+        return False
+    found.at |= {rank: cell.high if rank == last else cell.low for rank in wanted if cell.first <= rank <= last}
+    return True
+
+
+def _first_histogram(values: DataFrame) -> DataFrame:
+    cells = values.groupBy("position", "bucket").agg(*named(**_CELL))
+    first = f"{running_sum('size', 'low', ['position'])} - size"
+    return with_columns(cells, first=first, total=grand_total("size", ["position"]))
+
+
+def _finer_histogram(values: DataFrame, parents: Sequence[Row]) -> DataFrame:
+    table = values.sparkSession.createDataFrame(pa.Table.from_pylist([cell.asDict() for cell in parents]))
+    bounds = table.selectExpr("position", "bucket", "total", "first AS offset", "low AS start", "high AS stop")
+    # There is at most one parent per wanted rank, so the broadcast does not grow with the data.
+    inside = values.join(F.broadcast(bounds), ["position", "bucket"]).where("value BETWEEN start AND stop")
+    part = named(part=f"int((value - start) / (stop - start) * {SUBDIVISIONS})")
+    cells = inside.groupBy("position", "bucket", "total", "offset", *part).agg(*named(**_CELL))
+    first = f"offset + {running_sum('size', 'low', ['position', 'offset'])} - size"
+    return with_columns(cells, first=first).drop("offset", "part")

@@ -14,18 +14,17 @@ from creditloom.operators.quantiles import order_statistics
 def flag_top_share(df: DataFrame, score: str, share: float, tiebreak: Sequence[str], name: str) -> DataFrame:
     """Add ``name``, true for exactly the highest-scoring ``share`` of the scored rows, rounded down.
 
-    The cutoff is an exact order statistic. Only the rows that lie on it are ranked, by ascending ``tiebreak``.
-    ``df`` is scanned several times, so store it first if it is costly to compute.
+    The cutoff is the best score that misses out, an exact order statistic. Only the rows that lie on it are
+    ranked, by ascending ``tiebreak``. ``df`` is scanned several times, so store it first if it is costly.
     """
-
-    def places(count: int) -> int:
-        return math.floor(count * Fraction(str(share)))
-
-    ranked = order_statistics(df, [score], lambda count: [count - places(count)] if places(count) else [])[score]
-    if not ranked.at:
+    if not 0 < share < 1:
+        raise ValueError(f"the share must lie between 0 and 1, not {share}")
+    ranked = order_statistics(df, [score], [float(1 - Fraction(str(share)))]).get(score)
+    if ranked is None:
         return with_columns(df, **{name: "false"})
-    cutoff = literal(ranked.at[ranked.count - places(ranked.count)])
+    places = math.floor(ranked.count * Fraction(str(share)))
+    cutoff = literal(ranked.at[ranked.count - places - 1])
     is_above, is_tied = holds(f"{quote(score)} > {cutoff}"), holds(f"{quote(score)} = {cutoff}")
-    places_left = places(ranked.count) - df.where(is_above).count()
+    places_left = places - df.where(is_above).count()
     tied = with_columns(number_rows(df.where(is_tied), [], tiebreak, name), **{name: f"{quote(name)} <= {places_left}"})
     return with_columns(df.where(f"NOT {is_tied}"), **{name: is_above}).unionByName(tied)

@@ -8,7 +8,7 @@ from creditloom.functions.dates import key_year
 from creditloom.functions.measures import BALANCE
 from creditloom.functions.numeric import percent, percent_above, ratio, total
 from creditloom.functions.sql import named, with_columns
-from creditloom.functions.windows import grand_total, ranking, to_date
+from creditloom.functions.windows import grand_total, ranking, running_sum
 from creditloom.operators.joins import lookup
 from creditloom.operators.reshape import at_position, melt
 from creditloom.plans.warehouse.views import month_end_book
@@ -56,7 +56,7 @@ def largest_exposures(book: DataFrame, customers: DataFrame, top: int = LARGEST_
         "codigo_cliente",
         "double(balance) AS saldo_pendiente",
         f"{percent('balance', 'whole')} AS share_pct",
-        f"{percent(to_date('balance', 'ranking', ['id_fecha']), 'whole')} AS cumulative_share_pct",
+        f"{percent(running_sum('balance', 'ranking', ['id_fecha']), 'whole')} AS cumulative_share_pct",
     )
 
 

@@ -10,7 +10,7 @@ from creditloom.features.applications import GRADE_LGD, UNKNOWN_GRADE_LGD
 from creditloom.features.credit_lines import IS_REVOLVING, distinct_statements, with_exposure
 from creditloom.functions.numeric import ratio
 from creditloom.functions.sql import holds, literal, mapped, named, record, rows_of, with_columns
-from creditloom.functions.windows import grand_total, to_date
+from creditloom.functions.windows import grand_total, running_sum
 from creditloom.operators.dedupe import latest_per_key
 from creditloom.plans.regulatory.impairment import open_positions
 from creditloom.settings import DEFAULTS, Settings
@@ -117,7 +117,7 @@ def project(pools: DataFrame, as_of: date, scenarios: Sequence[Scenario] = SCENA
             loss="sum(performing * hazard * least(lgd + lgd_add_on, 1D))",
         )
     )
-    cumulative = to_date("loss", "quarter_no", ["scenario", "portfolio"])
+    cumulative = running_sum("loss", "quarter_no", ["scenario", "portfolio"])
     return totals.selectExpr(
         "scenario",
         "portfolio",

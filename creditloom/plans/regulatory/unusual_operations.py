@@ -9,7 +9,7 @@ from creditloom.functions.dates import is_real_day, key_date
 from creditloom.functions.numeric import ratio
 from creditloom.functions.sql import any_of, holds, literal, named, names_where, with_columns
 from creditloom.operators.joins import lookup
-from creditloom.session import materialize
+from creditloom.session import in_parallel, materialize
 from creditloom.sources.tables import read_tables
 
 # The loan number under which payments wait that could not be assigned to a loan.
@@ -79,8 +79,12 @@ def flag_operations(ledger: DataFrame, policy: AlertPolicy = STANDARD_POLICY) ->
         )
     )
     has_owner = f"account <> {literal(SUSPENSE_NUMBER)}"
-    rows = lookup(ledger, days.where(f"{has_owner} AND (is_structured OR is_burst)"), day)
-    rows = lookup(rows, profiles.where(f"{has_owner} AND n > {policy.min_history}"), account)
+    odd_days, known_accounts = in_parallel(
+        ledger.sparkSession,
+        lambda: materialize(days.where(f"{has_owner} AND (is_structured OR is_burst)")),
+        lambda: materialize(profiles.where(f"{has_owner} AND n > {policy.min_history}")),
+    )
+    rows = lookup(lookup(ledger, odd_days, day), known_accounts, account)
 
     # An operation is left out of its own profile, or one huge amount would hide itself by widening it.
     rows = with_columns(rows, usual=ratio("sizes - size", "n - 1"))

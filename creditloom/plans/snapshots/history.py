@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.numeric import ratio, total
 from creditloom.functions.sql import named, with_columns
-from creditloom.functions.windows import to_date
+from creditloom.functions.windows import running_sum
 from creditloom.operators.dedupe import latest_per_key, smallest
 from creditloom.session import in_parallel
 from creditloom.settings import DEFAULTS, Settings
@@ -84,7 +84,7 @@ def daily_movement(history: DataFrame) -> DataFrame:
         )
     )
     month = ["trunc(snapshot_date, 'month')"]
-    return with_columns(days, **{f"{name}_mtd": to_date(name, "snapshot_date", month) for name in _MOVEMENTS})
+    return with_columns(days, **{f"{name}_mtd": running_sum(name, "snapshot_date", month) for name in _MOVEMENTS})
 
 
 def snapshot_history_merge(

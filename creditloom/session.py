@@ -1,12 +1,13 @@
 """The Spark session, its shared scratch space, and running independent actions side by side."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.sources import files
@@ -64,6 +65,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The size of the files that ``df`` is computed from, which Spark knows without running a job."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+
+
+def send_with_tasks(module: str) -> None:
+    """Send a module's functions along with the tasks that use them, so executors need not have this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's idle cores serve another, and return their results."""
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:

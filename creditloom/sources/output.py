@@ -9,16 +9,26 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from creditloom.functions.sql import quote
-from creditloom.session import scratch_folder
+from creditloom.session import input_bytes, scratch_folder
 from creditloom.sources import files
 from creditloom.sources.tables import empty_table
 
+SMALL_DELIVERY_BYTES = 16 * 2**20
+
 _VERSION = re.compile(r"v\d{6}")
 
 
 def partitioned_writer(df: DataFrame, partition_by: str) -> DataFrameWriter:
-    """A writer that gathers each partition into few files, yet spreads a large partition over many tasks."""
-    return df.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    """A writer that gathers each partition into few files, yet spreads a large partition over many tasks.
+
+    A small delivery's cost lies in opening files. Rebalancing would leave them all to one task, so its
+    partitions are dealt out to all cores instead.
+    """
+    if input_bytes(df) <= SMALL_DELIVERY_BYTES:
+        spread = df.repartition(df.sparkSession.sparkContext.defaultParallelism, partition_by)
+    else:
+        spread = df.hint("rebalance", partition_by)
+    return spread.write.partitionBy(partition_by)
 
 
 class OutputFolder:

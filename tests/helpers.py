@@ -20,6 +20,7 @@ from pyspark.sql.types import DecimalType, StructType
 
 from creditloom.operators import cumulative, joins
 from creditloom.settings import DEFAULTS
+from creditloom.sources import output
 from creditloom.sources.schemas import FACT_PRESTAMOS
 
 # Settings for tests of what happens around a model. Its accuracy is tested under the default settings.
@@ -71,10 +72,11 @@ def plan_of(df: DataFrame) -> str:
 
 
 def pretend_large(patch: pytest.MonkeyPatch) -> None:
-    """Make small tables take the paths meant for large ones: sliced windows and salted joins."""
+    """Make small tables take the paths meant for large ones: sliced windows, salted joins, rebalanced writes."""
     patch.setattr(cumulative, "ROWS_PER_SLICE", 20)
     patch.setattr(joins, "SMALL_INPUT_BYTES", -1)
     patch.setattr(joins, "BROADCAST_ROWS", -1)
+    patch.setattr(output, "SMALL_DELIVERY_BYTES", -1)
 
 
 def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[Sequence | Mapping]) -> DataFrame:

@@ -14,6 +14,7 @@ import pytest
 from creditloom.functions.sql import with_columns
 from creditloom.models import shapley
 from creditloom.models.boosting import Recipe, RiskModel
+from creditloom.models.calibration import Calibration, learn_calibration
 from creditloom.models.isolation import IsolationForest, average_path_length
 from creditloom.models.preparation import Inputs
 from creditloom.models.registry import ModelRegistry, NoModelError
@@ -104,7 +105,8 @@ def test_the_default_model_beats_the_interest_rate_and_is_calibrated(results, ta
         assert_split_in_shares(of_class.data_split)
     test = loans[loans.data_split == "test"]
     assert auc(test.defaulted, test.pd_score) > auc(test.defaulted, test.int_rate) + 0.05
-    assert abs(test.pd_score.mean() - test.defaulted.mean()) < 0.05
+    thirds = test.groupby(pd.qcut(test.pd_score, 3, labels=False))
+    assert (thirds.pd_score.mean() - thirds.defaulted.mean()).abs().max() < 0.03
 
     reported = read_report(model_dir, "pd_model")["test"]
     assert reported["auc"] == pytest.approx(auc(test.defaulted, test.pd_score))
@@ -241,7 +243,8 @@ def test_contributions_equal_the_shapley_sum_over_all_coalitions(spark, toy, toy
         return sum(child.rawCount * expected(tree, child, values, known) for child in (left, right)) / node.rawCount
 
     def log_odds(values, known):
-        return 2 * sum(weight * expected(tree, nodes[tree, 0], values, known) for tree, weight in enumerate(weights))
+        margin = sum(weight * expected(tree, nodes[tree, 0], values, known) for tree, weight in enumerate(weights))
+        return toy_model.calibration.intercept + toy_model.calibration.slope * margin
 
     weights, loans, orders = toy_model.trees.treeWeights, toy.where("id < 20"), list(itertools.permutations(range(4)))
     features = dict(toy_model.with_features(loans).select("id", "features").collect())
@@ -253,6 +256,15 @@ def test_contributions_equal_the_shapley_sum_over_all_coalitions(spark, toy, toy
         assert row.base_value == pytest.approx(log_odds(values, ()))
 
 
+def test_calibration_recovers_the_true_line_and_needs_no_rows(spark):
+    draw = np.random.default_rng(8)
+    margins = draw.normal(-0.7, 0.3, 40_000)
+    labels = draw.random(len(margins)) < 1 / (1 + np.exp(-0.5 - 4 * margins))
+    table = frame(spark, "label int, margin double", zip(labels.astype(int).tolist(), margins.tolist()))
+    assert learn_calibration(table, "label", "margin") == pytest.approx((0.5, 4), abs=0.15)
+    assert learn_calibration(table.where("false"), "label", "margin") == Calibration()
+
+
 def test_a_logit_target_keeps_scores_strictly_inside_the_range(toy):
     recipe = replace(TOY, target=EAD, boosting=replace(TOY.boosting, logit_target=True))
     lines = with_columns(toy, ead_ratio="if(y > 0, 1.5D, 0D)")

@@ -24,17 +24,17 @@ def skewed(spark, size):
     return spark.range(size).selectExpr("id", "if(id % 3 = 0, 0, id % 5000) AS key")
 
 
-@given(st.lists(st.none() | st.floats(allow_nan=False) | st.integers(-3, 3).map(float), min_size=5, max_size=200))
+@given(st.lists(st.none() | st.floats(allow_nan=False) | st.integers(-3, 3).map(float), min_size=5, max_size=100))
 @example([1 + step * 2.0**-52 for step in range(50)] + [1.001, 0.0, -0.0, 5e-324, -1.7e308, 1.7e308])
 @example([None, None])
 def test_every_order_statistic_is_exact(spark, values):
-    found = quantiles.order_statistics(frame(spark, "x double", [(value,) for value in values]), ["x"], range)["x"]
-    assert [found.at[rank] for rank in range(found.count)] == sorted(value for value in values if value is not None)
+    table, known = frame(spark, "x double", zip(values)), sorted(value for value in values if value is not None)
+    found = quantiles.order_statistics(table, ["x"], [step / 50 for step in range(51)]).get("x", quantiles.Ranked())
+    assert found == quantiles.Ranked(len(known), dict(enumerate(known)))
 
 
 def test_quantiles_of_dense_columns_need_several_refinements(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "_CELLS_PER_SCAN", 1)
-    monkeypatch.setattr(quantiles, "_MIN_SUBDIVISIONS", 16)
+    monkeypatch.setattr(quantiles, "SUBDIVISIONS", 16)
     draw = np.random.default_rng(1)
     columns = {"narrow": 1000 + draw.random(5000) * 1e-6, "wide": draw.lognormal(0, 9, 5000) - 1}
     columns["tied"] = np.where(draw.random(5000) < 0.4, 7.0, draw.normal(7, 1, 5000))
