@@ -90,3 +90,12 @@ def named(**expressions: str) -> list[Column]:
 def with_columns(df: DataFrame, /, **expressions: str) -> DataFrame:
     """``df`` with the named expressions added, or put in place of the columns of the same name."""
     return df.withColumns({name: F.expr(text) for name, text in expressions.items()}) if expressions else df
+
+
+def with_wide_columns(df: DataFrame, /, **expressions: str) -> DataFrame:
+    """``df`` with new columns that each depend on dozens of others, and that are safe to filter on.
+
+    Spark would push such a filter below the projections that compute those others, and then infer a constraint
+    for every subset of them, which never ends. Filters do not pass the one-row generator used here.
+    """
+    return df.drop(*expressions).selectExpr("*", rows_of([record(**expressions)]))

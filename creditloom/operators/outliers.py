@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from creditloom.functions.numeric import flag
-from creditloom.functions.sql import literal, names_where, quote, with_columns
+from creditloom.functions.sql import literal, names_where, quote, with_columns, with_wide_columns
 from creditloom.operators.quantiles import exact_quantiles
 from creditloom.operators.scaling import learn_scales
 
@@ -29,7 +29,7 @@ def flag_iqr_outliers(
             tests[name] = f"{quote(name)} < {literal(low)} OR {quote(name)} > {literal(high)}"
         elif not skip_zero_iqr:
             tests[name] = f"{quote(name)} <> {literal(lower)}"
-    counted = with_columns(df, n_extreme=_count_true(list(tests.values())), extreme_columns=names_where(tests))
+    counted = with_wide_columns(df, n_extreme=_count_true(list(tests.values())), extreme_columns=names_where(tests))
     return with_columns(counted, is_outlier="n_extreme > 0")
 
 
@@ -40,7 +40,7 @@ def flag_zscore_outliers(df: DataFrame, columns: Sequence[str], threshold: float
     """
     scales = learn_scales(df, columns, sample=True)
     distances = [f"abs({scale.standardize(quote(name))})" for name, scale in scales.items() if scale.deviation]
-    measured = with_columns(df, _z=f"CAST(array({', '.join(distances)}) AS array<double>)")
+    measured = with_wide_columns(df, _z=f"CAST(array({', '.join(distances)}) AS array<double>)")
     counted = with_columns(measured, n_extreme=f"size(filter(_z, z -> z > {literal(threshold)}))", max_z="array_max(_z)")
     return with_columns(counted, is_outlier="n_extreme > 0").drop("_z")
 

@@ -20,7 +20,7 @@ WITH heads AS (
         IS DISTINCT FROM (bracket_ingreso, segmento_cliente, score_crediticio)
 ), chained AS (
     SELECT *, lead(fecha_inicio) OVER in_order - 1 AS ends,
-        max(head_version) OVER in_order + count(*) FILTER (id_cliente IS NULL) OVER in_order AS number
+        first_value(head_version) OVER in_order + count(*) FILTER (id_cliente IS NULL) OVER in_order AS number
     FROM changes WINDOW in_order AS (PARTITION BY codigo_cliente ORDER BY fecha_inicio)
 )
 SELECT id_cliente, kept.codigo_cliente, version, kept.bracket_ingreso, kept.segmento_cliente,

@@ -25,7 +25,7 @@ from creditloom.plans.credit_lines.exposure import credit_line_anomalies
 from creditloom.plans.modelling import explanation, scoring, training
 from creditloom.settings import DEFAULTS
 from creditloom.sources.output import OutputFolder
-from creditloom.sources.tables import StructureError
+from creditloom.sources.tables import StructureError, read_table
 from tests.helpers import QUICK, compute_together, frame, query, read_report, rows, write_table
 
 OUTCOME_COLUMNS = {"loan_status", "recoveries", "out_prncp", "total_pymnt", "loss_amount", "payment_ratio", "row_id"}
@@ -300,6 +300,12 @@ def test_training_refuses_an_unusable_tape(spark, tiny_dir, tmp_path, sql, compl
         training.pd_train(spark, str(tmp_path))
 
 
+def test_scores_and_explanations_of_a_small_tape_can_be_filtered(spark, tiny_dir, output):
+    assert explanation.pd_explain_by_grade(spark, tiny_dir, output.root, QUICK).where("segment = 'ALL'").count() == 20
+    loans = read_table(spark, tiny_dir, "loan_tape")
+    assert len(scoring.score_with_saved_model(loans, output.root).where("pd_score > 0").collect()) == loans.count()
+
+
 def test_a_failed_retraining_leaves_the_champion_in_use(spark, results, large_dir, model_dir, monkeypatch):
     def fail(*_):
         raise MemoryError("training failed")

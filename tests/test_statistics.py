@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from creditloom.operators.rules import Completeness, InDomain, InRange, MaxLengt
 from creditloom.operators.scaling import Scale, learn_scales
 from creditloom.operators.selection import chi2_and_anova, mutual_information
 from creditloom.operators.splitting import SPLIT_SHARES, assign_folds, split_rows
+from creditloom.session import materialize
 from tests.helpers import assert_same_rows, frame, rows
 
 
@@ -56,6 +58,13 @@ def test_outlier_fences(spark):
     assert rows(outliers) == [(9.0, 0.45, 1, "flat", True)] and kept.count() == 5
 
 
+@pytest.mark.parametrize("flag_outliers", [partial(flag_iqr_outliers, skip_zero_iqr=False), flag_zscore_outliers])
+def test_outliers_of_many_filled_columns_can_be_filtered(spark, flag_outliers):
+    wide = frame(spark, ", ".join(f"c{n} double" for n in range(40)), [[value] * 40 for value in (1, 1, 1, 1, None, 99)])
+    filled = fill_missing(materialize(wide), dict.fromkeys(wide.columns, 1.0))
+    assert rows(split_outliers(flag_outliers(filled, wide.columns))[1], "c39", "n_extreme") == [(99, 40)]
+
+
 def test_a_constant_column_has_no_deviation_across_partitions(spark):
     table = spark.range(0, 1000, 1, 7).selectExpr("0.1D AS constant", "double(NULL) AS empty", "double(id % 2) AS half")
     scales = learn_scales(table, table.columns)
