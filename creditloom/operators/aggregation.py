@@ -31,7 +31,9 @@ def roll_up(
     reduced to the set of its leaves, usually one, and values with the same set are counted together.
     """
     leaves = {name: f"array({', '.join(map(quote, levels))})" for name, levels in hierarchies.items()}
-    leaf_sets = df.groupBy(*keys, counted).agg(*named(**{name: f"collect_set({leaf})" for name, leaf in leaves.items()}))
+    leaf_sets = df.groupBy(*keys, counted).agg(
+        *named(**{name: f"collect_set({leaf})" for name, leaf in leaves.items()})
+    )
 
     def by_leaves(rows: DataFrame, sets: Mapping[str, str], measures: Mapping[str, str]) -> DataFrame:
         stacked = rows_of(record(hierarchy=literal(name), leaves=leaf_set) for name, leaf_set in sets.items())

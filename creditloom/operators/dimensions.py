@@ -31,7 +31,8 @@ def upsert(dimension: DataFrame, changes: DataFrame, keys: Sequence[str], overwr
         return f"if({takes_change}, _sent.{quote(name)}, {quote(name)}) AS {quote(name)}"
 
     action = "CASE WHEN _stored IS NULL THEN 'inserted' WHEN _sent IS NULL THEN 'kept' ELSE 'updated' END"
-    return stored.join(sent, list(keys), "full").selectExpr(*map(merged, dimension.columns), f"{action} AS merge_action")
+    both = stored.join(sent, list(keys), "full")
+    return both.selectExpr(*map(merged, dimension.columns), f"{action} AS merge_action")
 
 
 def with_new_ids(new_rows: DataFrame, dimension: DataFrame, id_column: str, order: Sequence[str]) -> DataFrame:

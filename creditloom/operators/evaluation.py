@@ -62,7 +62,7 @@ def discrimination(df: DataFrame, label: str, score: str, by: Sequence[str] = ()
     Tied scores are counted together first. All four measures then follow from the two classes' running
     counts in score order, without forming any pair of rows.
     """
-    counts = df.groupBy(*by, score).agg(*named(bad=f"count_if({quote(label)} = 1)", good=f"count_if({quote(label)} = 0)"))
+    counts = df.groupBy(*by, score).agg(*named(bad=_class_size(label, 1), good=_class_size(label, 0)))
     curve = running_totals(
         counts,
         by,
@@ -91,7 +91,7 @@ def weight_of_evidence(df: DataFrame, label: str, scores: Sequence[str]) -> Data
     edges = quantile_edges(df, scores, [0.0, *DECILES, 1.0])
     cells = melt_into_bins(df, edges, [label]).where("value IS NOT NULL")
     bins = cells.groupBy("position", *named(bin_no="greatest(bin, 1)")).agg(
-        *named(n_defaults=f"count_if({quote(label)} = 1)", n_good=f"count_if({quote(label)} = 0)")
+        *named(n_defaults=_class_size(label, 1), n_good=_class_size(label, 0))
     )
     shares = with_columns(
         bins,
@@ -140,7 +140,8 @@ def population_stability(
     columns = [quote(name) for name in features]
     periods = base.selectExpr(*columns, "true AS _is_base").union(current.selectExpr(*columns, "false"))
     cells = melt_into_bins(with_blank_row(periods), quantile_edges(base, features, DECILES), ["_is_base"])
-    bins = cells.groupBy("position", "bin").agg(*named(in_base="count_if(_is_base)", in_current="count_if(NOT _is_base)"))
+    sizes = named(in_base="count_if(_is_base)", in_current="count_if(NOT _is_base)")
+    bins = cells.groupBy("position", "bin").agg(*sizes)
 
     def share(count: str) -> str:
         return f"greatest({ratio(count, grand_total(count, ['position']))}, {literal(SMOOTHING)})"
@@ -157,3 +158,7 @@ def population_stability(
         )
     )
     return found.drop("position")
+
+
+def _class_size(label: str, value: int) -> str:
+    return f"count_if({quote(label)} = {value})"

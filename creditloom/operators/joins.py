@@ -13,7 +13,7 @@ SMALL_INPUT_BYTES = 16 * 2**20
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 64 * 2**20
 HOT_KEY_SHARE = 0.001
-HOT_KEY_SAMPLE = 1_000_000
+SAMPLED_BYTES = 64 * 2**20
 # Salts land on tasks at random, so it takes many more salts than tasks to even them out.
 SALTS_PER_TASK = 128
 
@@ -49,14 +49,14 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
 
 def _hot_values(rows: DataFrame, value: str) -> dict[int, float]:
     """The shares of at most ``1 / HOT_KEY_SHARE`` values, judged on a sample. A miss costs balance, never rows."""
-    size = max(rows.count(), 1)
-    sampled = min(size, HOT_KEY_SAMPLE)
-    counts = rows.selectExpr(f"{value} AS value").sample(sampled / size, seed=0).groupBy("value").count()
-    hot = counts.where(f"count > {HOT_KEY_SHARE * sampled}").collect()
-    return {found: count / sampled for found, count in sorted(hot, key=lambda row: -row["count"])}
+    sample = rows.selectExpr(f"{value} AS value").sample(min(1.0, SAMPLED_BYTES / max(input_bytes(rows), 1)), seed=0)
+    counts = dict(sample.rollup("value").count().orderBy(F.desc("count")).take(round(1 / HOT_KEY_SHARE)))
+    sampled = counts.pop(None, 0)
+    return {found: count / sampled for found, count in counts.items() if count > HOT_KEY_SHARE * sampled}
 
 
 def _measures_small(table: DataFrame) -> bool:
-    width = f"octet_length(string({struct_of(table.columns)}))"
-    size = table.selectExpr("count(*) AS rows", f"coalesce(sum({width}), 0) AS bytes").first()
-    return size.rows <= BROADCAST_ROWS and size.bytes <= BROADCAST_BYTES
+    if table.count() > BROADCAST_ROWS:
+        return False
+    size = f"coalesce(sum(octet_length(string({struct_of(table.columns)}))), 0)"
+    return table.selectExpr(size).first()[0] <= BROADCAST_BYTES

@@ -41,7 +41,8 @@ def flag_zscore_outliers(df: DataFrame, columns: Sequence[str], threshold: float
     scales = learn_scales(df, columns, sample=True)
     distances = [f"abs({scale.standardize(quote(name))})" for name, scale in scales.items() if scale.deviation]
     measured = with_wide_columns(df, _z=f"CAST(array({', '.join(distances)}) AS array<double>)")
-    counted = with_columns(measured, n_extreme=f"size(filter(_z, z -> z > {literal(threshold)}))", max_z="array_max(_z)")
+    extremes = f"size(filter(_z, z -> z > {literal(threshold)}))"
+    counted = with_columns(measured, n_extreme=extremes, max_z="array_max(_z)")
     return with_columns(counted, is_outlier="n_extreme > 0").drop("_z")
 
 

@@ -22,7 +22,14 @@ ANALYSIS_TABLE = "portfolio_analysis"
 
 KEY_NUMBERS = ("person_age", "person_income", "loan_amnt", "loan_int_rate", "debt_to_income_ratio", "risk_score")
 KEY_CATEGORIES = ("person_home_ownership", "loan_intent", "loan_grade", "age_group", "income_bracket")
-CONCENTRATION_COLUMNS = ("person_home_ownership", "loan_intent", "loan_grade", "geo_region", "employment_type", "industry")
+CONCENTRATION_COLUMNS = (
+    "person_home_ownership",
+    "loan_intent",
+    "loan_grade",
+    "geo_region",
+    "employment_type",
+    "industry",
+)
 
 # Each way to segment borrowers: the dimension that it is reported under and the label that a row gets.
 SEGMENTATIONS = (

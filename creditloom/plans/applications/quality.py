@@ -49,4 +49,6 @@ def target_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     profile = frequent_values(applications, named_with(PRIMARY_TARGET_WORDS + SECONDARY_TARGET_WORDS))
     is_primary = one_of("column_name", named_with(PRIMARY_TARGET_WORDS))
-    return profile.selectExpr("column_name", "ranking", f"{is_primary} AS is_primary", "* EXCEPT (column_name, ranking)")
+    return profile.selectExpr(
+        "column_name", "ranking", f"{is_primary} AS is_primary", "* EXCEPT (column_name, ranking)"
+    )

@@ -8,7 +8,8 @@ WITH scored AS (
     FROM applications
 ), cells AS (
     SELECT row_id, unnest([1, 2, 3, 4, 5, 6]) AS place,
-        unnest(['default_flag', 'risk_score', 'loan_int_rate', 'debt_to_income_ratio', 'person_income', 'loan_amnt']) AS name,
+        unnest(['default_flag', 'risk_score', 'loan_int_rate', 'debt_to_income_ratio', 'person_income', 'loan_amnt'])
+            AS name,
         unnest([default_flag, risk_score, loan_int_rate, loan_percent_income, person_income, loan_amnt]) AS value
     FROM scored
 )

@@ -17,7 +17,8 @@ SELECT count(*) AS loans, count(*) FILTER (default_flag = 1) AS defaults, avg(de
     avg(loan_amnt) FILTER (default_flag = 0) AS avg_exposure_performing,
     avg(risk_score) AS avg_risk_score, avg(lgd_estimate) AS avg_lgd_estimate,
     coalesce(sum(lgd_estimate * loan_amnt * default_flag), 0) AS default_loss,
-    default_loss + coalesce(default_rate * sum(lgd_estimate * loan_amnt * (1 - default_flag)), 0) AS blended_expected_loss,
+    default_loss + coalesce(default_rate * sum(lgd_estimate * loan_amnt * (1 - default_flag)), 0)
+        AS blended_expected_loss,
     blended_expected_loss / nullif(loans, 0) AS el_per_loan,
     blended_expected_loss / nullif(total_exposure, 0) AS el_rate,
     coalesce(sum(loan_amnt * loan_int_rate / 100 * (1 - default_flag)), 0) AS revenue,

@@ -8,13 +8,15 @@ WITH tests (rule_type, column_name, is_violation) AS (
     UNION ALL SELECT 'range', 'person_age', person_age NOT BETWEEN 18 AND 90 FROM applications
     UNION ALL SELECT 'range', 'loan_int_rate', loan_int_rate NOT BETWEEN 0 AND 60 FROM applications
     UNION ALL SELECT 'range', 'loan_percent_income', loan_percent_income NOT BETWEEN 0 AND 100 FROM applications
-    UNION ALL SELECT 'domain', 'loan_grade', loan_grade IN ('A', 'B', 'C', 'D', 'E', 'F', 'G') IS NOT TRUE FROM applications
+    UNION ALL SELECT 'domain', 'loan_grade', loan_grade IN ('A', 'B', 'C', 'D', 'E', 'F', 'G') IS NOT TRUE
+        FROM applications
     UNION ALL SELECT 'domain', 'cb_person_default_on_file', cb_person_default_on_file IN ('Y', 'N') IS NOT TRUE
         FROM applications
     UNION ALL SELECT 'domain', 'person_home_ownership',
         person_home_ownership IN ('RENT', 'OWN', 'MORTGAGE', 'OTHER') IS NOT TRUE FROM applications
     UNION ALL SELECT 'domain', 'loan_intent',
-        loan_intent IN ('PERSONAL', 'EDUCATION', 'MEDICAL', 'VENTURE', 'HOMEIMPROVEMENT', 'DEBTCONSOLIDATION') IS NOT TRUE
+        loan_intent IN ('PERSONAL', 'EDUCATION', 'MEDICAL', 'VENTURE', 'HOMEIMPROVEMENT', 'DEBTCONSOLIDATION')
+            IS NOT TRUE
         FROM applications
 ), results AS (
     SELECT rule_type, column_name, count(*) AS n_rows, count(*) FILTER (is_violation) AS violations,

@@ -9,6 +9,7 @@ WITH statements AS (
 )
 SELECT account_id, statement_date,
     if(credit_limit - current_balance IS NULL, NULL, greatest(credit_limit - current_balance, 0)) AS undrawn,
-    greatest([0.75, 0.5, 0.6][product], lowest) AS ccf_typical, greatest([0.85, 0.7, 0.8][product], lowest) AS ccf_stressed,
+    greatest([0.75, 0.5, 0.6][product], lowest) AS ccf_typical,
+        greatest([0.85, 0.7, 0.8][product], lowest) AS ccf_stressed,
     current_balance + ccf_typical * undrawn AS ead_typical, current_balance + ccf_stressed * undrawn AS ead_stressed
 FROM floored

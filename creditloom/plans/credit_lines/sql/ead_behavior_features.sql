@@ -22,5 +22,6 @@ SELECT now.account_id, now.statement_date,
     count(*) FILTER (past.changed) AS credit_limit_changes,
     now.frequency AS transaction_frequency, now.mean_size AS average_transaction_size,
     (now.statement_date - max(past.last_posted))::INT AS days_since_last_transaction
-FROM enriched AS now JOIN enriched AS past ON past.account_id = now.account_id AND past.statement_date <= now.statement_date
+FROM enriched AS now JOIN enriched AS past ON past.account_id = now.account_id
+    AND past.statement_date <= now.statement_date
 GROUP BY now.account_id, now.statement_date, now.utilization_rate, now.current_balance, now.frequency, now.mean_size

@@ -7,6 +7,7 @@ SELECT statement_date,
         WHEN utilization_rate < 0.2 THEN 'low_utilizers' ELSE 'unknown' END AS utilization_segment,
     CASE WHEN months_since_origination > 24 THEN 'seasoned_accounts' WHEN months_since_origination >= 12 THEN 'other'
         WHEN months_since_origination < 12 THEN 'new_accounts' ELSE 'unknown' END AS age_segment,
-    count(*) AS accounts, coalesce(sum(current_balance), 0) AS total_balance, coalesce(sum(credit_limit), 0) AS total_limit,
+    count(*) AS accounts, coalesce(sum(current_balance), 0) AS total_balance,
+        coalesce(sum(credit_limit), 0) AS total_limit,
     avg(utilization_rate) AS avg_utilization, count(*) FILTER (current_balance > credit_limit) AS limit_breaches
 FROM statements GROUP BY ALL

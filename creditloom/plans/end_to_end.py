@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.functions.sql import literal
+from creditloom.functions.sql import literal, record, rows_of
 from creditloom.plans.applications.analysis import publish_analysis
 from creditloom.plans.applications.cleaning import CLEAN_TABLE, etl_clean_applications
 from creditloom.plans.modelling.training import pd_train
@@ -40,10 +40,14 @@ def _analyse_clean_table(spark: SparkSession, _: str, output_dir: str, settings:
     return publish_analysis(output.read(CLEAN_TABLE), output, settings)
 
 
+def _count_loan_dates(loans: DataFrame) -> int:
+    return loans.select(*LOAN_KEY).distinct().count()
+
+
 PHASES = (
     Phase("etl", "applications", etl_clean_applications),
     Phase("analysis", "applications", _analyse_clean_table, lambda _: 1),
-    Phase("warehouse", "fact_prestamos", loan_fact_incremental_merge, lambda rows: rows.select(*LOAN_KEY).distinct().count()),
+    Phase("warehouse", "fact_prestamos", loan_fact_incremental_merge, _count_loan_dates),
     Phase("model", "loan_tape", pd_train),
     Phase("extract", "scored_loans", bi_extract),
 )
@@ -81,4 +85,5 @@ def _run_phase(phase: Phase, data_dir: str, output: OutputFolder, settings: Sett
     )
     if rows_out != expected:
         raise PhaseError(f"phase {phase.name} wrote {rows_out} rows where {expected} were expected")
-    return spark.sql(f"SELECT {literal(phase.name)} AS phase, {rows_in}L AS rows_in, {rows_out}L AS rows_out, 'done' AS status")
+    entry = record(phase=literal(phase.name), rows_in=f"{rows_in}L", rows_out=f"{rows_out}L", status="'done'")
+    return spark.sql(f"SELECT {rows_of([entry])}")

@@ -20,7 +20,8 @@ SELECT line_id,
     try_cast(regexp_extract(cells[list_position(names, 'person_age')], '^-?[0-9]+$') AS BIGINT) AS person_age,
     try_cast(regexp_extract(cells[list_position(names, 'person_income')], '^-?[0-9]+$') AS BIGINT) AS person_income,
     cells[list_position(names, 'person_home_ownership')] AS person_home_ownership,
-    try_cast(regexp_extract(cells[list_position(names, 'person_emp_length')], '^-?[0-9]+$') AS BIGINT) AS person_emp_length,
+    try_cast(regexp_extract(cells[list_position(names, 'person_emp_length')], '^-?[0-9]+$') AS BIGINT)
+        AS person_emp_length,
     cells[list_position(names, 'loan_intent')] AS loan_intent,
     cells[list_position(names, 'loan_grade')] AS loan_grade,
     try_cast(regexp_extract(cells[list_position(names, 'loan_amnt')], '^-?[0-9]+$') AS BIGINT) AS loan_amnt,
@@ -32,5 +33,6 @@ SELECT line_id,
         regexp_extract(cells[list_position(names, 'loan_percent_income')], '^-?[0-9]+(\.[0-9]+)?$') AS DOUBLE
     ), 'inf') AS loan_percent_income,
     cells[list_position(names, 'cb_person_default_on_file')] AS cb_person_default_on_file,
-    try_cast(regexp_extract(cells[list_position(names, 'cb_person_cred_hist_length')], '^-?[0-9]+$') AS BIGINT) AS cb_person_cred_hist_length
+    try_cast(regexp_extract(cells[list_position(names, 'cb_person_cred_hist_length')], '^-?[0-9]+$') AS BIGINT)
+        AS cb_person_cred_hist_length
 FROM matched

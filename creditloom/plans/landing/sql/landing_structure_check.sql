@@ -6,7 +6,8 @@ WITH files AS (
     FROM landing_lines GROUP BY ALL
 ), named AS (
     SELECT *,
-        if(header <> '', list_transform(split(header, ','), lambda name: regexp_replace(name, '^"(.*)"$', '\1')), []) AS names,
+        if(header <> '', list_transform(split(header, ','), lambda name: regexp_replace(name, '^"(.*)"$', '\1')), [])
+            AS names,
         CASE feed
             WHEN 'tape' THEN ['loan_amnt', 'funded_amnt', 'int_rate', 'grade', 'loan_status']
             WHEN 'applications' THEN [
@@ -19,6 +20,7 @@ WITH files AS (
     FROM files
 )
 SELECT feed, file_name, len(names)::INT AS n_columns, data_lines,
-    array_to_string(list_sort(list_filter(required, lambda name: NOT list_contains(names, name))), ',') AS missing_columns,
+    array_to_string(list_sort(list_filter(required, lambda name: NOT list_contains(names, name))), ',')
+        AS missing_columns,
     missing_columns = '' AND data_lines > 0 AS passed
 FROM named

@@ -66,9 +66,7 @@ def modelled_expected_loss(
         *default_model.preparation.inputs.columns,
     )
     scored = loss_model.score(default_model.score(loans).selectExpr("* EXCEPT (loss_inputs)", "loss_inputs.*"))
-    losses = output.store(
-        "expected_loss",
-        scored.selectExpr("row_id", PD.score, LGD.score, "ead_amount", "pd_score * lgd_score * ead_amount AS expected_loss"),
-    )
+    loss = "pd_score * lgd_score * ead_amount AS expected_loss"
+    losses = output.store("expected_loss", scored.selectExpr("row_id", PD.score, LGD.score, "ead_amount", loss))
     output.report(f"expected_loss_{settings.stamp}", validate_scores(losses, PD, LGD))
     return losses

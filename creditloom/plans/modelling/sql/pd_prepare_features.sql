@@ -20,7 +20,8 @@ WITH filled AS (
             SELECT emp_title FROM loan_tape WHERE emp_title IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1
         ), 'Unknown') AS emp_title,
         coalesce(home_ownership, (
-            SELECT home_ownership FROM loan_tape WHERE home_ownership IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1
+            SELECT home_ownership FROM loan_tape WHERE home_ownership IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC,
+                1 LIMIT 1
         ), 'Unknown') AS home_ownership,
         coalesce(purpose, (
             SELECT purpose FROM loan_tape WHERE purpose IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1

@@ -48,9 +48,10 @@ def backtest(pairs: DataFrame, windows: dict[str, BacktestWindow]) -> DataFrame:
             squared_error="sum(pow(predicted - observed, 2))",
         )
     )
-    months = with_columns(months, last_end=f"least(month + {setting('months')} - 1, max(month) OVER (PARTITION BY model))")
-    spread = with_columns(months, end="explode(sequence(month, last_end))").where(f"(end + 1) % {setting('ends_every')} = 0")
-    return spread.groupBy("model", *named(window_end=month_label("end"))).agg(
+    last_end = f"least(month + {setting('months')} - 1, max(month) OVER (PARTITION BY model))"
+    ends = with_columns(with_columns(months, last_end=last_end), end_month="explode(sequence(month, last_end))")
+    spread = ends.where(f"(end_month + 1) % {setting('ends_every')} = 0")
+    return spread.groupBy("model", *named(window_end=month_label("end_month"))).agg(
         *named(
             n_rows="sum(n_rows)",
             mean_predicted=ratio("sum(predicted)", "sum(n_rows)"),

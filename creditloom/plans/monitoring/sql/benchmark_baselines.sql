@@ -17,5 +17,6 @@ WITH pairs AS (
 )
 SELECT name AS model, predictor, count(forecast - observed) FILTER (tested) AS n_rows,
     sqrt(avg((forecast - observed) ** 2) FILTER (tested)) AS rmse, avg(abs(forecast - observed)) FILTER (tested) AS mae
-FROM forecasts UNPIVOT INCLUDE NULLS (forecast FOR predictor IN (model, historical_average, grade_average, vintage_average))
+FROM forecasts UNPIVOT INCLUDE NULLS (forecast FOR predictor IN (model, historical_average, grade_average,
+    vintage_average))
 GROUP BY name, predictor

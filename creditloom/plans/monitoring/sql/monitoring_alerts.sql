@@ -2,7 +2,8 @@
 WITH statements AS (
     SELECT DISTINCT ON (account_id, statement_date) * FROM credit_lines
 ), series (metric, month, metric_value) AS (
-    SELECT 'default_rate', last_day(fecha_corte), avg(default_flag) FROM scored_loans WHERE default_flag IN (0, 1) GROUP BY 2
+    SELECT 'default_rate', last_day(fecha_corte), avg(default_flag) FROM scored_loans WHERE default_flag IN (0, 1)
+        GROUP BY 2
     UNION ALL SELECT 'average_lgd', last_day(fecha_corte), avg(loss_rate) FROM scored_loans GROUP BY 2
     UNION ALL SELECT 'recovery_rate', last_day(fecha_corte), 1 - avg(loss_rate) FROM scored_loans GROUP BY 2
     UNION ALL SELECT 'average_utilization', last_day(statement_date), avg(utilization_rate) FROM statements GROUP BY 2

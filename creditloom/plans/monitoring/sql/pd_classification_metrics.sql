@@ -4,7 +4,8 @@ WITH dated AS (
     WHERE default_flag IN (0, 1) AND pd_score BETWEEN 0 AND 1
 )
 SELECT coalesce(month, 'ALL') AS cut_month,
-    count(*) FILTER (default_flag = 1 AND pd_score > 0.5) AS tp, count(*) FILTER (default_flag = 0 AND pd_score > 0.5) AS fp,
+    count(*) FILTER (default_flag = 1 AND pd_score > 0.5) AS tp,
+        count(*) FILTER (default_flag = 0 AND pd_score > 0.5) AS fp,
     count(*) FILTER (default_flag = 1) - tp AS fn, count(*) FILTER (default_flag = 0) - fp AS tn,
     tp / greatest(tp + fp, 1) AS precision_score, tp / greatest(tp + fn, 1) AS recall_score,
     2 * tp / greatest(2 * tp + fp + fn, 1) AS f1_score, (tp + tn) / greatest(count(*), 1) AS accuracy,

@@ -4,9 +4,11 @@ WITH pairs AS (
     UNION ALL SELECT *, 'ead', ead_score, ead_ratio FROM scored_loans
     UNION ALL SELECT *, 'pd', pd_score, default_flag FROM scored_loans WHERE default_flag IN (0, 1)
 ), dated AS (
-    SELECT *, date_trunc('month', fecha_corte) AS month FROM pairs WHERE score + observed IS NOT NULL AND month IS NOT NULL
+    SELECT *, date_trunc('month', fecha_corte) AS month FROM pairs WHERE score + observed IS NOT NULL
+        AND month IS NOT NULL
 ), windows AS (
-    SELECT model, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS last_month FROM dated GROUP BY model
+    SELECT model, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS last_month FROM dated
+        GROUP BY model
 )
 SELECT model, strftime(last_month, '%Y-%m') AS window_end, count(*) AS n_rows, avg(score) AS mean_predicted,
     avg(observed) AS mean_observed, sqrt(avg((score - observed) ** 2)) AS rmse,

@@ -54,14 +54,15 @@ def prediction_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     months = by_month_and_overall(read_table(spark, data_dir, "scored_loans"), "fecha_corte")
     found = months.groupBy("month").agg(*named(n_rows="count(row_id)", checks=f"array({', '.join(checks)})"))
     models = found.selectExpr("month", "n_rows", "inline(checks)")
-    return label_months(
-        models.selectExpr("month", "model", "n_scores", "n_rows - n_scores AS n_null", "out_of_range", "passed", "all_equal")
+    return label_months(models).selectExpr(
+        "cut_month", "model", "n_scores", "n_rows - n_scores AS n_null", "out_of_range", "passed", "all_equal"
     )
 
 
 def pd_classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the default scores' precision, recall, F1, accuracy, log loss and Brier score."""
-    return label_months(evaluation.classification_metrics(_monthly_outcomes(spark, data_dir), PD.label, PD.score, ["month"]))
+    outcomes = _monthly_outcomes(spark, data_dir)
+    return label_months(evaluation.classification_metrics(outcomes, PD.label, PD.score, ["month"]))
 
 
 def pd_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,8 @@ def lgd_ead_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the errors of the loss and exposure scores against what was observed, overall and by grade."""
     pairs = predictions(read_table(spark, data_dir, "scored_loans"), LGD, EAD).where("predicted >= 0 AND observed >= 0")
     segments = f"explode(if({one_of('loan_grade', GRADES)}, array('{ALL}', loan_grade), array('{ALL}')))"
-    return evaluation.regression_metrics(with_columns(pairs, segment=segments), "observed", "predicted", ["model", "segment"])
+    segmented = with_columns(pairs, segment=segments)
+    return evaluation.regression_metrics(segmented, "observed", "predicted", ["model", "segment"])
 
 
 def _monthly_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

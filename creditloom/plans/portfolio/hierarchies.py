@@ -117,5 +117,7 @@ def approx_distinct_borrowers(spark: SparkSession, data_dir: str, settings: Sett
         )
     )
     return totals.selectExpr(
-        f"coalesce(string(year), '{ALL}') AS periodo", f"coalesce(line, '{ALL}') AS linea_negocio", "* EXCEPT (year, line)"
+        f"coalesce(string(year), '{ALL}') AS periodo",
+        f"coalesce(line, '{ALL}') AS linea_negocio",
+        "* EXCEPT (year, line)",
     )

@@ -49,7 +49,8 @@ def largest_exposures(book: DataFrame, customers: DataFrame, top: int = LARGEST_
     holdings = lookup(book, customers.select("id_cliente", "codigo_cliente"), ["id_cliente"], "inner")
     borrowers = holdings.groupBy("id_fecha", "codigo_cliente").agg(*named(balance=BALANCE))
     # Spark applies a filter on a row number before the shuffle too, so each task sends on only its own top rows.
-    leaders = with_columns(borrowers, ranking=ranking("balance DESC, codigo_cliente", ["id_fecha"])).where(f"ranking <= {top}")
+    ranked = with_columns(borrowers, ranking=ranking("balance DESC, codigo_cliente", ["id_fecha"]))
+    leaders = ranked.where(f"ranking <= {top}")
     return leaders.join(book.groupBy("id_fecha").agg(*named(whole=BALANCE)), "id_fecha").selectExpr(
         "id_fecha",
         "ranking",

@@ -31,7 +31,9 @@ def monthly_moves(panel: DataFrame, state: str) -> DataFrame:
     return paired.where("_next_month = month + 1").drop("_next_month")
 
 
-def default_curves(loans: DataFrame, calendar: Calendar = DEFAULTS.calendar, months: int = PROJECTED_MONTHS) -> DataFrame:
+def default_curves(
+    loans: DataFrame, calendar: Calendar = DEFAULTS.calendar, months: int = PROJECTED_MONTHS
+) -> DataFrame:
     """Each origination quarter's chances of default and of payoff, month by month, as a Markov chain of its moves.
 
     The panel reduces to one row of transition chances per cohort, and the chain is folded within that row.
@@ -58,7 +60,8 @@ def default_curves(loans: DataFrame, calendar: Calendar = DEFAULTS.calendar, mon
 
     start = record(**{state: f"if(start_state = '{state}', 1D, 0D)" for state in states})
     step = record(**{state: after_move(state) for state in states})
-    return with_columns(horizons, chain=f"aggregate(sequence(1, months_ahead), {start}, (now, _) -> {step})").selectExpr(
+    chain = f"aggregate(sequence(1, months_ahead), {start}, (now, _) -> {step})"
+    return with_columns(horizons, chain=chain).selectExpr(
         "cohorte",
         "start_state",
         "months_ahead",
@@ -91,7 +94,8 @@ def grade_migrations(loans: DataFrame, scale: DataFrame, calendar: Calendar = DE
 
     A loan that is no longer on the book by then has ``EXITED``. A year without December rows is not reported.
     """
-    decembers = monthly_panel(loans.where(f"{dates.key_month('id_fecha')} = 12"), calendar, "id_riesgo", "estado_prestamo")
+    in_december = loans.where(f"{dates.key_month('id_fecha')} = 12")
+    decembers = monthly_panel(in_december, calendar, "id_riesgo", "estado_prestamo")
     graded = with_columns(
         lookup(decembers.where(m.IS_ACTIVE), scale.select("id_riesgo", "grado_interno"), ["id_riesgo"]),
         from_grade=f"if(estado_prestamo = 'DEFAULT', 'DEFAULT', coalesce(grado_interno, '{UNKNOWN}'))",

@@ -6,12 +6,14 @@ WITH RECURSIVE calendar AS (
     SELECT numero_prestamo, last_day(fecha) AS month, estado_prestamo AS state,
         id_fecha_originacion // 10000 || '-Q' || (id_fecha_originacion // 100 % 100 + 2) // 3 AS cohorte
     FROM fact_prestamos JOIN calendar USING (id_fecha)
-    WHERE state IN ('VIGENTE', 'VENCIDO', 'DEFAULT', 'PAGADO') AND id_fecha_originacion IN (SELECT id_fecha FROM calendar)
+    WHERE state IN ('VIGENTE', 'VENCIDO', 'DEFAULT', 'PAGADO')
+        AND id_fecha_originacion IN (SELECT id_fecha FROM calendar)
     QUALIFY row_number() OVER (
         PARTITION BY numero_prestamo, id_fecha // 100 ORDER BY id_fecha DESC, fecha_proceso DESC, id_prestamo DESC
     ) = 1
 ), moves AS (
-    SELECT a.cohorte, a.state, b.state AS next_state, count(*) / sum(count(*)) OVER (PARTITION BY a.cohorte, a.state) AS p
+    SELECT a.cohorte, a.state, b.state AS next_state, count(*) / sum(count(*))
+        OVER (PARTITION BY a.cohorte, a.state) AS p
     FROM panel AS a JOIN panel AS b ON a.numero_prestamo = b.numero_prestamo AND b.month = last_day(a.month + 1)
     GROUP BY a.cohorte, a.state, b.state
 ), chain AS (

@@ -12,7 +12,8 @@ WITH calendar AS (
     UNION ALL SELECT *, 'producto', linea_negocio, tipo_producto, codigo_producto FROM labelled
 )
 SELECT id_fecha, jerarquia, (3 - bit_count(grouping(nivel_1, nivel_2, nivel_3)))::INT AS profundidad,
-    nivel_1, nivel_2, nivel_3, count(DISTINCT numero_prestamo) AS total_prestamos, sum(saldo_pendiente)::DOUBLE AS saldo_pendiente,
+    nivel_1, nivel_2, nivel_3, count(DISTINCT numero_prestamo) AS total_prestamos,
+        sum(saldo_pendiente)::DOUBLE AS saldo_pendiente,
     coalesce(sum(perdida_esperada), 0)::DOUBLE AS perdida_esperada,
     100 * count(*) FILTER (en_default) / count(*) AS tasa_default_pct
 FROM paths GROUP BY id_fecha, jerarquia, ROLLUP (nivel_1, nivel_2, nivel_3)

@@ -48,7 +48,7 @@ STANDARD_POLICY = StagingPolicy()
 
 
 def open_positions(loans: DataFrame, as_of: date) -> DataFrame:
-    """Each loan's last row up to ``as_of``, if that leaves it on the book, with its first valid PD as ``initial_pd``."""
+    """The last row up to ``as_of`` of each loan still on the book, with its first valid PD as ``initial_pd``."""
     dated = loans.where(f"{is_real_day('id_fecha')} AND id_fecha <= {date_key(literal(as_of))}")
     first = winner(["probabilidad_default"], [smallest("id_fecha"), *LATEST_CORRECTION])
     ends = dated.groupBy("numero_prestamo").agg(
@@ -76,7 +76,8 @@ def stage_loans(loans: DataFrame, scale: DataFrame, as_of: date, policy: Staging
     """One row per open loan with its stage, the reason for it, and the expected credit loss that follows.
 
     Stage 1 provides for twelve months, stage 2 for the remaining life, and stage 3 for a default that has
-    happened. A missing or impossible PD or LGD is taken from the loan's rating band; without that there is no loss figure.
+    happened. A missing or impossible PD or LGD is taken from the loan's rating band; without that there is no
+    loss figure.
     """
     bands = scale.selectExpr("id_riesgo", "codigo_riesgo", "(pd_minimo + pd_maximo) / 2 AS band_pd", "lgd_esperada")
     rated = with_columns(

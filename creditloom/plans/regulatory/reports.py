@@ -16,7 +16,9 @@ LATE_AFTER_DAYS = 30
 MARGIN_OF_CONSERVATISM = 0.05
 
 DELINQUENCY, CONCENTRATION, COVERAGE = "indice_morosidad", "concentracion_regional", "cobertura_provisiones"
-_BAND_COLUMNS = ("codigo_riesgo", "rating_maestro", "categoria_regulatoria", "requiere_provision_especial", "lgd_esperada")
+_BAND_COLUMNS = (
+    "codigo_riesgo", "rating_maestro", "categoria_regulatoria", "requiere_provision_especial", "lgd_esperada"
+)
 
 
 def regulatory_metrics(scored: DataFrame) -> DataFrame:
@@ -70,7 +72,9 @@ def regulatory_report(
         for metric in (DELINQUENCY, CONCENTRATION, COVERAGE)
     }
     reports = metrics.groupBy("fecha_corte").agg(
-        *named(fecha_reporte="fecha_corte", fecha_generacion=literal(settings.business_date), metricas=record(**sections))
+        *named(
+            fecha_reporte="fecha_corte", fecha_generacion=literal(settings.business_date), metricas=record(**sections)
+        )
     )
     output.replace_partitions("reports/regulatory", reports, "fecha_corte", file_format="json")
     return metrics

@@ -43,7 +43,10 @@ SCENARIOS = (
 
 
 def loan_pools(loans: DataFrame, as_of: date) -> DataFrame:
-    """The performing loans, pooled by PD, LGD and months left. A missing PD or LGD is the book's weighted mean."""
+    """The performing loans, pooled by PD and months left, with their exposure-weighted LGD.
+
+    A missing PD is taken as the book's weighted mean, and a missing LGD as that of an unknown grade.
+    """
     performing = open_positions(loans, as_of).where(f"estado_prestamo <> 'DEFAULT' AND NOT {holds('en_default')}")
     pools = performing.groupBy(
         *named(
@@ -56,7 +59,12 @@ def loan_pools(loans: DataFrame, as_of: date) -> DataFrame:
     summed = pools.agg(*named(exposure=f"sum({exposure})", lgd=ratio(f"sum({lgd} * {exposure})", f"sum({exposure})")))
     mean_pd = ratio(grand_total("pd * exposure"), grand_total("if(pd IS NULL, NULL, exposure)"))
     return summed.selectExpr(
-        "'loans' AS portfolio", f"coalesce(pd, {mean_pd}) AS pd", "lgd", "months_left", "exposure", "0D AS extra_drawing"
+        "'loans' AS portfolio",
+        f"coalesce(pd, {mean_pd}) AS pd",
+        "lgd",
+        "months_left",
+        "exposure",
+        "0D AS extra_drawing",
     )
 
 
@@ -74,12 +82,19 @@ def credit_line_pools(lines: DataFrame, as_of: date) -> DataFrame:
         return f"greatest(coalesce(if({IS_REVOLVING}, {converted}, NULL), current_balance), 0D)"
 
     recent = with_exposure(graded.where(f"statement_date > add_months({day}, -3)")).selectExpr(
-        "account_id", "statement_date", "lgd", f"{exposure('ead_typical')} AS typical", f"{exposure('ead_stressed')} AS stressed"
+        "account_id",
+        "statement_date",
+        "lgd",
+        f"{exposure('ead_typical')} AS typical",
+        f"{exposure('ead_stressed')} AS stressed",
     )
     pools = latest_per_key(recent, ["account_id"], ["statement_date"]).groupBy("lgd")
-    grades = pools.agg(*named(exposure="sum(typical)", extra_drawing="sum(stressed - typical)")).join(outcomes, "lgd", "full")
+    exposures = pools.agg(*named(exposure="sum(typical)", extra_drawing="sum(stressed - typical)"))
+    grades = exposures.join(outcomes, "lgd", "full")
     overall = ratio(grand_total("defaults"), grand_total("statements"))
-    pd = ratio(f"coalesce(defaults, 0) + {PRIOR_STATEMENTS} * {overall}", f"coalesce(statements, 0) + {PRIOR_STATEMENTS}")
+    pd = ratio(
+        f"coalesce(defaults, 0) + {PRIOR_STATEMENTS} * {overall}", f"coalesce(statements, 0) + {PRIOR_STATEMENTS}"
+    )
     rated = grades.selectExpr(
         "'credit_lines' AS portfolio", f"{pd} AS pd", "lgd", "int(NULL) AS months_left", "exposure", "extra_drawing"
     )
@@ -108,7 +123,9 @@ def project(pools: DataFrame, as_of: date, scenarios: Sequence[Scenario] = SCENA
     quarters = with_columns(stressed, passed="explode(sequence(0, 4 * size(odds) - 1))")
     survived = "aggregate(sequence(0, passed), 1D, (share, q) -> if(q < passed, share * survival[int(q div 4)], share))"
     unpaid = "if(months_left IS NULL, 1D, greatest(1 - 3 * passed / months_left, 0D))"
-    quarters = with_columns(quarters, performing=f"opening * {survived} * {unpaid}", hazard="1 - survival[int(passed div 4)]")
+    quarters = with_columns(
+        quarters, performing=f"opening * {survived} * {unpaid}", hazard="1 - survival[int(passed div 4)]"
+    )
     totals = quarters.groupBy("scenario", "portfolio", *named(quarter_no="passed + 1")).agg(
         *named(
             opening="sum(opening)",

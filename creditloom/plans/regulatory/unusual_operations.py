@@ -70,7 +70,9 @@ def flag_operations(ledger: DataFrame, policy: AlertPolicy = STANDARD_POLICY) ->
     """
     account, day = ["source", "account"], ["source", "account", "operation_date"]
     threshold = literal(policy.reportable_amount)
-    ledger = with_columns(ledger, size="ln(abs(amount))", is_small_cash=f"is_cash AND amount > 0 AND amount < {threshold}")
+    ledger = with_columns(
+        ledger, size="ln(abs(amount))", is_small_cash=f"is_cash AND amount > 0 AND amount < {threshold}"
+    )
     profiles = ledger.groupBy(*account).agg(*named(n="count(size)", sizes="sum(size)", squares="sum(size * size)"))
     days = ledger.groupBy(*day).agg(
         *named(

@@ -21,6 +21,7 @@ HAS_KEY = "snapshot_date IS NOT NULL AND loan_id IS NOT NULL AND loan_id <> ''"
 
 # Each date in a loan's life is that of its first snapshot to meet the condition.
 LIFECYCLE = {"origination_date": "true", "default_date": "default_flag = 1", "closure_date": "status_final = 'Closed'"}
+_STATE = ("row_id", "processing_timestamp", "default_flag", "status_final", "loan_amnt")
 _MOVEMENTS = dict(zip(("new_loans", "new_defaults", "new_closures"), LIFECYCLE.values()))
 
 
@@ -67,14 +68,13 @@ def read_day(output: OutputFolder, day: date) -> DataFrame:
 
 def history_overview(output: OutputFolder) -> DataFrame:
     """The key, status and lifecycle columns of the stored history."""
-    return read_history(output).selectExpr(
-        *HISTORY_KEY, "row_id", "processing_timestamp", "default_flag", "status_final", "loan_amnt", "batch_id", *LIFECYCLE
-    )
+    return read_history(output).selectExpr(*HISTORY_KEY, *_STATE, "batch_id", *LIFECYCLE)
 
 
 def daily_movement(history: DataFrame) -> DataFrame:
     """Per day of a history: size, exposure and default rate, and the loans that first appear, default or close."""
-    events = with_columns(history, **{name: f"snapshot_date = {_first_day(event)}" for name, event in _MOVEMENTS.items()})
+    happens_today = {name: f"snapshot_date = {_first_day(event)}" for name, event in _MOVEMENTS.items()}
+    events = with_columns(history, **happens_today)
     days = events.groupBy("snapshot_date").agg(
         *named(
             loans="count(*)",
@@ -100,8 +100,7 @@ def snapshot_history_merge(
 def snapshot_daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each day's and the month's movement of the portfolio: new loans, new defaults and closures."""
     feed = read_table(spark, data_dir, "snapshot_feed").where(HAS_KEY)
-    rows = feed.selectExpr(*HISTORY_KEY, "row_id", "processing_timestamp", "default_flag", "status_final", "loan_amnt")
-    return daily_movement(latest_per_key(rows, HISTORY_KEY, NEWEST_PROCESSING))
+    return daily_movement(latest_per_key(feed.selectExpr(*HISTORY_KEY, *_STATE), HISTORY_KEY, NEWEST_PROCESSING))
 
 
 def _first_day(event: str) -> str:

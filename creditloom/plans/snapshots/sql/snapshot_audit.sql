@@ -23,7 +23,8 @@ WITH checked AS (
     FROM snapshot_feed
 )
 SELECT if(grouping(snapshot_date) = 1, 'ALL', coalesce(snapshot_date::VARCHAR, 'undated')) AS audit_scope,
-    count(*) AS n_rows, count(DISTINCT (coalesce(loan_id, ''), snapshot_date)) AS n_keys, n_rows - n_keys AS surplus_rows,
+    count(*) AS n_rows, count(DISTINCT (coalesce(loan_id, ''), snapshot_date)) AS n_keys,
+        n_rows - n_keys AS surplus_rows,
     count(DISTINCT snapshot_date) AS n_dates, count(DISTINCT batch_id) AS n_batches,
     count(*) FILTER (failed_checks <> '') AS qc_error_rows
 FROM checked GROUP BY ROLLUP (snapshot_date)

@@ -2,7 +2,8 @@
 WITH kept AS (
     SELECT * FROM snapshot_feed
     WHERE snapshot_date IS NOT NULL AND loan_id <> ''
-    QUALIFY row_number() OVER (PARTITION BY snapshot_date, loan_id ORDER BY processing_timestamp DESC NULLS LAST, row_id) = 1
+    QUALIFY row_number() OVER (PARTITION BY snapshot_date, loan_id ORDER BY processing_timestamp DESC NULLS LAST,
+        row_id) = 1
 ), lives AS (
     SELECT loan_id, min(snapshot_date) AS opened, min(snapshot_date) FILTER (default_flag = 1) AS defaulted,
         min(snapshot_date) FILTER (status_final = 'Closed') AS closed

@@ -2,7 +2,8 @@
 WITH kept AS (
     SELECT * FROM snapshot_feed
     WHERE snapshot_date IS NOT NULL AND loan_id <> ''
-    QUALIFY row_number() OVER (PARTITION BY snapshot_date, loan_id ORDER BY processing_timestamp DESC NULLS LAST, row_id) = 1
+    QUALIFY row_number() OVER (PARTITION BY snapshot_date, loan_id ORDER BY processing_timestamp DESC NULLS LAST,
+        row_id) = 1
 ), dated AS (
     SELECT *, if(count(DISTINCT snapshot_date) OVER () >= 2, snapshot_date, NULL) AS day FROM kept
 )

@@ -18,7 +18,8 @@ WITH numbers AS (
     WINDOW by_column AS (PARTITION BY column_name)
 ), scores AS (
     SELECT column_name, place, if(count(*) = 2, sum((observed - expected) ** 2 / expected), NULL) AS chi2,
-        if(count(*) = 2 AND sum(scatter) > 0, sum((observed - expected) ** 2 / n) / (sum(scatter) / (sum(n) - 2)), NULL) AS f_value
+        if(count(*) = 2 AND sum(scatter) > 0, sum((observed - expected) ** 2 / n) / (sum(scatter) / (sum(n) - 2)),
+            NULL) AS f_value
     FROM classes GROUP BY column_name, place
 )
 SELECT column_name AS feature,

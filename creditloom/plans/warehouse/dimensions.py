@@ -85,7 +85,9 @@ def merge_customer_versions(customers: DataFrame, updates: DataFrame) -> Version
     )
     opened = materialize(_opened_versions(daily.where("is_timely")))
 
-    closings = opened.where("closes_id IS NOT NULL").selectExpr("closes_id AS id_cliente", "fecha_inicio AS succeeded_on")
+    closings = opened.where("closes_id IS NOT NULL").selectExpr(
+        "closes_id AS id_cliente", "fecha_inicio AS succeeded_on"
+    )
     existing = with_columns(
         customers.join(closings, "id_cliente", "left"),
         fecha_fin="coalesce(date_sub(succeeded_on, 1), fecha_fin)",

@@ -106,7 +106,8 @@ def provision_fact(loans: DataFrame, calendar: Calendar = DEFAULTS.calendar) ->
     )
     before = "coalesce(lag(provision_constituida) OVER (PARTITION BY numero_prestamo ORDER BY month), 0)"
     rolled = with_columns(months, id_provision="id_prestamo", provision_anterior=before)
-    return conform(with_columns(rolled, ajuste_provision="provision_constituida - provision_anterior"), FACT_PROVISIONES)
+    adjusted = with_columns(rolled, ajuste_provision="provision_constituida - provision_anterior")
+    return conform(adjusted, FACT_PROVISIONES)
 
 
 def loan_fact_load(
@@ -136,16 +137,15 @@ def loan_fact_load(
     END"""
     resolved = materialize(with_columns(latest_per_key(candidates, LOAN_KEY, ["row_id"]), reason=reason))
 
-    facts = with_columns(
-        resolved.where("reason IS NULL"), id_prestamo="row_id", fecha_proceso=literal(settings.business_date), **amounts
-    )
+    audit = {"id_prestamo": "row_id", "fecha_proceso": literal(settings.business_date)}
+    facts = conform(with_columns(resolved.where("reason IS NULL"), **audit, **amounts), FACT_PRESTAMOS, COLUMN_DEFAULTS)
     rejected = [
         with_columns(scored.where(f"NOT ({has_key})"), reason="'missing_key'"),
         resolved.where("reason IS NOT NULL").selectExpr(*scored.columns, "reason"),
     ]
     in_parallel(
         spark,
-        lambda: output.replace_partitions("fact_prestamos", conform(facts, FACT_PRESTAMOS, COLUMN_DEFAULTS), "id_fecha"),
+        lambda: output.replace_partitions("fact_prestamos", facts, "id_fecha"),
         lambda: output.quarantine("scored_loans", union_all(rejected), settings.batch_id),
     )
     return resolved.selectExpr(

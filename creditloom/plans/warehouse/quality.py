@@ -115,7 +115,9 @@ def reconcile_payments(loans: DataFrame, payments: DataFrame, calendar: Calendar
 
     both = latest_per_key(reports, ["numero_prestamo"], LATEST_CUT).join(days, "numero_prestamo", "full")
     ledger = both.groupBy("numero_prestamo", "id_fecha", "reported_capital", "reported_interest").agg(
-        *named(n_payments=up_to_cut("payments"), ledger_capital=up_to_cut("capital"), ledger_interest=up_to_cut("interest"))
+        *named(
+            n_payments=up_to_cut("payments"), ledger_capital=up_to_cut("capital"), ledger_interest=up_to_cut("interest")
+        )
     )
     status = """CASE
         WHEN id_fecha IS NULL THEN 'no_loan'
@@ -142,9 +144,11 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str, settings: Settings =
     def outside_calendar(*columns: str) -> dict[str, str]:
         return {name: f"NOT {settings.calendar.contains(name)}" for name in columns}
 
-    broken = {key: f"found_{key} IS NULL" for key in DIMENSION_KEYS} | outside_calendar("id_fecha", "id_fecha_originacion")
+    broken = {key: f"found_{key} IS NULL" for key in DIMENSION_KEYS}
+    broken |= outside_calendar("id_fecha", "id_fecha_originacion")
     loan_orphans = _orphans(with_parents(keys, *dimensions), "fact_prestamos", "id_prestamo", broken)
-    return loan_orphans.union(_orphans(payments, "payment_feed", "id_pago", outside_calendar("id_fecha_pago")).distinct())
+    payment_orphans = _orphans(payments, "payment_feed", "id_pago", outside_calendar("id_fecha_pago"))
+    return loan_orphans.union(payment_orphans.distinct())
 
 
 def warehouse_quality_gate(
@@ -173,7 +177,8 @@ def payment_reconciliation(spark: SparkSession, data_dir: str, settings: Setting
 
 def _orphans(facts: DataFrame, table: str, fact_id: str, broken: dict[str, str]) -> DataFrame:
     keys = rows_of(
-        record(column_name=literal(name), missing_key=f"bigint({name})", is_broken=test) for name, test in broken.items()
+        record(column_name=literal(name), missing_key=f"bigint({name})", is_broken=test)
+        for name, test in broken.items()
     )
     listed = facts.where(any_of(broken.values())).selectExpr(f"'{table}' AS table_name", f"{fact_id} AS fact_id", keys)
     return listed.where("is_broken").drop("is_broken")

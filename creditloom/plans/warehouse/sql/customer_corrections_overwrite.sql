@@ -11,6 +11,7 @@ WITH latest AS (
         [coalesce(housing, tipo_vivienda)] || coalesce(address, [region, estado, ciudad]) AS later
     FROM dim_cliente LEFT JOIN latest USING (codigo_cliente)
 )
-SELECT id_cliente, codigo_cliente, later[1] AS tipo_vivienda, later[2] AS region, later[3] AS estado, later[4] AS ciudad,
+SELECT id_cliente, codigo_cliente, later[1] AS tipo_vivienda, later[2] AS region, later[3] AS estado,
+    later[4] AS ciudad,
     earlier IS DISTINCT FROM later AS changed
 FROM compared

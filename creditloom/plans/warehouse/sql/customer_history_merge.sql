@@ -16,7 +16,8 @@ WITH heads AS (
     QUALIFY row_number() OVER (PARTITION BY codigo_cliente, fecha_cambio ORDER BY update_id DESC) = 1
 ), changes AS (
     SELECT * FROM timeline
-    QUALIFY lag((bracket_ingreso, segmento_cliente, score_crediticio)) OVER (PARTITION BY codigo_cliente ORDER BY fecha_inicio)
+    QUALIFY lag((bracket_ingreso, segmento_cliente, score_crediticio))
+        OVER (PARTITION BY codigo_cliente ORDER BY fecha_inicio)
         IS DISTINCT FROM (bracket_ingreso, segmento_cliente, score_crediticio)
 ), chained AS (
     SELECT *, lead(fecha_inicio) OVER in_order - 1 AS ends,
@@ -28,7 +29,8 @@ SELECT id_cliente, kept.codigo_cliente, version, kept.bracket_ingreso, kept.segm
     if(ends IS NULL, es_actual, false) AS es_actual, false AS is_new
 FROM dim_cliente AS kept LEFT JOIN chained USING (id_cliente)
 UNION ALL
-SELECT (SELECT coalesce(max(id_cliente), 0) FROM dim_cliente) + row_number() OVER (ORDER BY codigo_cliente, fecha_inicio),
+SELECT (SELECT coalesce(max(id_cliente), 0) FROM dim_cliente) + row_number()
+    OVER (ORDER BY codigo_cliente, fecha_inicio),
     codigo_cliente, number::INT, bracket_ingreso, segmento_cliente, score_crediticio, fecha_inicio,
     coalesce(ends, DATE '9999-12-31'), ends IS NULL, true
 FROM chained WHERE id_cliente IS NULL

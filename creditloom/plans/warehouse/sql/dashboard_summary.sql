@@ -11,7 +11,8 @@ SELECT fecha, year(fecha)::INT AS anio, month(fecha)::INT AS mes, monthname(fech
     round((sum(saldo_pendiente) / 1e6)::DECIMAL(30, 11), 2)::DOUBLE AS saldo_pendiente_millones,
     round((sum(perdida_esperada) / 1e6)::DECIMAL(30, 11), 2)::DOUBLE AS perdida_esperada_millones,
     round((100 * count(*) FILTER (en_default) / count(*))::DECIMAL(30, 11), 2)::DOUBLE AS tasa_default,
-    round((100 * sum(if(dias_mora > 30, saldo_pendiente, 0)) / nullif(sum(saldo_pendiente), 0))::DECIMAL(30, 11), 2)::DOUBLE
+    round((100 * sum(if(dias_mora > 30, saldo_pendiente, 0)) / nullif(sum(saldo_pendiente), 0))::DECIMAL(30, 11),
+        2)::DOUBLE
         AS par_30,
     round((100 * sum(perdida_esperada) / nullif(sum(saldo_pendiente), 0))::DECIMAL(30, 11), 2)::DOUBLE AS el_rate,
     round((100 * sum(provision_constituida) / nullif(sum(perdida_esperada), 0))::DECIMAL(30, 11), 2)::DOUBLE
@@ -25,6 +26,7 @@ SELECT fecha, year(fecha)::INT AS anio, month(fecha)::INT AS mes, monthname(fech
         WHERE id_fecha = book.id_fecha GROUP BY 1 ORDER BY sum(saldo_pendiente) DESC, 1 LIMIT 1
     ) AS top_linea_negocio,
     if(100 * count(*) FILTER (en_default) / count(*) > 25, 'ALTO', 'NORMAL') AS alerta_default,
-    if(100 * sum(if(dias_mora > 30, saldo_pendiente, 0)) / nullif(sum(saldo_pendiente), 0) > 15, 'ALTO', 'NORMAL') AS alerta_par,
+    if(100 * sum(if(dias_mora > 30, saldo_pendiente, 0)) / nullif(sum(saldo_pendiente), 0) > 15, 'ALTO', 'NORMAL')
+        AS alerta_par,
     if(100 * sum(provision_constituida) / nullif(sum(perdida_esperada), 0) < 80, 'BAJO', 'ADECUADO') AS alerta_cobertura
 FROM book GROUP BY id_fecha, fecha

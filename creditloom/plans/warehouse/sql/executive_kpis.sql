@@ -15,10 +15,12 @@ SELECT year(fecha)::INT AS anio, month(fecha)::INT AS mes, quarter(fecha)::INT A
     count(*) FILTER (en_default) AS prestamos_default,
     round((100 * count(*) FILTER (en_default) / count(*))::DECIMAL(30, 11), 2)::DOUBLE AS tasa_default_pct,
     sum(if(dias_mora > 30, saldo_pendiente, 0))::DOUBLE AS par_30_monto,
-    round((100 * sum(if(dias_mora > 30, saldo_pendiente, 0)) / nullif(sum(saldo_pendiente), 0))::DECIMAL(30, 11), 2)::DOUBLE
+    round((100 * sum(if(dias_mora > 30, saldo_pendiente, 0)) / nullif(sum(saldo_pendiente), 0))::DECIMAL(30, 11),
+        2)::DOUBLE
         AS par_30_pct,
     sum(if(dias_mora > 90, saldo_pendiente, 0))::DOUBLE AS par_90_monto,
-    round((100 * sum(if(dias_mora > 90, saldo_pendiente, 0)) / nullif(sum(saldo_pendiente), 0))::DECIMAL(30, 11), 2)::DOUBLE
+    round((100 * sum(if(dias_mora > 90, saldo_pendiente, 0)) / nullif(sum(saldo_pendiente), 0))::DECIMAL(30, 11),
+        2)::DOUBLE
         AS par_90_pct,
     sum(perdida_esperada)::DOUBLE AS perdida_esperada_total,
     sum(provision_constituida)::DOUBLE AS provision_constituida_total,

@@ -23,5 +23,6 @@ SELECT numero_prestamo, strftime(fecha_corte, '%Y%m%d')::INT AS id_fecha,
     default_flag IS NOT DISTINCT FROM 1 AS en_default,
     CASE WHEN en_default THEN 'DEFAULT' WHEN saldo_capital = 0 THEN 'PAGADO' WHEN dias_mora > 0 THEN 'VENCIDO'
         ELSE 'VIGENTE' END AS estado_prestamo,
-    ead_score * monto_aprobado AS exposicion_en_default, exposicion_en_default * pd_score * lgd_score AS perdida_esperada
+    ead_score * monto_aprobado AS exposicion_en_default,
+        exposicion_en_default * pd_score * lgd_score AS perdida_esperada
 FROM loans

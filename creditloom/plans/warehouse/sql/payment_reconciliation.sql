@@ -6,7 +6,8 @@ WITH calendar AS (
     SELECT numero_prestamo, id_fecha, coalesce(total_capital_pagado, 0)::DOUBLE AS reported_capital,
         coalesce(total_intereses_pagados, 0)::DOUBLE AS reported_interest
     FROM fact_prestamos JOIN calendar USING (id_fecha)
-    QUALIFY row_number() OVER (PARTITION BY numero_prestamo ORDER BY id_fecha DESC, fecha_proceso DESC, id_prestamo DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY numero_prestamo ORDER BY id_fecha DESC, fecha_proceso DESC,
+        id_prestamo DESC) = 1
 ), paired AS (
     SELECT *, id_fecha IS NULL OR id_fecha_pago <= id_fecha AS counts
     FROM reported FULL JOIN (SELECT DISTINCT * FROM payment_feed WHERE estado_pago = 'APLICADO') USING (numero_prestamo)

@@ -1,6 +1,7 @@
 -- Observed against expected figures of each rating band.
 WITH book AS (
-    SELECT * FROM fact_prestamos JOIN dim_riesgo USING (id_riesgo) WHERE estado_prestamo IN ('VIGENTE', 'VENCIDO', 'DEFAULT')
+    SELECT * FROM fact_prestamos JOIN dim_riesgo USING (id_riesgo)
+        WHERE estado_prestamo IN ('VIGENTE', 'VENCIDO', 'DEFAULT')
 )
 SELECT id_riesgo, rating_maestro, grado_interno, banda_pd, banda_lgd, categoria_regulatoria,
     count(DISTINCT numero_prestamo) AS prestamos_banda,

@@ -7,7 +7,8 @@ WITH calendar AS (
         date_diff('month', originated, cut.fecha) + if(
             cut.fecha >= originated, -(day(cut.fecha) < day(originated))::INT, (day(cut.fecha) > day(originated))::INT
         ) AS age
-    FROM fact_prestamos JOIN calendar AS cut USING (id_fecha) JOIN calendar AS start ON start.id_fecha = id_fecha_originacion
+    FROM fact_prestamos JOIN calendar AS cut USING (id_fecha) JOIN calendar AS start
+        ON start.id_fecha = id_fecha_originacion
     WHERE estado_prestamo IN ('VIGENTE', 'VENCIDO', 'DEFAULT', 'PAGADO')
 )
 SELECT year(originated)::INT AS anio_originacion, quarter(originated)::INT AS trimestre_originacion,

@@ -13,6 +13,7 @@ UNION ALL SELECT 'fact_prestamos', count(*),
         - count(total_intereses_pagados) - count(total_capital_pagado),
     coalesce(sum(saldo_pendiente), 0)
 FROM fact_prestamos
-UNION ALL SELECT 'fact_pagos', count(*), 3 * count(*) - count(monto_mora) - count(monto_otros_cargos) - count(dias_retraso),
+UNION ALL SELECT 'fact_pagos', count(*),
+    3 * count(*) - count(monto_mora) - count(monto_otros_cargos) - count(dias_retraso),
     coalesce(sum(monto_total_pago), 0)
 FROM (SELECT DISTINCT * FROM payment_feed)

@@ -5,7 +5,8 @@ WITH checked AS (
         probabilidad_default < 0 OR probabilidad_default > 1 AS pd,
         perdida_dado_default < 0 OR perdida_dado_default > 1 AS lgd,
         monto_original <= 0 OR saldo_pendiente < 0 AS amount,
-        abs(exposicion_en_default::DECIMAL(24, 2) * probabilidad_default * perdida_dado_default - perdida_esperada) > 0.01
+        abs(exposicion_en_default::DECIMAL(24,
+            2) * probabilidad_default * perdida_dado_default - perdida_esperada) > 0.01
             AS mismatch,
         provision_constituida > perdida_esperada AS provision,
         codigo_cliente IS NULL OR id_producto NOT IN (SELECT id_producto FROM dim_producto_credito)

@@ -45,7 +45,8 @@ PRODUCTS = (
 def standard_rating_scale(spark: SparkSession) -> DataFrame:
     """Bands that cover every PD without a gap. The expected LGD starts at 10% and rises five points a band."""
     lows = (0, *(band[2] for band in RATING_BANDS))
-    bands = _numbered(spark, [(*band, low) for band, low in zip(RATING_BANDS, lows)], "sub, rating, high, category, low")
+    bounded = [(*band, low) for band, low in zip(RATING_BANDS, lows)]
+    bands = _numbered(spark, bounded, "sub, rating, high, category, low")
     lgd = "(5 + 5 * id)"
     return bands.select(
         *named(

@@ -298,7 +298,11 @@ def trends_view(loans: DataFrame, calendar: Calendar = DEFAULTS.calendar) -> Dat
 
 
 def detail_view(
-    loans: DataFrame, customers: DataFrame, products: DataFrame, scale: DataFrame, calendar: Calendar = DEFAULTS.calendar
+    loans: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    scale: DataFrame,
+    calendar: Calendar = DEFAULTS.calendar,
 ) -> DataFrame:
     """The active book row by row with the labels of all four dimensions, which are null where an id is unknown."""
     rows = active_book(loans).where(calendar.contains("id_fecha"))

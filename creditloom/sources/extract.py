@@ -9,7 +9,7 @@ from creditloom.sources.schemas import TEXT, layout
 
 DECIMAL_PLACES = 4
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _DATES = (DateType, TimestampType, TimestampNTZType)
 _DIALECT = {
     "header": True,
@@ -29,8 +29,8 @@ def write_extract(output: OutputFolder, name: str, df: DataFrame) -> None:
 
 def read_extract(output: OutputFolder, name: str, schema: StructType) -> DataFrame:
     """The extract of a table of ``schema`` as a dashboard tool sees it, with dates as text."""
-    exported = layout(**{field.name: TEXT if isinstance(field.dataType, _DATES) else field.dataType for field in schema})
-    reader = output.spark.read.schema(exported).options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    types = {field.name: TEXT if isinstance(field.dataType, _DATES) else field.dataType for field in schema}
+    reader = output.spark.read.schema(layout(**types)).options(**_DIALECT, multiLine=True, mode="FAILFAST")
     return reader.csv(output.path(name))
 
 

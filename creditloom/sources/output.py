@@ -72,6 +72,10 @@ class OutputFolder:
         self._write_split(name, df, split_by)
         return self.read(name, df.schema)
 
+    def append(self, name: str, df: DataFrame, partition_by: str) -> None:
+        """Add rows to a partitioned table without rewriting any file."""
+        partitioned_writer(df, partition_by).mode("append").parquet(self.path(name))
+
     def replace_partitions(self, name: str, df: DataFrame, partition_by: str, file_format: str = "parquet") -> None:
         """Replace the partitions that ``df`` has rows for and leave the others untouched."""
         writer = partitioned_writer(df, partition_by).option("partitionOverwriteMode", "dynamic")

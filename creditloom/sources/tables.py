@@ -67,7 +67,5 @@ def conform(df: DataFrame, schema: StructType, defaults: Mapping[str, object] |
 
 def for_reporting(df: DataFrame, *columns: str) -> DataFrame:
     """The named columns, or all, with decimals as doubles. Money stays exact up to this last step."""
-    decimals = set(columns_of(df, DecimalType))
-    return df.selectExpr(
-        *(f"double({quote(name)}) AS {quote(name)}" if name in decimals else quote(name) for name in columns or df.columns)
-    )
+    doubles = {name: f"double({quote(name)}) AS {quote(name)}" for name in columns_of(df, DecimalType)}
+    return df.selectExpr(*(doubles.get(name, quote(name)) for name in columns or df.columns))

@@ -12,7 +12,7 @@ from creditloom.functions.sql import named, one_of, quote, with_columns
 from creditloom.operators.dedupe import latest_per_key, winner
 from creditloom.operators.reshape import union_all
 from creditloom.sources import files
-from creditloom.sources.output import OutputFolder, partitioned_writer
+from creditloom.sources.output import OutputFolder
 from creditloom.sources.tables import empty_table
 
 Partition = int | date | str
@@ -41,7 +41,7 @@ class KeyedTable:
     schema: StructType
     keys: tuple[str, ...]
     partition_by: str
-    precedence: tuple[str, ...] = ()
+    precedence: tuple[str, ...]
 
     def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """The whole table or some partitions, with every column that any delivery had. Missing ones are empty."""
@@ -58,11 +58,6 @@ class KeyedTable:
         """The partitions that ``rows`` belong to."""
         return sorted(value for (value,) in rows.select(self.partition_by).distinct().collect())
 
-    def append_unseen(self, distinct_rows: DataFrame, partitions: Sequence[Partition]) -> None:
-        """Add the rows of new keys without rewriting any file, for tables whose rows never change."""
-        unseen = distinct_rows.join(self.read(partitions).select(*self.keys), list(self.keys), "left_anti")
-        partitioned_writer(unseen, self.partition_by).mode("append").parquet(self.output.path(self.name))
-
     def merge(self, delivery: DataFrame) -> MergeReport:
         """Upsert a delivery, rewriting only the partitions in which a row changes.
 

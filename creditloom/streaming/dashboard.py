@@ -5,10 +5,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from creditloom.functions import measures as m
+from creditloom.functions.dates import key_year
 from creditloom.functions.numeric import percent
-from creditloom.functions.sql import named, one_of, with_columns
+from creditloom.functions.sql import literal, named, with_columns
 from creditloom.plans.warehouse.facts import LOAN_KEY
 from creditloom.plans.warehouse.views import active_book, alerts
+from creditloom.session import materialize
 from creditloom.settings import DEFAULTS, Limits, Settings
 from creditloom.sources.output import OutputFolder
 from creditloom.sources.schemas import FACT_PRESTAMOS
@@ -18,7 +20,14 @@ from creditloom.streaming.arrivals import Arrivals, follow
 
 DASHBOARD_TABLE = "live_dashboard"
 
-_MEASURED = ("estado_prestamo", "en_default", "dias_mora", "saldo_pendiente", "perdida_esperada", "provision_constituida")
+_MEASURED = (
+    "estado_prestamo",
+    "en_default",
+    "dias_mora",
+    "saldo_pendiente",
+    "perdida_esperada",
+    "provision_constituida",
+)
 _POSITIONS = StructType([FACT_PRESTAMOS[name] for name in (*LOAN_KEY, *m.LATEST_CORRECTION, *_MEASURED)])
 
 
@@ -37,26 +46,31 @@ def live_ratios(positions: DataFrame, limits: Limits) -> DataFrame:
     )
 
 
+def dashboard_table(output: OutputFolder) -> KeyedTable:
+    """The stored dashboard: for each date, the row of the last micro-batch that touched it."""
+    nothing = empty_table(output.spark, _POSITIONS)
+    layout = _refreshed_rows(nothing, [0], 0, DEFAULTS.limits).schema
+    return KeyedTable(output, DASHBOARD_TABLE, layout, ("anio", "id_fecha"), "anio", ("batch",))
+
+
 def read_dashboard(output: OutputFolder) -> DataFrame:
-    """The current dashboard, which is empty until the first month-end rows arrive."""
-    stored = output.published(DASHBOARD_TABLE)
-    return live_ratios(empty_table(output.spark, _POSITIONS), DEFAULTS.limits) if stored is None else stored
+    """The current ratios and alerts of the month-ends that have loans on the book."""
+    return dashboard_table(output).read().where("total_prestamos > 0").drop("anio", "batch")
 
 
 def start_dashboard_alerts(arrivals: Arrivals, output: OutputFolder, settings: Settings = DEFAULTS) -> StreamingQuery:
-    """Upsert each micro-batch's month-end rows, and publish a dashboard in which those dates are recomputed.
+    """Upsert each micro-batch's month-end rows, and recompute the dashboard rows of those dates.
 
     Rows of every state are kept, because a correction can take a loan off the book or bring it back.
     """
     positions = KeyedTable(output, "month_end_positions", _POSITIONS, LOAN_KEY, "id_fecha", m.LATEST_CORRECTION)
+    dashboard = dashboard_table(output)
 
-    def refresh(rows: DataFrame, _: int) -> None:
+    def refresh(rows: DataFrame, number: int) -> None:
         month_ends = rows.where(settings.calendar.is_month_end("id_fecha"))
         if dates := positions.partitions_of(month_ends):
             positions.merge(month_ends)
-            unchanged = read_dashboard(output).where(f"NOT {one_of('id_fecha', dates)}")
-            refreshed = live_ratios(positions.read(dates), settings.limits)
-            output.publish(DASHBOARD_TABLE, unchanged.unionByName(refreshed))
+            dashboard.merge(materialize(_refreshed_rows(positions.read(dates), dates, number, settings.limits)))
 
     return follow(arrivals, _POSITIONS, output, DASHBOARD_TABLE, refresh)
 
@@ -68,3 +82,10 @@ def stream_dashboard_alerts(
     output = OutputFolder(spark, output_dir)
     start_dashboard_alerts(Arrivals(table_path(data_dir, "fact_prestamos")), output, settings).awaitTermination()
     return for_reporting(read_dashboard(output))
+
+
+def _refreshed_rows(positions: DataFrame, dates: list[int], batch: int, limits: Limits) -> DataFrame:
+    """A row for each of ``dates``. A date whose book has emptied gets a row of nulls, to replace its old one."""
+    touched = positions.sparkSession.sql(f"SELECT explode({literal(dates)}) AS id_fecha")
+    rows = touched.join(live_ratios(positions, limits), "id_fecha", "left")
+    return with_columns(rows, anio=key_year("id_fecha"), batch=f"{batch}L")

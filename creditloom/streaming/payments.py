@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.functions.bands import UNKNOWN
 from creditloom.functions.numeric import total
-from creditloom.functions.sql import named, with_columns
+from creditloom.functions.sql import named, one_of
 from creditloom.plans.warehouse.facts import PAYMENT_PERIOD, payment_fact
 from creditloom.sources.output import OutputFolder
 from creditloom.sources.schemas import FACT_PAGOS
@@ -14,13 +14,14 @@ from creditloom.sources.upsert import KeyedTable
 from creditloom.streaming.arrivals import Arrivals, follow
 
 TOTALS_TABLE = "daily_collections"
+TOTALS_KEY = ("periodo", "id_fecha_pago", "canal_pago", "estado_pago")
 COLLECTED_AMOUNTS = ("monto_total_pago", "monto_capital", "monto_interes", "monto_mora")
 
 
 def daily_totals(payments: DataFrame) -> DataFrame:
     """The payment fact counted and summed by day, channel and state, with the quarter ``periodo``."""
-    channel = named(canal_pago=f"coalesce(canal_pago, '{UNKNOWN}')")
-    return payments.groupBy("periodo", "id_fecha_pago", *channel, "estado_pago").agg(
+    channelled = payments.fillna({"canal_pago": UNKNOWN})
+    return channelled.groupBy(*TOTALS_KEY).agg(
         *named(
             n_payments="count(*)",
             n_late="count_if(dias_retraso > 0)",
@@ -29,25 +30,33 @@ def daily_totals(payments: DataFrame) -> DataFrame:
     )
 
 
+def totals_table(output: OutputFolder) -> KeyedTable:
+    """The stored totals. Payments are only ever added, so of two totals the one with more payments is the newer."""
+    layout = daily_totals(payment_fact(empty_table(output.spark, FACT_PAGOS))).schema
+    return KeyedTable(output, TOTALS_TABLE, layout, TOTALS_KEY, "periodo", ("n_payments",))
+
+
 def start_daily_collections(arrivals: Arrivals, output: OutputFolder) -> StreamingQuery:
-    """Append each micro-batch's unseen payments to the payment fact, and total their quarters again.
+    """Append each micro-batch's unseen payments to the payment fact, and total their days again.
 
-    The totals are recomputed rather than incremented, so a replayed micro-batch cannot count twice.
+    A copy has its original's date, so only those days are searched. The totals are recomputed rather than
+    incremented, so a replayed micro-batch cannot count twice.
     """
-    layout = payment_fact(empty_table(output.spark, FACT_PAGOS)).schema
-    ledger = KeyedTable(output, "fact_pagos", layout, keys=("periodo", "id_pago"), partition_by="periodo")
+    totals = totals_table(output)
 
-    def collect(payments: DataFrame, _: int) -> None:
-        quarters = ledger.partitions_of(with_columns(payments, periodo=PAYMENT_PERIOD))
-        ledger.append_unseen(payment_fact(payments), quarters)
-        output.replace_partitions(TOTALS_TABLE, daily_totals(ledger.read(quarters)), "periodo")
+    def take_in(delivered: DataFrame, _: int) -> None:
+        days = dict(delivered.selectExpr("id_fecha_pago", PAYMENT_PERIOD).distinct().collect())
+        of_these_days = f"{one_of('periodo', sorted(set(days.values())))} AND {one_of('id_fecha_pago', sorted(days))}"
+        payments = payment_fact(delivered)
+        seen = output.read_or_empty("fact_pagos", payments.schema).where(of_these_days)
+        output.append("fact_pagos", payments.join(seen, "id_pago", "left_anti"), "periodo")
+        totals.merge(daily_totals(output.read("fact_pagos", payments.schema).where(of_these_days)))
 
-    return follow(arrivals, FACT_PAGOS, output, TOTALS_TABLE, collect)
+    return follow(arrivals, FACT_PAGOS, output, TOTALS_TABLE, take_in)
 
 
 def stream_daily_collections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take in the payments that have arrived since the last run, and return the daily totals."""
     output = OutputFolder(spark, output_dir)
     start_daily_collections(Arrivals(table_path(data_dir, "payment_feed")), output).awaitTermination()
-    layout = daily_totals(payment_fact(empty_table(spark, FACT_PAGOS))).schema
-    return for_reporting(output.read_or_empty(TOTALS_TABLE, layout).drop("periodo"))
+    return for_reporting(totals_table(output).read().drop("periodo"))

@@ -17,10 +17,12 @@ from tests.helpers import INPUT_TABLES, write_table
 NEVER_NULL = {
     "fact_prestamos": """numero_prestamo id_fecha id_cliente id_producto id_riesgo id_fecha_originacion monto_original
         saldo_pendiente tasa_interes plazo_meses plazo_restante estado_prestamo fecha_proceso""",
-    "payment_feed": "numero_prestamo id_fecha_pago numero_cuota monto_total_pago monto_capital monto_interes estado_pago",
+    "payment_feed": """numero_prestamo id_fecha_pago numero_cuota monto_total_pago monto_capital monto_interes
+        estado_pago""",
     "dim_cliente": """codigo_cliente edad grupo_edad ingreso_anual bracket_ingreso tipo_vivienda anos_empleo
         longitud_historial_crediticio segmento_cliente fecha_inicio""",
-    "dim_producto_credito": "codigo_producto linea_negocio tipo_producto proposito_credito grado_credito categoria_riesgo",
+    "dim_producto_credito": """codigo_producto linea_negocio tipo_producto proposito_credito grado_credito
+        categoria_riesgo""",
     "dim_riesgo": """codigo_riesgo rating_maestro grado_interno banda_pd pd_minimo pd_maximo banda_lgd lgd_esperada
         categoria_regulatoria""",
     "credit_lines": "statement_date",
@@ -43,7 +45,7 @@ CONSTANT_COLUMNS = {
     "applications": {"cb_person_cred_hist_length": None, "person_home_ownership": None, "employment_type": None},
     "loan_tape": {"il_util": None, "addr_state": None, "policy_code": 0.1},
 }
-ODD_TEXTS = ["", " ", "NULL", "nan", "a,b", 'say "hi"', "it's", "back\\slash", "${env:HOME}", "é", "é", "￮"]
+ODD_TEXTS = ["", " ", "NULL", "nan", "a,b", 'say "hi"', "it's", "back\\slash", "${env:HOME}", "é", "e\u0301", "\uffee"]
 ODD_TEXTS += ["\U0001f600", "two\nlines", "cr\r\nlf", "A ", "a", "#"]
 ODD_VALUES = {
     "id_fecha": [0, -5, 20240229, 20230229, 20241301, 20240431, 20271231, 20280131, 20240315, 2147483647],
@@ -56,7 +58,7 @@ ODD_VALUES = {
 }
 ODD_LINES = {
     ("applications", "quoted.csv"): [
-        '﻿"person_age",loan_intent,loan_int_rate,loan_intent,"loan,amnt"',
+        '\ufeff"person_age",loan_intent,loan_int_rate,loan_intent,"loan,amnt"',
         '30,"A, ""B""",1.5,second,1',
         '"31","N/A","-0.25",,',
         '32,un"quoted,1,x,1',
@@ -67,7 +69,7 @@ ODD_LINES = {
         "+35, spaced ,1.,x,1",
         "9223372036854775808,null,.5,x,1",
         "-9223372036854775808,Null,1e3,x,1",
-        f"٣,{'long ' * 5000},{'9' * 400},x,1",
+        f"\u0663,{'long ' * 5000},{'9' * 400},x,1",
         f'007,"{chr(34) * 4000}",007.50,x,1',
         "1,2,3,4",
         "1,2,3,4,5,6",

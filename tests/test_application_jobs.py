@@ -23,9 +23,10 @@ def test_every_landed_line_is_loaded_or_quarantined(spark, distorted_dir, output
     rejected = output.read("errors/applications_lines")
     sql = "SELECT count(*) FROM landing_lines WHERE feed = 'applications' AND line_no > 1 AND line_text <> ''"
     assert loaded.count() + rejected.count() == query(distorted_dir, sql).fetchall()[0][0]
-    assert {("quoted.csv", 4, "stray_quote"), ("quoted.csv", 14, "wrong_field_count"), ("no_header.csv", 2, "no_header")} <= set(
-        rows(rejected, "file_name", "line_no", "reason")
-    )
+    reasons = {(file, line): reason for file, line, reason in rows(rejected, "file_name", "line_no", "reason")}
+    assert reasons["quoted.csv", 4] == "stray_quote"
+    assert reasons["quoted.csv", 14] == "wrong_field_count"
+    assert reasons["no_header.csv", 2] == "no_header"
 
 
 def test_unusable_tape_files_are_refused_with_a_reason(spark, tiny_dir, output, tmp_path):
@@ -49,7 +50,9 @@ def test_cleaning_keeps_versions_and_error_rows(spark, tiny_dir, output):
     assert rows(incomplete, "row_id") == rows(first.where("had_missing"), "row_id")
     assert incomplete.dropna().isEmpty()
     columns = set(output.read(CLEAN_TABLE).columns)
-    assert {"ead_amount", "debt_to_income_ratio", "age_group", "income_bracket", "installment_36m", "industry"} <= columns
+    assert {
+        "ead_amount", "debt_to_income_ratio", "age_group", "income_bracket", "installment_36m", "industry"
+    } <= columns
     assert not {"outstanding_at_default", "pep_flag"} & columns
 
 
@@ -91,10 +94,14 @@ def test_a_snapshot_replaces_only_its_own_day(spark, tiny_dir, output, tmp_path)
 
 
 def test_scores_are_checked_against_their_batch_scale(spark):
-    scores = {"points": [-1.0, 150.0], "bureau": [250.0, 900.0], "mixed": [-1.0, 700.0], None: [-2.0], "": [-3.0, 999.0]}
+    scores = {
+        "points": [-1.0, 150.0], "bureau": [250.0, 900.0], "mixed": [-1.0, 700.0], None: [-2.0], "": [-3.0, 999.0]
+    }
     data = [{"batch_id": batch, "risk_score": score} for batch, values in scores.items() for score in values]
     checked = check_rows(frame(spark, SNAPSHOT_FEED, data), DEFAULTS.business_date)
-    assert rows(checked.where("failed_checks LIKE '%risk_score%'"), "batch_id", "risk_score") == [(None, -2), ("points", -1)]
+    assert rows(checked.where("failed_checks LIKE '%risk_score%'"), "batch_id", "risk_score") == [
+        (None, -2), ("points", -1)
+    ]
 
 
 def test_the_audit_exports_repeats_and_names_absent_columns(spark, tiny_dir, output, tmp_path):
@@ -114,7 +121,9 @@ def test_a_late_correction_undoes_a_default_date(spark, output):
 
     monday, tuesday = date(2025, 12, 1), date(2025, 12, 2)
     assert dates() == set()
-    merge_delivery(output, delivery((1, "a", tuesday, None, 1), (2, "", tuesday, None, 0), (3, "a", None, None, 0)), "one")
+    merge_delivery(
+        output, delivery((1, "a", tuesday, None, 1), (2, "", tuesday, None, 0), (3, "a", None, None, 0)), "one"
+    )
     assert dates() == {(None, None)}
     merge_delivery(output, delivery((4, "a", monday, None, 0)), "two")
     assert dates() == {(monday, tuesday)}

@@ -34,7 +34,9 @@ def test_any_column_name_can_be_quoted(spark):
 
 
 def test_empty_lists_and_tables_are_valid_sql(spark):
-    assert evaluate(spark, one_of("1", []), mapped("1", {}, "none"), mapped("NULL", {1: "a"}, "b")) == [False, "none", "b"]
+    assert evaluate(spark, one_of("1", []), mapped("1", {}, "none"), mapped("NULL", {1: "a"}, "b")) == [
+        False, "none", "b"
+    ]
 
 
 @given(st.lists(st.tuples(cents, cents), min_size=20, max_size=60))
@@ -100,7 +102,9 @@ def test_malformed_bands_and_calendars_are_refused():
 def test_installments_and_implied_terms(spark):
     payments = evaluate(spark, *(amortization.installment("10000", rate, 36) for rate in ("0.01D", "0D", "(-1D)")))
     assert payments == [pytest.approx(332.1431, abs=1e-4), pytest.approx(277.7778, abs=1e-4), None]
-    terms = (amortization.implied_term("10000", "0.01D", payment) for payment in ("0D", "100D", "101D", "500D", "5000D"))
+    terms = (
+        amortization.implied_term("10000", "0.01D", payment) for payment in ("0D", "100D", "101D", "500D", "5000D")
+    )
     assert evaluate(spark, *terms) == [None, None, 120, 23, 6]
 
 

@@ -69,7 +69,9 @@ def results(spark, large_dir, model_dir):
     def in_model_dir(*jobs):
         return {job.__name__: partial(job, spark, large_dir, str(model_dir)) for job in jobs}
 
-    alone = (training.pd_cross_validate, training.pd_retrain_and_rollback, scoring.pd_batch_score, credit_line_anomalies)
+    alone = (
+        training.pd_cross_validate, training.pd_retrain_and_rollback, scoring.pd_batch_score, credit_line_anomalies
+    )
     first = in_model_dir(training.pd_train, training.lgd_train, training.ead_train)
     first |= {job.__name__: partial(job, spark, large_dir) for job in alone}
     second = in_model_dir(
@@ -90,7 +92,9 @@ def toy(spark):
         (n, None if n % 9 == 0 else x, y, 1.0, None if n % 13 == 0 else kind, int(x * y + (kind == "a") + noise > 0.5))
         for n, ((x, y, noise), kind) in enumerate(zip(draw.normal(size=(600, 3)).tolist(), itertools.cycle("abc")))
     ]
-    return with_split(frame(spark, "id int, x double, y double, unused double, kind string, default_flag int", data), TOY)
+    return with_split(
+        frame(spark, "id int, x double, y double, unused double, kind string, default_flag int", data), TOY
+    )
 
 
 @pytest.fixture(scope="module")
@@ -100,7 +104,9 @@ def toy_model(toy):
 
 def test_the_default_model_beats_the_interest_rate_and_is_calibrated(results, tape, model_dir):
     loans = results("pd_train").merge(tape, on="row_id", validate="1:1")
-    assert len(loans) == len(tape) and loans.pd_score.between(0, 1).all() and (loans.default_flag == loans.defaulted).all()
+    assert len(loans) == len(tape)
+    assert loans.pd_score.between(0, 1).all()
+    assert (loans.default_flag == loans.defaulted).all()
     for _, of_class in loans.groupby("defaulted"):
         assert_split_in_shares(of_class.data_split)
     test = loans[loans.data_split == "test"]
@@ -110,7 +116,9 @@ def test_the_default_model_beats_the_interest_rate_and_is_calibrated(results, ta
 
     reported = read_report(model_dir, "pd_model")["test"]
     assert reported["auc"] == pytest.approx(auc(test.defaulted, test.pd_score))
-    assert {"gini", "ks", "information_value", "precision_score", "recall_score", "f1_score", "log_loss"} <= set(reported)
+    assert {
+        "gini", "ks", "information_value", "precision_score", "recall_score", "f1_score", "log_loss"
+    } <= set(reported)
 
 
 @pytest.mark.parametrize(("job", "target", "unit"), [("lgd_train", LGD, "row_id"), ("ead_train", EAD, "account_id")])
@@ -121,18 +129,20 @@ def test_the_regression_models_beat_the_training_mean(results, model_dir, job, t
     assert units[unit].is_unique
     assert_split_in_shares(units.data_split)
     train, test = (scored[scored.data_split == part] for part in ("train", "test"))
-    error, baseline = rmse(test[target.score] - test[target.label]), rmse(train[target.label].mean() - test[target.label])
-    assert error < baseline
+    error = rmse(test[target.score] - test[target.label])
+    assert error < rmse(train[target.label].mean() - test[target.label])
 
     report = read_report(model_dir, f"{target.name}_model")
     assert report["test"]["rmse"] == pytest.approx(error) and report["score_checks"]["passed"]
-    assert len(report["cross_validation"]["rmse"]) == 5 and report["cross_validation"]["mean_rmse"] < scored[target.label].std()
+    assert len(report["cross_validation"]["rmse"]) == 5
+    assert report["cross_validation"]["mean_rmse"] < scored[target.label].std()
 
 
 def test_later_loans_are_scored_out_of_time(results, tape):
     loans = results("pd_batch_score").merge(tape, on="row_id", validate="1:1")
     assert len(loans) == len(tape) - (pd.to_datetime(tape.issue_d) < "2024-01-01").sum()
-    assert loans.pd_score.between(0, 1).all() and auc(loans.defaulted, loans.pd_score) > auc(loans.defaulted, loans.int_rate)
+    assert loans.pd_score.between(0, 1).all()
+    assert auc(loans.defaulted, loans.pd_score) > auc(loans.defaulted, loans.int_rate)
 
 
 def test_folds_cover_the_tape_and_agree(results, tape):
@@ -146,7 +156,9 @@ def test_folds_cover_the_tape_and_agree(results, tape):
 def test_the_better_model_ends_up_in_use(results, tape):
     roles, issued = results("pd_retrain_and_rollback").set_index("model_role"), pd.to_datetime(tape.issue_d)
     holdout = tape[issued >= "2024-07-01"]
-    assert dict(roles.train_rows) == {"champion": (issued < "2024-06-01").sum(), "challenger": (issued < "2024-07-01").sum()}
+    assert dict(roles.train_rows) == {
+        "champion": (issued < "2024-06-01").sum(), "challenger": (issued < "2024-07-01").sum()
+    }
     assert set(roles.holdout_rows) == {len(holdout)} and roles.auc.min() > auc(holdout.defaulted, holdout.int_rate)
     assert roles.is_active.sum() == 1 and roles.is_active.challenger == (roles.auc.challenger >= roles.auc.champion)
 
@@ -202,7 +214,10 @@ def test_isolation_of_one_row_among_equal_ones(spark):
 def test_test_rows_and_file_layout_do_not_influence_the_model(toy, toy_model):
     is_test = "data_split = 'test'"
     tampered = with_columns(
-        toy, x=f"if({is_test}, 1e9, x)", kind=f"if({is_test}, '0', kind)", default_flag=f"if({is_test}, 1, default_flag)"
+        toy,
+        x=f"if({is_test}, 1e9, x)",
+        kind=f"if({is_test}, '0', kind)",
+        default_flag=f"if({is_test}, 1, default_flag)",
     )
     retrained = RiskModel.fit(tampered.repartition(3, "y"), TOY)
     expected = [score for _, score in rows(toy_model.score(toy), "id", "pd_score")]
@@ -239,7 +254,8 @@ def test_contributions_equal_the_shapley_sum_over_all_coalitions(spark, toy, toy
             return node.prediction
         left, right, split = nodes[tree, node.leftChild], nodes[tree, node.rightChild], node.split
         if split.featureIndex in known:
-            return expected(tree, left if values[split.featureIndex] <= split.leftCategoriesOrThreshold[0] else right, values, known)
+            goes_left = values[split.featureIndex] <= split.leftCategoriesOrThreshold[0]
+            return expected(tree, left if goes_left else right, values, known)
         return sum(child.rawCount * expected(tree, child, values, known) for child in (left, right)) / node.rawCount
 
     def log_odds(values, known):
@@ -269,7 +285,8 @@ def test_a_logit_target_keeps_scores_strictly_inside_the_range(toy):
     recipe = replace(TOY, target=EAD, boosting=replace(TOY.boosting, logit_target=True))
     lines = with_columns(toy, ead_ratio="if(y > 0, 1.5D, 0D)")
     scored = RiskModel.fit(lines, recipe).score(lines).toPandas()
-    assert scored.ead_score.between(0, 1.5, inclusive="neither").all() and rmse(scored.ead_score - scored.ead_ratio) < 0.3
+    assert scored.ead_score.between(0, 1.5, inclusive="neither").all()
+    assert rmse(scored.ead_score - scored.ead_ratio) < 0.3
 
 
 def test_suspicious_scores_are_warned_of(spark, caplog):

@@ -63,7 +63,8 @@ def test_stages_and_their_losses(spark):
     book = frame(spark, FACT_PRESTAMOS, [loan(number, **POSITION | row) for number, row in enumerate(named_rows)])
     band = {"id_riesgo": 1, "pd_minimo": Decimal("0.1"), "pd_maximo": Decimal("0.3"), "lgd_esperada": Decimal("0.4")}
     staged = impairment.stage_loans(book, frame(spark, DIM_RIESGO, [band]), AS_OF)
-    assert {name: rest for name, *rest in rows(staged, "numero_prestamo", "stage", "stage_reason", "expected_credit_loss")} == {
+    found = rows(staged, "numero_prestamo", "stage", "stage_reason", "expected_credit_loss")
+    assert {name: rest for name, *rest in found} == {
         "steady": [1, "performing", pytest.approx(loss_month_by_month(0.05, 0.5, 1000, 12))],
         "riskless": [1, "performing", 0],
         "doubled": [2, "pd_increase", pytest.approx(loss_month_by_month(0.05, 0.5, 1000, 24))],
@@ -92,7 +93,8 @@ def test_a_stressed_loan_runs_off_quarter_by_quarter(spark):
 def test_credit_lines_are_pooled_with_their_observed_default_rate(spark, statement_layout):
     card = {"credit_line_type": "revolving", "credit_type": "credit_card", "grade": "B"}
     card |= {"credit_limit": 1000.0, "current_balance": 200.0}
-    past = [card | {"account_id": n, "statement_date": date(2024, 6, 30), "ead_ratio": None if n else 0.9} for n in range(10)]
+    past = [card | {"account_id": account, "statement_date": date(2024, 6, 30)} for account in range(10)]
+    past[0]["ead_ratio"] = 0.9
     recent = [card | {"account_id": 1, "statement_date": day} for day in (date(2025, 11, 30), AS_OF, AS_OF)]
     pools = stress.credit_line_pools(frame(spark, statement_layout, past + past[:1] + recent), AS_OF)
     assert rows(pools, "pd", "lgd", "exposure", "extra_drawing") == [pytest.approx((0.1, 0.2, 800, 80))]
@@ -127,10 +129,12 @@ def test_each_alert_rule_flags_its_operations_only(spark, statement_layout, eith
     payments += [payments[13], payments[10] | {"id_pago": 99, "estado_pago": "REVERSADO"}]
     entries = {1: [-700.0, 20.0, None], 2: [480.0] * 11}
     statements = [
-        {"account_id": account, "statement_date": AS_OF, "transactions": [{"posted_on": AS_OF, "amount": a} for a in amounts]}
+        {"account_id": account, "statement_date": AS_OF, "transactions": [(AS_OF, amount) for amount in amounts]}
         for account, amounts in entries.items()
     ]
-    ledger = unusual_operations.operations(frame(spark, FACT_PAGOS, payments), frame(spark, statement_layout, statements * 2))
+    ledger = unusual_operations.operations(
+        frame(spark, FACT_PAGOS, payments), frame(spark, statement_layout, statements * 2)
+    )
     assert rows(unusual_operations.flag_operations(ledger), "account", "reasons", "amount") == [
         ("1", "large_refund", -700),
         *[("2", "burst_of_operations", 480)] * 11,

@@ -44,7 +44,9 @@ def test_a_settings_file_changes_only_what_it_names(tmp_path):
     )
 
 
-@pytest.mark.parametrize(("text", "complaint"), [("[pd]\ntrees = 3", "unknown settings: trees"), ("seed = 'x'", "seed")])
+@pytest.mark.parametrize(
+    ("text", "complaint"), [("[pd]\ntrees = 3", "unknown settings: trees"), ("seed = 'x'", "seed")]
+)
 def test_mistaken_settings_are_refused(tmp_path, text, complaint):
     (tmp_path / "settings.toml").write_text(text)
     with pytest.raises(ValueError, match=complaint):
@@ -57,7 +59,9 @@ def test_the_command_line_stores_a_report_and_passes_the_run_time(spark, tiny_di
     main(["concentration_limits", *common, "--settings", str(tmp_path / "settings.toml")])
     assert set(rows(output.read("results/concentration_limits"), "limit_pct")) == {(100.0,)}
     main(["etl_daily_snapshot", *common, "--run-time", "2026-02-03T04:05"])
-    assert set(rows(output.read("daily_snapshots"), "snapshot_date", "batch_id")) == {(date(2026, 2, 3), "ETL_20260203_040500")}
+    assert set(rows(output.read("daily_snapshots"), "snapshot_date", "batch_id")) == {
+        (date(2026, 2, 3), "ETL_20260203_040500")
+    }
 
 
 def test_the_help_lists_every_job(capsys):

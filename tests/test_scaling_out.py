@@ -55,8 +55,10 @@ def test_positional_quartiles_do_not_interpolate(spark):
 
 def test_running_totals_with_hot_null_and_strange_keys(spark, either_size):
     draw = random.Random(2)
-    keys = ["hot"] * 8 + [None, "", "it's", "${x}", "\U0001f600", "￮", *"abcdefgh"]
-    data = [(draw.choice(keys), draw.choice([None, 1, 2]), n, Decimal(draw.randint(-999, 999)) / 100) for n in range(600)]
+    keys = ["hot"] * 8 + [None, "", "it's", "${x}", "\U0001f600", "\uffee", *"abcdefgh"]
+    data = [
+        (draw.choice(keys), draw.choice([None, 1, 2]), n, Decimal(draw.randint(-999, 999)) / 100) for n in range(600)
+    ]
     table = frame(spark, "key string, step int, id int, amount decimal(10,2)", data)
     found = cumulative.running_totals(table, ["key"], ["step", "id"], {"n": "1", "sum": "amount"}, {"all": "amount"})
 
@@ -73,7 +75,9 @@ def test_running_totals_with_hot_null_and_strange_keys(spark, either_size):
 def test_no_slice_holds_much_of_a_hot_key(spark, monkeypatch):
     monkeypatch.setattr(cumulative, "ROWS_PER_SLICE", 1000)
     table = skewed(spark, 60_000)
-    slices = with_columns(table, slice=cumulative._slicing(table, ["key"], ["id"]).slice_of_row).groupBy("slice").count()
+    slices = with_columns(
+        table, slice=cumulative._slicing(table, ["key"], ["id"]).slice_of_row
+    ).groupBy("slice").count()
     assert max(size for _, size in slices.collect()) < 3000
 
 
@@ -116,7 +120,9 @@ def test_latest_row_is_taken_whole_with_null_lowest(spark):
 
 
 def test_top_share_breaks_ties_on_the_cutoff(spark, either_size):
-    table = spark.range(309).selectExpr("id", "CASE WHEN id >= 300 THEN 9D WHEN id % 2 = 0 THEN 5D ELSE 1D END AS score")
+    table = spark.range(309).selectExpr(
+        "id", "CASE WHEN id >= 300 THEN 9D WHEN id % 2 = 0 THEN 5D ELSE 1D END AS score"
+    )
     flagged = flag_top_share(table, "score", 0.1, ["id"], "top")
     assert [n for n, top in rows(flagged, "id", "top") if top] == [*range(0, 42, 2), *range(300, 309)]
     assert rows(flag_top_share(table.where("id < 9"), "score", 0.1, ["id"], "top"), "top") == [(False,)] * 9
@@ -157,7 +163,9 @@ def test_rating_bands_at_their_edges(spark):
         matches = [n for n, low, high in bounds if float(low) <= score < float(high) or score == float(high) == 1]
         return min(matches, default=None)
 
-    found = with_rating_band(frame(spark, "pd double", [(score,) for score in [None, *scores]]), scale, "pd", ["id_riesgo"])
+    found = with_rating_band(
+        frame(spark, "pd double", [(score,) for score in [None, *scores]]), scale, "pd", ["id_riesgo"]
+    )
     assert dict(found.collect()) == {None: None} | {score: band_of(score) for score in scores}
 
 
@@ -178,5 +186,7 @@ def test_upsert_keeps_ids_and_overwrites_only_named_columns(spark):
     stored = frame(spark, "id bigint, code string, price int, note string", [(7, "a", 1, "old"), (9, "b", 2, "old")])
     changes = frame(spark, "code string, price int, note string", [("b", None, "new"), ("c", 4, "new")])
     merged = upsert(stored, changes, ["code"], ["price"])
-    assert rows(merged) == [(None, "c", 4, "new", "inserted"), (7, "a", 1, "old", "kept"), (9, "b", None, "old", "updated")]
+    assert rows(merged) == [
+        (None, "c", 4, "new", "inserted"), (7, "a", 1, "old", "kept"), (9, "b", None, "old", "updated")
+    ]
     assert rows(with_new_ids(changes, stored, "id", ["code"]), "code", "id") == [("b", 10), ("c", 11)]

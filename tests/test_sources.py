@@ -31,7 +31,9 @@ def stored(table):
 
 def test_landed_files_are_matched_with_their_own_headers(spark, tmp_path):
     # The lines are made up for the test, some of them deliberately malformed.
-    (tmp_path / "a.csv").write_text('﻿title,amount,note\n"Chef, ""head""",1.5,x\n\nN/A,1e3,x\nbad"quote,1,x\nshort\n')
+    (tmp_path / "a.csv").write_text(
+        '\ufefftitle,amount,note\n"Chef, ""head""",1.5,x\n\nN/A,1e3,x\nbad"quote,1,x\nshort\n'
+    )
     (tmp_path / "b.csv").write_text("issued,amount,term\r\nMar-2024,-2,36\r\n2023-02-29,,1.0\r\n")
     (tmp_path / "c.csv").write_text("title\nno amount\n")
     parsed = parse_lines(read_lines(spark, str(tmp_path)), LOANS, required=["amount"])
@@ -57,7 +59,9 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_pieces(spark, tmp_path,
 
 def test_trusted_csv_with_and_without_a_schema(spark, tmp_path):
     (tmp_path / "loans.csv").write_text("term;amount;title\n36;-1.5;null\n60;2;Nurse\n")
-    assert read_csv(spark, str(tmp_path), sep=";").dtypes == [("term", "int"), ("amount", "double"), ("title", "string")]
+    assert read_csv(spark, str(tmp_path), sep=";").dtypes == [
+        ("term", "int"), ("amount", "double"), ("title", "string")
+    ]
     assert rows(read_csv(spark, str(tmp_path), LOANS, sep=";")) == [(-1.5, None, None, 36), (2.0, "Nurse", None, 60)]
 
 

@@ -24,7 +24,9 @@ from tests.helpers import assert_same_rows, frame, rows
 
 @pytest.fixture
 def gappy(spark):
-    data = [(1, "b", None, None), (2, "a", None, None), (9, None, None, None), (None, None, None, None), (1, "", None, None)]
+    data = [
+        (1, "b", None, None), (2, "a", None, None), (9, None, None, None), (None, None, None, None), (1, "", None, None)
+    ]
     return frame(spark, "number int, text string, no_number double, no_text string", data)
 
 
@@ -60,7 +62,9 @@ def test_outlier_fences(spark):
 
 @pytest.mark.parametrize("flag_outliers", [partial(flag_iqr_outliers, skip_zero_iqr=False), flag_zscore_outliers])
 def test_outliers_of_many_filled_columns_can_be_filtered(spark, flag_outliers):
-    wide = frame(spark, ", ".join(f"c{n} double" for n in range(40)), [[value] * 40 for value in (1, 1, 1, 1, None, 99)])
+    wide = frame(
+        spark, ", ".join(f"c{n} double" for n in range(40)), [[value] * 40 for value in (1, 1, 1, 1, None, 99)]
+    )
     filled = fill_missing(materialize(wide), dict.fromkeys(wide.columns, 1.0))
     assert rows(split_outliers(flag_outliers(filled, wide.columns))[1], "c39", "n_extreme") == [(99, 40)]
 
@@ -68,14 +72,16 @@ def test_outliers_of_many_filled_columns_can_be_filtered(spark, flag_outliers):
 def test_a_constant_column_has_no_deviation_across_partitions(spark):
     table = spark.range(0, 1000, 1, 7).selectExpr("0.1D AS constant", "double(NULL) AS empty", "double(id % 2) AS half")
     scales = learn_scales(table, table.columns)
-    assert scales["constant"].deviation == 0 and scales["empty"] == Scale() and scales["half"] == pytest.approx((0.5, 0.5))
+    assert scales["constant"].deviation == 0
+    assert scales["empty"] == Scale()
+    assert scales["half"] == pytest.approx((0.5, 0.5))
     assert set(rows(flag_zscore_outliers(table, ["constant", "empty"]), "n_extreme", "max_z")) == {(0, None)}
 
 
 @pytest.mark.parametrize("inline_labels", [64, 2])
 def test_labels_are_coded_in_code_point_order(spark, monkeypatch, inline_labels):
     monkeypatch.setattr(encoding, "INLINE_LABELS", inline_labels)
-    labels = ["", "B", "a", "it's", "nan", "é", "￮", "\U0001f600"]
+    labels = ["", "B", "a", "it's", "nan", "é", "\uffee", "\U0001f600"]
     table = frame(spark, "job string", [(label,) for label in [None, *reversed(labels)]])
     encoder = encoding.LabelEncoder(encoding.label_codes(table, ["job"]), ["job"])
     assert dict(encoder.encode(table).collect()) == {None: 4} | {label: code for code, label in enumerate(labels)}
@@ -97,7 +103,9 @@ def test_splits_are_stratified_and_independent_of_layout(spark):
 
 
 def test_folds_keep_a_group_together(spark):
-    folds = set(rows(assign_folds(spark.range(2000).selectExpr("int(sqrt(id)) AS account"), 5, "account", 42, grouped=True)))
+    folds = set(
+        rows(assign_folds(spark.range(2000).selectExpr("int(sqrt(id)) AS account"), 5, "account", 42, grouped=True))
+    )
     assert len(folds) == 45 and set(Counter(fold for _, fold in folds).values()) == {9}
 
 
@@ -156,7 +164,9 @@ def test_discrimination_equals_counting_all_pairs(spark, either_size):
     labels = draw.integers(0, 2, 300)
     scores = np.where(draw.random(300) < 1 / 3, 0.5, (0.3 * labels + 0.7 * draw.random(300)).round(2))
     data = [("mixed", int(label), float(score)) for label, score in zip(labels, scores)] + [("pure", 1, 0.2)]
-    found = evaluation.discrimination(frame(spark, "part string, label int, score double", data), "label", "score", ["part"])
+    found = evaluation.discrimination(
+        frame(spark, "part string, label int, score double", data), "label", "score", ["part"]
+    )
 
     bad, good = scores[labels == 1], scores[labels == 0]
     concordance, tied = (bad[:, None] > good).mean(), (bad[:, None] == good).mean()
@@ -183,4 +193,6 @@ def test_stability_sees_shifts_and_new_nulls(spark):
     current = spark.range(200).selectExpr("id AS steady", "id + 80 AS shifted", "if(id % 4 = 0, NULL, id) AS vanishing")
     found = rows(evaluation.population_stability(base, current, base.columns), "feature", "drift")
     assert found == [("shifted", True), ("steady", False), ("vanishing", True)]
-    assert rows(evaluation.population_stability(base, current.where("false"), ["steady"]), "psi", "drift") == [(None, False)]
+    assert rows(evaluation.population_stability(base, current.where("false"), ["steady"]), "psi", "drift") == [
+        (None, False)
+    ]

@@ -16,7 +16,9 @@ from tests.helpers import QUICK, Result, assert_matches_sql, data_files, query,
 
 def deliver(source_dir, table, inbox, name, condition="true"):
     """Let some rows of a table arrive as one more file."""
-    write_table(Path(table_path(inbox, table)), name, query(source_dir, f"FROM {table} WHERE {condition}").to_arrow_table())
+    write_table(
+        Path(table_path(inbox, table)), name, query(source_dir, f"FROM {table} WHERE {condition}").to_arrow_table()
+    )
 
 
 def stop_after_handling(module, monkeypatch):
@@ -68,7 +70,9 @@ def test_a_running_stream_drops_a_date_whose_loans_are_all_corrected_away(spark,
         FROM fact_prestamos WHERE id_fecha = 20251130
     """
     pq.write_table(query(tiny_dir, paid_off).to_arrow_table(), tmp_path / "second.parquet")
-    stream = dashboard.start_dashboard_alerts(arrivals.Arrivals(str(inbox), files_per_batch=1, interval="1 second"), output)
+    stream = dashboard.start_dashboard_alerts(
+        arrivals.Arrivals(str(inbox), files_per_batch=1, interval="1 second"), output
+    )
     try:
         stream.processAllAvailable()
         november, december = rows(dashboard.read_dashboard(output))

@@ -52,9 +52,11 @@ def test_kept_rows_and_outliers_are_exactly_the_input(spark, tiny_dir, output, j
 
 def test_other_fill_strategies_change_the_written_table(spark, tiny_dir, output):
     settings = replace(DEFAULTS, tape=replace(DEFAULTS.tape, number_fill="zero", text_fill="unknown"))
-    found = {row.column_name: row for row in preparation.tape_missing_value_treatment(spark, tiny_dir, output.root, settings).collect()}
+    treatments = preparation.tape_missing_value_treatment(spark, tiny_dir, output.root, settings)
+    found = {row.column_name: row for row in treatments.collect()}
     stored = output.read("tape_filled")
-    assert {name for name, row in found.items() if row.treatment == "dropped"} == set(found) - set(stored.columns) != set()
+    dropped = {name for name, row in found.items() if row.treatment == "dropped"}
+    assert dropped and dropped == set(found) - set(stored.columns)
     assert stored.where("emp_title = 'Unknown'").count() == found["emp_title"].n_null > 0
 
 

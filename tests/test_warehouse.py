@@ -70,7 +70,9 @@ def test_corrections_touch_only_contact_details_and_only_once(spark, tiny_dir, o
     assert dimensions.customer_corrections_overwrite(spark, tiny_dir, output.root).where("changed").count() > 0
     assert dimensions.customer_corrections_overwrite(spark, tiny_dir, output.root).where("changed").isEmpty()
     contact = ("tipo_vivienda", *dimensions.ADDRESS)
-    assert rows(output.published("dim_cliente").drop(*contact)) == rows(read_table(spark, tiny_dir, "dim_cliente").drop(*contact))
+    assert rows(output.published("dim_cliente").drop(*contact)) == rows(
+        read_table(spark, tiny_dir, "dim_cliente").drop(*contact)
+    )
 
 
 def test_a_second_product_upsert_inserts_nothing(spark, data_dir, output):
@@ -118,19 +120,30 @@ def test_payments_of_all_states_are_stored_once_by_quarter(spark, distorted_dir,
 def test_adjustments_add_up_to_the_last_provision_after_a_rerun(spark, tiny_dir, output):
     facts.provision_rollforward(spark, tiny_dir, output.root)
     facts.provision_rollforward(spark, tiny_dir, output.root)
-    sql = "SELECT sum(ajuste_provision) = max_by(provision_constituida, id_fecha) FROM {stored} GROUP BY numero_prestamo"
+    sql = """
+        SELECT sum(ajuste_provision) = max_by(provision_constituida, id_fecha)
+        FROM {stored} GROUP BY numero_prestamo
+    """
     assert set(rows(spark.sql(sql, stored=output.read("fact_provisiones")))) == {(True,)}
 
 
 def test_the_gate_saves_each_invalid_row_with_its_faults(spark, distorted_dir, output):
     gate = warehouse_quality_gate(spark, distorted_dir, output.root).toPandas()
     faults = [rules.split(",") for (rules,) in rows(output.read("errors/fact_prestamos"), "failed_rules")]
-    assert len(faults) == gate.invalid_rows.sum() and sum("bad_pd" in rules for rules in faults) == gate.bad_pd.sum() > 0
+    assert len(faults) == gate.invalid_rows.sum()
+    assert sum("bad_pd" in rules for rules in faults) == gate.bad_pd.sum() > 0
 
 
 def test_ratios_exactly_on_their_limits_raise_no_alert(spark):
     book = [
-        loan(1, saldo_pendiente="0.15", dias_mora=31, en_default=True, perdida_esperada="0.35", provision_constituida="0.28"),
+        loan(
+            1,
+            saldo_pendiente="0.15",
+            dias_mora=31,
+            en_default=True,
+            perdida_esperada="0.35",
+            provision_constituida="0.28",
+        ),
         *(loan(number, saldo_pendiente=balance) for number, balance in [(2, "0.25"), (3, "0.30"), (4, "0.30")]),
     ]
     nobody = (empty_table(spark, schema) for schema in (schemas.DIM_CLIENTE, schemas.DIM_PRODUCTO_CREDITO))
@@ -141,8 +154,14 @@ def test_ratios_exactly_on_their_limits_raise_no_alert(spark):
 
 def test_the_customer_view_can_follow_versions_and_take_one_date(spark):
     versions = [(1, False, "old"), (2, True, "new")]
-    customers = [{"id_cliente": n, "codigo_cliente": "c", "es_actual": now, "region": region} for n, now, region in versions]
-    book = [loan(1, saldo_pendiente=1), loan(2, id_cliente=2, saldo_pendiente=2), loan(3, id_fecha=20240229, saldo_pendiente=4)]
+    customers = [
+        {"id_cliente": n, "codigo_cliente": "c", "es_actual": now, "region": region} for n, now, region in versions
+    ]
+    book = [
+        loan(1, saldo_pendiente=1),
+        loan(2, id_cliente=2, saldo_pendiente=2),
+        loan(3, id_fecha=20240229, saldo_pendiente=4),
+    ]
     tables = (
         frame(spark, schemas.FACT_PRESTAMOS, book),
         frame(spark, schemas.DIM_CLIENTE, customers),
