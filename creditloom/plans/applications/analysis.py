@@ -184,4 +184,5 @@ def score_quartile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how concentrated the applications are along each category, by the Herfindahl index."""
-    return herfindahl(read_table(spark, data_dir, "applications"), CONCENTRATION_COLUMNS)
+    applications = read_table(spark, data_dir, "applications")
+    return herfindahl(applications, [name for name in CONCENTRATION_COLUMNS if name in applications.columns])

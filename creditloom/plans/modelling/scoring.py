@@ -15,7 +15,10 @@ from creditloom.sources.output import OutputFolder
 
 
 def score_with_saved_model(rows: DataFrame, model_dir: str, target: Target = PD) -> DataFrame:
-    """Score any rows with the model in use under ``model_dir``; raises ``NoModelError`` if there is none."""
+    """Score rows with the model in use under ``model_dir``; raises ``NoModelError`` if there is none.
+
+    The default and loss models take tape rows, and the exposure model takes ``recipes.revolving_statements``.
+    """
     return ModelRegistry(OutputFolder(rows.sparkSession, model_dir), target).load().score(rows)
 
 

@@ -76,11 +76,27 @@ TAPE_NUMBERS = tuple(
     """.split()
 )
 
-NEW_LOANS = layout(
-    row_id=BIGINT,
+# The tape's amounts that are known only afterwards.
+TAPE_OUTCOMES = tuple(
+    """
+    out_prncp out_prncp_inv total_pymnt total_pymnt_inv total_rec_prncp total_rec_int total_rec_late_fee recoveries
+    collection_recovery_fee last_pymnt_amnt
+    """.split()
+)
+
+_ORIGINATION = {
     **dict.fromkeys(TAPE_CATEGORIES, TEXT),
     **dict.fromkeys(TAPE_DATES, DATE),
     **dict.fromkeys(TAPE_NUMBERS, DOUBLE),
+}
+NEW_LOANS = layout(row_id=BIGINT, **_ORIGINATION)
+FULL_TAPE = layout(
+    **_ORIGINATION,
+    **dict.fromkeys(TAPE_OUTCOMES, DOUBLE),
+    loan_status=TEXT,
+    pymnt_plan=TEXT,
+    last_pymnt_d=DATE,
+    next_pymnt_d=DATE,
 )
 
 SNAPSHOT = layout(

@@ -3,6 +3,8 @@
 from dataclasses import replace
 from datetime import date, datetime
 
+from pyarrow import csv
+
 from creditloom.operators.rules import InRange
 from creditloom.plans.applications.analysis import portfolio_analysis_report
 from creditloom.plans.applications.cleaning import CLEAN_TABLE, etl_clean_applications, etl_run_summary
@@ -12,7 +14,8 @@ from creditloom.plans.snapshots.checks import check_rows, snapshot_audit
 from creditloom.plans.snapshots.daily import SNAPSHOT_TABLE, etl_daily_snapshot, with_loan_id
 from creditloom.plans.snapshots.history import merge_delivery, read_day, read_history
 from creditloom.settings import DEFAULTS
-from creditloom.sources.schemas import SNAPSHOT, SNAPSHOT_FEED
+from creditloom.sources.schemas import APPLICATION_FILE, FULL_TAPE, SNAPSHOT, SNAPSHOT_FEED
+from creditloom.sources.tables import read_table
 from tests.helpers import data_files, frame, query, read_report, rows
 
 NEXT_DAY = replace(DEFAULTS, run_time=datetime(2026, 1, 1, 6, 30))
@@ -37,6 +40,23 @@ def test_unusable_tape_files_are_refused_with_a_reason(spark, tiny_dir, output,
     assert list(most_nulls.values()) == sorted(tape.toPandas().isna().sum(), reverse=True)[:5]
 
 
+def test_csv_files_go_through_ingest_into_the_next_jobs(spark, tiny_dir, output, tmp_path):
+    sources = {"applications": ("applications", APPLICATION_FILE), "tape": ("loan_tape", FULL_TAPE)}
+    for feed, (table, schema) in sources.items():
+        (tmp_path / "landing" / feed).mkdir(parents=True)
+        exported = query(tiny_dir, f"SELECT {', '.join(reversed(schema.names))} FROM {table}").to_arrow_table()
+        csv.write_csv(exported, tmp_path / "landing" / feed / "export.csv")
+
+    tape = tape_csv_ingest(spark, str(tmp_path), output.root, schema=FULL_TAPE)
+    not_text = [name for name, kind in tape.drop("line_id").dtypes if kind != "string"]
+    assert rows(tape, *not_text) == rows(read_table(spark, tiny_dir, "loan_tape"), *not_text)
+
+    applications_csv_ingest(spark, str(tmp_path), output.root)
+    from_files = etl_clean_applications(spark, output.path("landed"))
+    assert rows(from_files.drop("row_id")) == rows(etl_clean_applications(spark, tiny_dir).drop("row_id"))
+    assert etl_daily_snapshot(spark, output.path("landed")).count() > 0
+
+
 def test_cleaning_keeps_versions_and_error_rows(spark, tiny_dir, output):
     etl_clean_applications(spark, tiny_dir, output.root)
     lenient = replace(NEXT_DAY, applications=replace(DEFAULTS.applications, outlier_factor=1e9))

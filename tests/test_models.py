@@ -22,7 +22,7 @@ from creditloom.models.targets import EAD, LGD, PD, validate_scores
 from creditloom.models.training import with_split
 from creditloom.operators.splitting import SPLIT_SHARES
 from creditloom.plans.credit_lines.exposure import credit_line_anomalies
-from creditloom.plans.modelling import explanation, scoring, training
+from creditloom.plans.modelling import explanation, recipes, scoring, training
 from creditloom.settings import DEFAULTS
 from creditloom.sources.output import OutputFolder
 from creditloom.sources.tables import StructureError, read_table
@@ -138,6 +138,13 @@ def test_the_regression_models_beat_the_training_mean(results, model_dir, job, t
     assert report["cross_validation"]["mean_rmse"] < scored[target.label].std()
 
 
+def test_the_saved_exposure_model_scores_statements_without_a_label(spark, results, large_dir, model_dir):
+    statements = recipes.revolving_statements(read_table(spark, large_dir, "credit_lines").drop(EAD.label))
+    scored = scoring.score_with_saved_model(statements, str(model_dir), EAD).toPandas()
+    both = results("ead_train").merge(scored, on=["account_id", "statement_date"], how="left")
+    assert len(scored) > len(both) and both.ead_score_x.equals(both.ead_score_y)
+
+
 def test_later_loans_are_scored_out_of_time(results, tape):
     loans = results("pd_batch_score").merge(tape, on="row_id", validate="1:1")
     assert len(loans) == len(tape) - (pd.to_datetime(tape.issue_d) < "2024-01-01").sum()
