@@ -1,5 +1,7 @@
 """Saved versions of a model, and the record of which one is in use."""
 
+from collections.abc import Callable
+
 from creditloom.models.boosting import RiskModel
 from creditloom.models.targets import Target
 from creditloom.sources import files
@@ -34,6 +36,18 @@ class ModelRegistry:
         files.write_text(spark, f"{entry}/version.txt", version)
         files.mark_complete(spark, entry)
 
+    def release(self, model: RiskModel) -> None:
+        """Store a model and put it in use."""
+        self.activate(self.save(model))
+
+    def release_first(self, train: Callable[[], RiskModel]) -> RiskModel | None:
+        """If no model is in use yet, ``train`` and release one, and return it."""
+        if self.active_version():
+            return None
+        model = train()
+        self.release(model)
+        return model
+
     def active_version(self) -> str | None:
         """The version in use, if there is one."""
         entry = self.output.current_version(self._record)

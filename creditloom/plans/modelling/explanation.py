@@ -6,10 +6,12 @@ from creditloom.features.applications import GRADES
 from creditloom.functions.numeric import ratio
 from creditloom.functions.sql import literal, named, one_of, record, rows_of, with_columns
 from creditloom.functions.windows import ranking
+from creditloom.models.boosting import RiskModel
+from creditloom.models.registry import ModelRegistry
 from creditloom.models.shapley import explain
+from creditloom.models.targets import PD
 from creditloom.operators.reshape import ALL, at_position
 from creditloom.plans.modelling import recipes
-from creditloom.plans.modelling.scoring import standard_model
 from creditloom.settings import DEFAULTS, Settings
 from creditloom.sources.output import OutputFolder
 
@@ -22,7 +24,7 @@ def pd_feature_importance(
 ) -> DataFrame:
     """List the ten features with the largest share of the default model's split gain."""
     tape = recipes.read_tape(spark, data_dir)
-    model, _ = standard_model(OutputFolder(spark, output_dir), tape, recipes.default_recipe(settings))
+    model, _ = _default_model(OutputFolder(spark, output_dir), tape, settings)
     leaders = list(model.importances().items())[:REPORTED_IMPORTANCES]
     rows = (
         record(ranking=str(place), feature=literal(feature), importance=literal(share))
@@ -36,7 +38,7 @@ def pd_explain_loans(
 ) -> DataFrame:
     """Write what each feature adds to each loan's log-odds of default, and return each loan's main reason."""
     output, tape = OutputFolder(spark, output_dir), recipes.read_tape(spark, data_dir)
-    model, path = standard_model(output, tape, recipes.default_recipe(settings))
+    model, path = _default_model(output, tape, settings)
     features = model.preparation.features
     columns = (f"contributions[{position}] AS {feature}" for position, feature in enumerate(features))
     stored = output.store(
@@ -63,7 +65,7 @@ def pd_explain_by_grade(
 ) -> DataFrame:
     """List the twenty features that move default scores most, over all loans and within each grade."""
     tape = recipes.read_tape(spark, data_dir)
-    model, path = standard_model(OutputFolder(spark, output_dir), tape, recipes.default_recipe(settings))
+    model, path = _default_model(OutputFolder(spark, output_dir), tape, settings)
     graded = with_columns(tape, known_grade=f"if({one_of('grade', GRADES)}, grade, NULL)")
     parts = explain(model, path, graded).selectExpr("known_grade", "posexplode(contributions) AS (position, part)")
     sums = parts.groupBy("known_grade", "position").agg(*named(n="count(*)", size="sum(abs(part))", signed="sum(part)"))
@@ -76,3 +78,10 @@ def pd_explain_by_grade(
         "segment", f"{place} AS ranking", "n_loans", "feature", "mean_abs_contribution", "mean_contribution"
     )
     return ranked.where(f"ranking <= {REPORTED_CONTRIBUTIONS}")
+
+
+def _default_model(output: OutputFolder, tape: DataFrame, settings: Settings) -> tuple[RiskModel, str]:
+    """The default model in use and where it is saved. A folder without one first gets the standard model."""
+    registry = ModelRegistry(output, PD)
+    first = registry.release_first(lambda: recipes.fit_standard(tape, recipes.default_recipe(settings)))
+    return first or registry.load(), output.path(registry.active_version())

@@ -30,14 +30,9 @@ def production_default_model(output: OutputFolder, tape: DataFrame, settings: Se
         history = tape.where(recipes.issued_before(settings.periods.scoring_start))
         return fit_on_all(recipes.tape_examples(history, recipe), recipe)
 
-    return recipes.model_in_use(output, PD, train).model
-
-
-def standard_model(output: OutputFolder, tape: DataFrame, recipe: Recipe) -> recipes.ModelInUse:
-    """The recipe's model in use; a first one is the model that its training job would release."""
-    return recipes.model_in_use(
-        output, recipe.target, lambda: recipes.fit_standard(recipes.tape_examples(tape, recipe), recipe)
-    )
+    registry = ModelRegistry(output, PD)
+    registry.release_first(train)
+    return registry.load()
 
 
 def pd_batch_score(
@@ -57,10 +52,14 @@ def modelled_expected_loss(
 ) -> DataFrame:
     """Recalculate the expected loss of every open loan with the saved default and loss models, in one scan."""
     output, tape = OutputFolder(spark, output_dir), recipes.read_tape(spark, data_dir)
-    (default_model, _), (loss_model, _) = in_parallel(
-        spark,
-        lambda: standard_model(output, tape, recipes.default_recipe(settings)),
-        lambda: standard_model(output, tape, recipes.loss_recipe(settings)),
+
+    def saved_model(recipe: Recipe) -> RiskModel:
+        registry = ModelRegistry(output, recipe.target)
+        registry.release_first(lambda: recipes.fit_standard(tape, recipe))
+        return registry.load()
+
+    default_model, loss_model = in_parallel(
+        spark, lambda: saved_model(recipes.default_recipe(settings)), lambda: saved_model(recipes.loss_recipe(settings))
     )
     loans = tape.where(IS_OPEN).selectExpr(
         "row_id",

@@ -57,14 +57,9 @@ def loan_pools(loans: DataFrame, as_of: date) -> DataFrame:
     exposure = "double(greatest(coalesce(exposicion_en_default, saldo_pendiente), 0))"
     lgd = f"if(perdida_dado_default BETWEEN 0 AND 1, double(perdida_dado_default), {literal(UNKNOWN_GRADE_LGD)})"
     summed = pools.agg(*named(exposure=f"sum({exposure})", lgd=ratio(f"sum({lgd} * {exposure})", f"sum({exposure})")))
-    mean_pd = ratio(grand_total("pd * exposure"), grand_total("if(pd IS NULL, NULL, exposure)"))
-    return summed.selectExpr(
-        "'loans' AS portfolio",
-        f"coalesce(pd, {mean_pd}) AS pd",
-        "lgd",
-        "months_left",
-        "exposure",
-        "0D AS extra_drawing",
+    mean_pd = summed.selectExpr(ratio("sum(pd * exposure)", "sum(if(pd IS NULL, NULL, exposure))")).scalar()
+    return summed.withColumn("mean_pd", mean_pd).selectExpr(
+        "'loans' AS portfolio", "coalesce(pd, mean_pd) AS pd", "lgd", "months_left", "exposure", "0D AS extra_drawing"
     )
 
 

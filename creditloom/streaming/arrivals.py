@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from creditloom.sources import files
 from creditloom.sources.output import OutputFolder
 
+# By default Spark skips a file that is a week older than the newest one seen, as a late copy may well be.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -28,7 +31,7 @@ def follow(
     arrivals: Arrivals, schema: StructType, output: OutputFolder, name: str, handle: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
     """Start a stream that passes each micro-batch and its number to ``handle``, resuming where ``name`` stopped."""
-    reader = output.spark.readStream.schema(schema)
+    reader = output.spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
     if arrivals.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", arrivals.files_per_batch)
     trigger = {"processingTime": arrivals.interval} if arrivals.interval else {"availableNow": True}

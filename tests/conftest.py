@@ -21,11 +21,12 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark():
     # The tables are small, so the JVM's optimising compiler would cost more time than it saves.
+    jvm_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": jvm_options,
     }
     session = get_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")

@@ -289,7 +289,7 @@ def test_calibration_recovers_the_true_line_and_needs_no_rows(spark):
 
 
 def test_a_logit_target_keeps_scores_strictly_inside_the_range(toy):
-    recipe = replace(TOY, target=EAD, boosting=replace(TOY.boosting, logit_target=True))
+    recipe = replace(TOY, target=EAD, inputs=Inputs(("x", "y"), ()), boosting=replace(TOY.boosting, logit_target=True))
     lines = with_columns(toy, ead_ratio="if(y > 0, 1.5D, 0D)")
     scored = RiskModel.fit(lines, recipe).score(lines).toPandas()
     assert scored.ead_score.between(0, 1.5, inclusive="neither").all()

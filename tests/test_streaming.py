@@ -1,5 +1,6 @@
 """Streams that are fed in shuffled pieces, stopped and replayed must end where one batch would."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -70,6 +71,8 @@ def test_a_running_stream_drops_a_date_whose_loans_are_all_corrected_away(spark,
         FROM fact_prestamos WHERE id_fecha = 20251130
     """
     pq.write_table(query(tiny_dir, paid_off).to_arrow_table(), tmp_path / "second.parquet")
+    # The correction keeps the modification time of a much older file.
+    os.utime(tmp_path / "second.parquet", (0, 0))
     stream = dashboard.start_dashboard_alerts(
         arrivals.Arrivals(str(inbox), files_per_batch=1, interval="1 second"), output
     )
