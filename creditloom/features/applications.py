@@ -11,10 +11,11 @@ from creditloom.sources.schemas import APPLICATION_FILE
 
 CORE_COLUMNS = tuple(APPLICATION_FILE.names)
 
+# The credit grades from best to worst, and each one's rank, score points and assumed loss given default.
 GRADES = ("A", "B", "C", "D", "E", "F", "G")
-GRADE_RANK = {grade: len(GRADES) - place for place, grade in enumerate(GRADES)}
-GRADE_POINTS = {grade: 10 * rank for grade, rank in GRADE_RANK.items()}
-GRADE_LGD = {grade: place / 10 for place, grade in enumerate(GRADES, start=1)}
+GRADE_RANK = {"A": 7, "B": 6, "C": 5, "D": 4, "E": 3, "F": 2, "G": 1}
+GRADE_POINTS = {"A": 70, "B": 60, "C": 50, "D": 40, "E": 30, "F": 20, "G": 10}
+GRADE_LGD = {"A": 0.1, "B": 0.2, "C": 0.3, "D": 0.4, "E": 0.5, "F": 0.6, "G": 0.7}
 UNKNOWN_GRADE_LGD = 0.4
 
 # The score's points for an earlier default, and for the interest rate, which earns them all at TOP_RATE percent.

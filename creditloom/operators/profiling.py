@@ -8,10 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StringType
 
 from creditloom.functions.numeric import percent, ratio, total, varies
-from creditloom.functions.sql import holds, mapped, named, one_of
+from creditloom.functions.sql import holds, mapped, named, one_of, quote, with_columns
 from creditloom.functions.windows import ranking
 from creditloom.operators.quantiles import positional_quartiles
 from creditloom.operators.reshape import at_position, melt, union_all, with_blank_row
@@ -40,10 +40,16 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column: type, missing cells, exact distinct count, and the range and mean of numbers."""
+    """One row per column: type, missing cells, exact distinct count, and the range and mean of numbers.
+
+    Long texts only have to be told apart, so their SHA-512 digests go through the shuffle in their place.
+    """
+    texts = {name: quote(name) for name in columns_of(df, StringType)}
+    digests = {name: f"if(octet_length({text}) < 128, {text}, sha2({text}, 512))" for name, text in texts.items()}
     is_present = holds(f"number_value IS NOT NULL OR NOT {one_of('text_value', MISSING_TEXT)}")
     missing = f"sum(if({is_present}, 0, n_rows))"
-    profile = value_counts(df, columns).groupBy("column_name").agg(
+    counts = value_counts(with_columns(df, **digests), columns)
+    profile = counts.groupBy("column_name").agg(
         *named(
             n_missing=missing,
             missing_pct=percent(missing, "sum(n_rows)"),

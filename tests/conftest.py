@@ -20,13 +20,17 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark():
-    # The tables are small, so the JVM's optimising compiler would cost more time than it saves.
+    # The tables are small, so large buffers and the JVM's optimising compiler would cost more time than they save.
     jvm_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": jvm_options,
+        "spark.buffer.pageSize": "2m",
+        "spark.broadcast.blockSize": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = get_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")
