@@ -1,7 +1,6 @@
 """The Spark session, its shared scratch space, and running independent actions side by side."""
 
 import sys
-import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -40,14 +39,14 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Without one, a folder in its warehouse, if all executors can reach that."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root
-    if context.master.partition("[")[0] != "local":
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="creditloom-"))
-    return context.getCheckpointDir()
+    return f"{warehouse}/scratch"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a cache, the copy survives lost executors, has a known size and can be read column by column.
     """
     path = f"{scratch_folder(df.sparkSession)}/table"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -64,7 +63,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` in the shared checkpoint folder, keeping its partitions and their row order."""
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(_checkpoint_root(df.sparkSession))
+        context.setCheckpointDir(scratch_folder(df.sparkSession))
     return df.checkpoint()
 
 
@@ -79,8 +78,8 @@ def send_with_tasks(module: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module])
 
 
-def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at once, so that one's idle cores serve another, and return their results."""
-    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+def in_parallel(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list[Any]:
+    """Run independent Spark actions together, so that one's idle cores serve another, and return their results."""
+    with ThreadPoolExecutor(max_workers=at_once or max(1, len(actions))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
