@@ -2,6 +2,7 @@
 
 import os
 from functools import lru_cache
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -10,14 +11,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from creditloom.llm.arrays import to_binary
+from creditloom.llm.arrays import bounds_of, from_binary, ranges, to_binary
 from creditloom.llm.batches import Columns, annotate
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 WORD_CACHE_BYTES = 64 * 2**20
 
 _ID_LISTS = pa.list_(pa.uint32())
-_PROBE = "It's  one\tprobe,\n\nof 12 wörds . ! 's\x0b ́end\x0c中 文\r\n"
+# Latin and Cyrillic letters, which normalisation only puts in lower case, and marks that may close a word of them.
+_LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿА-я]", ".,:;!?#$%&*)\""
+_PROBE = "It's  One\tprobe,\n\nof 12 WÖRDS.!! (Да) . 's\x0b \u0301end\x0c中\xa0文\r\n"
 
 
 def tokenizer_file(name: str = DEFAULT_TOKENIZER, folder: str | None = None) -> str:
@@ -52,29 +55,44 @@ def with_token_ids(docs: DataFrame, tokenizer: str, end_id: int, text: str = "te
 class CachingEncoder:
     """Gives the tokenizer's own ids several times faster, by asking it about each distinct word only once.
 
-    That holds for tokenizers that drop the white space between words. Any other is given the texts whole.
+    That suits tokenizers that fold case, drop white space and mark the ends of words. A probe shows whether this is
+    one, and any other is given the texts whole.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer = tokenizer
+        self._tokenizer, self._without_normalizer = tokenizer, Tokenizer(tokenizer.model)
+        self._without_normalizer.pre_tokenizer = tokenizer.pre_tokenizer
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        self._word_ends = [id_ for token, id_ in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]
+
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        same_ids = self._ask([_PROBE]).flatten().equals(self._ask(_PROBE.split()).flatten())
-        self.by_word = same_ids and all(token.split() == [token] for token in added)
+        self.by_word = (
+            bool(self._word_ends)
+            and all(token.split() == [token] and token.endswith((">", "]")) for token in added)
+            and self._encode_by_word(pa.array([_PROBE]))[0].tolist() == _ask(tokenizer, [_PROBE])[0].as_py()
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's ids."""
-        if not self.by_word:
-            ids = self._ask(texts.to_pylist())
-            return ids.flatten().to_numpy(), ids.offsets.to_numpy()
+        if self.by_word:
+            return self._encode_by_word(texts)
+        ids = _ask(self._tokenizer, texts.to_pylist())
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        ids = self._ids_of(coded.dictionary).take(coded.indices)
+        parts = pa.concat_arrays(_stems_and_marks(coded.dictionary)).dictionary_encode()
+        slots = self._slots_of(parts.dictionary)[parts.indices.to_numpy()]
+        in_pairs = self._ids.take(slots.reshape(2, -1).T.ravel())
+        ids = pa.ListArray.from_arrays(in_pairs.offsets.to_numpy()[::2], in_pairs.values).take(coded.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+    def _slots_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where the cache holds each word, after adding those that it lacks."""
         if self._words.nbytes + self._ids.nbytes > WORD_CACHE_BYTES:
             # Frequent words turn up early, so the older half is the more useful one.
             half = len(self._words) // 2
@@ -82,21 +100,37 @@ class CachingEncoder:
         places = pc.index_in(self._words, value_set=distinct)
         slots = np.full(len(distinct), -1)
         slots[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+
         unknown = np.flatnonzero(slots < 0)
-        slots[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = distinct.take(unknown)
-        self._words, self._ids = (
-            pa.concat_arrays([self._words, new_words]),
-            pa.concat_arrays([self._ids, self._ask(new_words.to_pylist())]),
-        )
-        return self._ids.take(slots)
-
-    def _ask(self, texts: list[str], at_once: int = 512) -> pa.Array:
-        parts = []
-        for start in range(0, len(texts), at_once):
-            encoded = self._tokenizer.encode_batch_fast(texts[start : start + at_once], add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encoded], _ID_LISTS))
-        return pa.chunked_array(parts, _ID_LISTS).combine_chunks()
+        is_plain = np.asarray(pc.match_substring_regex(distinct.take(unknown), f"^{_LETTERS}+$"))
+        slots[np.concatenate([unknown[is_plain], unknown[~is_plain]])] = len(self._words) + np.arange(len(unknown))
+        plain, others = distinct.take(unknown[is_plain]), distinct.take(unknown[~is_plain])
+        ids = self._ask_joined(plain.to_pylist()), _ask(self._tokenizer, others.to_pylist())
+        self._words, self._ids = pa.concat_arrays([self._words, plain, others]), pa.concat_arrays([self._ids, *ids])
+        return slots
+
+    def _ask_joined(self, plain: list[str], per_line: int = 64) -> pa.Array:
+        lines = [" ".join(line) for line in batched(plain, per_line)]
+        ids = _ask(self._without_normalizer, lines).flatten()
+        ends = np.flatnonzero(np.isin(ids, self._word_ends)) + 1
+        if len(ends) != len(plain):
+            return _ask(self._tokenizer, plain)
+        return pa.ListArray.from_arrays(np.append(0, ends), ids)
+
+
+def _stems_and_marks(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """A plain word as its letters in lower case and its closing marks; any other as itself and nothing."""
+    is_plain = pc.match_substring_regex(words, f"^{_LETTERS}+[{_MARKS}]*$")
+    stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), words)
+    data, bounds = from_binary(words)
+    lengths = np.diff(bounds) - pc.binary_length(stems).to_numpy()
+    return stems, to_binary(data[ranges(bounds[1:] - lengths, lengths)], bounds_of(lengths)).cast(pa.string())
+
+
+def _ask(tokenizer: Tokenizer, texts: list[str], at_once: int = 256) -> pa.Array:
+    encoded = (tokenizer.encode_batch_fast(list(some), add_special_tokens=False) for some in batched(texts, at_once))
+    parts = [pa.array([encoding.ids for encoding in some], _ID_LISTS) for some in encoded]
+    return pa.chunked_array(parts, _ID_LISTS).combine_chunks()
 
 
 @lru_cache(maxsize=1)
