@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.llm.decontamination import find_contamination
+from creditloom.llm.embedding_duplicates import find_embedding_duplicates
+from creditloom.llm.ftrl import SparseWeights
+from creditloom.llm.language import identify_languages, train_language_model
+from creditloom.llm.near_duplicates import find_near_duplicates
 from creditloom.llm.packing import cut_pieces, pack_pieces
 from creditloom.llm.secret_scan import RULES, find_secrets
 from creditloom.llm.sharding import assign_shards
 from creditloom.llm.token_files import read_token_files, write_token_files
 from creditloom.llm.tokens import tokenizer_file, with_token_ids
+from creditloom.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 from creditloom.session import materialize
 from creditloom.sources.output import OutputFolder
 from creditloom.sources.tables import read_table
@@ -17,6 +22,10 @@ SHARDS = 24
 STORED_END_ID = 2
 PACKED_END_ID = 1
 
+# The documents that each classifier never learns from, so that its accuracy can be measured. None lacks an id.
+HELD_OUT_LANGUAGE = "crc32(string(doc_id)) % 5 <=> 0"
+HELD_OUT_TOXICITY = "crc32(string(doc_id)) % 4 <=> 2"
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word passages of the benchmark, and from how many items."""
@@ -31,6 +40,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, as predicted by a model that learned from four fifths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_language_model(docs.where(f"NOT ({HELD_OUT_LANGUAGE})"))
+    return identify_languages(docs.select("doc_id", "text"), model).selectExpr(
+        "doc_id", f"{HELD_OUT_LANGUAGE} AS held_out", "lang_pred", "lang_score AS score"
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, at a similarity of 0.8 on shingles of five words."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def stored_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the documents as compressed token files, and report each one's place and checksum as read back."""
     folder = OutputFolder(spark, output_dir).path("tokens")
@@ -54,6 +77,24 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, and whether that rejects it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return score_toxicity(docs, toxicity_model(docs, read_table(spark, data_dir, "labels"))).selectExpr(
+        "doc_id", f"{HELD_OUT_TOXICITY} AS held_out", "toxicity AS score", f"int(toxicity >= {THRESHOLD}D) AS predicted"
+    )
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> SparseWeights:
+    """The classifier learned from the three quarters of the labels that are not held out."""
+    return train_toxicity(docs, labels.where(f"NOT ({HELD_OUT_TOXICITY})"))
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links and component among those of its label, at a cosine of 0.93."""
+    return find_embedding_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets as ``kind:start:end``, with counts and a digest of those that are not encoded."""
     found = find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
