@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from creditloom.llm.decontamination import find_contamination
 from creditloom.llm.embedding_duplicates import find_embedding_duplicates
 from creditloom.llm.ftrl import SparseWeights
+from creditloom.llm.html_examples import example_pages
+from creditloom.llm.html_extraction import extract_main_text, train_block_classifier
 from creditloom.llm.language import identify_languages, train_language_model
 from creditloom.llm.near_duplicates import find_near_duplicates
 from creditloom.llm.packing import cut_pieces, pack_pieces
@@ -27,6 +29,12 @@ HELD_OUT_LANGUAGE = "crc32(string(doc_id)) % 5 <=> 0"
 HELD_OUT_TOXICITY = "crc32(string(doc_id)) % 4 <=> 2"
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without menus, adverts, comments and other boilerplate."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"), train_block_classifier(example_pages(spark)))
+    return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word passages of the benchmark, and from how many items."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
