@@ -10,6 +10,7 @@ import unicodedata
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -26,13 +27,28 @@ _UNICODE = re.compile(
 _BASE64 = re.compile(rb"(?:[A-Za-z0-9+/_-]{60,}\r?\n)+[A-Za-z0-9+/_-]+={0,2}|[A-Za-z0-9+/_-]{20,}={0,2}")
 _URL_SAFE = bytes.maketrans(b"-_", b"+/")
 
-# Each compressed format's first bytes, and how to read up to a number of bytes from it.
-_COMPRESSIONS: dict[str, tuple[bytes, Callable[[memoryview, int], bytes]]] = {
-    "gzip": (rb"\x1f\x8b\x08", lambda data, size: zlib.decompressobj(31).decompress(data, size)),
-    "zlib": (rb"\x78[\x01\x5e\x9c\xda]", lambda data, size: zlib.decompressobj().decompress(data, size)),
-    "bzip2": (rb"BZh[1-9]1AY&SY", lambda data, size: bz2.BZ2Decompressor().decompress(data, size)),
-    "xz": (rb"\xfd7zXZ\x00", lambda data, size: lzma.LZMADecompressor(memlimit=2**27).decompress(data, size)),
-    "zstd": (rb"\x28\xb5\x2f\xfd", lambda data, size: zstandard.ZstdDecompressor().stream_reader(data).read(size)),
+
+class _ZstdDecompressor:
+    """Zstandard with the output limit that the standard library's decompressors have."""
+
+    unused_data = b""
+
+    def decompress(self, data: memoryview, max_length: int) -> bytes:
+        decoded = zstandard.ZstdDecompressor().stream_reader(data).read(max_length)
+        if len(decoded) < max_length:
+            frame = zstandard.ZstdDecompressor().decompressobj()
+            frame.decompress(data)
+            self.unused_data = frame.unused_data
+        return decoded
+
+
+# Each compressed format's first bytes, and its decompressor.
+_COMPRESSIONS = {
+    "gzip": (rb"\x1f\x8b\x08", partial(zlib.decompressobj, 31)),
+    "zlib": (rb"\x78[\x01\x5e\x9c\xda]", zlib.decompressobj),
+    "bzip2": (rb"BZh[1-9]1AY&SY", bz2.BZ2Decompressor),
+    "xz": (rb"\xfd7zXZ\x00", partial(lzma.LZMADecompressor, memlimit=2**27)),
+    "zstd": (rb"\x28\xb5\x2f\xfd", _ZstdDecompressor),
 }
 _NOT_COMPRESSED = (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError)
 
@@ -89,13 +105,15 @@ def _decodings(layer: Layer, most_bytes: Callable[[], int]) -> Iterator[Layer]:
     yield from _unescaped(layer, "url", _PERCENT, lambda escape: bytes([int(escape[1:], 16)]))
     yield from _unescaped(layer, "unicode", _UNICODE, _character)
     yield from _from_base64(layer)
-    for name, (magic, read) in _COMPRESSIONS.items():
+    for name, (magic, new_decompressor) in _COMPRESSIONS.items():
         for found in re.finditer(magic, layer.data):
+            decompressor = new_decompressor()
             try:
-                data = read(memoryview(layer.data)[found.start() :], most_bytes())
+                data = decompressor.decompress(memoryview(layer.data)[found.start() :], most_bytes())
             except _NOT_COMPRESSED:
                 continue
-            yield layer.decoded(name, data, np.array([found.start()]), np.array([len(layer.data) - 1]))
+            last = len(layer.data) - len(decompressor.unused_data) - 1
+            yield layer.decoded(name, data, np.array([found.start()]), np.array([last]))
 
 
 def _unescaped(layer: Layer, name: str, pattern: re.Pattern, replace: Callable[[bytes], bytes]) -> Iterator[Layer]:
