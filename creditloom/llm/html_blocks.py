@@ -175,7 +175,7 @@ def _mark_main_container(elements: list[_Element], runs: list[_Run]) -> None:
                 element = element.parent
             element.score += weight
             if element.parent:
-                element.parent.score += weight / 2
+                element.parent.score += weight / 3
     around = [max(elements, key=lambda element: element.score)]
     while around[-1].parent:
         around.append(around[-1].parent)
