@@ -53,7 +53,7 @@ def write_token_files(
     tokenized = with_token_ids(docs.select(F.col("doc_id").cast("long"), "text"), tokenizer, end_id, id_bytes=id_bytes)
     # The stored row number lets even the copies of one row spread over files.
     tokenized = materialize(
-        tokenized.withColumns({"tie": F.xxhash64("token_ids"), "row": F.monotonically_increasing_id()})
+        tokenized.drop("text").withColumns({"tie": F.xxhash64("token_ids"), "row": F.monotonically_increasing_id()})
     )
     counts = _count_ids(tokenized, id_count, f"<u{id_bytes}")
     table = FrequencyTable.from_counts(counts)
