@@ -6,11 +6,11 @@ from tests.helpers import frame
 from tests.llm.corpora import ODD_DOCUMENTS
 
 # Names that the operators use for their own results and working columns.
-CLASHING = "id group label draw size row key weight rank count doc shard slot n_words toxicity secrets token_ids".split()
+CLASHING = "id group label draw size row key weight rank count doc shard slot n_words toxicity secrets token_ids `a.b`"
 
 
 @pytest.fixture(scope="session")
 def odd_docs(spark):
     """``ODD_DOCUMENTS`` over several partitions, with extra columns of clashing names."""
     docs = frame(spark, "doc_id long, text string, lang string, source string", ODD_DOCUMENTS).repartition(3)
-    return docs.selectExpr("*", "bigint(length(text)) AS n_chars", *(f"'x' AS {name}" for name in CLASHING), "1 AS `a.b`")
+    return docs.selectExpr("*", "bigint(length(text)) AS n_chars", *(f"'x' AS {name}" for name in CLASHING.split()))

@@ -32,7 +32,8 @@ def test_signatures_agree_as_often_as_the_weighted_similarity(elements, scale):
     similarity = weights.min(axis=0).sum() / weights.max(axis=0).sum()
     assert (found[::2] == found[1::2]).mean() == pytest.approx(similarity, abs=0.02)
     assert not (found[:-2] == found[2:]).any()
-    assert np.array_equal(signatures(WeightedSets(hashes[7, 0], weights[0], np.array([0, elements])), 256)[0], found[14])
+    alone = signatures(WeightedSets(hashes[7, 0], weights[0], np.array([0, elements])), 256)
+    assert np.array_equal(alone[0], found[14])
 
 
 def test_components_of_long_chains_a_huge_star_and_random_links(spark):
@@ -41,7 +42,8 @@ def test_components_of_long_chains_a_huge_star_and_random_links(spark):
     links += [(9999, leaf) for leaf in range(5000, 8000)] + [(77_777, 77_777)]
     links += [tuple(draw.sample(range(-900, 0), 2)) for _ in range(500)]
     expected = components_of(set(itertools.chain(*links)) - {77_777}, [link for link in links if 77_777 not in link])
-    assert rows(connected_components(frame(spark, "id long, other long", links).repartition(7))) == sorted(expected.items())
+    found = connected_components(frame(spark, "id long, other long", links).repartition(7))
+    assert rows(found) == sorted(expected.items())
 
 
 def test_tiles_stay_small_and_grow_with_the_loose_members_only(spark):

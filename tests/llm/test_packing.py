@@ -64,7 +64,8 @@ def test_sizes_must_fit():
 
 
 def test_odd_documents_come_back_whole_from_their_sequences(odd_docs):
-    packed = pack_pieces(cut_pieces(with_token_ids(odd_docs, tokenizer_file(), end_id=1)).selectExpr("*", "7 AS offset"))
+    cut = cut_pieces(with_token_ids(odd_docs, tokenizer_file(), end_id=1))
+    packed = pack_pieces(cut.selectExpr("*", "7 AS offset"))
     tokenizer, expected = Tokenizer.from_file(tokenizer_file()), []
     for doc_id, text, *_ in ODD_DOCUMENTS:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
@@ -79,7 +80,7 @@ def test_odd_documents_come_back_whole_from_their_sequences(odd_docs):
 
 
 def test_a_document_that_just_fits_is_not_cut_and_an_empty_table_stays_empty(spark):
-    docs = spark.range(8, 10).selectExpr("id AS doc_id", "id AS n_tokens", "binary(repeat('abcd', int(id))) AS token_ids")
+    docs = spark.range(8, 10).selectExpr("id AS doc_id", "id AS n_tokens", "binary(space(4 * int(id))) AS token_ids")
     assert rows(cut_pieces(docs, 8), "doc_id", "piece", "start", "length") == [(8, 0, 0, 8), (9, 0, 0, 8), (9, 1, 8, 1)]
     assert rows(pack_pieces(cut_pieces(docs.limit(0)))) == []
 
