@@ -93,7 +93,7 @@ def stratified_split_and_scale(
     """Split the tape 70/15/15 within each class, and standardise its numbers by the training rows alone."""
     output = OutputFolder(spark, output_dir)
     tape = derive(read_table(spark, data_dir, "loan_tape"), DEFAULT_TARGET)
-    split = split_rows(tape, "row_id", settings.seed, stratum="default_flag")
+    split = split_rows(tape, "row_id", settings.seed, stratum="default_flag", shares=settings.split.shares)
     scales = learn_scales(split.where(f"data_split = '{TRAIN}'"), TAPE_NUMBERS)
     output.report("tape_scales", {name: scale._asdict() for name, scale in scales.items()})
     keys = ("row_id", "default_flag", "data_split")

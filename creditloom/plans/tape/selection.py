@@ -6,27 +6,26 @@ from pyspark.sql.types import DoubleType
 from creditloom.features.derivation import derive
 from creditloom.features.tape import DEFAULT_TARGET
 from creditloom.operators.selection import chi2_and_anova, mutual_information, redundant_features
-from creditloom.sources.schemas import TAPE_NUMBERS
+from creditloom.settings import DEFAULTS, Settings
 from creditloom.sources.tables import columns_of, read_table
 
-SELECTED_FEATURES = 15
 
-
-def select_uncorrelated(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_uncorrelated(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Drop the numeric tape features that are almost perfectly correlated with an earlier one."""
     tape = read_table(spark, data_dir, "loan_tape")
-    return redundant_features(tape, columns_of(tape, DoubleType))
+    return redundant_features(tape, columns_of(tape, DoubleType), settings.features.max_correlation)
 
 
-def select_mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the fifteen origination numbers that share the most information with default."""
-    return mutual_information(_labelled_numbers(spark, data_dir), TAPE_NUMBERS, "default_flag", SELECTED_FEATURES)
+def select_mutual_information(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Select the origination numbers that share the most information with default."""
+    return mutual_information(*_candidates(spark, data_dir, settings))
 
 
-def select_chi2_anova(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the best fifteen origination numbers by chi-squared and by analysis of variance."""
-    return chi2_and_anova(_labelled_numbers(spark, data_dir), TAPE_NUMBERS, "default_flag", SELECTED_FEATURES)
+def select_chi2_anova(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Select the best origination numbers by chi-squared and by analysis of variance."""
+    return chi2_and_anova(*_candidates(spark, data_dir, settings))
 
 
-def _labelled_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return derive(read_table(spark, data_dir, "loan_tape"), DEFAULT_TARGET).selectExpr("default_flag", *TAPE_NUMBERS)
+def _candidates(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, tuple[str, ...], str, int]:
+    labelled, features = derive(read_table(spark, data_dir, "loan_tape"), DEFAULT_TARGET), settings.features
+    return labelled.selectExpr("default_flag", *features.numbers), features.numbers, "default_flag", features.top_k

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from typing import Any
 
 from creditloom.functions.dates import Calendar
+from creditloom.sources.schemas import TAPE_CATEGORIES, TAPE_NUMBERS
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,7 @@ class Periods:
     """The dates that divide history for loading, training and monitoring."""
 
     first_increment: date = date(2025, 7, 1)
+    first_refresh: date = date(2025, 7, 3)
     drift_base_start: date = date(2023, 1, 1)
     scoring_start: date = date(2024, 1, 1)
     champion_cutoff: date = date(2024, 6, 1)
@@ -48,9 +50,9 @@ class Periods:
 class Boosting:
     """Parameters of a gradient-boosted tree model.
 
-    A leaf holds at least ``min_leaf_share`` of the training rows. Training ends before ``max_trees`` once a
-    tree lowers the validation loss by less than the fraction ``min_improvement``. With ``logit_target`` a
-    regression model learns the logit of its bounded label instead of the label itself.
+    A leaf holds at least ``min_leaf_rows`` rows. Training ends before ``max_trees`` once a tree raises the
+    validation loss. With ``logit_target`` a regression model learns the logit of its bounded label. Trees draw
+    their rows task by task, so ``rows_per_task`` is part of the model, as the seed is; the cluster is not.
     """
 
     max_trees: int
@@ -58,18 +60,72 @@ class Boosting:
     learning_rate: float
     row_share: float
     column_share: float
-    min_leaf_share: float = 0.02
-    min_improvement: float = 0.001
+    min_leaf_rows: int = 40
+    rows_per_task: int = 250_000
     logit_target: bool = False
 
 
+@dataclass(frozen=True)
+class Split:
+    """How examples are divided. A classifier keeps the share ``calibration`` of its training rows from its trees."""
+
+    train: float = 0.70
+    validation: float = 0.15
+    test: float = 0.15
+    calibration: float = 0.1
+
+    @property
+    def shares(self) -> dict[str, float]:
+        """The share of each value of ``data_split``."""
+        return {"train": self.train, "validation": self.validation, "test": self.test}
+
+
+@dataclass(frozen=True)
+class TapeFeatures:
+    """The origination columns that the tape models see, and how the selection jobs choose among the numbers."""
+
+    numbers: tuple[str, ...] = TAPE_NUMBERS
+    categories: tuple[str, ...] = TAPE_CATEGORIES
+    top_k: int = 15
+    max_correlation: float = 0.95
+
+    def __post_init__(self) -> None:
+        if others := set(self.numbers) - set(TAPE_NUMBERS) | set(self.categories) - set(TAPE_CATEGORIES):
+            raise ValueError(f"not known when a loan is granted: {', '.join(sorted(others))}")
+
+
+@dataclass(frozen=True)
+class Isolation:
+    """An isolation forest. Each tree draws its own rows from the whole table; small trees are the method's design."""
+
+    trees: int = 100
+    rows_per_tree: int = 256
+
+
+@dataclass(frozen=True)
+class Streams:
+    """How arriving files are taken. Without an ``interval``, such as ``"5 minutes"``, a stream catches up and stops."""
+
+    files_per_batch: int = 1000
+    interval: str = ""
+
+
 @dataclass(frozen=True)
 class Settings:
-    """The settings of a run. ``run_time`` stands in for the clock, so a rerun gives the same results."""
+    """The settings of a run. ``run_time`` stands in for the clock, so a rerun gives the same results.
+
+    Every fit caches its training rows, so ``folds_at_once`` bounds the memory that cross-validation takes.
+    """
 
     run_time: datetime = datetime(2025, 12, 31, 18, 0)
     seed: int = 42
     folds: int = 5
+    folds_at_once: int = 3
+    cross_validate_pd: bool = False
+    split: Split = Split()
+    features: TapeFeatures = TapeFeatures()
+    isolation: Isolation = Isolation()
+    streams: Streams = Streams()
     calendar: Calendar = Calendar()
     periods: Periods = Periods()
     limits: Limits = Limits()
@@ -115,6 +171,8 @@ def _override(section: Any, changes: Mapping[str, Any]) -> Any:
             value = _override(current, value)
         elif isinstance(current, float) and type(value) is int:
             value = float(value)
+        elif isinstance(current, tuple) and isinstance(value, list):
+            value = tuple(value)
         if type(value) is not type(current):
             raise ValueError(f"setting {name} must be of type {type(current).__name__}, not {value!r}")
         values[name] = value

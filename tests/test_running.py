@@ -45,7 +45,12 @@ def test_a_settings_file_changes_only_what_it_names(tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("text", "complaint"), [("[pd]\ntrees = 3", "unknown settings: trees"), ("seed = 'x'", "seed")]
+    ("text", "complaint"),
+    [
+        ("[pd]\ntrees = 3", "unknown settings: trees"),
+        ("seed = 'x'", "seed"),
+        ("[features]\nnumbers = ['recoveries']", "not known when a loan is granted: recoveries"),
+    ],
 )
 def test_mistaken_settings_are_refused(tmp_path, text, complaint):
     (tmp_path / "settings.toml").write_text(text)
