@@ -1,13 +1,14 @@
 """Looking rows up in a table of any size when a few keys may hold most of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.sql import literal, one_of, quote, struct_of, with_columns
 from creditloom.session import input_bytes
+from creditloom.sources import files
 
 SMALL_INPUT_BYTES = 16 * 2**20
 BROADCAST_ROWS = 1_000_000
@@ -17,6 +18,9 @@ SAMPLED_BYTES = 64 * 2**20
 # Salts land on tasks at random, so it takes many more salts than tasks to even them out.
 SALTS_PER_TASK = 128
 
+_FOOTERS_READ = 16
+_HOT_KEYS = "hot_keys"
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key; ``how`` is ``left`` or ``inner``.
@@ -24,7 +28,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     A table that is shown to be small is broadcast. Otherwise both sides are shuffled, and the rows of each
     hot key are spread over many tasks that all get a copy of its table row.
     """
-    if input_bytes(table) <= SMALL_INPUT_BYTES or _measures_small(table):
+    if _has_small_files(table) or _measures_small(table):
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, how)
 
@@ -34,8 +38,8 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
 
     The salt is a hash of the row, so a task that is run again sends every row to the same place.
     """
-    key = f"xxhash64({', '.join(f'string({quote(name)})' for name in on)})"
-    shares = _hot_values(rows, key)
+    key, known = _key_hash(on), rows.schema[on[0]].metadata.get(_HOT_KEYS) if len(on) == 1 else None
+    shares = hot_keys(rows, on) if known is None else {int(value): share for value, share in known.items()}
     if not shares:
         return rows.join(table, list(on), how)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -47,14 +51,34 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_values(rows: DataFrame, value: str) -> dict[int, float]:
-    """The shares of at most ``1 / HOT_KEY_SHARE`` values, judged on a sample. A miss costs balance, never rows."""
-    sample = rows.selectExpr(f"{value} AS value").sample(min(1.0, SAMPLED_BYTES / max(input_bytes(rows), 1)), seed=0)
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, float]:
+    """The shares of at most ``1 / HOT_KEY_SHARE`` hashed keys, judged on a sample. A miss costs balance, never rows."""
+    share = min(1.0, SAMPLED_BYTES / max(input_bytes(rows), 1))
+    sample = rows.selectExpr(f"{_key_hash(on)} AS value").sample(share, seed=0)
     counts = dict(sample.rollup("value").count().orderBy(F.desc("count")).take(round(1 / HOT_KEY_SHARE)))
     sampled = counts.pop(None, 0)
     return {found: count / sampled for found, count in counts.items() if count > HOT_KEY_SHARE * sampled}
 
 
+def with_hot_keys(rows: DataFrame, column: str, shares: Mapping[int | str, float]) -> DataFrame:
+    """``rows`` with the stored ``hot_keys`` of a column attached to it, so that no join on it samples them again."""
+    return rows.withMetadata(column, {_HOT_KEYS: {str(value): share for value, share in shares.items()}})
+
+
+def _key_hash(on: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'string({quote(name)})' for name in on)})"
+
+
+def _has_small_files(table: DataFrame) -> bool:
+    """Whether the files behind a table have few bytes and few rows. Compression can hide millions of rows."""
+    if input_bytes(table) > SMALL_INPUT_BYTES:
+        return False
+    sources = table.inputFiles()
+    if len(sources) > _FOOTERS_READ or not all(source.endswith(".parquet") for source in sources):
+        return False
+    return sum(files.parquet_rows(table.sparkSession, source) for source in sources) <= BROADCAST_ROWS
+
+
 def _measures_small(table: DataFrame) -> bool:
     if table.count() > BROADCAST_ROWS:
         return False

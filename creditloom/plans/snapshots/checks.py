@@ -10,7 +10,7 @@ from creditloom.functions.sql import any_of, holds, literal, named, names_where,
 from creditloom.operators.dedupe import repeated_rows
 from creditloom.operators.joins import lookup
 from creditloom.operators.reshape import ALL, union_all, with_blank_row
-from creditloom.session import in_parallel
+from creditloom.session import in_parallel, materialize
 from creditloom.settings import DEFAULTS, Settings
 from creditloom.sources.output import OutputFolder
 from creditloom.sources.schemas import SNAPSHOT_REQUIRED
@@ -64,7 +64,7 @@ def check_rows(snapshots: DataFrame, as_of: date) -> DataFrame:
         WHEN max(risk_score) <= {POINTS_SCALE[1]} THEN {literal(POINTS_SCALE)}
         WHEN min(risk_score) >= {BUREAU_SCALE[0]} AND max(risk_score) <= {BUREAU_SCALE[1]} THEN {literal(BUREAU_SCALE)}
     END"""
-    scaled = lookup(batched, batched.groupBy("_batch").agg(*named(_scale=scale)), ["_batch"])
+    scaled = lookup(batched, materialize(batched.groupBy("_batch").agg(*named(_scale=scale))), ["_batch"])
     failures = row_failures(as_of, "_scale[0]", "_scale[1]")
     checked = with_columns(scaled, failed_checks=names_where(failures), qc_error=flag(any_of(failures.values())))
     return checked.drop("_batch", "_scale")

@@ -1,11 +1,14 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_VERSION = re.compile(r"v\d{6}")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -37,6 +40,28 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def versions_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the numbered versions in a folder, newest first, finished or not."""
+    return [name for name in reversed(names_in(spark, folder)) if _VERSION.fullmatch(name)]
+
+
+def complete_versions_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The finished ones of ``versions_in``."""
+    return (name for name in versions_in(spark, folder) if is_complete(spark, f"{folder}/{name}"))
+
+
+def parquet_rows(spark: SparkSession, uri: str) -> int:
+    """The rows of one Parquet file by its footer, which takes no Spark job."""
+    apache = spark._jvm.org.apache
+    location, hadoop = apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri)), apache.parquet.hadoop
+    file = hadoop.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    reader = hadoop.ParquetFileReader.open(file)
+    try:
+        return reader.getRecordCount()
+    finally:
+        reader.close()
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Mark a folder of several parts as finished, the way Spark marks a table."""
     write_text(spark, f"{folder}/_SUCCESS", "")

@@ -1,8 +1,7 @@
 """The folder that a job writes its tables, rejected rows and reports to."""
 
 import json
-import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -15,8 +14,6 @@ from creditloom.sources.tables import empty_table
 
 SMALL_DELIVERY_BYTES = 16 * 2**20
 
-_VERSION = re.compile(r"v\d{6}")
-
 
 def partitioned_writer(df: DataFrame, partition_by: str) -> DataFrameWriter:
     """A writer that gathers each partition into few files, yet spreads a large partition over many tasks.
@@ -92,13 +89,16 @@ class OutputFolder:
 
     def next_version(self, name: str) -> str:
         """The name of a version of ``name`` that nothing has been written to."""
-        last = max((int(version[1:]) for version in self._versions(name)), default=0)
+        last = max((int(version[1:]) for version in files.versions_in(self.spark, self.path(name))), default=0)
         return f"{name}/v{last + 1:06d}"
 
+    def complete_versions(self, name: str) -> Iterator[str]:
+        """The names of the completely written versions of ``name``, newest first."""
+        return (f"{name}/{version}" for version in files.complete_versions_in(self.spark, self.path(name)))
+
     def current_version(self, name: str) -> str | None:
         """The name of the newest completely written version of ``name``, if there is one."""
-        newest_first = (f"{name}/{version}" for version in reversed(self._versions(name)))
-        return next((version for version in newest_first if files.is_complete(self.spark, self.path(version))), None)
+        return next(self.complete_versions(name), None)
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Write the next version of a table and return it. Readers see the old one until it is complete."""
@@ -109,9 +109,6 @@ class OutputFolder:
         version = self.current_version(name)
         return self.read(version) if version else None
 
-    def _versions(self, name: str) -> list[str]:
-        return [entry for entry in files.names_in(self.spark, self.path(name)) if _VERSION.fullmatch(entry)]
-
     def _write_split(self, name: str, df: DataFrame, split_by: str) -> None:
         writer = df.write.partitionBy(split_by).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path(name))

@@ -8,6 +8,13 @@ from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
 from creditloom.functions.sql import literal, quote
 from creditloom.session import in_parallel
+from creditloom.sources import files, schemas
+
+# The warehouse's facts, by the name of the input table that each stands in for.
+_STORED_FACTS = {
+    "fact_prestamos": ("fact_prestamos", schemas.FACT_PRESTAMOS),
+    "payment_feed": ("fact_pagos", schemas.FACT_PAGOS),
+}
 
 
 class StructureError(ValueError):
@@ -20,7 +27,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with the columns it really has."""
+    """An input table with the columns it really has. In the folder of a built warehouse, the table stored there."""
+    if not files.exists(spark, table_path(data_dir, name)):
+        if version := next(files.complete_versions_in(spark, f"{data_dir}/{name}"), None):
+            return spark.read.parquet(f"{data_dir}/{name}/{version}")
+        folder, schema = _STORED_FACTS.get(name, (None, None))
+        if folder and files.exists(spark, f"{data_dir}/{folder}"):
+            return spark.read.schema(schema).parquet(f"{data_dir}/{folder}").select(schema.names)
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -16,6 +16,7 @@ from creditloom.operators.aggregation import roll_up, summarize
 from creditloom.operators.dedupe import latest_per_key, repeated_rows, smallest
 from creditloom.operators.dimensions import upsert, with_new_ids, with_rating_band, with_version_on
 from creditloom.operators.ranking import flag_top_share
+from creditloom.session import materialize
 from tests.helpers import assert_same_rows, frame, plan_of, rows
 
 
@@ -190,3 +191,12 @@ def test_upsert_keeps_ids_and_overwrites_only_named_columns(spark):
         (None, "c", 4, "new", "inserted"), (7, "a", 1, "old", "kept"), (9, "b", None, "old", "updated")
     ]
     assert rows(with_new_ids(changes, stored, "id", ["code"]), "code", "id") == [("b", 10), ("c", 11)]
+
+
+def test_a_table_of_few_bytes_but_many_rows_is_not_broadcast(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = materialize(session.range(5000).toDF("key"))
+    assert "Broadcast" in plan_of(joins.lookup(skewed(session, 10), table, ["key"]))
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 4999)
+    assert "Broadcast" not in plan_of(joins.lookup(skewed(session, 10), table, ["key"]))
