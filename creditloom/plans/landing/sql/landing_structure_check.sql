@@ -6,8 +6,14 @@ WITH files AS (
     FROM landing_lines GROUP BY ALL
 ), named AS (
     SELECT *,
-        if(header <> '', list_transform(split(header, ','), lambda name: regexp_replace(name, '^"(.*)"$', '\1')), [])
-            AS names,
+        if(
+            header <> '' AND regexp_full_match(header || ',', '(("([^"]|"")*"|[^",]*),)*'),
+            list_transform(
+                regexp_extract_all(header || ',', '("(?:[^"]|"")*"|[^",]*),', 1),
+                lambda name: if(name LIKE '"%', replace(name[2:-2], '""', '"'), name)
+            ),
+            []
+        ) AS names,
         CASE feed
             WHEN 'tape' THEN ['loan_amnt', 'funded_amnt', 'int_rate', 'grade', 'loan_status']
             WHEN 'applications' THEN [

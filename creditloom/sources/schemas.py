@@ -97,6 +97,7 @@ FULL_TAPE = layout(
     pymnt_plan=TEXT,
     last_pymnt_d=DATE,
     next_pymnt_d=DATE,
+    loan_desc=TEXT,
 )
 
 SNAPSHOT = layout(
