@@ -1,7 +1,7 @@
 """Isolation forest, after Liu, Ting and Zhou (2008): unusual rows are set apart by few random splits.
 
-By design each tree grows on 256 rows, however large the table. Spark draws those rows by a seeded hash,
-grows the trees in parallel and scores the whole table.
+By design each tree grows on a few hundred rows, however large the table. In one scan Spark draws every tree's rows
+from the whole table by a seeded hash. It then grows the trees in parallel and scores all rows.
 """
 
 import math
@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.sql import literal, quote, with_columns
 from creditloom.session import send_with_tasks
-
-TREES = 100
-ROWS_PER_TREE = 256
+from creditloom.settings import Isolation
 
 _TREE = "tree int, features array<bigint>, thresholds array<double>, path_lengths array<double>"
 
@@ -73,20 +71,23 @@ class IsolationForest:
     sample_size: int
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], key: Sequence[str], seed: int) -> "IsolationForest":
+    def fit(
+        cls, df: DataFrame, columns: Sequence[str], key: Sequence[str], seed: int, sizes: Isolation = Isolation()
+    ) -> "IsolationForest":
         """Grow a forest on non-null ``columns``. The draws depend on the unique ``key``, not on row order."""
+        size, rows_per_tree = df.count(), sizes.rows_per_tree
 
         def grow(candidates: pa.Table) -> pa.Table:
-            number, drawn = candidates["_tree"][0].as_py(), candidates.sort_by("_ticket")[:ROWS_PER_TREE]
+            number, drawn = candidates["_tree"][0].as_py(), candidates.sort_by("_ticket")[:rows_per_tree]
             sample = np.column_stack([drawn[name].to_numpy() for name in columns]).astype(float)
             tree = grow_tree(sample, np.random.default_rng([seed, number]))
             return pa.table({"tree": pa.array([number], pa.int32()), **{name: [part] for name, part in tree.items()}})
 
-        size = df.count()
-        grown = _candidates(df, size, key, seed).select("_tree", "_ticket", *columns).groupBy("_tree")
+        candidates = _candidates(df, key, seed, sizes.trees, share=2 * rows_per_tree / max(size, 1))
+        grown = candidates.select("_tree", "_ticket", *columns).groupBy("_tree")
         found = sorted(grown.applyInArrow(grow, _TREE).collect())
         trees = [{name: np.array(row[name]) for name in ("features", "thresholds", "path_lengths")} for row in found]
-        return cls(tuple(columns), trees, min(size, ROWS_PER_TREE))
+        return cls(tuple(columns), trees, min(size, rows_per_tree))
 
     def score(self, df: DataFrame, name: str) -> DataFrame:
         """Add the anomaly score, in (0, 1]: about 0.5 or less for ordinary rows and near 1 for isolated ones."""
@@ -101,16 +102,18 @@ class IsolationForest:
         return df.withColumn(name, anomaly_score(*self.columns))
 
 
-def _candidates(df: DataFrame, size: int, key: Sequence[str], seed: int) -> DataFrame:
-    """For each ``_tree``, about twice the rows that it needs, with a ``_ticket`` to choose them by.
+def _candidates(df: DataFrame, key: Sequence[str], seed: int, trees: int, share: float) -> DataFrame:
+    """For each ``_tree``, its own independent ``share`` of all rows, with a ``_ticket`` to choose among them.
 
-    A first draw narrows the table to a pool of fixed size, so that only the pool is repeated per tree.
+    The first tree to draw a row has a geometric distribution. Drawing that directly costs most rows one hash
+    instead of one per tree, since for them it lies beyond the last tree.
     """
 
-    def ticket(draw: str) -> str:
+    def uniform(draw: str) -> str:
         return f"shiftrightunsigned(xxhash64({', '.join(map(quote, key))}, {seed}, {draw}), 11) / {2**53}D"
 
-    pool_size = max(min(size, TREES * ROWS_PER_TREE), 1)
-    pool = df.where(f"{ticket('0')} < {literal(pool_size / max(size, 1))}")
-    entries = with_columns(with_columns(pool, _tree=f"explode(sequence(1, {TREES}))"), _ticket=ticket("_tree"))
-    return entries.where(f"_ticket < {literal(2 * ROWS_PER_TREE / pool_size)}")
+    first = "1" if share >= 1 else f"1 + floor(ln(1 - {uniform('0')}) / {literal(math.log1p(-share))})"
+    drawn = with_columns(df, _first=first).where(f"_first <= {trees}")
+    entries = with_columns(drawn, _tree=f"explode(sequence(int(_first), {trees}))")
+    chosen = entries.where(f"_tree = _first OR {uniform('_tree')} < {literal(share)}")
+    return with_columns(chosen, _ticket=uniform("-_tree"))

@@ -1,12 +1,16 @@
 """Saved versions of a model, and the record of which one is in use."""
 
+import logging
 from collections.abc import Callable
+from datetime import date
 
 from creditloom.models.boosting import RiskModel
 from creditloom.models.targets import Target
 from creditloom.sources import files
 from creditloom.sources.output import OutputFolder
 
+log = logging.getLogger(__name__)
+
 
 class NoModelError(LookupError):
     """Scoring was asked for before a model was put in use."""
@@ -48,6 +52,24 @@ class ModelRegistry:
         self.release(model)
         return model
 
+    def blind_from(self, day: date, train: Callable[[], RiskModel]) -> RiskModel:
+        """A saved model that has seen no row from ``day`` on: the one in use, the newest other one, or a new one.
+
+        A new one is put in use only if no model is.
+        """
+        in_use = self.active_version()
+        for version in dict.fromkeys(filter(None, [in_use, *self.output.complete_versions(self._versions)])):
+            if (model := RiskModel.load(self.output, version)).recipe.is_blind_from(day):
+                break
+        else:
+            version = self.save(train())
+            model = RiskModel.load(self.output, version)
+        if in_use is None:
+            self.activate(version)
+        elif version != in_use:
+            log.warning("%s may have learned from rows since %s, so %s scores them instead", in_use, day, version)
+        return model
+
     def active_version(self) -> str | None:
         """The version in use, if there is one."""
         entry = self.output.current_version(self._record)

@@ -58,6 +58,6 @@ def credit_line_anomalies(spark: SparkSession, data_dir: str, settings: Settings
     revolving = read_table(spark, data_dir, "credit_lines").where(IS_REVOLVING)
     statements = materialize(distinct_statements(revolving.selectExpr(*STATEMENT_KEY, *SCREENED_MEASURES)))
     filled = fill_missing(statements, dict.fromkeys(SCREENED_MEASURES, 0.0) | medians(statements, SCREENED_MEASURES))
-    forest = IsolationForest.fit(filled, SCREENED_MEASURES, STATEMENT_KEY, settings.seed)
+    forest = IsolationForest.fit(filled, SCREENED_MEASURES, STATEMENT_KEY, settings.seed, settings.isolation)
     scored = materialize(forest.score(filled, "anomaly_score").selectExpr(*STATEMENT_KEY, "anomaly_score"))
     return flag_top_share(scored, "anomaly_score", ANOMALY_SHARE, STATEMENT_KEY, "is_outlier")

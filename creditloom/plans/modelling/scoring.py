@@ -1,4 +1,4 @@
-"""Jobs that apply the saved models. Each loads the model in use, and trains one only if its folder has none."""
+"""Jobs that apply the saved models. Each trains one only if its folder has none that suits."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,7 +7,6 @@ from creditloom.functions.sql import struct_of
 from creditloom.models.boosting import Recipe, RiskModel
 from creditloom.models.registry import ModelRegistry
 from creditloom.models.targets import LGD, PD, Target, validate_scores
-from creditloom.models.training import fit_on_all
 from creditloom.plans.modelling import recipes
 from creditloom.session import in_parallel
 from creditloom.settings import DEFAULTS, Settings
@@ -24,23 +23,22 @@ def score_with_saved_model(rows: DataFrame, model_dir: str, target: Target = PD)
 
 def production_default_model(output: OutputFolder, tape: DataFrame, settings: Settings) -> RiskModel:
     """The default model in use; a first one learns from the loans issued before scoring starts."""
-
-    def train() -> RiskModel:
-        recipe = recipes.default_recipe(settings)
-        history = tape.where(recipes.issued_before(settings.periods.scoring_start))
-        return fit_on_all(recipes.tape_examples(history, recipe), recipe)
-
     registry = ModelRegistry(output, PD)
-    registry.release_first(train)
+    registry.release_first(lambda: _fit_on_history(tape, settings))
     return registry.load()
 
 
 def pd_batch_score(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Score the loans issued since scoring started with the saved default model, and check the scores."""
+    """Score the loans issued since scoring started with the saved default model, and check the scores.
+
+    The scores are always out of time. If the model in use may have learned from these loans, an older one scores
+    them and a warning says so; after a retraining, move ``periods.scoring_start`` up to its cutoff.
+    """
     output, tape = OutputFolder(spark, output_dir), recipes.read_tape(spark, data_dir)
-    model = production_default_model(output, tape, settings)
+    registry = ModelRegistry(output, PD)
+    model = registry.blind_from(settings.periods.scoring_start, lambda: _fit_on_history(tape, settings))
     new_loans = tape.where(f"NOT {recipes.issued_before(settings.periods.scoring_start)}")
     scores = output.store("pd_scores", model.score(new_loans).select("row_id", PD.score))
     output.report(f"pd_scores_{settings.stamp}", validate_scores(scores, PD))
@@ -72,3 +70,7 @@ def modelled_expected_loss(
     losses = output.store("expected_loss", scored.selectExpr("row_id", PD.score, LGD.score, "ead_amount", loss))
     output.report(f"expected_loss_{settings.stamp}", validate_scores(losses, PD, LGD))
     return losses
+
+
+def _fit_on_history(tape: DataFrame, settings: Settings) -> RiskModel:
+    return recipes.fit_before(tape, recipes.default_recipe(settings), settings.periods.scoring_start)

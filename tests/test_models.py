@@ -10,9 +10,10 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
 from creditloom.functions.sql import with_columns
-from creditloom.models import shapley
+from creditloom.models import isolation, shapley
 from creditloom.models.boosting import Recipe, RiskModel
 from creditloom.models.calibration import Calibration, learn_calibration
 from creditloom.models.isolation import IsolationForest, average_path_length
@@ -23,13 +24,15 @@ from creditloom.models.training import with_split
 from creditloom.operators.splitting import SPLIT_SHARES
 from creditloom.plans.credit_lines.exposure import credit_line_anomalies
 from creditloom.plans.modelling import explanation, recipes, scoring, training
-from creditloom.settings import DEFAULTS
+from creditloom.plans.tape import selection
+from creditloom.settings import DEFAULTS, load_settings
 from creditloom.sources.output import OutputFolder
 from creditloom.sources.tables import StructureError, read_table
 from tests.helpers import QUICK, compute_together, frame, query, read_report, rows, write_table
 
 OUTCOME_COLUMNS = {"loan_status", "recoveries", "out_prncp", "total_pymnt", "loss_amount", "payment_ratio", "row_id"}
-TOY = Recipe(PD, Inputs(("x", "y", "unused"), ("kind",)), ("id",), replace(QUICK.pd, depth=4), DEFAULTS.tape, 42)
+SMALL_TREES = replace(QUICK.pd, depth=4, min_leaf_rows=8)
+TOY = Recipe(PD, Inputs(("x", "y", "unused"), ("kind",)), ("id",), SMALL_TREES, DEFAULTS.tape, 42)
 
 
 def auc(labels, scores):
@@ -231,6 +234,41 @@ def test_test_rows_and_file_layout_do_not_influence_the_model(toy, toy_model):
     assert [score for _, score in rows(retrained.score(toy), "id", "pd_score")] == pytest.approx(expected, abs=1e-9)
 
 
+def test_the_model_is_the_same_on_any_number_of_cores(spark, monkeypatch):
+    x, y, noise = (f"pmod(hash(id, {n}), 1000) / 1000" for n in range(3))
+    recipe = replace(TOY, inputs=Inputs(("x", "y"), ()), boosting=replace(SMALL_TREES, rows_per_task=9_000))
+
+    def scores(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", cores)
+        loans = with_columns(session.range(0, 30_000, 1, cores), x=x, y=y, default_flag=f"int({noise} < {x} * {y})")
+        scored = RiskModel.fit(with_split(loans, recipe), recipe).score(loans)
+        return scored.toPandas().sort_values("id").pd_score
+
+    np.testing.assert_allclose(scores(1), scores(7), atol=1e-9)
+
+
+def test_validation_labels_only_decide_when_to_stop(toy):
+    recipe = replace(TOY, boosting=replace(SMALL_TREES, max_trees=1))
+    flipped = with_columns(toy, default_flag="if(data_split = 'validation', 1 - default_flag, default_flag)")
+    one, other = (RiskModel.fit(examples, recipe) for examples in (toy, flipped))
+    assert one.calibration != Calibration()
+    assert rows(one.score(toy), "id", "round(pd_score, 9)") == rows(other.score(toy), "id", "round(pd_score, 9)")
+
+
+def test_without_validation_rows_trees_are_added_while_they_lower_the_loss(toy):
+    few = with_columns(toy.where("id BETWEEN 1 AND 4"), data_split="'train'", default_flag="id % 2", y="id % 2")
+    recipe = replace(TOY, boosting=replace(SMALL_TREES, max_trees=6, min_leaf_rows=1, row_share=1.0, column_share=1.0))
+    assert RiskModel.fit(few, recipe).trees.getNumTrees == 6
+
+
+def test_every_isolation_tree_draws_independently_from_all_rows(spark):
+    drawn = isolation._candidates(spark.range(200_000), ["id"], 42, trees=100, share=0.002).toPandas()
+    assert drawn.groupby("_tree").size().between(320, 480).sum() == 100
+    assert drawn.id.nunique() == pytest.approx(200_000 * (1 - 0.998**100), rel=0.02)
+
+
 def test_a_saved_model_scores_alike_even_nulls_and_new_labels(spark, toy, toy_model, output):
     odd = frame(spark, "id int, x double, kind string", [(-1, None, None), (-2, 1e300, "new")])
     loans = toy.unionByName(odd, allowMissingColumns=True)
@@ -336,7 +374,51 @@ def test_a_failed_retraining_leaves_the_champion_in_use(spark, results, large_di
 
     registry = ModelRegistry(OutputFolder(spark, str(model_dir)), PD)
     champion = registry.active_version()
-    monkeypatch.setattr(training, "fit_on_all", fail)
+    monkeypatch.setattr(recipes, "fit_on_all", fail)
     with pytest.raises(MemoryError):
         training.pd_retrain_and_rollback(spark, large_dir, str(model_dir))
     assert registry.active_version() == champion is not None
+
+
+def test_no_model_is_judged_on_loans_that_it_learned_from(spark, data_dir, output):
+    registry, periods = ModelRegistry(output, PD), QUICK.periods
+    training.pd_train(spark, data_dir, output.root, QUICK)
+    in_use = registry.active_version()
+    assert registry.load().recipe.learned_before is None
+
+    def results_in(job, folder):
+        return job(spark, data_dir, folder, QUICK).toPandas().round(9).pipe(lambda table: sorted(table.values.tolist()))
+
+    assert results_in(scoring.pd_batch_score, output.root) == results_in(scoring.pd_batch_score, None)
+    assert registry.active_version() == in_use
+    retrain = training.pd_retrain_and_rollback
+    assert results_in(retrain, output.root) == results_in(retrain, None)
+    assert registry.load().recipe.learned_before in (periods.champion_cutoff, periods.challenger_cutoff)
+
+
+def test_landed_files_become_a_model_as_the_settings_file_says(spark, data_dir, output, tmp_path):
+    (tmp_path / "settings.toml").write_text(
+        """
+        folds = 2
+        pd = { max_trees = 2 }
+        split = { train = 0.5, validation = 0.2, test = 0.3 }
+        [features]
+        numbers = ["int_rate", "annual_inc", "dti"]
+        categories = ["grade"]
+        top_k = 2
+        max_correlation = 1
+        """
+    )
+    settings = load_settings(str(tmp_path / "settings.toml"))
+    lines = training.landed_tape_to_model(spark, data_dir, output.root, settings).toPandas()
+    assert lines.line_id.is_unique and lines.pd_score.between(0, 1).all()
+    assert dict(lines.data_split.value_counts(normalize=True)) == pytest.approx(settings.split.shares, abs=0.01)
+
+    model = ModelRegistry(output, PD).load()
+    assert model.preparation.features == [
+        "int_rate", "annual_inc", "credit_history_length", "high_risk_grade", "grade_encoded"
+    ]
+    one, other = model.metrics["cross_validation"]["auc"].values()
+    assert (*set(lines.cv_mean_auc), *set(lines.cv_std_auc)) == pytest.approx(((one + other) / 2, abs(one - other) / 2))
+    assert selection.select_mutual_information(spark, data_dir, settings).where("selected").count() == 2
+    assert selection.select_uncorrelated(spark, data_dir, settings).where("NOT selected").isEmpty()
