@@ -1,17 +1,31 @@
 """The measures of the monthly loan fact, defined once for every view, report and stream."""
 
+from typing import NamedTuple
+
 from creditloom.functions.numeric import percent, rounded_percent, rounded_ratio
 from creditloom.functions.sql import one_of
 
-# Loan states: current, overdue and defaulted loans are on the book; PAGADO is paid off.
+# Loan states: current, overdue and defaulted loans are on the book; PAGADO is paid off and CASTIGADO written off.
 ACTIVE_STATES = ("VIGENTE", "VENCIDO", "DEFAULT")
+CLOSED_STATES = ("PAGADO", "CASTIGADO")
 IS_ACTIVE = one_of("estado_prestamo", ACTIVE_STATES)
 IS_ACTIVE_OR_PAID = one_of("estado_prestamo", (*ACTIVE_STATES, "PAGADO"))
+HAS_KNOWN_STATE = one_of("estado_prestamo", (*ACTIVE_STATES, *CLOSED_STATES))
 
 # Of several rows for a loan, the one that is greatest in these columns is the one to believe.
 LATEST_CORRECTION = ("fecha_proceso", "id_prestamo")
 LATEST_CUT = ("id_fecha", *LATEST_CORRECTION)
 
+# The columns that ``Totals`` of the active book are taken from.
+TOTALLED_COLUMNS = (
+    "estado_prestamo",
+    "en_default",
+    "dias_mora",
+    "saldo_pendiente",
+    "perdida_esperada",
+    "provision_constituida",
+)
+
 ROWS = "count(*)"
 LOANS = "count(DISTINCT numero_prestamo)"
 DEFAULTS = "count_if(en_default)"
@@ -41,3 +55,14 @@ def balance_weighted(value: str) -> str:
 def in_millions(amount: str) -> str:
     """An exact amount in millions, to two places."""
     return rounded_ratio(amount, "1000000", places=2)
+
+
+class Totals(NamedTuple):
+    """The additive aggregates that the dashboard's ratios and alerts are made of."""
+
+    rows: str = ROWS
+    defaults: str = DEFAULTS
+    balance: str = BALANCE
+    at_risk: str = balance_at_risk(30)
+    expected_loss: str = EXPECTED_LOSS
+    provisions: str = PROVISIONS

@@ -1,5 +1,6 @@
 """Merging deliveries into a partitioned Parquet table that holds one row per key."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -8,8 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from creditloom.functions.sql import named, one_of, quote, with_columns
-from creditloom.operators.dedupe import latest_per_key, winner
+from creditloom.functions.sql import one_of, quote, record, struct_of, with_columns
+from creditloom.operators.dedupe import latest_per_key
+from creditloom.operators.joins import lookup
 from creditloom.operators.reshape import union_all
 from creditloom.sources import files
 from creditloom.sources.output import OutputFolder
@@ -17,6 +19,8 @@ from creditloom.sources.tables import empty_table
 
 Partition = int | date | str
 
+_SCHEMA = "_schema.json"
+_PARTITIONS = "partitions.json"
 _RECOVERED = "_RECOVERED"
 
 
@@ -33,7 +37,10 @@ class KeyedTable:
 
     Of the rows for a key, the greatest in ``precedence`` is kept, and on a full tie the stored one. The table
     therefore does not depend on how its rows were cut into deliveries, on their order or on repeats.
-    It expects one writer at a time.
+
+    Replacing partitions is not atomic, so their new content is first written to a staging folder. If a job stops
+    while replacing them, that folder remains and the next change completes the replacement before anything else.
+    The table expects one writer at a time.
     """
 
     output: OutputFolder
@@ -45,71 +52,106 @@ class KeyedTable:
 
     def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """The whole table or some partitions, with every column that any delivery had. Missing ones are empty."""
-        spark, root = self.output.spark, self.output.path(self.name)
+        spark, root, schema = self.output.spark, self.output.path(self.name), self._stored_schema() or self.schema
         stored = self._stored_folders()
         if partitions is not None:
-            stored &= {f"{self.partition_by}={value}" for value in partitions}
+            stored &= set(map(self._folder_of, partitions))
         if not stored:
-            return empty_table(spark, self.schema)
+            return empty_table(spark, schema)
         paths = [root] if partitions is None else [f"{root}/{folder}" for folder in sorted(stored)]
-        return spark.read.options(basePath=root, mergeSchema=True).parquet(*paths)
+        return spark.read.schema(schema).option("basePath", root).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` belong to."""
         return sorted(value for (value,) in rows.select(self.partition_by).distinct().collect())
 
+    def overwrite(self, delivery: DataFrame) -> DataFrame:
+        """Make a delivery the whole table, and return it as stored."""
+        self.recover()
+        stored = self.output.store(self.name, latest_per_key(delivery, self.keys, self.precedence), self.partition_by)
+        self._record_columns(delivery)
+        return stored
+
     def merge(self, delivery: DataFrame) -> MergeReport:
-        """Upsert a delivery, rewriting only the partitions in which a row changes.
+        """Upsert a delivery at a cost that follows what it changes.
 
-        Replacing partitions is not atomic, so their new content is first written to a staging folder. If the
-        job stops while replacing them, that folder remains and the next merge takes its rows in again.
+        Of the partitions that it touches, only keys and precedence are compared. Those that merely gain rows are
+        appended to, those in which a row is replaced are rewritten, and a repeated delivery writes no row at all.
         """
-        spark, staging = self.output.spark, self.output.path(f"_staging/{self.name}")
-        stopped = self._stopped_merges(staging)
-        if not stopped and not self._stored_folders():
-            self._replace(latest_per_key(delivery, self.keys, self.precedence))
-            return MergeReport(inserted=self.output.read(self.name, delivery.schema).count(), replaced=0)
-
-        delivery = union_all([delivery, *(spark.read.parquet(folder).drop("_action") for folder in stopped)])
-        merged = self._merged(self.read(self.partitions_of(delivery)), delivery)
-        with files.staging_folder(spark, staging) as folder:
-            merged.write.parquet(f"{folder}/rows")
-            report = self._publish(spark.read.schema(merged.schema).parquet(f"{folder}/rows"))
-        for folder in stopped:
-            files.write_text(spark, f"{folder}/{_RECOVERED}", "")
-        return report
-
-    def _merged(self, stored: DataFrame, delivery: DataFrame) -> DataFrame:
-        rows = union_all([with_columns(stored, _stored="true"), with_columns(delivery, _stored="false")])
-        values = [name for name in rows.columns if name not in self.keys]
-        chosen = rows.groupBy(*self.keys).agg(
-            *named(_row=winner(values, [*self.precedence, "_stored"]), _copies="count_if(_stored)")
-        )
-        action = """CASE
-            WHEN _copies = 0 THEN 'inserted'
-            WHEN NOT _row._stored THEN 'replaced'
-            WHEN _copies > 1 THEN 'deduplicated'
-        END"""
-        return chosen.selectExpr(*map(quote, self.keys), "_row.*", f"{action} AS _action").drop("_stored")
-
-    def _publish(self, staged: DataFrame) -> MergeReport:
-        counts = staged.where("_action IS NOT NULL").groupBy(self.partition_by, "_action").count().collect()
-        if changed := sorted({partition for partition, *_ in counts}):
-            self._replace(staged.where(one_of(quote(self.partition_by), changed)).drop("_action"))
-        return MergeReport(*(sum(rows for _, action, rows in counts if action == name) for name in MergeReport._fields))
-
-    def _replace(self, rows: DataFrame) -> None:
+        self.recover()
+        if not self._stored_folders():
+            return MergeReport(inserted=self.overwrite(delivery).count(), replaced=0)
+
+        key, rank = struct_of(self.keys), record(**{f"term{n}": term for n, term in enumerate(self.precedence)})
+        ranks = self.read(self.partitions_of(delivery)).selectExpr(f"{key} AS _key", f"{rank} AS _stored")
+        newest = with_columns(latest_per_key(delivery, self.keys, self.precedence), _key=key)
+        better = newest.join(ranks, "_key", "left").where(f"_stored IS NULL OR {rank} > _stored")
+        with files.staging_folder(self.output.spark, self._staging) as folder:
+            winners = _staged(with_columns(better, _stored="_stored IS NOT NULL").drop("_key"), f"{folder}/winners")
+            counts = winners.groupBy(self.partition_by, "_stored").count().collect()
+            rewritten = sorted(partition for partition, replaces, _ in counts if replaces)
+            rows, is_rewritten = winners.drop("_stored"), one_of(quote(self.partition_by), rewritten)
+            self._record_columns(rows)
+            if rewritten:
+                superseded = winners.where("_stored").selectExpr(f"{key} AS _key", "_stored")
+                kept = lookup(with_columns(self.read(rewritten), _key=key), superseded, ["_key"])
+                kept = kept.where("_stored IS NULL").drop("_key", "_stored")
+                self._rewrite(folder, rewritten, union_all([kept, rows.where(is_rewritten)]))
+            if {partition for partition, *_ in counts} - set(rewritten):
+                self.output.append(self.name, rows.where(f"NOT {is_rewritten}"), self.partition_by)
+        return MergeReport(*(sum(n for _, replaces, n in counts if replaces == wanted) for wanted in (False, True)))
+
+    def replace_where(self, partitions: Sequence[Partition], condition: str, rows: DataFrame) -> None:
+        """Within ``partitions``, put ``rows`` in place of the stored rows that meet ``condition``; the others stay."""
+        self.recover()
+        kept = self.read(partitions).where(f"({condition}) IS NOT TRUE")
+        with files.staging_folder(self.output.spark, self._staging) as folder:
+            self._record_columns(rows)
+            self._rewrite(folder, partitions, union_all([rows, kept]))
+
+    def recover(self) -> None:
+        """Complete the replacement that a stopped job left unfinished, if there is one."""
+        spark = self.output.spark
+        for folder in (f"{self._staging}/{entry}" for entry in files.names_in(spark, self._staging)):
+            if files.is_complete(spark, f"{folder}/rows") and not files.exists(spark, f"{folder}/{_RECOVERED}"):
+                self._publish(folder, spark.read.parquet(f"{folder}/rows"))
+                files.write_text(spark, f"{folder}/{_RECOVERED}", "")
+
+    def _rewrite(self, folder: str, partitions: Sequence[Partition], rows: DataFrame) -> None:
+        replaced = sorted(map(self._folder_of, partitions))
+        files.write_text(self.output.spark, f"{folder}/{_PARTITIONS}", json.dumps(replaced))
+        self._publish(folder, _staged(rows, f"{folder}/rows"))
+
+    def _publish(self, folder: str, rows: DataFrame) -> None:
         self.output.replace_partitions(self.name, rows, self.partition_by)
+        replaced = set(json.loads(files.read_text(self.output.spark, f"{folder}/{_PARTITIONS}")))
+        for emptied in (replaced & self._stored_folders()) - set(map(self._folder_of, self.partitions_of(rows))):
+            self.output.write(f"{self.name}/{emptied}", rows.drop(self.partition_by).limit(0))
+
+    def _record_columns(self, rows: DataFrame) -> None:
+        """Keep the columns of all deliveries beside the data, so that no read has to open every file for them."""
+        spark, known = self.output.spark, self._stored_schema()
+        schema = (union_all([empty_table(spark, known), rows]) if known else rows).schema.toNullable()
+        if schema != known:
+            files.write_text(spark, self.output.path(f"{self.name}/{_SCHEMA}"), schema.json())
+
+    def _stored_schema(self) -> StructType | None:
+        spark, path = self.output.spark, self.output.path(f"{self.name}/{_SCHEMA}")
+        text = files.exists(spark, path) and files.read_text(spark, path)
+        return StructType.fromJson(json.loads(text)) if text else None
+
+    @property
+    def _staging(self) -> str:
+        return self.output.path(f"_staging/{self.name}")
+
+    def _folder_of(self, partition: Partition) -> str:
+        return f"{self.partition_by}={partition}"
 
     def _stored_folders(self) -> set[str]:
         entries = files.names_in(self.output.spark, self.output.path(self.name))
         return {entry for entry in entries if entry.startswith(f"{self.partition_by}=")}
 
-    def _stopped_merges(self, staging: str) -> list[str]:
-        spark = self.output.spark
-        folders = (f"{staging}/{entry}/rows" for entry in files.names_in(spark, staging))
-        return [
-            folder
-            for folder in folders
-            if files.is_complete(spark, folder) and not files.exists(spark, f"{folder}/{_RECOVERED}")
-        ]
+
+def _staged(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from creditloom.settings import Streams
 from creditloom.sources import files
 from creditloom.sources.output import OutputFolder
+from creditloom.sources.tables import table_path
 
 # By default Spark skips a file that is a week older than the newest one seen, as a late copy may well be.
 _ANY_AGE = "36500d"
@@ -26,6 +28,11 @@ class Arrivals:
     files_per_batch: int | None = None
     interval: str | None = None
 
+    @classmethod
+    def of(cls, data_dir: str, table: str, streams: Streams) -> "Arrivals":
+        """The files of an input table, taken as the settings say."""
+        return cls(table_path(data_dir, table), streams.files_per_batch, streams.interval)
+
 
 def follow(
     arrivals: Arrivals, schema: StructType, output: OutputFolder, name: str, handle: Callable[[DataFrame, int], None]

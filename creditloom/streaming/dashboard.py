@@ -10,25 +10,16 @@ from creditloom.functions.numeric import percent
 from creditloom.functions.sql import literal, named, with_columns
 from creditloom.plans.warehouse.facts import LOAN_KEY
 from creditloom.plans.warehouse.views import active_book, alerts
-from creditloom.session import materialize
 from creditloom.settings import DEFAULTS, Limits, Settings
 from creditloom.sources.output import OutputFolder
 from creditloom.sources.schemas import FACT_PRESTAMOS
-from creditloom.sources.tables import empty_table, for_reporting, table_path
+from creditloom.sources.tables import empty_table, for_reporting
 from creditloom.sources.upsert import KeyedTable
 from creditloom.streaming.arrivals import Arrivals, follow
 
 DASHBOARD_TABLE = "live_dashboard"
 
-_MEASURED = (
-    "estado_prestamo",
-    "en_default",
-    "dias_mora",
-    "saldo_pendiente",
-    "perdida_esperada",
-    "provision_constituida",
-)
-_POSITIONS = StructType([FACT_PRESTAMOS[name] for name in (*LOAN_KEY, *m.LATEST_CORRECTION, *_MEASURED)])
+_POSITIONS = StructType([FACT_PRESTAMOS[name] for name in (*LOAN_KEY, *m.LATEST_CORRECTION, *m.TOTALLED_COLUMNS)])
 
 
 def live_ratios(positions: DataFrame, limits: Limits) -> DataFrame:
@@ -70,7 +61,7 @@ def start_dashboard_alerts(arrivals: Arrivals, output: OutputFolder, settings: S
         month_ends = rows.where(settings.calendar.is_month_end("id_fecha"))
         if dates := positions.partitions_of(month_ends):
             positions.merge(month_ends)
-            dashboard.merge(materialize(_refreshed_rows(positions.read(dates), dates, number, settings.limits)))
+            dashboard.merge(_refreshed_rows(positions.read(dates), dates, number, settings.limits))
 
     return follow(arrivals, _POSITIONS, output, DASHBOARD_TABLE, refresh)
 
@@ -79,8 +70,8 @@ def stream_dashboard_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Take in the loan rows that have arrived since the last run, and return the month-end dashboard."""
-    output = OutputFolder(spark, output_dir)
-    start_dashboard_alerts(Arrivals(table_path(data_dir, "fact_prestamos")), output, settings).awaitTermination()
+    output, arrivals = OutputFolder(spark, output_dir), Arrivals.of(data_dir, "fact_prestamos", settings.streams)
+    start_dashboard_alerts(arrivals, output, settings).awaitTermination()
     return for_reporting(read_dashboard(output))
 
 

@@ -7,9 +7,10 @@ from creditloom.functions.bands import UNKNOWN
 from creditloom.functions.numeric import total
 from creditloom.functions.sql import named, one_of
 from creditloom.plans.warehouse.facts import PAYMENT_PERIOD, payment_fact
+from creditloom.settings import DEFAULTS, Settings
 from creditloom.sources.output import OutputFolder
 from creditloom.sources.schemas import FACT_PAGOS
-from creditloom.sources.tables import empty_table, for_reporting, table_path
+from creditloom.sources.tables import empty_table, for_reporting
 from creditloom.sources.upsert import KeyedTable
 from creditloom.streaming.arrivals import Arrivals, follow
 
@@ -55,8 +56,10 @@ def start_daily_collections(arrivals: Arrivals, output: OutputFolder) -> Streami
     return follow(arrivals, FACT_PAGOS, output, TOTALS_TABLE, take_in)
 
 
-def stream_daily_collections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_collections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Take in the payments that have arrived since the last run, and return the daily totals."""
     output = OutputFolder(spark, output_dir)
-    start_daily_collections(Arrivals(table_path(data_dir, "payment_feed")), output).awaitTermination()
+    start_daily_collections(Arrivals.of(data_dir, "payment_feed", settings.streams), output).awaitTermination()
     return for_reporting(totals_table(output).read().drop("periodo"))

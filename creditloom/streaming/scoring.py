@@ -10,7 +10,7 @@ from creditloom.plans.modelling.scoring import production_default_model
 from creditloom.settings import DEFAULTS, Settings
 from creditloom.sources.output import OutputFolder
 from creditloom.sources.schemas import BIGINT, DOUBLE, NEW_LOANS, TEXT, layout
-from creditloom.sources.tables import read_table, table_path
+from creditloom.sources.tables import read_table
 from creditloom.streaming.arrivals import Arrivals, follow
 
 SCORES_TABLE = "streamed_pd_scores"
@@ -34,5 +34,5 @@ def stream_pd_scoring(
     output = OutputFolder(spark, output_dir)
     model = production_default_model(output, read_tape(spark, data_dir), settings)
     scale = read_table(spark, data_dir, "dim_riesgo")
-    start_pd_scoring(Arrivals(table_path(data_dir, "loan_tape")), output, model, scale).awaitTermination()
+    start_pd_scoring(Arrivals.of(data_dir, "loan_tape", settings.streams), output, model, scale).awaitTermination()
     return output.read_or_empty(SCORES_TABLE, SCORES)

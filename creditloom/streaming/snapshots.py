@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.plans.snapshots.history import history_overview, merge_delivery
+from creditloom.settings import DEFAULTS, Settings
 from creditloom.sources.output import OutputFolder
 from creditloom.sources.schemas import SNAPSHOT_FEED
-from creditloom.sources.tables import table_path
 from creditloom.streaming.arrivals import Arrivals, follow
 
 
@@ -19,8 +19,10 @@ def start_snapshot_upsert(arrivals: Arrivals, output: OutputFolder) -> Streaming
     return follow(arrivals, SNAPSHOT_FEED, output, "snapshot_upsert", merge)
 
 
-def stream_snapshot_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_snapshot_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Upsert the snapshot files that have arrived since the last run, and return the history."""
     output = OutputFolder(spark, output_dir)
-    start_snapshot_upsert(Arrivals(table_path(data_dir, "snapshot_feed")), output).awaitTermination()
+    start_snapshot_upsert(Arrivals.of(data_dir, "snapshot_feed", settings.streams), output).awaitTermination()
     return history_overview(output)

@@ -8,8 +8,9 @@ from types import SimpleNamespace
 import pytest
 
 from creditloom.session import in_parallel, materialize, scratch_folder
+from creditloom.sources import upsert
 from creditloom.sources.extract import read_extract, write_extract
-from creditloom.sources.landing import parse_lines, read_csv, read_lines
+from creditloom.sources.landing import join_quoted_lines, parse_lines, read_csv, read_lines
 from creditloom.sources.output import OutputFolder
 from creditloom.sources.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, layout
 from creditloom.sources.tables import StructureError, conform, require_columns
@@ -57,6 +58,17 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_pieces(spark, tmp_path,
     assert rows(read_lines(session, str(tmp_path)), "line_no", "line_text") == [(n, str(n)) for n in range(1, 1001)]
 
 
+def test_line_breaks_in_quotes_join_records_and_stray_quotes_do_not(spark, tmp_path, either_size):
+    # The lines are made up for the test, some of them deliberately malformed.
+    titles = {1: "two\nlines", 3: '\nsaid ""hi"",\n\nbye,', 4: "\n", 6: "plain"}
+    lines = {amount: f'{amount},"{title}"' for amount, title in titles.items()} | {0: '0,"open', 5: '5,"a', 7: '7,b"'}
+    (tmp_path / "a b.csv").write_text("\n".join(["amount,title", *(lines[amount] for amount in sorted(lines))]))
+    parsed = parse_lines(join_quoted_lines(materialize(read_lines(spark, str(tmp_path)))), LOANS)
+    loaded = [(amount, title.replace('""', '"')) for amount, title in titles.items()]
+    assert rows(parsed.where("reason IS NULL"), "int(amount)", "title") == loaded
+    assert rows(parsed.where("reason = 'stray_quote'"), "line_no") == [(2,), (11,), (13,)]
+
+
 def test_trusted_csv_with_and_without_a_schema(spark, tmp_path):
     (tmp_path / "loans.csv").write_text("term;amount;title\n36;-1.5;null\n60;2;Nurse\n")
     assert read_csv(spark, str(tmp_path), sep=";").dtypes == [
@@ -112,7 +124,7 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/warehouse"}))
 
 
 def test_parallel_actions_keep_their_order_and_their_errors(spark):
@@ -135,6 +147,21 @@ def test_a_merge_rewrites_only_changed_partitions(spark, table, tmp_path):
     assert rows(table.read([3, 99]), "day") == [(3,)]
 
 
+def test_a_merge_stages_only_what_changes(spark, table, tmp_path, monkeypatch):
+    def counted(df, path, stage=upsert._staged):
+        sizes.append((staged := stage(df, path)).count())
+        return staged
+
+    sizes, book = [], [(day, str(loan), 1, "old") for day in (1, 2) for loan in range(50)]
+    table.merge(frame(spark, VERSIONED, book))
+    monkeypatch.setattr(upsert, "_staged", counted)
+    written = data_files(tmp_path)
+    assert table.merge(frame(spark, VERSIONED, book)) == (0, 0) and sizes == [0]
+    assert table.merge(frame(spark, VERSIONED, [*book, (1, "new", 1, "")])) == (1, 0) and sizes == [0, 1]
+    assert written < data_files(tmp_path)
+    assert table.merge(frame(spark, VERSIONED, [*book, (2, "7", 2, "")])) == (0, 1) and sizes == [0, 1, 1, 50]
+
+
 def test_the_result_does_not_depend_on_how_deliveries_are_cut(spark, table):
     draw = random.Random(5)
     data = [(draw.randint(1, 3), draw.choice("abcd"), revision, str(revision)) for revision in range(60)]
@@ -152,7 +179,7 @@ def test_a_merge_keeps_the_columns_of_every_delivery(spark, table):
 
 
 def test_a_merge_that_stops_after_losing_a_partition_is_recovered(spark, table, monkeypatch):
-    table.merge(frame(spark, VERSIONED, [(1, "a", 1, "only stored"), (2, "a", 1, "old")]))
+    table.merge(frame(spark, VERSIONED, [(1, "a", 1, "only stored"), (1, "b", 0, "old"), (2, "a", 1, "old")]))
 
     def empty_a_partition_and_stop(output, name, *_):
         for file in data_files(Path(output.path(name)) / "day=1"):

@@ -1,6 +1,7 @@
 """Streams that are fed in shuffled pieces, stopped and replayed must end where one batch would."""
 
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from creditloom.operators.dimensions import with_rating_band
 from creditloom.plans.modelling.scoring import score_with_saved_model
+from creditloom.settings import DEFAULTS, Streams
 from creditloom.sources.tables import read_table, table_path
 from creditloom.statements import sql_statements
 from creditloom.streaming import arrivals, dashboard, payments, scoring, snapshots
@@ -86,6 +88,18 @@ def test_a_running_stream_drops_a_date_whose_loans_are_all_corrected_away(spark,
     assert november[0] == 20251130 and rows(dashboard.read_dashboard(output)) == [december]
 
 
+def test_many_micro_batches_leave_no_scratch_folders(spark, tiny_dir, tmp_path):
+    inbox, shared = tmp_path / "in", Path(spark.conf.get("spark.checkpoint.dir"))
+    for piece in range(20):
+        deliver(tiny_dir, "fact_prestamos", inbox, f"p{piece}", f"id_fecha = 20251231 AND id_prestamo % 20 = {piece}")
+    before, one_by_one = set(shared.iterdir()), replace(DEFAULTS, streams=Streams(files_per_batch=1))
+    found = dashboard.stream_dashboard_alerts(spark, str(inbox), str(tmp_path), one_by_one)
+    expected = f"FROM ({sql_statements()['stream_dashboard_alerts']}) WHERE id_fecha = 20251231"
+    assert_matches_sql(Result.of(found), tiny_dir, expected)
+    assert (tmp_path / "_streams" / dashboard.DASHBOARD_TABLE / "commits" / "19").exists()
+    assert set(shared.iterdir()) == before and not list(tmp_path.glob("_staging/*/*"))
+
+
 def test_streamed_scores_equal_batch_scores(spark, distorted_dir, tmp_path, monkeypatch):
     inbox, folder = str(tmp_path / "in"), str(tmp_path / "out")
     write_table(Path(inbox), "dim_riesgo", query(distorted_dir, "FROM dim_riesgo").to_arrow_table())
