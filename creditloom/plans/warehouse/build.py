@@ -1,18 +1,21 @@
 """Building the whole warehouse from a full delivery, and opening it for SQL."""
 
+import json
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.numeric import total
-from creditloom.functions.sql import literal, named
+from creditloom.functions.sql import literal, named, with_columns
 from creditloom.operators.imputation import count_nulls, has_missing
+from creditloom.operators.joins import hot_keys, lookup, with_hot_keys
 from creditloom.operators.reshape import union_all
 from creditloom.plans.warehouse.dimensions import load_calendar
-from creditloom.plans.warehouse.facts import payment_fact
+from creditloom.plans.warehouse.facts import loan_fact_table, payment_fact
+from creditloom.plans.warehouse.quality import DIMENSION_KEYS
 from creditloom.plans.warehouse.starter_data import STARTER_TABLES
-from creditloom.plans.warehouse.views import publish_views
-from creditloom.session import in_parallel
+from creditloom.plans.warehouse.views import analytical_views
+from creditloom.session import in_parallel, materialize
 from creditloom.settings import DEFAULTS, Settings
 from creditloom.sources import files, schemas
 from creditloom.sources.output import OutputFolder
@@ -31,16 +34,28 @@ FACTS = {
 }
 CONTROL_AMOUNTS = {"fact_prestamos": "saldo_pendiente", "fact_pagos": "monto_total_pago"}
 
+# Written last, so it also shows that a build was completed.
+_HOT_KEYS = "_hot_keys.json"
+
+
+def is_built(output: OutputFolder) -> bool:
+    """Whether a folder holds a complete warehouse."""
+    return files.exists(output.spark, output.path(_HOT_KEYS))
+
 
 def open_warehouse(spark: SparkSession, warehouse_dir: str, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
-    """Make the seven stored tables and the seven views available to ``spark.sql``, and return the tables."""
+    """The seven stored tables and the seven views by name, which ``spark.sql`` now knows too. No fact is read."""
     output = OutputFolder(spark, warehouse_dir)
-    tables = {name: output.published(name) for name in ("dim_tiempo", *DIMENSIONS)}
-    if any(table is None for table in tables.values()):
+    if not is_built(output):
         raise StructureError(f"no complete warehouse has been built in {warehouse_dir}")
-    tables |= {name: output.read(name, schema) for name, schema in FACTS.items()}
-    _register(tables, settings)
-    return tables
+    tables = {name: output.published(name) for name in ("dim_tiempo", *DIMENSIONS)}
+    return _register(output, tables | {name: output.read(name, schema) for name, schema in FACTS.items()}, settings)
+
+
+def record_hot_keys(output: OutputFolder, loans: DataFrame) -> None:
+    """Note the customers, products and bands that hold much of the loan fact, for every later join to split."""
+    shares = in_parallel(output.spark, *(partial(hot_keys, loans, [key]) for key in DIMENSION_KEYS))
+    files.write_text(output.spark, output.path(_HOT_KEYS), json.dumps(dict(zip(DIMENSION_KEYS, shares))))
 
 
 def warehouse_build(
@@ -48,9 +63,16 @@ def warehouse_build(
 ) -> DataFrame:
     """Load the seven typed tables with their column defaults, publish the views, and return control figures.
 
-    A delivery without a rating scale or product catalogue gets the standard one.
+    The loan and payment facts are replaced whole. Of the rows for one loan and date the last processed is stored,
+    and the others are quarantined. A delivery without a rating scale or product catalogue gets the standard one.
     """
-    output = OutputFolder(spark, output_dir)
+    loans = read_table(spark, data_dir, "fact_prestamos")
+    return build_warehouse(OutputFolder(spark, output_dir), data_dir, loans, settings)
+
+
+def build_warehouse(output: OutputFolder, data_dir: str, loans: DataFrame, settings: Settings) -> DataFrame:
+    """Do what ``warehouse_build`` does with the given loan rows, and the other tables of ``data_dir``."""
+    spark = output.spark
 
     def load_dimension(name: str) -> tuple[DataFrame, int]:
         is_delivered = name not in STARTER_TABLES or files.exists(spark, table_path(data_dir, name))
@@ -59,9 +81,11 @@ def warehouse_build(
         return stored, _cells_to_default(delivered)
 
     def load_loans() -> tuple[DataFrame, int]:
-        delivered = read_table(spark, data_dir, "fact_prestamos")
-        loans = conform(delivered, schemas.FACT_PRESTAMOS, COLUMN_DEFAULTS)
-        return output.store("fact_prestamos", loans, "id_fecha"), _cells_to_default(delivered)
+        stored = loan_fact_table(output).overwrite(conform(loans, schemas.FACT_PRESTAMOS, COLUMN_DEFAULTS))
+        lost = materialize(loans.select("id_prestamo").join(stored, "id_prestamo", "left_anti"))
+        superseded = materialize(lookup(loans, lost, ["id_prestamo"], "inner"))
+        output.quarantine("superseded_loans", with_columns(superseded, reason="'superseded'"), settings.batch_id)
+        return stored, _cells_to_default(loans) - _cells_to_default(superseded)
 
     def load_payments() -> tuple[DataFrame, int]:
         delivered = read_table(spark, data_dir, "payment_feed")
@@ -75,7 +99,9 @@ def warehouse_build(
         "fact_provisiones": lambda: (_provisions(output), 0),
     }
     loaded = dict(zip(loads, in_parallel(spark, *loads.values())))
-    _register({name: stored for name, (stored, _) in loaded.items()}, settings)
+    tables = {name: stored for name, (stored, _) in loaded.items()}
+    record_hot_keys(output, tables["fact_prestamos"])
+    _register(output, tables, settings)
     return union_all(_control_figures(name, stored, filled) for name, (stored, filled) in loaded.items())
 
 
@@ -105,7 +131,11 @@ def _control_figures(name: str, stored: DataFrame, defaults_filled: int) -> Data
     )
 
 
-def _register(tables: dict[str, DataFrame], settings: Settings) -> None:
-    for name, table in tables.items():
+def _register(output: OutputFolder, tables: dict[str, DataFrame], settings: Settings) -> dict[str, DataFrame]:
+    loans = tables["fact_prestamos"]
+    for key, shares in json.loads(files.read_text(output.spark, output.path(_HOT_KEYS))).items():
+        loans = with_hot_keys(loans, key, shares)
+    known = tables | analytical_views(loans, *(tables[name] for name in DIMENSIONS), settings)
+    for name, table in known.items():
         table.createOrReplaceTempView(name)
-    publish_views(tables["fact_prestamos"], *(tables[name] for name in DIMENSIONS), settings)
+    return known

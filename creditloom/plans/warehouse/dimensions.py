@@ -1,4 +1,4 @@
-"""Loading the calendar, customer and product dimensions.
+"""Loading the calendar, customer, product and rating dimensions.
 
 Each load publishes the whole dimension as a new version, so a load that stops leaves the last one readable.
 A load builds on the warehouse's current version, or on the delivered table if there is none yet.
@@ -13,19 +13,21 @@ from creditloom.functions import bands
 from creditloom.functions.dates import Calendar, date_key, month_name
 from creditloom.functions.sql import literal, named, one_of, struct_of, with_columns
 from creditloom.operators.dedupe import latest_per_key, winner
-from creditloom.operators.dimensions import OPEN_END, upsert, with_new_ids
+from creditloom.operators.dimensions import OPEN_END, upsert, with_new_ids, with_rating_band
 from creditloom.operators.joins import lookup
 from creditloom.operators.reshape import union_all
 from creditloom.session import in_parallel, materialize
 from creditloom.settings import DEFAULTS, Settings
 from creditloom.sources.output import OutputFolder
-from creditloom.sources.schemas import DIM_TIEMPO
-from creditloom.sources.tables import conform, for_reporting, read_table
+from creditloom.sources.schemas import DIM_PRODUCTO_CREDITO, DIM_RIESGO, DIM_TIEMPO, MONEY
+from creditloom.sources.tables import StructureError, conform, for_reporting, read_table
 
 # A change in one of these opens a new version of the customer.
 TRACKED = ("bracket_ingreso", "segmento_cliente", "score_crediticio")
 ADDRESS = ("region", "estado", "ciudad")
 PURPOSE = "upper(trim(loan_intent))"
+# A band's expected loss rate is revised only on this many observed defaults.
+MIN_OBSERVATIONS = 30
 
 _CARRIED_OVER = ("edad", "anos_empleo", "longitud_historial_crediticio", "tipo_vivienda")
 _PRODUCT_KEY = ("proposito_credito", "grado_credito")
@@ -160,6 +162,19 @@ def merge_products(products: DataFrame, applications: DataFrame) -> DataFrame:
     return merged.where("merge_action <> 'inserted'").unionByName(added)
 
 
+def revise_rating_scale(output: OutputFolder, scale: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Publish ``scale`` with some attributes of some bands overwritten, and return it as stored.
+
+    ``revisions`` has ``codigo_riesgo`` and any band attributes, such as the PD bounds. Ids, types and all else stay.
+    A code that is unknown or revised twice is refused.
+    """
+    codes = revisions.groupBy("codigo_riesgo").count().join(scale, "codigo_riesgo", "left")
+    if refused := codes.where("count > 1 OR id_riesgo IS NULL").first():
+        raise StructureError(f"rating band {refused.codigo_riesgo} is unknown or revised more than once")
+    attributes = [name for name in revisions.columns if name != "id_riesgo"]
+    return output.publish("dim_riesgo", conform(upsert(scale, revisions, ["codigo_riesgo"], attributes), DIM_RIESGO))
+
+
 def calendar_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -194,14 +209,43 @@ def customer_corrections_overwrite(spark: SparkSession, data_dir: str, output_di
     return corrected.selectExpr("id_cliente", "codigo_cliente", "tipo_vivienda", *ADDRESS, "changed")
 
 
-def product_catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the product dimension from the purposes, grades and amounts that were applied for."""
-    output = OutputFolder(spark, output_dir)
+def product_catalog_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Upsert the product dimension from the purposes, grades and amounts that were applied for.
+
+    An amount too large for the dimension is stored as null, and its product is copied to the error folder.
+    """
+    output, amounts = OutputFolder(spark, output_dir), ("monto_minimo", "monto_maximo")
     products = current_dimension(output, data_dir, "dim_producto_credito")
     merged = merge_products(products, read_table(spark, data_dir, "applications"))
-    output.publish("dim_producto_credito", merged.drop("merge_action"))
+    fitted = {name: f"try_cast({name} AS {MONEY.simpleString()})" for name in amounts}
+    overflowing = merged.where(" OR ".join(f"NOT {value} <=> {name}" for name, value in fitted.items()))
+    output.publish("dim_producto_credito", conform(with_columns(merged, **fitted), DIM_PRODUCTO_CREDITO))
+    output.quarantine("products", with_columns(overflowing, reason="'amount_out_of_range'"), settings.batch_id)
+    return for_reporting(merged, "id_producto", "codigo_producto", "merge_action", *_PRODUCT_KEY, *amounts)
+
+
+def rating_scale_recalibration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Set each rating band's expected loss rate to the mean observed on its defaults, where there are enough."""
+    output = OutputFolder(spark, output_dir)
+    scale, key = current_dimension(output, data_dir, "dim_riesgo"), ["numero_prestamo", "fecha_corte"]
+    scored = read_table(spark, data_dir, "scored_loans").select(*key, "row_id", "default_flag", "loss_rate", "pd_score")
+    defaults = latest_per_key(scored.dropna(subset=key), key, ["row_id"]).where("default_flag = 1")
+    banded = with_rating_band(defaults.where("loss_rate BETWEEN 0 AND 1"), scale, "pd_score", ["codigo_riesgo"])
+    observed = materialize(banded.groupBy("codigo_riesgo").agg(*named(n="count(*)", observed_lgd="avg(loss_rate)")))
+
+    # Rounding to nine places first keeps the noise of summation from tipping a half.
+    revised = "round(CAST(observed_lgd AS decimal(10, 9)), 4) AS lgd_esperada"
+    revisions = observed.dropna().where(f"n >= {MIN_OBSERVATIONS}").selectExpr("codigo_riesgo", revised)
+    before = scale.selectExpr("id_riesgo", "lgd_esperada AS previous_lgd")
+    stored = revise_rating_scale(output, scale, revisions).join(before, "id_riesgo")
     return for_reporting(
-        merged, "id_producto", "codigo_producto", "merge_action", *_PRODUCT_KEY, "monto_minimo", "monto_maximo"
+        stored.join(observed, "codigo_riesgo", "left").selectExpr(
+            *("id_riesgo", "codigo_riesgo", "pd_minimo", "pd_maximo", "coalesce(n, 0) AS n_observations"),
+            *("observed_lgd", "previous_lgd", "lgd_esperada"),
+            f"if(n >= {MIN_OBSERVATIONS}, 'updated', 'kept') AS merge_action",
+        )
     )
 
 

@@ -7,7 +7,7 @@ from creditloom.functions.bands import ARREARS
 from creditloom.functions.dates import Calendar
 from creditloom.functions.measures import LATEST_CORRECTION, LATEST_CUT
 from creditloom.functions.sql import any_of, holds, literal, named, with_columns
-from creditloom.operators.cumulative import running_totals
+from creditloom.operators.cumulative import number_rows, running_totals
 from creditloom.operators.dedupe import latest_per_key
 from creditloom.operators.dimensions import with_rating_band, with_version_on
 from creditloom.operators.joins import lookup
@@ -22,6 +22,8 @@ from creditloom.sources.upsert import KeyedTable
 
 LOAN_KEY = ("numero_prestamo", "id_fecha")
 IS_APPLIED = "estado_pago = 'APLICADO'"
+# The ``usuario_proceso`` of the scored portfolio's rows, which tells them from the others in the loan fact.
+SCORED_PORTFOLIO = "scored_loans"
 
 _PAYMENT_QUARTER = dates.quarter_label(dates.key_year("id_fecha_pago"), dates.key_quarter("id_fecha_pago"))
 PAYMENT_PERIOD = f"if({dates.is_real_day('id_fecha_pago')}, {_PAYMENT_QUARTER}, 'sin_fecha')"
@@ -113,12 +115,18 @@ def provision_fact(loans: DataFrame, calendar: Calendar = DEFAULTS.calendar) ->
 def loan_fact_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Load scored loans into the loan fact, replacing only their cut dates, and return every loan as resolved.
+    """Load scored loans into the loan fact, and return every loan as resolved.
 
-    A loan that lacks a key, matches no customer, product or band, or overflows a column is quarantined instead.
+    On every delivered cut date the scored portfolio's earlier rows are replaced, even if none is accepted now.
+    Other dates and other portfolios are untouched. A loan is quarantined if it lacks a key or a required amount,
+    matches no customer, product or band, overflows a column, or is stored for that date by another portfolio.
     """
     output = OutputFolder(spark, output_dir)
-    scored = read_table(spark, data_dir, "scored_loans")
+    scored, table = read_table(spark, data_dir, "scored_loans"), loan_fact_table(output)
+    table.recover()
+    cuts = table.partitions_of(scored.select(*named(id_fecha=dates.date_key("fecha_corte"))).dropna())
+    is_own = f"usuario_proceso <=> '{SCORED_PORTFOLIO}'"
+    stored = table.read(cuts).selectExpr(*LOAN_KEY, "id_prestamo AS stored_id", f"{is_own} AS is_own")
     has_key = "numero_prestamo IS NOT NULL AND fecha_corte IS NOT NULL"
     names = ("dim_cliente", "dim_producto_credito", "dim_riesgo")
     candidates = resolve_loans(scored.where(has_key), *(current_dimension(output, data_dir, name) for name in names))
@@ -133,19 +141,23 @@ def loan_fact_load(
         WHEN id_producto IS NULL THEN 'unknown_product'
         WHEN id_riesgo IS NULL THEN 'no_rating_band'
         WHEN id_fecha_originacion IS NULL THEN 'missing_origination_date'
+        WHEN monto_aprobado IS NULL OR saldo_capital IS NULL THEN 'missing_amount'
         WHEN {overflows} THEN 'value_out_of_range'
+        WHEN NOT is_own THEN 'loan_of_another_portfolio'
     END"""
-    resolved = materialize(with_columns(latest_per_key(candidates, LOAN_KEY, ["row_id"]), reason=reason))
+    latest = latest_per_key(candidates, LOAN_KEY, ["row_id"]).join(stored, list(LOAN_KEY), "left")
+    resolved = materialize(with_columns(latest, reason=reason))
 
-    audit = {"id_prestamo": "row_id", "fecha_proceso": literal(settings.business_date)}
-    facts = conform(with_columns(resolved.where("reason IS NULL"), **audit, **amounts), FACT_PRESTAMOS, COLUMN_DEFAULTS)
+    accepted = _with_fact_ids(resolved.where("reason IS NULL"), table.read())
+    audit = {"fecha_proceso": literal(settings.business_date), "usuario_proceso": literal(SCORED_PORTFOLIO)}
+    facts = conform(with_columns(accepted, **audit, **amounts), FACT_PRESTAMOS, COLUMN_DEFAULTS)
     rejected = [
         with_columns(scored.where(f"NOT ({has_key})"), reason="'missing_key'"),
         resolved.where("reason IS NOT NULL").selectExpr(*scored.columns, "reason"),
     ]
     in_parallel(
         spark,
-        lambda: output.replace_partitions("fact_prestamos", facts, "id_fecha"),
+        lambda: table.replace_where(cuts, is_own, facts),
         lambda: output.quarantine("scored_loans", union_all(rejected), settings.batch_id),
     )
     return resolved.selectExpr(
@@ -193,3 +205,14 @@ def provision_rollforward(
     stored = OutputFolder(spark, output_dir).store("fact_provisiones", provisions, "id_fecha")
     amounts = ("provision_anterior", "provision_calculada", "provision_constituida", "ajuste_provision")
     return for_reporting(stored, *LOAN_KEY, *amounts)
+
+
+def _with_fact_ids(loans: DataFrame, fact: DataFrame) -> DataFrame:
+    """Add ``id_prestamo``. A reloaded row keeps its ``stored_id``.
+
+    New ids count down from below zero and below every stored id, since later deliveries bring their own ascending.
+    """
+    lowest = fact.selectExpr("least(min(id_prestamo), 0)").first()[0]
+    numbered = number_rows(loans.where("stored_id IS NULL"), [], LOAN_KEY, "id_prestamo")
+    reloaded = with_columns(loans.where("stored_id IS NOT NULL"), id_prestamo="stored_id")
+    return union_all([with_columns(numbered, id_prestamo=f"{literal(lowest)} - id_prestamo"), reloaded])

@@ -1,5 +1,7 @@
 """Audits of what a database would enforce and files do not: constraints, foreign keys and business rules."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.dates import Calendar
@@ -154,15 +156,22 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str, settings: Settings =
 def warehouse_quality_gate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Check each cut of the loan fact for completeness and validity, and save the invalid rows with their faults."""
-    output = OutputFolder(spark, output_dir)
+    """Check each cut of the loan fact for completeness and validity, and save the invalid rows with their faults.
+
+    The input may be a delivery, or the folder of a built warehouse.
+    """
     loans, *dimensions = read_tables(spark, data_dir, "fact_prestamos", *DIMENSION_TABLES)
+    return run_gate(OutputFolder(spark, output_dir), loans, dimensions, settings)
+
+
+def run_gate(output: OutputFolder, loans: DataFrame, dimensions: Sequence[DataFrame], settings: Settings) -> DataFrame:
+    """Store the ``gate_results`` of loans against ``DIMENSION_TABLES``, and quarantine the invalid rows."""
     checked = with_parents(loans, *dimensions)
     invalid = checked.where(any_of(VIOLATIONS.values())).selectExpr(
         *loans.columns, f"{names_where(VIOLATIONS)} AS failed_rules", "'invalid_row' AS reason"
     )
     results, _ = in_parallel(
-        spark,
+        output.spark,
         lambda: output.store("quality_gate", gate_results(checked, settings.limits)),
         lambda: output.quarantine("fact_prestamos", invalid, settings.batch_id),
     )

@@ -12,7 +12,10 @@ UNION ALL SELECT 'fact_prestamos', count(*),
     6 * count(*) - count(dias_mora) - count(en_default) - count(provision_requerida) - count(provision_constituida)
         - count(total_intereses_pagados) - count(total_capital_pagado),
     coalesce(sum(saldo_pendiente), 0)
-FROM fact_prestamos
+FROM (
+    FROM fact_prestamos
+    QUALIFY row_number() OVER (PARTITION BY numero_prestamo, id_fecha ORDER BY fecha_proceso DESC, id_prestamo DESC) = 1
+)
 UNION ALL SELECT 'fact_pagos', count(*),
     3 * count(*) - count(monto_mora) - count(monto_otros_cargos) - count(dias_retraso),
     coalesce(sum(monto_total_pago), 0)

@@ -19,7 +19,6 @@ from creditloom.functions.windows import change, earlier, grand_total, moving_av
 from creditloom.operators.aggregation import summarize
 from creditloom.operators.dedupe import latest_per_key
 from creditloom.operators.joins import lookup
-from creditloom.operators.reshape import melt
 from creditloom.settings import DEFAULTS, Limits, Settings
 from creditloom.sources.tables import for_reporting, read_table, read_tables
 
@@ -30,6 +29,7 @@ VINTAGE_VIEW = "vw_vintage_analysis"
 RISK_BAND_VIEW = "vw_metricas_riesgo"
 DASHBOARD_VIEW = "vw_dashboard_resumen"
 TRENDS_VIEW = "vw_tendencias_riesgo"
+VIEWS = (EXECUTIVE_VIEW, CUSTOMER_VIEW, PRODUCT_VIEW, VINTAGE_VIEW, RISK_BAND_VIEW, DASHBOARD_VIEW, TRENDS_VIEW)
 
 _YEAR, _MONTH = dates.key_year("id_fecha"), dates.key_month("id_fecha")
 _CUSTOMER_SEGMENT = ("bracket_ingreso", "grupo_edad", "segmento_cliente", "region")
@@ -47,12 +47,12 @@ def month_end_book(loans: DataFrame, calendar: Calendar) -> DataFrame:
     return active_book(loans).where(calendar.is_month_end("id_fecha"))
 
 
-def alerts(limits: Limits) -> dict[str, str]:
+def alerts(limits: Limits, totals: m.Totals = m.Totals()) -> dict[str, str]:
     """Aggregates that compare a cut's unrounded ratios with the risk appetite. An undefined ratio is no alert."""
-    uncovered = percent_below(m.PROVISIONS, m.EXPECTED_LOSS, limits.provision_coverage)
-    at_risk = percent_above(m.balance_at_risk(30), m.BALANCE, limits.portfolio_at_risk)
+    uncovered = percent_below(totals.provisions, totals.expected_loss, limits.provision_coverage)
+    at_risk = percent_above(totals.at_risk, totals.balance, limits.portfolio_at_risk)
     return {
-        "alerta_default": f"if({percent_above(m.DEFAULTS, m.ROWS, limits.default_rate)}, 'ALTO', 'NORMAL')",
+        "alerta_default": f"if({percent_above(totals.defaults, totals.rows, limits.default_rate)}, 'ALTO', 'NORMAL')",
         "alerta_par": f"if({at_risk}, 'ALTO', 'NORMAL')",
         "alerta_cobertura": f"if({uncovered}, 'BAJO', 'ADECUADO')",
     }
@@ -232,47 +232,42 @@ def risk_band_view(loans: DataFrame, scale: DataFrame, as_of: date | None = None
     return for_reporting(bands).orderBy("grado_interno", "rating_maestro", "id_riesgo")
 
 
-def leading_segments(loans: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Per ``id_fecha``, the income bracket and the business line with the largest balance, in any loan state."""
-    brackets = customers.where("es_actual").select("id_cliente", "bracket_ingreso")
-    rows = lookup(loans.select("id_fecha", "id_cliente", "id_producto", "saldo_pendiente"), brackets, ["id_cliente"])
-    rows = lookup(rows, products.select("id_producto", "linea_negocio"), ["id_producto"])
-    kinds = ["bracket_ingreso", "linea_negocio"]
-    cells = rows.groupBy("id_fecha", *kinds).agg(*named(balance=m.BALANCE))
-    labels = melt(cells, kinds, ["id_fecha", "balance"], "string").where("value IS NOT NULL").repartition("id_fecha")
-    balances = labels.groupBy("id_fecha", "position", "value").agg(*named(balance="sum(balance)"))
-    leader = "min_by(value, struct(-balance, value))"
-    return balances.groupBy("id_fecha").agg(
-        *named(
-            top_segmento_ingreso=f"{leader} FILTER (WHERE position = 0)",
-            top_linea_negocio=f"{leader} FILTER (WHERE position = 1)",
-        )
-    )
-
-
 def dashboard_view(
     loans: DataFrame, customers: DataFrame, products: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each month-end's headline ratios, leading segments and alerts."""
+    """Each month-end's headline ratios, leading segments and alerts.
+
+    The leading income bracket and business line have the largest balance in any loan state. They and all sums come
+    from one scan, reduced to a few cells per date, and a second scan of three columns counts the loans.
+    """
     cuts = loans.where(settings.calendar.is_month_end("id_fecha"))
-    ratios = {
-        "total_prestamos": m.LOANS,
-        "saldo_pendiente_millones": m.in_millions(m.BALANCE),
-        "perdida_esperada_millones": m.in_millions(m.EXPECTED_LOSS),
-        "tasa_default": m.DEFAULT_PCT,
-        "par_30": rounded_percent(m.balance_at_risk(30), m.BALANCE),
-        "el_rate": m.LOSS_RATE_PCT,
-        "cobertura_provision": m.COVERAGE_PCT,
+    rows = cuts.select("id_fecha", "id_cliente", "id_producto", *m.TOTALLED_COLUMNS)
+    rows = lookup(rows, customers.where("es_actual").select("id_cliente", "bracket_ingreso"), ["id_cliente"])
+    rows = lookup(rows, products.select("id_producto", "linea_negocio"), ["id_producto"])
+    kinds = {"top_segmento_ingreso": "bracket_ingreso", "top_linea_negocio": "linea_negocio"}
+    of_book = {name: f"{measure} FILTER (WHERE {m.IS_ACTIVE})" for name, measure in m.Totals()._asdict().items()}
+    cells = with_columns(
+        rows.groupBy("id_fecha", *kinds.values()).agg(*named(any_state=m.BALANCE, **of_book)).repartition("id_fecha"),
+        **{f"of_{kind}": f"sum(any_state) OVER (PARTITION BY id_fecha, {kind})" for kind in kinds.values()},
+    )
+
+    totals = m.Totals(*(f"sum({name})" for name in of_book))
+    figures = {
+        "saldo_pendiente_millones": m.in_millions(totals.balance),
+        "perdida_esperada_millones": m.in_millions(totals.expected_loss),
+        "tasa_default": rounded_percent(totals.defaults, totals.rows),
+        "par_30": rounded_percent(totals.at_risk, totals.balance),
+        "el_rate": rounded_percent(totals.expected_loss, totals.balance),
+        "cobertura_provision": rounded_percent(totals.provisions, totals.expected_loss),
+        **{
+            name: f"min_by({kind}, struct(-of_{kind}, {kind})) FILTER (WHERE {kind} IS NOT NULL)"
+            for name, kind in kinds.items()
+        },
+        **alerts(settings.limits, totals),
     }
-    warnings = alerts(settings.limits)
-    headline = summarize(active_book(cuts), ["id_fecha"], **ratios, **warnings)
-    summary = headline.join(leading_segments(cuts, customers, products), "id_fecha", "left").selectExpr(
-        *_month_end_columns(),
-        f"{dates.month_name(_MONTH)} AS mes_nombre",
-        *ratios,
-        "top_segmento_ingreso",
-        "top_linea_negocio",
-        *warnings,
+    counts = active_book(cuts).groupBy("id_fecha").agg(*named(total_prestamos=m.LOANS))
+    summary = counts.join(cells.groupBy("id_fecha").agg(*named(**figures)), "id_fecha").selectExpr(
+        *_month_end_columns(), f"{dates.month_name(_MONTH)} AS mes_nombre", "total_prestamos", *figures
     )
     return summary.orderBy(F.desc("fecha"))
 
@@ -321,17 +316,19 @@ def detail_view(
     )
 
 
-def publish_views(
+def analytical_views(
     loans: DataFrame, customers: DataFrame, products: DataFrame, scale: DataFrame, settings: Settings = DEFAULTS
-) -> None:
-    """Make all seven views available to ``spark.sql`` under their warehouse names."""
-    _publish(EXECUTIVE_VIEW, executive_view(loans, settings.calendar))
-    _publish(CUSTOMER_VIEW, customer_view(loans, customers, products))
-    _publish(PRODUCT_VIEW, product_view(loans, products))
-    _publish(VINTAGE_VIEW, vintage_view(loans, settings.calendar))
-    _publish(RISK_BAND_VIEW, risk_band_view(loans, scale))
-    _publish(DASHBOARD_VIEW, dashboard_view(loans, customers, products, settings))
-    _publish(TRENDS_VIEW, trends_view(loans, settings.calendar))
+) -> dict[str, DataFrame]:
+    """All seven views by their warehouse names."""
+    return {
+        EXECUTIVE_VIEW: executive_view(loans, settings.calendar),
+        CUSTOMER_VIEW: customer_view(loans, customers, products),
+        PRODUCT_VIEW: product_view(loans, products),
+        VINTAGE_VIEW: vintage_view(loans, settings.calendar),
+        RISK_BAND_VIEW: risk_band_view(loans, scale),
+        DASHBOARD_VIEW: dashboard_view(loans, customers, products, settings),
+        TRENDS_VIEW: trends_view(loans, settings.calendar),
+    }
 
 
 def executive_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

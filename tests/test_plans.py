@@ -9,7 +9,7 @@ from creditloom.plans.applications.quality import target_candidates
 from creditloom.plans.credit_lines.exposure import ead_behavior_features, utilization_segments
 from creditloom.plans.portfolio.limits import largest_borrowers
 from creditloom.plans.tape.features import lgd_recovery_features
-from creditloom.plans.warehouse.views import executive_kpis
+from creditloom.plans.warehouse.views import dashboard_summary, executive_kpis
 from tests.helpers import plan_of
 
 
@@ -42,3 +42,8 @@ def test_behaviour_features_share_one_sort_and_shuffle_no_transactions(spark, ti
 
 def test_dropping_copies_reads_only_the_columns_in_use(spark, tiny_dir):
     assert "transactions" not in plan_of(utilization_segments(spark, tiny_dir))
+
+
+def test_the_dashboard_scans_the_loan_fact_twice(spark, tiny_dir):
+    scans = operators(plan_of(dashboard_summary(spark, tiny_dir)), "Scan parquet")
+    assert sum("fact_prestamos" in scan for scan in scans) == 2

@@ -8,22 +8,33 @@ import pytest
 
 from creditloom.functions.dates import Calendar
 from creditloom.functions.sql import with_columns
+from creditloom.operators import joins
 from creditloom.plans.portfolio.hierarchies import approx_distinct_borrowers
+from creditloom.plans.portfolio.losses import workout_recoveries
 from creditloom.plans.warehouse import dimensions, facts, views
 from creditloom.plans.warehouse.build import open_warehouse, warehouse_build
 from creditloom.plans.warehouse.quality import warehouse_quality_gate
+from creditloom.plans.warehouse.refresh import refresh_warehouse, warehouse_monthly_refresh
 from creditloom.settings import DEFAULTS
 from creditloom.sources import schemas
 from creditloom.sources.tables import StructureError, empty_table, read_table
-from tests.helpers import data_files, frame, loan, plan_of, query, read_report, rows, write_table
+from tests.helpers import data_files, frame, loan, plan_of, pretend_large, query, read_report, rows, write_table
 
 
-def test_a_built_warehouse_can_be_rebuilt_reopened_and_queried(spark, tiny_dir, output, tmp_path):
+def test_a_built_warehouse_can_be_rebuilt_reopened_and_queried(spark, tiny_dir, output, tmp_path, monkeypatch):
     with pytest.raises(StructureError):
         open_warehouse(spark, output.root)
     first = rows(warehouse_build(spark, tiny_dir, output.root))
     assert rows(warehouse_build(spark, tiny_dir, output.root)) == first
 
+    delivered, superseded = read_table(spark, tiny_dir, "fact_prestamos"), output.read("errors/superseded_loans")
+    gate = warehouse_quality_gate(spark, output.root).toPandas()
+    assert gate.n_rows.sum() == delivered.count() - superseded.count() < delivered.count()
+    assert rows(workout_recoveries(spark, output.root)) == rows(workout_recoveries(spark, tiny_dir))
+
+    # Even with dimensions too large to broadcast, opening the warehouse must not sample the fact.
+    pretend_large(monkeypatch)
+    monkeypatch.delattr(joins, "hot_keys")
     session = spark.newSession()
     tables = open_warehouse(session, output.root)
     assert tables["fact_prestamos"].schema == schemas.FACT_PRESTAMOS
@@ -80,6 +91,48 @@ def test_a_second_product_upsert_inserts_nothing(spark, data_dir, output):
     second = dimensions.product_catalog_upsert(spark, data_dir, output.root)
     assert first.where("merge_action = 'inserted'").count() > 0 == second.where("merge_action = 'inserted'").count()
     assert rows(first.drop("merge_action")) == rows(second.drop("merge_action"))
+    assert output.published("dim_producto_credito").schema == schemas.DIM_PRODUCTO_CREDITO
+
+
+def test_rating_bands_are_overwritten_by_code_and_keep_their_ids(spark, tiny_dir, output):
+    scale = read_table(spark, tiny_dir, "dim_riesgo")
+    code = scale.first().codigo_riesgo
+    revision = frame(spark, "id_riesgo long, codigo_riesgo string, pd_maximo double", [(999, code, 0.0123)])
+    revised = dimensions.revise_rating_scale(output, scale, revision)
+    assert rows(revised) == rows(with_columns(scale, pd_maximo=f"if(codigo_riesgo = '{code}', 0.0123, pd_maximo)"))
+    assert rows(dimensions.revise_rating_scale(output, revised, revision)) == rows(revised)
+    assert output.published("dim_riesgo").schema == schemas.DIM_RIESGO
+    with pytest.raises(StructureError, match="unknown"):
+        dimensions.revise_rating_scale(output, scale, with_columns(revision, codigo_riesgo="'none'"))
+
+
+def test_two_portfolios_share_the_loan_fact_whole(spark, tiny_dir, output, tmp_path):
+    def portfolio(is_scored):
+        fact = output.read("fact_prestamos").where(f"(usuario_proceso <=> '{facts.SCORED_PORTFOLIO}') = {is_scored}")
+        return rows(fact, "id_fecha", "numero_prestamo", "id_prestamo", "monto_original + saldo_pendiente")
+
+    warehouse_build(spark, tiny_dir, output.root)
+    serviced, loaded = portfolio(False), facts.loan_fact_load(spark, tiny_dir, output.root).count()
+    scored, rejected = portfolio(True), output.read("errors/scored_loans").where("reason <> 'missing_key'").count()
+    facts.loan_fact_incremental_merge(spark, tiny_dir, output.root)
+    facts.loan_fact_load(spark, tiny_dir, output.root)
+    assert (portfolio(False), portfolio(True)) == (serviced, scored) and len(scored) == loaded - rejected > 0
+    assert len({row[2] for row in serviced + scored if row[3] is not None}) == len(serviced + scored)
+
+    unknown = "SELECT * REPLACE ('nobody' AS codigo_cliente) FROM scored_loans WHERE fecha_corte = '2025-12-31'"
+    write_table(tmp_path / "in", "scored_loans", query(tiny_dir, unknown).to_arrow_table())
+    facts.loan_fact_load(spark, str(tmp_path / "in"), output.root)
+    assert portfolio(False) == serviced and portfolio(True) == [row for row in scored if row[0] != 20251231] != scored
+
+
+def test_a_repeated_refresh_changes_no_file_and_stores_all_views(spark, tiny_dir, output, tmp_path):
+    with pytest.raises(StructureError):
+        refresh_warehouse(output, read_table(spark, tiny_dir, "fact_prestamos"))
+    first = rows(warehouse_monthly_refresh(spark, tiny_dir, output.root))
+    written = data_files(tmp_path / "fact_prestamos")
+    assert rows(warehouse_monthly_refresh(spark, tiny_dir, output.root)) == first
+    assert data_files(tmp_path / "fact_prestamos") == written
+    assert all(output.published(f"views/{name}").count() for name in views.VIEWS)
 
 
 def test_reloading_a_cut_replaces_only_that_date(spark, tiny_dir, output, tmp_path):
