@@ -56,23 +56,31 @@ def etl_clean_applications(
     Rows with missing values and outliers stay in the table, marked, and are also copied to the error folder
     for the people who own the source. Optional columns that are mostly empty are left out.
     """
-    output, cleaning = OutputFolder(spark, output_dir), settings.applications
-    raw = read_table(spark, data_dir, "applications")
+    clean = clean_applications(OutputFolder(spark, output_dir), read_table(spark, data_dir, "applications"), settings)
+    return clean.selectExpr("row_id", *CORE_COLUMNS, *RISK_TARGETS, "had_missing", "is_outlier")
+
+
+def clean_applications(output: OutputFolder, raw: DataFrame, settings: Settings) -> DataFrame:
+    """The clean table as published. It is computed once; its version and its outliers are copied from there."""
+    spark, cleaning = output.spark, settings.applications
     prepared, counts = in_parallel(
         spark, lambda: prepare_applications(raw, cleaning), lambda: count_nulls(raw, raw.columns)
     )
     flagged = flag_iqr_outliers(prepared, OUTLIER_COLUMNS, cleaning.outlier_factor)
-    clean = flagged.drop("n_extreme", "extreme_columns", *_droppable(counts, cleaning))
+    clean = flagged.drop("n_extreme", *_droppable(counts, cleaning))
     incomplete = with_columns(raw.where(has_missing(CORE_COLUMNS)), reason="'missing_values'")
-    outliers = with_columns(flagged.where("is_outlier"), reason="'outlier'")
-    published, *_ = in_parallel(
+    published, _ = in_parallel(
         spark,
         lambda: output.store(CLEAN_TABLE, clean),
-        lambda: output.write(f"{CLEAN_VERSIONS}/{settings.stamp}", clean),
         lambda: output.quarantine("raw_applications", incomplete, settings.batch_id),
+    )
+    outliers = with_columns(published.where("is_outlier"), reason="'outlier'")
+    in_parallel(
+        spark,
+        lambda: output.write(f"{CLEAN_VERSIONS}/{settings.stamp}", published),
         lambda: output.quarantine("clean_applications", outliers, settings.batch_id),
     )
-    return published.selectExpr("row_id", *CORE_COLUMNS, *RISK_TARGETS, "had_missing", "is_outlier")
+    return published
 
 
 def etl_run_summary(
@@ -103,7 +111,7 @@ def etl_run_summary(
     summary = output.store("etl_summary", prepared.agg(*named(**measures)))
 
     figures = summary.first().asDict()
-    published_columns = {*prepared.columns, "is_outlier"} - set(_droppable(counts, cleaning))
+    published_columns = {*prepared.columns, "is_outlier", "extreme_columns"} - set(_droppable(counts, cleaning))
     output.report(
         f"etl_summary_{settings.stamp}",
         {

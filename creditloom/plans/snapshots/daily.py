@@ -69,21 +69,24 @@ def build_snapshot(applications: DataFrame, source_file: str, settings: Settings
     return with_columns(stamped, qc_error=flag(any_of(failures.values())))
 
 
+def write_snapshot(output: OutputFolder, applications: DataFrame, source_file: str, settings: Settings) -> DataFrame:
+    """Replace the day's partition with the snapshot of raw applications, report its size, and return it as stored."""
+    snapshot = build_snapshot(applications, source_file, settings)
+    stored = output.store(f"{SNAPSHOT_TABLE}/snapshot_date={settings.business_date}", snapshot.drop("snapshot_date"))
+    counts = stored.agg(*named(rows="count(*)", qc_error_rows="count_if(qc_error = 1)")).first()
+    output.report(f"daily_snapshot_{settings.stamp}", {"snapshot_date": settings.business_date, **counts.asDict()})
+    return with_columns(stored, snapshot_date=literal(settings.business_date))
+
+
 def etl_daily_snapshot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Turn the day's applications into the checked portfolio snapshot and replace that day's partition."""
-    output = OutputFolder(spark, output_dir)
-    applications = read_table(spark, data_dir, "applications")
-    snapshot = build_snapshot(applications, table_path(data_dir, "applications"), settings)
-    partition = f"{SNAPSHOT_TABLE}/snapshot_date={settings.business_date}"
-    stored = output.store(partition, snapshot.drop("snapshot_date"))
-    counts = stored.agg(*named(rows="count(*)", qc_error_rows="count_if(qc_error = 1)")).first()
-    output.report(f"daily_snapshot_{settings.stamp}", {"snapshot_date": settings.business_date, **counts.asDict()})
-    return stored.selectExpr(
+    output, applications = OutputFolder(spark, output_dir), read_table(spark, data_dir, "applications")
+    return write_snapshot(output, applications, table_path(data_dir, "applications"), settings).select(
         "row_id",
         "loan_id",
-        f"{literal(settings.business_date)} AS snapshot_date",
+        "snapshot_date",
         "batch_id",
         "default_flag",
         "status_final",

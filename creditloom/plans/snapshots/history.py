@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.numeric import ratio, total
-from creditloom.functions.sql import named, with_columns
+from creditloom.functions.sql import literal, named, record, with_columns
 from creditloom.functions.windows import running_sum
 from creditloom.operators.dedupe import latest_per_key, smallest
 from creditloom.session import in_parallel
@@ -43,14 +43,17 @@ def merge_delivery(output: OutputFolder, delivery: DataFrame, batch: str) -> Mer
 
 
 def with_lifecycle_dates(history: DataFrame) -> DataFrame:
-    """Date each loan's origination, default and closure from its snapshots.
+    """Date each loan's origination, default and closure from all its snapshots.
 
     A history of a single day shows no change and keeps its own dates, as does a loan without such an event.
-    The history has one row per loan and day, so no loan's window outgrows the calendar.
+    The dates are a table of their own, one row per loan, so a filter on the result still prunes the stored days.
     """
+    firsts = {name: f"min(snapshot_date) FILTER (WHERE {event})" for name, event in LIFECYCLE.items()}
+    lives = history.groupBy("loan_id").agg(*named(_first=record(**firsts)))
     spans_days = history.selectExpr("min(snapshot_date) < max(snapshot_date)").scalar()
-    dates = {name: f"coalesce(if(_spans_days, {_first_day(event)}, NULL), {name})" for name, event in LIFECYCLE.items()}
-    return with_columns(history.withColumn("_spans_days", spans_days), **dates).drop("_spans_days")
+    dated = history.join(lives, "loan_id", "left").withColumn("_spans_days", spans_days)
+    dates = {name: f"coalesce(if(_spans_days, _first.{name}, NULL), {name})" for name in LIFECYCLE}
+    return with_columns(dated, **dates).drop("_first", "_spans_days")
 
 
 def read_history(output: OutputFolder) -> DataFrame:
@@ -62,8 +65,8 @@ def read_history(output: OutputFolder) -> DataFrame:
 
 
 def read_day(output: OutputFolder, day: date) -> DataFrame:
-    """One day of the stored history as it was delivered, without touching the other days."""
-    return history_table(output).read([day])
+    """That day's rows of ``read_history``. Of the other days, only the columns that date a loan's life are read."""
+    return read_history(output).where(f"snapshot_date = {literal(day)}")
 
 
 def history_overview(output: OutputFolder) -> DataFrame:

@@ -5,13 +5,15 @@ from datetime import date, datetime
 
 from pyarrow import csv
 
+from creditloom.cli import main
 from creditloom.operators.rules import InRange
 from creditloom.plans.applications.analysis import portfolio_analysis_report
 from creditloom.plans.applications.cleaning import CLEAN_TABLE, etl_clean_applications, etl_run_summary
 from creditloom.plans.applications.quality import quality_rule_report
-from creditloom.plans.landing.ingest import applications_csv_ingest, tape_csv_ingest
+from creditloom.plans.landing.ingest import applications_csv_ingest, landing_structure_check, tape_csv_ingest
 from creditloom.plans.snapshots.checks import check_rows, snapshot_audit
 from creditloom.plans.snapshots.daily import SNAPSHOT_TABLE, etl_daily_snapshot, with_loan_id
+from creditloom.plans.snapshots.daily_run import run_day
 from creditloom.plans.snapshots.history import merge_delivery, read_day, read_history
 from creditloom.settings import DEFAULTS
 from creditloom.sources.schemas import APPLICATION_FILE, FULL_TAPE, SNAPSHOT, SNAPSHOT_FEED
@@ -47,9 +49,20 @@ def test_csv_files_go_through_ingest_into_the_next_jobs(spark, tiny_dir, output,
         exported = query(tiny_dir, f"SELECT {', '.join(reversed(schema.names))} FROM {table}").to_arrow_table()
         csv.write_csv(exported, tmp_path / "landing" / feed / "export.csv")
 
-    tape = tape_csv_ingest(spark, str(tmp_path), output.root, schema=FULL_TAPE)
-    not_text = [name for name, kind in tape.drop("line_id").dtypes if kind != "string"]
-    assert rows(tape, *not_text) == rows(read_table(spark, tiny_dir, "loan_tape"), *not_text)
+    (tmp_path / "landing" / "tape" / "no bytes.csv").touch()
+    (tmp_path / "quick.toml").write_text("[pd]\nmax_trees = 2\n")
+    checked = landing_structure_check(spark, str(tmp_path))
+    assert rows(checked, "right(file_name, 9)", "passed") == [("bytes.csv", False), *[("xport.csv", True)] * 2]
+
+    main(["tape_csv_ingest", "--input", str(tmp_path), "--output", output.root])
+    assert rows(output.read("errors/tape_files"), "right(file_name, 9)", "reason") == [("bytes.csv", "empty_file")]
+    tape = read_table(spark, output.path("landed"), "loan_tape")
+    compared = [name for name, kind in tape.drop("row_id").dtypes if kind != "string"]
+    compared.append(r"nullif(regexp_replace(loan_desc, '\r\n?', '\n'), '')")
+    assert rows(tape, *compared) == rows(read_table(spark, tiny_dir, "loan_tape"), *compared)
+    trained_from = ["--input", output.path("landed"), "--settings", str(tmp_path / "quick.toml")]
+    main(["pd_train", *trained_from, "--output", output.root])
+    assert output.read("pd_training_scores").count() == tape.count()
 
     applications_csv_ingest(spark, str(tmp_path), output.root)
     from_files = etl_clean_applications(spark, output.path("landed"))
@@ -147,7 +160,26 @@ def test_a_late_correction_undoes_a_default_date(spark, output):
     assert dates() == {(None, None)}
     merge_delivery(output, delivery((4, "a", monday, None, 0)), "two")
     assert dates() == {(monday, tuesday)}
+    assert rows(read_day(output, monday)) == [tuple(row) for row in read_history(output).collect() if row.row_id == 4]
     merge_delivery(output, delivery((5, "a", tuesday, datetime(2025, 12, 9), 0)), "three")
     assert dates() == {(monday, None)}
     assert rows(read_day(output, tuesday), "row_id") == [(5,)]
     assert rows(output.read("errors/snapshots"), "row_id", "reason") == [(2, "missing_loan_id"), (3, "missing_date")]
+
+
+def test_daily_runs_merge_into_one_history_in_any_order_and_repeatedly(spark, tiny_dir, output, tmp_path):
+    applications = read_table(spark, tiny_dir, "applications").where("loan_id <> ''").orderBy("row_id").limit(2)
+
+    def run(settings, second_status):
+        statuses = f"if(row_id = min(row_id) OVER (), 'Non Default', '{second_status}') AS loan_status"
+        run_day(applications.selectExpr("* EXCEPT (loan_status)", statuses), "applications.csv", output, settings)
+        return rows(read_history(output), "snapshot_date", "default_flag", "origination_date", "default_date")
+
+    first, second = DEFAULTS.business_date, NEXT_DAY.business_date
+    run(NEXT_DAY, "Default")
+    expected = [(first, 0, first, None), (first, 0, first, second)]
+    expected += [(second, 0, first, None), (second, 1, first, second)]
+    assert run(DEFAULTS, "Non Default") == expected == run(NEXT_DAY, "Default")
+    assert set(SNAPSHOT.names) < set(read_history(output).columns)
+    report = read_report(tmp_path, f"daily_run_{NEXT_DAY.stamp}")
+    assert report["history"] == {"rows": 4, "dates": [str(first), str(second)]} and not any(report["merge"].values())
