@@ -7,7 +7,7 @@ from creditloom.functions import measures as m
 from creditloom.functions.bands import ARREARS, UNKNOWN
 from creditloom.functions.dates import Calendar
 from creditloom.functions.numeric import percent, ratio, total
-from creditloom.functions.sql import literal, named, record, with_columns
+from creditloom.functions.sql import literal, named, one_of, record, with_columns
 from creditloom.functions.windows import share_of_total
 from creditloom.operators.dimensions import with_version_on
 from creditloom.operators.joins import lookup
@@ -20,6 +20,7 @@ from creditloom.sources.tables import for_reporting, read_table, read_tables
 OPEN_STATES = ("VIGENTE", "VENCIDO")
 FINAL_STATES = ("DEFAULT", "PAGADO")
 PROJECTED_MONTHS = 60
+NOT_REPORTED = "NOT_REPORTED"
 
 _SEGMENT = ("segmento_cliente", "bracket_ingreso")
 
@@ -71,12 +72,18 @@ def default_curves(
 
 
 def roll_rates(loans: DataFrame, calendar: Calendar = DEFAULTS.calendar) -> DataFrame:
-    """Per month, where the loans and balance of each arrears band stand a month later; closed loans by their state."""
+    """Per month, where the loans and balance of each arrears band stand a month later; closed loans by their state.
+
+    A loan without a row in the next month is ``NOT_REPORTED``, so the flows out of a band add up to the band.
+    The last month of the book has no next one yet and is left out.
+    """
     band = f"if({m.IS_ACTIVE}, {ARREARS.of('dias_mora')}, estado_prestamo)"
-    known = loans.where(f"{m.IS_ACTIVE_OR_PAID} OR estado_prestamo = 'CASTIGADO'")
-    panel = monthly_panel(known, calendar, "saldo_pendiente", f"{m.IS_ACTIVE} AS is_active", f"{band} AS from_band")
-    flows = monthly_moves(panel, "from_band").where("is_active").groupBy("month", "from_band", "next_state")
-    return flows.agg(*named(loans="count(*)", balance=m.BALANCE)).select(
+    columns = ("saldo_pendiente", f"{m.IS_ACTIVE} AS is_active", f"{band} AS from_band")
+    panel = monthly_panel(loans.where(m.HAS_KNOWN_STATE), calendar, *columns)
+    moved = with_columns(panel, next_state=f"coalesce({_one_later('from_band', 'month')}, '{NOT_REPORTED}')")
+    flows = moved.where("is_active").groupBy("month", "from_band", "next_state")
+    flows = with_columns(flows.agg(*named(loans="count(*)", balance=m.BALANCE)), last_month="max(month) OVER ()")
+    return flows.where("month < last_month").select(
         *named(
             cut_month=dates.month_label("month"),
             from_band="from_band",
@@ -90,19 +97,27 @@ def roll_rates(loans: DataFrame, calendar: Calendar = DEFAULTS.calendar) -> Data
 
 
 def grade_migrations(loans: DataFrame, scale: DataFrame, calendar: Calendar = DEFAULTS.calendar) -> DataFrame:
-    """Per year, how the loans of each internal grade at its start are graded at its end.
+    """Per year, what becomes of the loans that were on the book the December before, by their internal grade then.
 
-    A loan that is no longer on the book by then has ``EXITED``. A year without December rows is not reported.
+    A performing loan that defaults or is written off in any month goes to ``DEFAULT``, whatever follows. Any other
+    loan, including one that starts in default, goes to its grade in December, or to ``PAGADO`` or ``CASTIGADO`` if
+    it has closed, or else is ``NOT_REPORTED``. A year without a December book has not ended and is left out.
     """
-    in_december = loans.where(f"{dates.key_month('id_fecha')} = 12")
-    decembers = monthly_panel(in_december, calendar, "id_riesgo", "estado_prestamo")
-    graded = with_columns(
-        lookup(decembers.where(m.IS_ACTIVE), scale.select("id_riesgo", "grado_interno"), ["id_riesgo"]),
-        from_grade=f"if(estado_prestamo = 'DEFAULT', 'DEFAULT', coalesce(grado_interno, '{UNKNOWN}'))",
-        year=f"{dates.key_year('id_fecha')} + 1",
+    panel = monthly_panel(loans.where(m.HAS_KNOWN_STATE), calendar, "id_riesgo", "estado_prestamo")
+    graded = lookup(panel, scale.select("id_riesgo", "grado_interno"), ["id_riesgo"])
+    grade = f"if({one_of('estado_prestamo', OPEN_STATES)}, coalesce(grado_interno, '{UNKNOWN}'), estado_prestamo)"
+    years = graded.groupBy("numero_prestamo", *named(year=f"{dates.key_year('id_fecha')} + 1")).agg(
+        *named(
+            from_grade=f"max_by(if(month % 12 = 11 OR NOT {m.IS_ACTIVE}, {grade}, '{NOT_REPORTED}'), month)",
+            has_defaulted="bool_or(estado_prestamo IN ('DEFAULT', 'CASTIGADO'))",
+        )
     )
-    a_year_later = "OVER (PARTITION BY numero_prestamo ORDER BY year RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING)"
-    moved = with_columns(graded, to_grade=f"coalesce(max(from_grade) {a_year_later}, 'EXITED')")
+    to_grade = f"""CASE
+        WHEN from_grade <> 'DEFAULT' AND {_one_later("has_defaulted", "year")} THEN 'DEFAULT'
+        ELSE coalesce({_one_later("from_grade", "year")}, '{NOT_REPORTED}')
+    END"""
+    was_gone = one_of("from_grade", (*m.CLOSED_STATES, NOT_REPORTED))
+    moved = with_columns(years, to_grade=to_grade).where(f"NOT {was_gone}")
     counts = with_columns(
         moved.groupBy("year", "from_grade", "to_grade").agg(*named(loans="count(*)")),
         loans_pct=share_of_total("loans", ["year", "from_grade"]),
@@ -155,3 +170,9 @@ def point_in_time_segment_kpis(spark: SparkSession, data_dir: str, settings: Set
     """Measure month-end risk by each customer's segment on that date, and how much of the book has migrated."""
     loans, customers = read_tables(spark, data_dir, "fact_prestamos", "dim_cliente")
     return for_reporting(segments_on_date(month_end_book(loans, settings.calendar), customers))
+
+
+def _one_later(value: str, period: str) -> str:
+    """The loan's ``value`` in the very next period, or null if it has no row there."""
+    frame = "RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING"
+    return f"max({value}) OVER (PARTITION BY numero_prestamo ORDER BY {period} {frame})"

@@ -13,10 +13,11 @@ WITH calendar AS (
         PARTITION BY numero_prestamo, id_fecha // 100 ORDER BY id_fecha DESC, fecha_proceso DESC, id_prestamo DESC
     ) = 1
 )
-SELECT strftime(a.month, '%Y-%m') AS cut_month, a.band AS from_band, b.band AS to_band, count(*) AS loans,
-    sum(a.saldo_pendiente)::DOUBLE AS balance, 100 * loans / sum(loans) OVER origin AS loans_pct,
+SELECT strftime(a.month, '%Y-%m') AS cut_month, a.band AS from_band, coalesce(b.band, 'NOT_REPORTED') AS to_band,
+    count(*) AS loans, sum(a.saldo_pendiente)::DOUBLE AS balance, 100 * loans / sum(loans) OVER origin AS loans_pct,
     100 * balance / nullif(sum(balance) OVER origin, 0) AS balance_pct
-FROM panel AS a JOIN panel AS b ON a.numero_prestamo = b.numero_prestamo AND b.month = last_day(a.month + 1)
+FROM panel AS a LEFT JOIN panel AS b ON a.numero_prestamo = b.numero_prestamo AND b.month = last_day(a.month + 1)
 WHERE a.band NOT IN ('PAGADO', 'CASTIGADO')
+    AND a.month < (SELECT max(month) FROM panel WHERE band NOT IN ('PAGADO', 'CASTIGADO'))
 GROUP BY a.month, a.band, b.band
 WINDOW origin AS (PARTITION BY a.month, a.band)
