@@ -13,6 +13,9 @@ from creditloom.operators.joins import lookup
 from creditloom.settings import DEFAULTS, Settings
 from creditloom.sources.tables import read_tables
 
+# A position that has not been reported for this many months may no longer be on the book.
+STALE_MONTHS = 3
+
 _HAS_PD = "probabilidad_default BETWEEN 0 AND 1"
 _POSITION = (
     "id_fecha",
@@ -48,13 +51,19 @@ STANDARD_POLICY = StagingPolicy()
 
 
 def open_positions(loans: DataFrame, as_of: date) -> DataFrame:
-    """The last row up to ``as_of`` of each loan still on the book, with its first valid PD as ``initial_pd``."""
+    """The last row up to ``as_of`` of each loan still on the book, with its first valid PD as ``initial_pd``.
+
+    A row older than ``STALE_MONTHS`` ``is_stale``. Nothing says that such a loan has closed, so it stays.
+    """
     dated = loans.where(f"{is_real_day('id_fecha')} AND id_fecha <= {date_key(literal(as_of))}")
     first = winner(["probabilidad_default"], [smallest("id_fecha"), *LATEST_CORRECTION])
     ends = dated.groupBy("numero_prestamo").agg(
         *named(last=winner(_POSITION, LATEST_CUT), first=f"{first} FILTER (WHERE {_HAS_PD})")
     )
-    return ends.selectExpr("numero_prestamo", "last.*", "first.probabilidad_default AS initial_pd").where(IS_ACTIVE)
+    is_stale = f"last.id_fecha <= {date_key(f'add_months({literal(as_of)}, -{STALE_MONTHS})')}"
+    return ends.selectExpr(
+        "numero_prestamo", "last.*", "first.probabilidad_default AS initial_pd", f"{is_stale} AS is_stale"
+    ).where(IS_ACTIVE)
 
 
 def discounted_default_share(yearly_pd: str, yearly_rate_pct: str, months_left: str, horizon: str) -> str:
@@ -103,6 +112,7 @@ def stage_loans(loans: DataFrame, scale: DataFrame, as_of: date, policy: Staging
     return with_columns(staged, expected_credit_loss=f"lgd * ead * if(stage = 3, 1D, {at_risk})").selectExpr(
         "numero_prestamo",
         "id_fecha",
+        "is_stale",
         "codigo_riesgo",
         "stage",
         "stage_reason",

@@ -93,5 +93,6 @@ def bi_extract(
     output = OutputFolder(spark, output_dir)
     scored = read_table(spark, data_dir, "scored_loans")
     write_extract(output, EXTRACT, scored)
-    output.report(f"bi_extract_{settings.stamp}", {"location": output.path(EXTRACT), "rows": scored.count()})
-    return read_extract(output, EXTRACT, scored.schema)
+    written = read_extract(output, EXTRACT, scored.schema)
+    output.report(f"bi_extract_{settings.stamp}", {"location": output.path(EXTRACT), "rows": written.count()})
+    return written

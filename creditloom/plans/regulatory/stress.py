@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features.applications import GRADE_LGD, UNKNOWN_GRADE_LGD
 from creditloom.features.credit_lines import IS_REVOLVING, distinct_statements, with_exposure
-from creditloom.functions.numeric import ratio
-from creditloom.functions.sql import holds, literal, mapped, named, record, rows_of, with_columns
+from creditloom.functions.bands import UNKNOWN
+from creditloom.functions.numeric import clip, ratio
+from creditloom.functions.sql import holds, literal, mapped, named, one_of, record, rows_of, with_columns
 from creditloom.functions.windows import grand_total, running_sum
 from creditloom.operators.dedupe import latest_per_key
 from creditloom.plans.regulatory.impairment import open_positions
 from creditloom.settings import DEFAULTS, Settings
-from creditloom.sources.tables import read_tables
+from creditloom.sources import files
+from creditloom.sources.tables import read_table, read_tables, table_path
 
 # A grade's default rate is drawn toward the overall rate as if it had this many more, average, statements.
 PRIOR_STATEMENTS = 50
@@ -42,6 +44,36 @@ SCENARIOS = (
 )
 
 
+@dataclass(frozen=True)
+class Sensitivities:
+    """How the risk parameters answer the economy. The values are illustrative; estimate your own.
+
+    The log-odds of default rise with each point of unemployment and each percent of lost output. The loss rate
+    rises with each percent of the deepest fall in house prices, and the drawdown with each point of peak unemployment.
+    """
+
+    odds_per_unemployment: float = 0.15
+    odds_per_lost_output: float = 0.05
+    lgd_per_house_price_fall: float = 0.006
+    drawdown_per_unemployment: float = 0.2
+
+
+def scenarios_of(paths: DataFrame, effects: Sensitivities = Sensitivities()) -> list[Scenario]:
+    """The scenarios of a table of quarterly changes in unemployment, output and house prices since today."""
+    log_odds = f"{effects.odds_per_unemployment} * unemployment_change - {effects.odds_per_lost_output} * gdp_change"
+    years = paths.groupBy("scenario", *named(year="(quarter_no - 1) div 4")).agg(
+        *named(odds=f"avg(exp({log_odds}))", fall="max(-house_price_change)", peak="max(unemployment_change)")
+    )
+    severities = years.groupBy("scenario").agg(
+        *named(
+            odds="sort_array(collect_list(struct(year, odds))).odds",
+            lgd_add_on=clip(f"{effects.lgd_per_house_price_fall} * max(fall)", 0.0, 1.0),
+            drawdown=clip(f"{effects.drawdown_per_unemployment} * max(peak)", 0.0, 1.0),
+        )
+    )
+    return [Scenario(name, tuple(odds), *rest) for name, odds, *rest in sorted(severities.collect())]
+
+
 def loan_pools(loans: DataFrame, as_of: date) -> DataFrame:
     """The performing loans, pooled by PD and months left, with their exposure-weighted LGD.
 
@@ -56,10 +88,17 @@ def loan_pools(loans: DataFrame, as_of: date) -> DataFrame:
     )
     exposure = "double(greatest(coalesce(exposicion_en_default, saldo_pendiente), 0))"
     lgd = f"if(perdida_dado_default BETWEEN 0 AND 1, double(perdida_dado_default), {literal(UNKNOWN_GRADE_LGD)})"
-    summed = pools.agg(*named(exposure=f"sum({exposure})", lgd=ratio(f"sum({lgd} * {exposure})", f"sum({exposure})")))
+    summed = pools.agg(
+        *named(
+            exposure=f"sum({exposure})",
+            stale=f"sum(if(is_stale, {exposure}, 0D))",
+            lgd=ratio(f"sum({lgd} * {exposure})", f"sum({exposure})"),
+        )
+    )
     mean_pd = summed.selectExpr(ratio("sum(pd * exposure)", "sum(if(pd IS NULL, NULL, exposure))")).scalar()
     return summed.withColumn("mean_pd", mean_pd).selectExpr(
-        "'loans' AS portfolio", "coalesce(pd, mean_pd) AS pd", "lgd", "months_left", "exposure", "0D AS extra_drawing"
+        *("'loans' AS portfolio", "coalesce(pd, mean_pd) AS pd", "lgd", "months_left"),
+        *("exposure", "stale", "0D AS extra_drawing"),
     )
 
 
@@ -68,10 +107,10 @@ def credit_line_pools(lines: DataFrame, as_of: date) -> DataFrame:
 
     A grade's PD is the share of its statements, at least a year old, that a default followed within a year.
     """
-    day = literal(as_of)
-    graded = with_columns(lines.where(f"statement_date <= {day}"), lgd=mapped("grade", GRADE_LGD, UNKNOWN_GRADE_LGD))
+    day, grade = literal(as_of), f"if({one_of('grade', GRADE_LGD)}, grade, '{UNKNOWN}')"
+    graded = with_columns(lines.where(f"statement_date <= {day}"), grade=grade)
     seasoned = distinct_statements(graded.where(f"statement_date <= add_months({day}, -12)"))
-    outcomes = seasoned.groupBy("lgd").agg(*named(statements="count(*)", defaults="count(ead_ratio)"))
+    outcomes = seasoned.groupBy("grade").agg(*named(statements="count(*)", defaults="count(ead_ratio)"))
 
     def exposure(converted: str) -> str:
         return f"greatest(coalesce(if({IS_REVOLVING}, {converted}, NULL), current_balance), 0D)"
@@ -79,19 +118,20 @@ def credit_line_pools(lines: DataFrame, as_of: date) -> DataFrame:
     recent = with_exposure(graded.where(f"statement_date > add_months({day}, -3)")).selectExpr(
         "account_id",
         "statement_date",
-        "lgd",
+        "grade",
         f"{exposure('ead_typical')} AS typical",
         f"{exposure('ead_stressed')} AS stressed",
     )
-    pools = latest_per_key(recent, ["account_id"], ["statement_date"]).groupBy("lgd")
+    pools = latest_per_key(recent, ["account_id"], ["statement_date"]).groupBy("grade")
     exposures = pools.agg(*named(exposure="sum(typical)", extra_drawing="sum(stressed - typical)"))
-    grades = exposures.join(outcomes, "lgd", "full")
+    grades = exposures.join(outcomes, "grade", "full")
     overall = ratio(grand_total("defaults"), grand_total("statements"))
     pd = ratio(
         f"coalesce(defaults, 0) + {PRIOR_STATEMENTS} * {overall}", f"coalesce(statements, 0) + {PRIOR_STATEMENTS}"
     )
     rated = grades.selectExpr(
-        "'credit_lines' AS portfolio", f"{pd} AS pd", "lgd", "int(NULL) AS months_left", "exposure", "extra_drawing"
+        *("'credit_lines' AS portfolio", f"{pd} AS pd", f"{mapped('grade', GRADE_LGD, UNKNOWN_GRADE_LGD)} AS lgd"),
+        *("int(NULL) AS months_left", "exposure", "0D AS stale", "extra_drawing"),
     )
     return rated.where("exposure IS NOT NULL")
 
@@ -100,6 +140,7 @@ def project(pools: DataFrame, as_of: date, scenarios: Sequence[Scenario] = SCENA
     """Per scenario, portfolio and quarter: the exposure still performing at its start, what defaults, and the loss.
 
     No new loans are made. Only the pools, whose number does not grow with the book, are repeated per quarter.
+    ``stale_share`` is the part of today's exposure that rests on positions not reported lately.
     """
     paths = rows_of(
         record(
@@ -124,6 +165,7 @@ def project(pools: DataFrame, as_of: date, scenarios: Sequence[Scenario] = SCENA
     totals = quarters.groupBy("scenario", "portfolio", *named(quarter_no="passed + 1")).agg(
         *named(
             opening="sum(opening)",
+            stale="sum(stale)",
             performing_exposure="sum(performing)",
             defaulted_exposure="sum(performing * hazard)",
             loss="sum(performing * hazard * least(lgd + lgd_add_on, 1D))",
@@ -140,11 +182,17 @@ def project(pools: DataFrame, as_of: date, scenarios: Sequence[Scenario] = SCENA
         "loss",
         f"{cumulative} AS cumulative_loss",
         f"{ratio(cumulative, 'opening')} AS cumulative_loss_rate",
+        f"{ratio('stale', 'opening')} AS stale_share",
     )
 
 
 def macro_stress_test(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Project exposure and losses over three years under baseline, adverse and severely adverse scenarios."""
+    """Project exposure and losses over three years under baseline, adverse and severely adverse scenarios.
+
+    The scenarios follow the economic paths of the table ``macro_scenarios``, or without it are the standard ones.
+    """
     loans, lines = read_tables(spark, data_dir, "fact_prestamos", "credit_lines")
-    as_of = settings.business_date
-    return project(loan_pools(loans, as_of).unionByName(credit_line_pools(lines, as_of)), as_of)
+    as_of, scenarios = settings.business_date, SCENARIOS
+    if files.exists(spark, table_path(data_dir, "macro_scenarios")):
+        scenarios = scenarios_of(read_table(spark, data_dir, "macro_scenarios")) or SCENARIOS
+    return project(loan_pools(loans, as_of).unionByName(credit_line_pools(lines, as_of)), as_of, scenarios)

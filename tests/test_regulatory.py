@@ -1,6 +1,7 @@
 """Impairment, stress and alert rules on loans whose answers can be worked out by hand."""
 
 import json
+import math
 from datetime import date
 from decimal import Decimal
 
@@ -100,6 +101,26 @@ def test_credit_lines_are_pooled_with_their_observed_default_rate(spark, stateme
     assert rows(pools, "pd", "lgd", "exposure", "extra_drawing") == [pytest.approx((0.1, 0.2, 800, 80))]
 
 
+def test_an_unknown_grade_has_a_pool_of_its_own(spark, statement_layout):
+    lines = [{"account_id": n, "statement_date": AS_OF, "grade": grade} for n, grade in enumerate(["D", "X", None])]
+    assert rows(stress.credit_line_pools(frame(spark, statement_layout, lines), AS_OF), "lgd") == [(0.4,), (0.4,)]
+
+
+def test_positions_not_reported_for_a_quarter_are_marked_stale(spark):
+    book = [loan(n, **POSITION | {"id_fecha": day}) for n, day in enumerate([20250930, 20251001])]
+    book = frame(spark, FACT_PRESTAMOS, book)
+    staged = impairment.stage_loans(book, frame(spark, DIM_RIESGO, []), AS_OF)
+    assert rows(staged, "id_fecha", "is_stale") == [(20250930, True), (20251001, False)]
+    assert set(rows(stress.project(stress.loan_pools(book, AS_OF), AS_OF), "stale_share")) == {(0.5,)}
+
+
+def test_economic_paths_become_scenarios(spark):
+    layout = "scenario string, quarter_no int, unemployment_change double, gdp_change double, house_price_change double"
+    paths = frame(spark, layout, [("bad", 1, 0.0, 0.0, 5.0), ("bad", 4, 2.0, -4.0, -10.0), ("bad", 5, 1.0, 3.0, 0.0)])
+    ((name, odds, *severities),) = (vars(found).values() for found in stress.scenarios_of(paths))
+    assert name == "bad" and (*odds, *severities) == pytest.approx(((1 + math.exp(0.5)) / 2, 1, 0.06, 0.4))
+
+
 def test_results_on_distorted_tables_stay_coherent(spark, distorted_dir):
     projected = stress.macro_stress_test(spark, distorted_dir).toPandas()
     losses = projected.pivot(index=["portfolio", "quarter_no"], columns="scenario", values="cumulative_loss")
