@@ -5,9 +5,10 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,24 +20,31 @@ from creditloom.sources.output import OutputFolder
 Job = Callable[..., DataFrame]
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions of a module that need only ``(spark, data_dir)``, except readers."""
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        parameters = inspect.signature(function).parameters.values()
+        required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+        if required == ["spark", "data_dir"] and not name.startswith(("_", "read_")):
+            jobs[name] = function
+    return jobs
+
+
 def find_jobs() -> dict[str, Job]:
-    """Every public function of ``plans`` and ``streaming`` that needs only ``(spark, data_dir)``, except readers."""
+    """The jobs of all modules in ``plans`` and ``streaming``."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                parameters = inspect.signature(function).parameters.values()
-                required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-                if required == ["spark", "data_dir"] and not name.startswith(("_", "read_")):
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return dict(sorted(jobs.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's own docstring."""
-    parser = argparse.ArgumentParser(prog="creditloom", description="Credit-risk analytics on Apache Spark.")
+    parser = argparse.ArgumentParser(prog="creditloom", description="Run a job on Apache Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("%", "%%")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--input", required=True, help="folder that holds the input tables as <name>.parquet")
@@ -47,12 +55,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and show the first rows of its result.
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of ``jobs``, by default the credit-risk ones, and show the first rows of its result.
 
     A job that writes gets the output folder. The result of any other is stored there as ``results/<job>``.
     """
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs or find_jobs()).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     settings = load_settings(arguments.settings) if arguments.settings else DEFAULTS
     if arguments.run_time:
