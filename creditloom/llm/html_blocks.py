@@ -6,14 +6,14 @@ a one-line paragraph from a one-line advert, so each block also knows what the m
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
 FEATURES = (
     *("words", "link_density", "previous_words", "previous_link_density", "next_words", "next_link_density"),
-    *("is_heading", "marked_aside", "marked_article", "in_main_container"),
+    *("is_heading", "marked_aside", "marked_article", "in_core", "in_main_container", "next_in_main_container"),
 )
 
 # HTML elements by their part in a page.
@@ -34,9 +34,10 @@ _ASIDE_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising adsbygoogle alert banner breadcrumb breadcrumbs comment"
     " comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot"
     " footer gdpr legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popup"
-    " promo related replies reply respond search share sharing side sidebar signup social sponsor sponsored"
-    " subscribe toolbar topbar widget".split()
+    " promo rail recommended related replies reply respond search share sharing side sidebar signup social sponsor"
+    " sponsored subscribe toolbar topbar trending widget".split()
 )
+_ASIDE_COMPOUND = re.compile("adbox|adslot|banner|comment(?!ary)|cookie|footer|sidebar|(?:main|sub|top)(?:menu|nav)")
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 
 _MARKUP = re.compile(
@@ -69,6 +70,10 @@ class _Element:
     holds_title: bool = False
     prose_words: int = 0
     score: float = 0.0
+    container: "_Element" = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.container = self.parent.container if self.tag in _WITHIN_PROSE else self
 
 
 class _Run(NamedTuple):
@@ -82,12 +87,14 @@ def text_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, with references decoded and white space collapsed. Any markup is accepted."""
     elements, runs = _flatten(html)
     _mark_asides(elements, runs)
-    _mark_main_container(elements, runs)
+    core = _mark_main_container(elements, runs)
     densities = [(0, 0.0), *((run.words, run.link_density) for run in runs), (0, 0.0)]
+    in_main = [run.element.in_main_container for run in runs]
+    places = list(zip((run.element.container is core for run in runs), in_main, [*in_main[1:], False]))
     blocks = []
-    for previous, own, following, (text, _, _, at) in zip(densities, densities[1:], densities[2:], runs):
-        context = at.tag in _HEADINGS, at.is_aside, at.in_article, at.in_main_container
-        blocks.append(Block(text, own + previous + following + context))
+    for n, (text, _, _, at) in enumerate(runs):
+        markup = at.tag in _HEADINGS, at.is_aside, at.in_article
+        blocks.append(Block(text, (*densities[n + 1], *densities[n], *densities[n + 2], *markup, *places[n])))
     return blocks
 
 
@@ -149,7 +156,8 @@ def _claims(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
     names = {part.lower() for name in ("class", "id", "role") for part in _NAME_PART.findall(values.get(name, ""))}
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     heads_page = "header" in {tag, *names} and not in_article
-    is_aside = is_hidden or heads_page or tag in _ASIDES or (tag not in _HEADINGS and bool(names & _ASIDE_NAMES))
+    is_named_aside = any(name in _ASIDE_NAMES or _ASIDE_COMPOUND.search(name) for name in names)
+    is_aside = is_hidden or heads_page or tag in _ASIDES or (is_named_aside and tag != "h1")
     return is_aside, not is_aside and bool({tag, *names} & _ARTICLE_NAMES)
 
 
@@ -161,26 +169,30 @@ def _mark_asides(elements: list[_Element], runs: list[_Run]) -> None:
         element.parent.prose_words += element.prose_words
         element.parent.holds_title |= element.holds_title or element.tag in ("h1", "main")
     for element in elements[1:]:
-        holds_most = element.prose_words > elements[0].prose_words / 2
+        holds_most = element.prose_words > elements[0].prose_words / 2 or element.tag in ("article", "main")
         wraps_page = holds_most and element.holds_title and element.tag != "header"
         element.is_aside = element.parent.is_aside or (element.is_aside and not wraps_page)
 
 
-def _mark_main_container(elements: list[_Element], runs: list[_Run]) -> None:
-    """Finds the element that most directly holds the most prose, and widens it to the article that it is part of."""
+def _mark_main_container(elements: list[_Element], runs: list[_Run]) -> _Element:
+    """Returns the core, the element that most directly holds the most prose, and marks the article around it."""
+    titled = set()
     for _, words, link_density, element in runs:
-        if not element.is_aside:
-            weight = (words + 50 * (element.tag == "h1")) * (1 - link_density) * (4 if element.in_article else 1)
-            while element.tag in _WITHIN_PROSE:
-                element = element.parent
-            element.score += weight
-            if element.parent:
-                element.parent.score += weight / 3
-    around = [max(elements, key=lambda element: element.score)]
+        if element.is_aside:
+            continue
+        weight = (words * (1 - link_density) + 50 * (element.tag == "h1")) * (4 if element.in_article else 1)
+        element.container.score += weight
+        if element.container.parent:
+            element.container.parent.score += weight / 3
+            if element.tag == "h1":
+                titled.add(element.container)
+    around = [core := max(elements, key=lambda element: element.score)]
     while around[-1].parent:
         around.append(around[-1].parent)
-    articles = [element for element in around if element.is_article]
-    titled = [element for element in articles if element.tag == "article" or element.holds_title]
-    (titled or articles or around)[0].in_main_container = True
+    by_tag = [element for element in around if element.tag == "article"]
+    by_title = [element for element in around if element in titled or (element.is_article and element.holds_title)]
+    by_name = [element for element in around if element.is_article]
+    (by_tag or by_title or by_name or around)[0].in_main_container = True
     for element in elements[1:]:
         element.in_main_container |= element.parent.in_main_container
+    return core

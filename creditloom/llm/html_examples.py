@@ -14,6 +14,7 @@ _SEMANTIC = {
     "header": "header",
     "menu": "nav",
     "sidebar": "aside",
+    "main": "main",
     "article": "article",
     "signup": "form",
     "footer": "footer",
@@ -48,12 +49,26 @@ class _Page:
             self.part("article", f"<h3>{self.link(3, 9)}</h3><p>{self.words(5, 20)}</p>"),
             self.part("footer", f"{self.maybe(self.links(1, 3))}{self.words(3, 35)}"),
         ]
-        return "".join([*map(self.maybe, before), self.part("article", self.article()), *map(self.maybe, after)])
+        middle = self.article() + self.maybe(after.pop(0))
+        middle = self.maybe(middle) or self.part("main", middle)
+        return "".join([*map(self.maybe, before), middle, *map(self.maybe, after)])
 
     def article(self) -> str:
-        parts = [self.main("h1", 1, 14)]
+        title, body = self.main(self.maybe("h1") or "h2", 1, 14), self.body()
+        match self.draw.randrange(8):
+            case 0:
+                return title + self.part("article", body)
+            case 1:
+                return self.part("article", f"{title}<div>{body}</div>")
+            case 2:
+                return self.part("article", f'<a href="/">{title}</a>{body}')
+        return self.part("article", title + body)
+
+    def body(self) -> str:
+        # Nothing sets a few unmarked words apart from the rest of a page.
+        parts = [self.main("p", 50, 120)] if self.layout == "bare" else []
         for _ in self.times(1, self.draw.choice([2, 6, 16])):
-            match self.draw.randrange(12):
+            match self.draw.randrange(14):
                 case 0:
                     parts += self.main("h2", 1, 8), self.main("p", 10, 90)
                 case 1:
@@ -66,6 +81,8 @@ class _Page:
                     parts.append(self.main("p", 1, 8))
                 case 7:
                     parts += "<div>", *(self.main("p", 20, 150) for _ in self.times(2, 6)), "</div>"
+                case 8:
+                    parts += "<table><tr>", *(self.main("td", 1, 5) for _ in self.times(2, 3)), "</table>"
                 case _:
                     parts.append(self.main("p", 8, self.draw.choice([40, 250])))
         return "".join(parts)
@@ -74,7 +91,8 @@ class _Page:
         words = self.words(fewest, most).split()
         self.main_blocks.append(" ".join(words))
         linked = int(len(words) * self.draw.uniform(0, 0.65)) if self.draw.random() < 0.25 else 0
-        return f'<{tag}><a href="/">{" ".join(words[:linked])}</a> {" ".join(words[linked:])}</{tag}>'
+        link = f'<a href="/">{" ".join(words[:linked])}</a>' if linked else ""
+        return f"<{tag}>{link} {' '.join(words[linked:])}</{tag}>"
 
     def part(self, name: str, inner: str) -> str:
         if self.layout == "semantic" and name in _SEMANTIC:

@@ -21,6 +21,11 @@ LAYOUTS = [
     f"<table><tr><td>{MENU}<td>{BODY}<td>Buy now<tr><td>All rights reserved</table>",
     f'<form><div class="with-sidebar">{MENU}<div class=post>{BODY}<p hidden>{OTHER}</p></div><p>Imprint</div></form>',
     f"<article><header><h1>A title</h1></header><div class=content><p>{FIRST}</div><div>Yes.<br>{SECOND}</div>",
+    f"<div id=content><div class=x1>{BODY}</div><div class=x2><h3>2 replies</h3><div><b>Kim</b><p>{OTHER}</div></div>",
+    f"{MENU}<div><h1>A title</h1><div>{FIRST}</div><div>Yes.</div><div>{SECOND}</div></div><div>{OTHER}</div>",
+    f"{MENU}<h1>A title</h1><div>{FIRST}<br><br>Yes.<br><br>{SECOND}</div><div class=sitefooter>{OTHER * 9}</div>",
+    f'<article class="post tag-social"><h1><a href=/>A title</a></h1><p>{FIRST}<table><td>Yes.</table><p>{SECOND}'
+    f"<p>See <a href=/>the other story on this subject</a></article><div id=comments>{OTHER * 9}</div>",
 ]
 
 
