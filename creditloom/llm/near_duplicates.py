@@ -101,9 +101,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     losers = _groups(docs, similarity).where("id != component").selectExpr("id AS doc_id", "true AS goes")
     repeated = docs.groupBy("doc_id").count().where("count > 1").selectExpr("bigint(doc_id)", "false")
     marks = materialize(losers.union(repeated).groupBy("doc_id").agg(F.max("goes").alias(goes)))
-    marked = lookup(docs, marks, ["doc_id"])
-    once = marked.where(~F.col(goes)).dropDuplicates(["doc_id", "text"])
-    return marked.where(F.col(goes).isNull()).union(once).to(docs.schema.toNullable())
+    unmarked = lookup(docs, marks, ["doc_id"]).where(F.col(goes).isNull())
+    once = lookup(docs, marks.where(~F.col(goes)), ["doc_id"], "inner").dropDuplicates(["doc_id", "text"])
+    return unmarked.union(once).to(docs.schema.toNullable())
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
