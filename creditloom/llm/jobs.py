@@ -28,6 +28,37 @@ PACKED_END_ID = 1
 HELD_OUT_LANGUAGE = "crc32(string(doc_id)) % 5 <=> 0"
 HELD_OUT_TOXICITY = "crc32(string(doc_id)) % 4 <=> 2"
 
+# What ``benchmark_contamination`` returns, in plain SQL for DuckDB.
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM (SELECT false, doc_id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+        AS both_tables (is_item, id, text)
+), placed AS (
+    SELECT is_item, id, len(words) AS n, unnest(words) || ' ' AS word, unnest(range(len(words))) AS place FROM texts
+), runs AS (
+    SELECT *, concat(
+        word, lead(word, 1) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w, lead(word, 4) OVER w,
+        lead(word, 5) OVER w, lead(word, 6) OVER w, lead(word, 7) OVER w, lead(word, 8) OVER w,
+        lead(word, 9) OVER w, lead(word, 10) OVER w, lead(word, 11) OVER w, lead(word, 12) OVER w
+    ) AS run
+    FROM placed WINDOW w AS (PARTITION BY is_item, id ORDER BY place)
+), hits AS (
+    SELECT doc.id, item.id::VARCHAR AS item, unnest(range(doc.place, doc.place + least(item.n, 13))) AS hit
+    FROM runs AS doc JOIN runs AS item ON doc.word = item.word AND starts_with(doc.run, item.run)
+    WHERE NOT doc.is_item AND item.is_item AND item.place <= greatest(item.n - 13, 0)
+), totals AS (
+    SELECT id, count(DISTINCT hit) AS hit_words, list_sort(list(DISTINCT item)) AS items FROM hits GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(hit_words, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+    sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM texts LEFT JOIN totals USING (id) WHERE NOT is_item
+"""
+
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, without menus, adverts, comments and other boilerplate."""
