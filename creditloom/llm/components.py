@@ -1,4 +1,4 @@
-"""Connected components of a graph of any size, without a task or the driver ever holding a whole component.
+"""Connected components of a graph of any size, without any one process having to hold a whole component.
 
 Nodes are hashed into parts. Passes alternate between the small-star and large-star steps of Kiveris and others
 (2014), and each task contracts all that it sees. As in Park and others (2016), a node points to the lowest node of

@@ -16,12 +16,14 @@ from typing import NamedTuple
 import numpy as np
 import zstandard
 
-_PERCENT = re.compile(rb"%[0-9A-Fa-f]{2}")
+from creditloom.llm.arrays import bounds_of, owners, ranges
+
+_PERCENT = re.compile(rb"(%[0-9A-Fa-f]{2})")
 # Escapes of programming languages and HTML; then, in UTF-8, invisible characters and the full-width forms of ASCII.
 _UNICODE = re.compile(
-    rb"[\\%]u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\U[0-9A-Fa-f]{8}|\\u\{[0-9A-Fa-f]{1,6}\}|\\[\\\"'/]"
+    rb"([\\%]u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\U[0-9A-Fa-f]{8}|\\u\{[0-9A-Fa-f]{1,6}\}|\\[\\\"'/]"
     rb"|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&(?:amp|quot|apos|equals|colon);"
-    rb"|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf|\xc2\xad|\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]"
+    rb"|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf|\xc2\xad|\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e])"
 )
 # Either alphabet, on one line or wrapped as in mail and PEM files. Shorter runs cannot hold a secret.
 _BASE64 = re.compile(rb"(?:[A-Za-z0-9+/_-]{60,}\r?\n)+[A-Za-z0-9+/_-]+={0,2}|[A-Za-z0-9+/_-]{20,}={0,2}")
@@ -120,17 +122,15 @@ def _unescaped(layer: Layer, name: str, pattern: re.Pattern, replace: Callable[[
     """Each line that holds escapes, with these replaced in place, so that a partly escaped secret comes together."""
     data, stop = layer.data, 0
     while found := pattern.search(data, stop):
-        done, stop = data.rfind(b"\n", 0, found.start()) + 1, data.find(b"\n", found.end()) + 1 or len(data)
-        pieces, first, last = [], [], []
-        for escape in pattern.finditer(data, found.start(), stop):
-            plain, value = np.arange(done, escape.start()), replace(escape[0])
-            pieces += data[done : escape.start()], value
-            first += plain, np.full(len(value), escape.start())
-            last += plain, np.full(len(value), escape.end() - 1)
-            done = escape.end()
-        rest = np.arange(done, stop)
-        line = b"".join([*pieces, data[done:stop]])
-        yield layer.decoded(name, line, np.concatenate([*first, rest]), np.concatenate([*last, rest]))
+        start, stop = data.rfind(b"\n", 0, found.start()) + 1, data.find(b"\n", found.end()) + 1 or len(data)
+        # Plain pieces and escapes alternate.
+        pieces = pattern.split(data[start:stop])
+        edges = start + bounds_of(list(map(len, pieces)))
+        pieces[1::2] = map(replace, pieces[1::2])
+        lengths = np.fromiter(map(len, pieces), np.int64)
+        piece, in_place = owners(lengths), ranges(edges[:-1], lengths)
+        first, last = (np.where(piece % 2, of_escape, in_place) for of_escape in (edges[piece], edges[piece + 1] - 1))
+        yield layer.decoded(name, b"".join(pieces), first, last)
 
 
 def _character(escape: bytes) -> bytes:

@@ -118,8 +118,8 @@ def _push(ids: np.ndarray, states: np.ndarray, table: FrequencyTable) -> np.ndar
         (full,) = (state >= limits[step]).nonzero()
         words.append(state[full])
         state[full] = words[-1] >> 32
-        rounds, slot = np.divmod(state, frequencies[step])
-        state[:] = (rounds << PRECISION) + slot + first_slots[step]
+        quotient, slot = np.divmod(state, frequencies[step])
+        state[:] = (quotient << PRECISION) + slot + first_slots[step]
     return np.concatenate(words[::-1]).astype("<u4")
 
 
