@@ -2,8 +2,9 @@
 
 import sys
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -38,6 +39,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def passing_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder under ``spark.checkpoint.dir`` for large tables that are needed only within the block."""
+    with files.staging_folder(spark, scratch_folder(spark)) as folder:
+        yield folder
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Without one, a folder in its warehouse, if all executors can reach that."""
     context = spark.sparkContext
@@ -49,12 +57,12 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return f"{warehouse}/scratch"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared scratch space and read it from there.
+def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``df`` once into ``folder``, by default a ``scratch_folder``, and read it from there.
 
     Unlike a cache, the copy survives lost executors, has a known size and can be read column by column.
     """
-    path = f"{scratch_folder(df.sparkSession)}/table"
+    path = f"{folder or scratch_folder(df.sparkSession)}/table"
     df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
