@@ -24,7 +24,7 @@ from creditloom.llm.rans import FrequencyTable, decode_block, encode_block
 from creditloom.llm.tokens import vocabulary_size, with_token_ids
 from creditloom.operators.cumulative import running_totals
 from creditloom.operators.joins import lookup
-from creditloom.session import materialize
+from creditloom.session import materialize, passing_folder
 from creditloom.sources import files
 
 _BLOCKS = "part int, place long, n_tokens long, doc_ids array<long>, lengths array<long>, block binary"
@@ -52,26 +52,15 @@ def write_token_files(
     id_bytes = 2 if id_count <= 2**16 else 4
     tokenized = with_token_ids(docs.select(F.col("doc_id").cast("long"), "text"), tokenizer, end_id, id_bytes=id_bytes)
     # The stored row number lets even the copies of one row spread over files.
-    tokenized = materialize(
-        tokenized.drop("text").withColumns({"tie": F.xxhash64("token_ids"), "row": F.monotonically_increasing_id()})
-    )
-    counts = _count_ids(tokenized, id_count, f"<u{id_bytes}")
-    table = FrequencyTable.from_counts(counts)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        part, place = TaskContext.get().partitionId(), 0
-        for rows in _fill_blocks(batches, block_tokens):
-            ids, bounds = from_binary(rows["token_ids"], f"<u{id_bytes}")
-            block = part, place, len(ids), rows["doc_id"].to_pylist(), np.diff(bounds), encode_block(ids, table)
-            yield [[value] for value in block]
-            place += len(ids)
-
-    total, tasks = int(counts.sum()), int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(1, math.ceil(total / file_tokens), min(tasks, total // block_tokens))
-    order = ("doc_id", "tie", "row")
-    blocks = map_batches(tokenized.repartitionByRange(parts, *order).sortWithinPartitions(*order), encode, _BLOCKS)
-    blocks = blocks.withColumns({"first_id": F.array_min("doc_ids"), "last_id": F.array_max("doc_ids")})
-    blocks.write.options(**_ENVELOPE).parquet(f"{folder}/blocks")
+    ties = {"tie": F.xxhash64("token_ids"), "row": F.monotonically_increasing_id()}
+    with passing_folder(spark) as scratch:
+        tokenized = materialize(tokenized.drop("text").withColumns(ties), scratch)
+        counts = _count_ids(tokenized, id_count, f"<u{id_bytes}")
+        table, total = FrequencyTable.from_counts(counts), int(counts.sum())
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        parts = max(1, math.ceil(total / file_tokens), min(tasks, total // block_tokens))
+        ordered = tokenized.repartitionByRange(parts, "doc_id", *ties).sortWithinPartitions("doc_id", *ties)
+        _encode(ordered, f"<u{id_bytes}", table, block_tokens).write.options(**_ENVELOPE).parquet(f"{folder}/blocks")
 
     sizes = spark.read.parquet(f"{folder}/blocks").groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
     ends = running_totals(sizes, [], ["part"], {"stop": "n_tokens"})
@@ -129,6 +118,21 @@ def _count_ids(tokenized: DataFrame, id_count: int, dtype: str) -> np.ndarray:
     return counts
 
 
+def _encode(ordered: DataFrame, dtype: str, table: FrequencyTable, block_tokens: int) -> DataFrame:
+    """Each partition's documents as blocks, which know their ``place`` within that ``part``."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        part, place = TaskContext.get().partitionId(), 0
+        for rows in _fill_blocks(batches, block_tokens):
+            ids, bounds = from_binary(rows["token_ids"], dtype)
+            block = part, place, len(ids), rows["doc_id"].to_pylist(), np.diff(bounds), encode_block(ids, table)
+            yield [[value] for value in block]
+            place += len(ids)
+
+    blocks = map_batches(ordered, encode, _BLOCKS)
+    return blocks.withColumns({"first_id": F.array_min("doc_ids"), "last_id": F.array_max("doc_ids")})
+
+
 def _fill_blocks(batches: Iterable[pa.RecordBatch], block_tokens: int) -> Iterator[pa.RecordBatch]:
     """Consecutive documents with at most ``block_tokens`` tokens together, or a longer one alone."""
     waiting, room = [], block_tokens
