@@ -14,7 +14,7 @@ from creditloom.llm.jobs import sequence_layout, toxicity_model
 from creditloom.llm.near_duplicates import drop_near_duplicates
 from creditloom.llm.secret_scan import redact_secrets
 from creditloom.llm.toxicity import drop_toxic
-from creditloom.session import materialize
+from creditloom.session import materialize, passing_folder
 from creditloom.sources.tables import read_table
 
 
@@ -58,8 +58,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written as Parquet and read back for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the table ``documents``.
+
+    Each result is written as Parquet and read back, and removed once the next is written, so the scratch space
+    never holds more than two copies of the corpus.
+    """
+
+    def result_after(stages: int, folder: str | None) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[stages - 1]
+        with passing_folder(spark) as earlier:
+            return materialize(stage(spark, result_after(stages - 1, earlier), sf_dir), folder)
+
+    return result_after(len(STAGES), None)
