@@ -380,3 +380,17 @@ def test_realised_conversion_is_the_share_of_the_free_limit_drawn(run):
     drawn = [(1, 1000.0, 200.0, 1.0), (2, 400.0, 200.0, 0.75), (3, 100.0, 100.0, 1.5), (4, 900.0, 0.0, None)]
     lines = table("account_id credit_limit current_balance ead_ratio", *drawn, **card)
     expect(run("ccf_backtest", credit_lines=lines * 2), "*", (2024, "credit_card", 2, 1000.0, 0.9, 0.75, 0.85, True))
+
+
+def test_segments_overlap_and_leave_out_nulls(run):
+    applications = table(
+        "loan_grade loan_int_rate cb_person_default_on_file person_income person_emp_length loan_status",
+        *[("A", 30.0, "Y", 200_000, 2, "Default"), ("C", None, "Y", 150_000, 3, "Non Default")],
+        (None, 11.61, None, None, None, None),
+    )
+    expect(
+        run("segment_profiles", applications=applications).where("dimension <> 'loan_grade'"),
+        "segment loans default_rate avg_income avg_risk_score",
+        *[(name, 1, 1.0, 200_000.0, 140.0) for name in ("Riesgo Extremo", "Nuevo", "high_value", "high_risk")],
+        *[("Bajo Riesgo", 2, 0.0, 150_000.0, 35.0), ("Junior", 1, 0.0, 150_000.0, 50.0)],
+    )
