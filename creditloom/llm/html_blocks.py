@@ -13,7 +13,8 @@ from typing import NamedTuple
 
 FEATURES = (
     *("words", "link_density", "previous_words", "previous_link_density", "next_words", "next_link_density"),
-    *("is_heading", "marked_aside", "marked_article", "in_core", "in_main_container", "next_in_main_container"),
+    *("is_heading", "marked_aside", "marked_article"),
+    *("in_core", "in_main_container", "next_in_main_container", "page_is_flat"),
 )
 
 # HTML elements by their part in a page.
@@ -89,12 +90,15 @@ def text_blocks(html: str) -> list[Block]:
     _mark_asides(elements, runs)
     core = _mark_main_container(elements, runs)
     densities = [(0, 0.0), *((run.words, run.link_density) for run in runs), (0, 0.0)]
-    in_main = [run.element.in_main_container for run in runs]
-    places = list(zip((run.element.container is core for run in runs), in_main, [*in_main[1:], False]))
+    # A container that holds the menus too says nothing, which leaves the densities to decide.
+    has_menus = any(run.link_density == 1 or run.element.is_aside for run in runs)
+    is_flat = has_menus and not core.in_article and all(run.element.in_main_container for run in runs)
+    in_main = [*(run.element.in_main_container and not is_flat for run in runs), False]
     blocks = []
     for n, (text, _, _, at) in enumerate(runs):
         markup = at.tag in _HEADINGS, at.is_aside, at.in_article
-        blocks.append(Block(text, (*densities[n + 1], *densities[n], *densities[n + 2], *markup, *places[n])))
+        place = at.container is core, in_main[n], in_main[n + 1], is_flat
+        blocks.append(Block(text, (*densities[n + 1], *densities[n], *densities[n + 2], *markup, *place)))
     return blocks
 
 
@@ -176,15 +180,14 @@ def _mark_asides(elements: list[_Element], runs: list[_Run]) -> None:
 
 def _mark_main_container(elements: list[_Element], runs: list[_Run]) -> _Element:
     """Returns the core, the element that most directly holds the most prose, and marks the article around it."""
-    titled = set()
+    runs = [run for run in runs if not run.element.is_aside]
+    titled, title_tag = set(), "h1" if any(run.element.tag == "h1" for run in runs) else "h2"
     for _, words, link_density, element in runs:
-        if element.is_aside:
-            continue
-        weight = (words * (1 - link_density) + 50 * (element.tag == "h1")) * (4 if element.in_article else 1)
+        weight = (words * (1 - link_density) + 50 * (element.tag == title_tag)) * (4 if element.in_article else 1)
         element.container.score += weight
         if element.container.parent:
             element.container.parent.score += weight / 3
-            if element.tag == "h1":
+            if element.tag == title_tag:
                 titled.add(element.container)
     around = [core := max(elements, key=lambda element: element.score)]
     while around[-1].parent:

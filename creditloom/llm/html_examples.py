@@ -9,7 +9,8 @@ import random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-# How a layout marks up each part of a page: with semantic elements, with class names, or not at all.
+# A layout marks the parts of a page by semantic elements, by class names, by nameless boxes, or not at all.
+_LAYOUTS = ("semantic", "named", "boxed", "flat")
 _SEMANTIC = {
     "header": "header",
     "menu": "nav",
@@ -19,10 +20,9 @@ _SEMANTIC = {
     "signup": "form",
     "footer": "footer",
 }
-_LAYOUTS = ("semantic", "named", "bare")
 
 
-def example_pages(spark: SparkSession, pages: int = 240) -> DataFrame:
+def example_pages(spark: SparkSession, pages: int = 400) -> DataFrame:
     """Rows of ``html`` and ``main_blocks``, the texts of the blocks that belong to the article."""
     drawn = [_Page(number) for number in range(pages)]
     html = [page.render() for page in drawn]
@@ -33,31 +33,35 @@ class _Page:
     def __init__(self, number: int):
         self.draw, self.layout = random.Random(number), _LAYOUTS[number % len(_LAYOUTS)]
         self.serial, self.main_blocks = itertools.count(), []
+        self.is_marked = self.layout in ("semantic", "named")
 
     def render(self) -> str:
-        comments = (f"<div>{self.link(1, 2)} {self.words(1, 4)}<p>{self.words(2, 50)}</div>" for _ in self.times(1, 4))
+        author = self.maybe(f"{self.link(0, 2)} {self.words(1, 4)}")
+        comments = (f"<div>{author}<p>{self.filler()}</div>" for _ in self.times(1, 4))
         before = [
-            self.part("cookie", f"<p>{self.words(6, 40)} {self.maybe(self.link(1, 3))}</p>"),
+            self.part("cookie", f"<p>{self.filler()} {self.maybe(self.link(1, 3))}</p>"),
             self.part("header", f"<div>{self.link(1, 3)}</div>{self.maybe(f'<p>{self.words(2, 10)}</p>')}"),
             self.part("menu", self.links(1, 2)),
-            self.part("ad", self.words(1, 30)),
+            self.part("ad", self.filler()),
         ]
         after = [
             self.part("comments", f"<h3>{self.words(1, 3)}</h3>{''.join(comments)}"),
             self.part("signup", f"<p>{self.words(3, 20)}</p><input><button>{self.words(1, 2)}</button>"),
-            self.part("sidebar", f"<h3>{self.words(1, 3)}</h3>{self.links(2, 9)}<p>{self.words(0, 40)}</p>"),
+            self.part("sidebar", f"<h3>{self.words(1, 3)}</h3><p>{self.maybe(self.filler())}</p>{self.links(2, 9)}"),
             self.part("article", f"<h3>{self.link(3, 9)}</h3><p>{self.words(5, 20)}</p>"),
-            self.part("footer", f"{self.maybe(self.links(1, 3))}{self.words(3, 35)}"),
+            self.part("footer", f"{self.maybe(self.links(1, 3))}{self.filler()}"),
         ]
         middle = self.article() + self.maybe(after.pop(0))
         middle = self.maybe(middle) or self.part("main", middle)
         return "".join([*map(self.maybe, before), middle, *map(self.maybe, after)])
 
     def article(self) -> str:
+        if self.is_marked and self.draw.random() < 0.15:
+            return self.part("article", self.main("p", 30, 90) + self.body())
         title, body = self.main(self.maybe("h1") or "h2", 1, 14), self.body()
         match self.draw.randrange(8):
-            case 0:
-                return title + self.part("article", body)
+            case 0 | 3:
+                return title + self.part("article", body + self.main("p", 30, 90))
             case 1:
                 return self.part("article", f"{title}<div>{body}</div>")
             case 2:
@@ -66,7 +70,7 @@ class _Page:
 
     def body(self) -> str:
         # Nothing sets a few unmarked words apart from the rest of a page.
-        parts = [self.main("p", 50, 120)] if self.layout == "bare" else []
+        parts = [] if self.is_marked else [self.main("p", 50, 120)]
         for _ in self.times(1, self.draw.choice([2, 6, 16])):
             match self.draw.randrange(14):
                 case 0:
@@ -74,9 +78,10 @@ class _Page:
                 case 1:
                     parts += "<ul>", *(self.main("li", 1, 12) for _ in self.times(2, 4)), "</ul>"
                 case 2:
-                    parts.append(self.maybe(self.links(1, 8)) or f"<p>{self.words(1, 2)} {self.link(5, 10)}</p>")
-                case 3 if self.layout != "bare":
-                    parts.append(self.part("ad", self.words(1, 40)))
+                    see_also = self.maybe(self.links(1, 8)) or f"<p>{self.words(1, 2)} {self.link(5, 10)}</p>"
+                    parts += see_also, self.main("p", 1, 60)
+                case 3 if self.is_marked:
+                    parts.append(self.part("ad", self.filler()))
                 case 4 | 5 | 6:
                     parts.append(self.main("p", 1, 8))
                 case 7:
@@ -97,7 +102,11 @@ class _Page:
     def part(self, name: str, inner: str) -> str:
         if self.layout == "semantic" and name in _SEMANTIC:
             return f"<{_SEMANTIC[name]}>{inner}</{_SEMANTIC[name]}>"
-        return f"<div>{inner}</div>" if self.layout == "bare" else f'<div class="{name}">{inner}</div>'
+        if self.is_marked:
+            return f'<div class="{name}">{inner}</div>'
+        if name in ("cookie", "ad", "footer") and self.draw.random() < 0.4:
+            return f'<div class="{name}">{inner}<p>{self.words(15, 80)}</div>'
+        return f"<div>{inner}</div>" if self.layout == "boxed" else f"<p>{inner}</p>"
 
     def links(self, fewest: int, most: int) -> str:
         return f"<ul>{''.join(f'<li>{self.link(fewest, most)}</li>' for _ in self.times(1, 6))}</ul>"
@@ -105,6 +114,10 @@ class _Page:
     def link(self, fewest: int, most: int) -> str:
         return f'<a href="/">{self.words(fewest, most)}</a>'
 
+    def filler(self) -> str:
+        """Boilerplate is mostly short, but in a box of its own it may be as long as any paragraph."""
+        return self.words(1, self.draw.choice([6, 12, 16] if self.layout == "flat" else [12, 40, 130]))
+
     def words(self, fewest: int, most: int) -> str:
         return " ".join(f"w{next(self.serial)}" for _ in self.times(fewest, most))
 

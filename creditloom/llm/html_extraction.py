@@ -41,7 +41,7 @@ class BlockClassifier(NamedTuple):
         return " ".join(block.text for block in text_blocks(html) if self.is_main(block.features))
 
 
-def train_block_classifier(labelled_pages: DataFrame, depth: int = 6) -> BlockClassifier:
+def train_block_classifier(labelled_pages: DataFrame, depth: int = 8) -> BlockClassifier:
     """Fit the tree to all blocks of a table of ``html`` and ``main_blocks``, the texts of the article's blocks.
 
     A null list means that the page has no article. A table without any block is refused.
@@ -57,7 +57,7 @@ def train_block_classifier(labelled_pages: DataFrame, depth: int = 6) -> BlockCl
     if blocks.isEmpty():
         raise StructureError("the labelled pages have no text")
     examples = blocks.select(array_to_vector("features").alias("features"), "label")
-    tree = DecisionTreeClassifier(maxDepth=depth, maxBins=128, minInstancesPerNode=10, seed=0).fit(examples)
+    tree = DecisionTreeClassifier(maxDepth=depth, maxBins=128, minInstancesPerNode=20, seed=0).fit(examples)
 
     # The saved form is where MLlib publishes a tree's nodes. With them, pages need not be exploded and regrouped.
     folder = f"{scratch_folder(pages.sparkSession)}/tree"

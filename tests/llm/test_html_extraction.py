@@ -26,6 +26,8 @@ LAYOUTS = [
     f"{MENU}<h1>A title</h1><div>{FIRST}<br><br>Yes.<br><br>{SECOND}</div><div class=sitefooter>{OTHER * 9}</div>",
     f'<article class="post tag-social"><h1><a href=/>A title</a></h1><p>{FIRST}<table><td>Yes.</table><p>{SECOND}'
     f"<p>See <a href=/>the other story on this subject</a></article><div id=comments>{OTHER * 9}</div>",
+    f"{MENU}<div>{OTHER * 4}</div><article>{BODY}</article><h2>Replies</h2><p>{OTHER * 5}<p>{OTHER * 5}",
+    f"<p>Our little site{MENU}<p>Log in to read on{MENU}{BODY}{MENU}<p>Imprint<p>All rights reserved",
 ]
 
 
@@ -61,7 +63,7 @@ def test_the_article_is_found_in_unseen_layouts(classifier, layout):
 
 
 def test_held_out_blocks_are_classified_well(spark, classifier):
-    pages = example_pages(spark, 500).collect()[240:]
+    pages = example_pages(spark, 700).collect()[400:]
     is_right = [
         classifier.is_main(block.features) == (block.text in page.main_blocks)
         for page in pages
