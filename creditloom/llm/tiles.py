@@ -20,6 +20,8 @@ from creditloom.llm.components import local_components
 from creditloom.session import materialize
 
 _SALTS = 64
+# Meeting the pivot copies no member, so its slices can be this much smaller, which saves comparisons within them.
+_FINER = 8
 _PIVOT, _BOTH, _LEFT, _RIGHT = range(4)
 
 
@@ -95,7 +97,8 @@ def spanning_links(members: DataFrame, payloads: DataFrame, linker: Linker, slic
         schema = "group long, id long, load long, other long, settled boolean"
         return materialize(map_tiles(tiled, payloads, link, schema))
 
-    sliced = with_columns(members, slices=f"ceil(group_load / {slice_load})")
+    slices = f"if(group_load > {slice_load}, ceil({_FINER} * group_load / {slice_load}), 1)"
+    sliced = with_columns(members, slices=slices)
     pivots = sliced.where("slices > 1").groupBy("group", "slices").agg(*named(id="max_by(id, (centrality, ~id))"))
     placed = sliced.selectExpr("group", "id", "load", "pmod(xxhash64(id, group), slices) AS slice", f"{_BOTH} AS side")
     placed = placed.union(pivots.selectExpr("group", "id", "0L", "explode(sequence(0L, slices - 1))", f"{_PIVOT}"))
