@@ -392,5 +392,6 @@ def test_segments_overlap_and_leave_out_nulls(run):
         run("segment_profiles", applications=applications).where("dimension <> 'loan_grade'"),
         "segment loans default_rate avg_income avg_risk_score",
         *[(name, 1, 1.0, 200_000.0, 140.0) for name in ("Riesgo Extremo", "Nuevo", "high_value", "high_risk")],
-        *[("Bajo Riesgo", 2, 0.0, 150_000.0, 35.0), ("Junior", 1, 0.0, 150_000.0, 50.0)],
+        *[(name, 1, 0.0, 150_000.0, 80.0) for name in ("Alto Riesgo", "Junior")],
+        ("Bajo Riesgo", 1, 0.0, None, 20.0),
     )
