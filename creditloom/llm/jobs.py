@@ -148,10 +148,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document goes in training sequences of 4,096 tokens."""
-    return sequence_layout(read_table(spark, data_dir, "documents"))
+    return pack_pieces(document_pieces(read_table(spark, data_dir, "documents")).drop("token_ids"))
 
 
-def sequence_layout(docs: DataFrame) -> DataFrame:
-    """The packed pieces of some documents, with a checksum in place of each piece's ids."""
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """Documents as pieces that fit into a sequence, each with a checksum of its ids and then the ids themselves."""
     pieces = cut_pieces(with_token_ids(docs.select("doc_id", "text"), tokenizer_file(), PACKED_END_ID))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+    return pieces.selectExpr("* EXCEPT (token_ids)", "crc32(token_ids) AS ids_crc32", "token_ids")

@@ -43,27 +43,27 @@ def pack_pieces(
     by not packing all pieces together, and the result does not depend on the cluster.
 
     Null keys and repeated rows are packed like any others, and a key that would overfill its pool is spread over
-    all pools. Among pieces of equal length the keys decide. An empty table stays empty. Other columns are carried
-    through the one shuffle, so leave out ``token_ids`` when only the layout is wanted.
+    all pools. Among pieces of equal length the keys decide. An empty table stays empty. Only keys and lengths are
+    packed; other columns are shuffled once to meet their places, so drop ``token_ids`` if the layout is enough.
     """
     row, key, copies, pool = (private_name() for _ in range(4))
     pieces = pieces.drop("sequence_id", "offset")
-    names, order = pieces.columns, [quote(name) for name in keys]
+    order = [quote(name) for name in keys]
     hashed = F.xxhash64(*order, "length")
     stored = materialize(pieces.withColumns({key: hashed, row: F.monotonically_increasing_id()}))
     pools = max(1, math.ceil(stored.count() / pool_size))
     hot = materialize(stored.groupBy(key).agg(F.count("*").alias(copies)).where(F.col(copies) > pool_size / 4))
     spread = f"pmod(if({copies} IS NULL, {key}, xxhash64({row})), {pools})"
-    pooled = with_columns(lookup(stored, hot, [key]), **{pool: spread}).select(*map(quote, names), pool, row)
+    pooled = with_columns(lookup(stored, hot, [key]), **{pool: spread}).select(*order, "length", pool, row)
 
     def pack(batch: pa.RecordBatch, bounds: Sequence[int]) -> Columns:
         lengths = batch["length"].fill_null(0).to_pylist()
         places = np.concatenate([_places(lengths[start:stop], capacity) for start, stop in pairwise(bounds)])
-        return [*batch.columns[: len(names)], places[:, 0] * pools + batch[pool].to_numpy(), places[:, 1]]
+        return batch[row], places[:, 0] * pools + batch[pool].to_numpy(), places[:, 1]
 
-    schema = with_columns(pieces, sequence_id="0L", offset="0L").schema
     tasks = min(pools, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return map_groups(pooled, pool, [*order, row], pack, schema, tasks)
+    placed = map_groups(pooled, pool, [*order, row], pack, f"{row} long, sequence_id long, offset long", tasks)
+    return stored.join(placed.hint("shuffle_hash"), row).drop(row, key)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
