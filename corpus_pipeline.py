@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.batches import private_name
 from creditloom.llm.decontamination import drop_contaminated
-from creditloom.llm.jobs import sequence_layout, toxicity_model
+from creditloom.llm.jobs import document_pieces, toxicity_model
 from creditloom.llm.near_duplicates import drop_near_duplicates
+from creditloom.llm.packing import pack_pieces
 from creditloom.llm.secret_scan import redact_secrets
 from creditloom.llm.toxicity import drop_toxic
 from creditloom.session import materialize, passing_folder
@@ -44,8 +45,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, null texts and repeated rows included, in a sequence of 4,096 tokens."""
-    return sequence_layout(docs)
+    """Place every piece of every row, null texts and repeated rows included, in a sequence of 4,096 tokens.
+
+    Each piece keeps its ``token_ids``, from which ``packing.assemble_sequences`` makes one row per sequence.
+    """
+    return pack_pieces(document_pieces(docs))
 
 
 STAGES = [
