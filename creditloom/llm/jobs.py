@@ -1,7 +1,6 @@
 """Each operator applied to its whole input table, with compact results that are easy to store and compare."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from creditloom.llm.decontamination import find_contamination
 from creditloom.llm.embedding_duplicates import find_embedding_duplicates
