@@ -131,7 +131,10 @@ class Settings:
     limits: Limits = Limits()
     applications: Cleaning = Cleaning(sparse_share=0.7, outlier_factor=2.0)
     tape: Cleaning = Cleaning(sparse_share=0.5, outlier_factor=1.5)
-    pd: Boosting = Boosting(max_trees=1000, depth=6, learning_rate=0.1, row_share=0.8, column_share=0.8)
+    # Only about one loan in seven defaults, so a leaf needs more rows to show a default rate than a mean loss.
+    pd: Boosting = Boosting(
+        max_trees=1000, depth=6, learning_rate=0.1, row_share=0.8, column_share=0.8, min_leaf_rows=100
+    )
     lgd: Boosting = Boosting(max_trees=1000, depth=6, learning_rate=0.05, row_share=0.8, column_share=0.8)
     ead: Boosting = Boosting(max_trees=800, depth=5, learning_rate=0.08, row_share=0.85, column_share=0.9)
 
