@@ -45,11 +45,13 @@ def with_token_ids(docs: DataFrame, tokenizer: str, end_id: int, text: str = "te
 
     def encode(texts: pa.Array) -> Columns:
         ids, bounds = _encoder(definition.value).encode(texts)
+        # The cache is copied as it grows, and Arrow would keep the room of every earlier copy.
+        pa.default_memory_pool().release_unused()
         bounds_with_ends = bounds + np.arange(len(bounds))
         with_ends = np.insert(ids.astype(f"<u{id_bytes}", copy=False), bounds[1:], end_id)
         return to_binary(with_ends, bounds_with_ends), np.diff(bounds_with_ends)
 
-    return annotate(docs, text, encode, "token_ids binary, n_tokens long", chunk_scale=20)
+    return annotate(docs, text, encode, "token_ids binary, n_tokens long", chunk_scale=6)
 
 
 class CachingEncoder:
