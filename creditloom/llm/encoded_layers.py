@@ -12,22 +12,27 @@ from collections import deque
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote_to_bytes
 
 import numpy as np
 import zstandard
 
 from creditloom.llm.arrays import bounds_of, owners, ranges
 
-_PERCENT = re.compile(rb"(%[0-9A-Fa-f]{2})")
+# Forms write a space as a plus. It is read so only beside an escaped ":" or "=", since base64 has plus signs too.
+_PERCENT = re.compile(rb"(\+{0,4}%3[ADad]\+{0,4}|%[0-9A-Fa-f]{2})")
 # Escapes of programming languages and HTML; then, in UTF-8, invisible characters and the full-width forms of ASCII.
 _UNICODE = re.compile(
-    rb"([\\%]u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\U[0-9A-Fa-f]{8}|\\u\{[0-9A-Fa-f]{1,6}\}|\\[\\\"'/]"
+    rb"([\\%]u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\U[0-9A-Fa-f]{8}|\\u\{[0-9A-Fa-f]{1,6}\}|\\[\\\"'/nr]"
     rb"|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&(?:amp|quot|apos|equals|colon);"
     rb"|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf|\xc2\xad|\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e])"
 )
 # Either alphabet, on one line or wrapped as in mail and PEM files. Shorter runs cannot hold a secret.
 _BASE64 = re.compile(rb"(?:[A-Za-z0-9+/_-]{60,}\r?\n)+[A-Za-z0-9+/_-]+={0,2}|[A-Za-z0-9+/_-]{20,}={0,2}")
 _URL_SAFE = bytes.maketrans(b"-_", b"+/")
+_LINE_ENDS = bytes.maketrans(b"nr", b"\n\r")
+# ASCII in UTF-16 of either byte order, as encoded shell commands and registry exports hold it.
+_UTF16 = re.compile(rb"(?:[\t-~]\x00){15,}[\t-~]")
 
 
 class _ZstdDecompressor:
@@ -55,7 +60,9 @@ _COMPRESSIONS = {
 _NOT_COMPRESSED = (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError)
 
 # Matches every text that has something to unwrap.
-ENCODED = b"|".join([_PERCENT.pattern, _UNICODE.pattern, _BASE64.pattern, *(m for m, _ in _COMPRESSIONS.values())])
+ENCODED = b"|".join(
+    [*(run.pattern for run in (_PERCENT, _UNICODE, _BASE64, _UTF16)), *(magic for magic, _ in _COMPRESSIONS.values())]
+)
 
 
 class Layer(NamedTuple):
@@ -104,9 +111,11 @@ def unwrap(utf8: bytes, budget: int) -> Iterator[tuple[Layer, bool]]:
 
 
 def _decodings(layer: Layer, most_bytes: Callable[[], int]) -> Iterator[Layer]:
-    yield from _unescaped(layer, "url", _PERCENT, lambda escape: bytes([int(escape[1:], 16)]))
+    yield from _unescaped(layer, "url", _PERCENT, lambda escape: unquote_to_bytes(escape.replace(b"+", b" ")))
     yield from _unescaped(layer, "unicode", _UNICODE, _character)
+    yield from _from_utf16(layer)
     yield from _from_base64(layer)
+    yield from _inflated(layer, most_bytes())
     for name, (magic, new_decompressor) in _COMPRESSIONS.items():
         for found in re.finditer(magic, layer.data):
             decompressor = new_decompressor()
@@ -139,11 +148,30 @@ def _character(escape: bytes) -> bytes:
     if escape.startswith(b"&"):
         return html.unescape(escape.decode()).encode()
     if len(escape) == 2:
-        return escape[1:]
+        return escape[1:].translate(_LINE_ENDS)
     code = int(escape[2:].strip(b"{}"), 16)
     return bytes([code]) if escape.startswith(rb"\x") else chr(min(code, 0x10FFFF)).encode(errors="replace")
 
 
+def _from_utf16(layer: Layer) -> Iterator[Layer]:
+    for run in _UTF16.finditer(layer.data) if b"\0" in layer.data else ():
+        places = np.arange(*run.span(), 2)
+        yield layer.decoded("utf16", run[0][::2], places, places)
+
+
+def _inflated(layer: Layer, most_bytes: int) -> Iterator[Layer]:
+    """Deflate without a header, as in sign-on links. Nothing marks it, so it must make up a whole base64 run."""
+    if layer.encodings[-1:] != ("base64",):
+        return
+    inflater = zlib.decompressobj(-zlib.MAX_WBITS)
+    try:
+        data = inflater.decompress(layer.data, most_bytes)
+    except zlib.error:
+        return
+    if (inflater.eof and not inflater.unused_data) or len(data) == most_bytes:
+        yield layer.decoded("deflate", data, np.array([0]), np.array([len(layer.data) - 1]))
+
+
 def _from_base64(layer: Layer) -> Iterator[Layer]:
     """Each run read at all four alignments, since letters in front of it, such as a path, look like part of it."""
     for run in _BASE64.finditer(layer.data):
