@@ -1,7 +1,7 @@
 """The folder that a job writes its tables, rejected rows and reports to."""
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -54,6 +54,14 @@ class OutputFolder:
         """A stored table, or no rows if nothing has been written to it yet."""
         return self.read(name, schema) if files.exists(self.spark, self.path(name)) else empty_table(self.spark, schema)
 
+    def read_partitions(self, name: str, schema: StructType, partition_by: str, values: Iterable[object]) -> DataFrame:
+        """Some partitions of a table, without listing the files of the others. Missing ones are empty."""
+        root = self.path(name)
+        folders = sorted({f"{partition_by}={value}" for value in values} & set(files.names_in(self.spark, root)))
+        if not folders:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*(f"{root}/{one}" for one in folders))
+
     def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Replace a whole table."""
         writer = partitioned_writer(df, partition_by) if partition_by else df.write

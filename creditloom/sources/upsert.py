@@ -52,14 +52,10 @@ class KeyedTable:
 
     def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """The whole table or some partitions, with every column that any delivery had. Missing ones are empty."""
-        spark, root, schema = self.output.spark, self.output.path(self.name), self._stored_schema() or self.schema
-        stored = self._stored_folders()
-        if partitions is not None:
-            stored &= set(map(self._folder_of, partitions))
-        if not stored:
-            return empty_table(spark, schema)
-        paths = [root] if partitions is None else [f"{root}/{folder}" for folder in sorted(stored)]
-        return spark.read.schema(schema).option("basePath", root).parquet(*paths)
+        schema = self._stored_schema() or self.schema
+        if partitions is None and self._stored_folders():
+            return self.output.spark.read.schema(schema).parquet(self.output.path(self.name))
+        return self.output.read_partitions(self.name, schema, self.partition_by, partitions or ())
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` belong to."""

@@ -5,7 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.functions.bands import UNKNOWN
 from creditloom.functions.numeric import total
-from creditloom.functions.sql import named, one_of
+from creditloom.functions.sql import named
+from creditloom.operators.joins import lookup
 from creditloom.plans.warehouse.facts import PAYMENT_PERIOD, payment_fact
 from creditloom.settings import DEFAULTS, Settings
 from creditloom.sources.output import OutputFolder
@@ -41,17 +42,25 @@ def start_daily_collections(arrivals: Arrivals, output: OutputFolder) -> Streami
     """Append each micro-batch's unseen payments to the payment fact, and total their days again.
 
     A copy has its original's date, so only those days are searched. The totals are recomputed rather than
-    incremented, so a replayed micro-batch cannot count twice.
+    incremented, so a replayed micro-batch cannot count twice. Invalid date keys share one period, so however many
+    there are, they add neither folders nor terms to the plan.
     """
     totals = totals_table(output)
 
     def take_in(delivered: DataFrame, _: int) -> None:
-        days = dict(delivered.selectExpr("id_fecha_pago", PAYMENT_PERIOD).distinct().collect())
-        of_these_days = f"{one_of('periodo', sorted(set(days.values())))} AND {one_of('id_fecha_pago', sorted(days))}"
-        payments = payment_fact(delivered)
-        seen = output.read_or_empty("fact_pagos", payments.schema).where(of_these_days)
-        output.append("fact_pagos", payments.join(seen, "id_pago", "left_anti"), "periodo")
-        totals.merge(daily_totals(output.read("fact_pagos", payments.schema).where(of_these_days)))
+        by_period = delivered.groupBy(*named(periodo=PAYMENT_PERIOD))
+        if not (spans := by_period.agg(*named(first="min(id_fecha_pago)", last="max(id_fecha_pago)")).collect()):
+            return
+        periods, firsts, lasts = zip(*spans)
+        payments, days = payment_fact(delivered), delivered.select("id_fecha_pago").distinct()
+
+        def stored_on_these_days() -> DataFrame:
+            stored = output.read_partitions("fact_pagos", payments.schema, "periodo", periods)
+            nearby = stored.where(stored.id_fecha_pago.between(min(firsts), max(lasts)))
+            return lookup(nearby, days, ["id_fecha_pago"], "inner")
+
+        output.append("fact_pagos", payments.join(stored_on_these_days(), "id_pago", "left_anti"), "periodo")
+        totals.merge(daily_totals(stored_on_these_days()))
 
     return follow(arrivals, FACT_PAGOS, output, TOTALS_TABLE, take_in)
 
