@@ -1,4 +1,8 @@
-"""The month-end ratios and alerts, kept current as loan rows and their corrections arrive."""
+"""The month-end ratios and alerts, kept current as loan rows and their corrections arrive.
+
+The ratios are made of exact sums. A correction takes the loan's earlier row out of those sums and puts its own in,
+so the other loans of that month-end are neither rewritten nor added up again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -6,8 +10,10 @@ from pyspark.sql.types import StructType
 
 from creditloom.functions import measures as m
 from creditloom.functions.dates import key_year
-from creditloom.functions.numeric import percent
-from creditloom.functions.sql import literal, named, with_columns
+from creditloom.functions.numeric import percent, total
+from creditloom.functions.sql import named, struct_of, with_columns
+from creditloom.operators.dedupe import winner
+from creditloom.operators.joins import lookup
 from creditloom.plans.warehouse.facts import LOAN_KEY
 from creditloom.plans.warehouse.views import active_book, alerts
 from creditloom.settings import DEFAULTS, Limits, Settings
@@ -18,50 +24,60 @@ from creditloom.sources.upsert import KeyedTable
 from creditloom.streaming.arrivals import Arrivals, follow
 
 DASHBOARD_TABLE = "live_dashboard"
+POSITIONS_LOG = "month_end_log"
 
 _POSITIONS = StructType([FACT_PRESTAMOS[name] for name in (*LOAN_KEY, *m.LATEST_CORRECTION, *m.TOTALLED_COLUMNS)])
+_SUMS = m.Totals("total_prestamos", "defaults", "saldo_pendiente", "at_risk", "expected_loss", "provisions")
+_SUM_TYPES = dict.fromkeys(_SUMS, "decimal(24, 2)") | {_SUMS.rows: "bigint", _SUMS.defaults: "bigint"}
 
 
-def live_ratios(positions: DataFrame, limits: Limits) -> DataFrame:
-    """Per cut date of corrected loan rows: the active book's size, its unrounded ratios and their alerts."""
-    book = with_columns(active_book(positions), provision_constituida="coalesce(provision_constituida, 0)")
-    return book.groupBy("id_fecha").agg(
-        *named(
-            total_prestamos=m.ROWS,
-            saldo_pendiente=m.BALANCE,
-            tasa_default=m.DEFAULT_PCT_UNROUNDED,
-            par_30=percent(m.balance_at_risk(30), m.BALANCE),
-            cobertura_provision=percent(m.PROVISIONS, m.EXPECTED_LOSS),
-            **alerts(limits),
-        )
-    )
+def changes_in_sums(earlier: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per cut date, the active book's sums over the delivered loans: before (``sign`` -1) and after (1) the delivery.
+
+    Either table may hold several rows for a loan and date. The latest correction counts, on a tie the earlier row.
+    """
+    key, latest = struct_of(LOAN_KEY), winner(m.TOTALLED_COLUMNS, (*m.LATEST_CORRECTION, "is_earlier"))
+    new = with_columns(delivered.select(*_POSITIONS.names), loan=key, is_earlier="false")
+    old = with_columns(earlier.select(*_POSITIONS.names), loan=key, is_earlier="true")
+    versions = new.unionByName(lookup(old, new.select("loan").distinct(), ["loan"], "inner"))
+    loans = versions.groupBy(*LOAN_KEY).agg(*named(before=f"{latest} FILTER (WHERE is_earlier)", after=latest))
+    signed = loans.selectExpr("id_fecha", "stack(2, -1, before, 1, after) AS (sign, position)")
+    book = active_book(signed.select("id_fecha", "sign", "position.*"))
+    return book.groupBy("id_fecha", "sign").agg(*named(**dict(zip(_SUMS, m.Totals()))))
 
 
 def dashboard_table(output: OutputFolder) -> KeyedTable:
-    """The stored dashboard: for each date, the row of the last micro-batch that touched it."""
-    nothing = empty_table(output.spark, _POSITIONS)
-    layout = _refreshed_rows(nothing, [0], 0, DEFAULTS.limits).schema
+    """The stored dashboard: for each date, the sums, ratios and alerts after the last micro-batch that touched it."""
+    nothing = output.spark.range(0).selectExpr("0 AS id_fecha", "1 AS sign", *(f"0 AS {name}" for name in _SUMS))
+    layout = _dashboard_rows(nothing, 0, DEFAULTS.limits).schema
     return KeyedTable(output, DASHBOARD_TABLE, layout, ("anio", "id_fecha"), "anio", ("batch",))
 
 
 def read_dashboard(output: OutputFolder) -> DataFrame:
     """The current ratios and alerts of the month-ends that have loans on the book."""
-    return dashboard_table(output).read().where("total_prestamos > 0").drop("anio", "batch")
+    internal = "anio", "batch", _SUMS.defaults, _SUMS.at_risk, _SUMS.expected_loss, _SUMS.provisions
+    return dashboard_table(output).read().where("total_prestamos > 0").drop(*internal)
 
 
 def start_dashboard_alerts(arrivals: Arrivals, output: OutputFolder, settings: Settings = DEFAULTS) -> StreamingQuery:
-    """Upsert each micro-batch's month-end rows, and recompute the dashboard rows of those dates.
+    """Append each micro-batch's month-end rows to a log, and move the dashboard rows of those dates by the change.
 
-    Rows of every state are kept, because a correction can take a loan off the book or bring it back.
+    Rows of every state are logged, because a correction can take a loan off the book or bring it back. A replayed
+    micro-batch counts once: it ignores what it had logged, and cannot replace a dashboard row of its own number.
     """
-    positions = KeyedTable(output, "month_end_positions", _POSITIONS, LOAN_KEY, "id_fecha", m.LATEST_CORRECTION)
     dashboard = dashboard_table(output)
 
     def refresh(rows: DataFrame, number: int) -> None:
-        month_ends = rows.where(settings.calendar.is_month_end("id_fecha"))
-        if dates := positions.partitions_of(month_ends):
-            positions.merge(month_ends)
-            dashboard.merge(_refreshed_rows(positions.read(dates), dates, number, settings.limits))
+        month_ends = with_columns(rows.where(settings.calendar.is_month_end("id_fecha")), batch=f"{number}L")
+        if not (dates := [row.id_fecha for row in month_ends.select("id_fecha").distinct().collect()]):
+            return
+        logged = output.read_partitions(POSITIONS_LOG, month_ends.schema, "id_fecha", dates)
+        # At most two rows for each month of the calendar, which the merge reads several times.
+        changes = output.spark.createDataFrame(changes_in_sums(logged.where(f"batch < {number}"), month_ends).toArrow())
+        output.append(POSITIONS_LOG, month_ends, "id_fecha")
+        dashboard.recover()
+        so_far = dashboard.read().join(changes, "id_fecha", "left_semi").selectExpr("id_fecha", "1 AS sign", *_SUMS)
+        dashboard.merge(_dashboard_rows(changes.unionByName(so_far), number, settings.limits))
 
     return follow(arrivals, _POSITIONS, output, DASHBOARD_TABLE, refresh)
 
@@ -75,8 +91,15 @@ def stream_dashboard_alerts(
     return for_reporting(read_dashboard(output))
 
 
-def _refreshed_rows(positions: DataFrame, dates: list[int], batch: int, limits: Limits) -> DataFrame:
-    """A row for each of ``dates``. A date whose book has emptied gets a row of nulls, to replace its old one."""
-    touched = positions.sparkSession.sql(f"SELECT explode({literal(dates)}) AS id_fecha")
-    rows = touched.join(live_ratios(positions, limits), "id_fecha", "left")
-    return with_columns(rows, anio=key_year("id_fecha"), batch=f"{batch}L")
+def _dashboard_rows(signed_sums: DataFrame, batch: int, limits: Limits) -> DataFrame:
+    """Per cut date: the net sums, their unrounded ratios and their alerts."""
+    net = {name: f"CAST({total(f'sign * {name}')} AS {kind})" for name, kind in _SUM_TYPES.items()}
+    return with_columns(
+        signed_sums.groupBy("id_fecha").agg(*named(**net)),
+        tasa_default=percent(_SUMS.defaults, _SUMS.rows),
+        par_30=percent(_SUMS.at_risk, _SUMS.balance),
+        cobertura_provision=percent(_SUMS.provisions, _SUMS.expected_loss),
+        **alerts(limits, _SUMS),
+        anio=key_year("id_fecha"),
+        batch=f"{batch}L",
+    )

@@ -88,6 +88,28 @@ def test_a_running_stream_drops_a_date_whose_loans_are_all_corrected_away(spark,
     assert november[0] == 20251130 and rows(dashboard.read_dashboard(output)) == [december]
 
 
+def test_corrections_move_the_sums_without_rewriting_a_stored_row(spark, tiny_dir, tmp_path, either_size):
+    inbox, log = tmp_path / "in", tmp_path / dashboard.POSITIONS_LOG
+    deliver(tiny_dir, "fact_prestamos", inbox, "first", "id_fecha = 20251231")
+    dashboard.stream_dashboard_alerts(spark, str(inbox), str(tmp_path))
+    written = data_files(log)
+    # Three loans are corrected, and for each an outdated row arrives too.
+    late = """
+        SELECT * EXCLUDE (day, amount) REPLACE (
+            day AS fecha_proceso, 'DEFAULT' AS estado_prestamo, true AS en_default,
+            cast_to_type(amount, saldo_pendiente) AS saldo_pendiente
+        )
+        FROM (FROM fact_prestamos WHERE id_fecha = 20251231 ORDER BY id_prestamo LIMIT 3),
+            (VALUES (DATE '2027-01-01', 77.01), (DATE '2001-01-01', 99999)) AS versions (day, amount)
+    """
+    write_table(Path(table_path(inbox, "fact_prestamos")), "second", query(tiny_dir, late).to_arrow_table())
+    found = dashboard.stream_dashboard_alerts(spark, str(inbox), str(tmp_path))
+
+    write_table(tmp_path / "all", "fact_prestamos", pq.read_table(table_path(inbox, "fact_prestamos")))
+    assert_matches_sql(Result.of(found), str(tmp_path / "all"), sql_statements()["stream_dashboard_alerts"])
+    assert set(written) < set(data_files(log)) and spark.read.parquet(str(log)).where("batch = 1").count() == 6
+
+
 def test_many_micro_batches_leave_no_scratch_folders(spark, tiny_dir, tmp_path):
     inbox, shared = tmp_path / "in", Path(spark.conf.get("spark.checkpoint.dir"))
     for piece in range(20):
