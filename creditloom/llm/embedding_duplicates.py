@@ -2,18 +2,22 @@
 
 Vectors meet in the leaves of a random-projection forest, where exact cosines link them. The union of all trees'
 links gives the components, and each vector's links are then counted exactly within its component.
+
+Only the upper levels of the trees move vectors between tasks. The task that receives a branch grows many trees
+over it in memory, so a vector is shuffled once per branch that it reaches rather than once per leaf.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from creditloom.functions.sql import holds, named, with_columns
+from creditloom.llm.arrays import run_bounds
 from creditloom.llm.batches import Columns, map_batches
 from creditloom.llm.components import connected_components, local_components
 from creditloom.llm.projection_forest import Forest
@@ -22,6 +26,7 @@ from creditloom.operators.joins import lookup
 from creditloom.session import materialize
 
 VECTORS_PER_SLICE = 512
+PAIRS_AT_ONCE = 2**18
 
 
 def find_embedding_duplicates(embeddings: DataFrame, cosine: float = 0.93, forest: Forest = Forest()) -> DataFrame:
@@ -42,10 +47,13 @@ def find_embedding_duplicates(embeddings: DataFrame, cosine: float = 0.93, fores
     space = "xxhash64(row.label, size(row.embedding))"
     vectors = materialize(lowest.selectExpr("id", "row.embedding AS payload", f"{space} AS space"))
 
-    sized = lookup(vectors, materialize(vectors.groupBy("space").count()), ["space"])
-    leaves = materialize(map_batches(sized, partial(_find_leaves, forest, cosine), "group long, id long"))
-    members = materialize(shared_groups(leaves))
-    components = connected_components(spanning_links(members, vectors, partial(_link, cosine), VECTORS_PER_SLICE))
+    spaces = materialize(vectors.groupBy("space").agg(*named(count="count(*)", dimensions="max(size(payload))")))
+    upper, lower = forest.tiers(spaces.selectExpr("coalesce(max(dimensions), 1)").first()[0])
+    sized = lookup(vectors, spaces, ["space"])
+    branches = materialize(map_batches(sized, partial(_find_leaves, upper, cosine), "group long, id long"))
+    members = materialize(shared_groups(branches))
+    links = spanning_links(members, vectors, partial(_link, lower, cosine), 2 * upper.leaf_size)
+    components = connected_components(links)
 
     rows = embeddings.selectExpr("bigint(vec_id) AS id").join(components, "id", "left")
     return rows.join(_count_links(vectors, components, cosine), "id", "left").selectExpr(
@@ -93,7 +101,7 @@ def _dot(one: str, other: str) -> str:
 
 def _find_leaves(forest: Forest, cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        sizes = zip(batch["count"].to_pylist(), pc.list_value_length(batch["payload"]).to_pylist())
+        sizes = zip(batch["count"].to_pylist(), batch["dimensions"].to_pylist())
         kinds = np.array([(*forest.shape(count, cosine), length) for count, length in sizes])
         for kind in np.unique(kinds, axis=0):
             alike = batch.filter((kinds == kind).all(axis=1))
@@ -101,12 +109,27 @@ def _find_leaves(forest: Forest, cosine: float, batches: Iterator[pa.RecordBatch
                 yield leaves, alike["id"].take(rows)
 
 
-def _link(cosine: float, vectors: pa.Array, tiles: Tiles) -> tuple[np.ndarray, np.ndarray]:
-    roots = np.arange(len(vectors))
-    for left, right, is_close in _compare(cosine, vectors, tiles):
-        (rows, columns), start = is_close.nonzero(), left.start
-        roots[start : right.stop] = start + local_components(right.stop - start, rows, right.start - start + columns)
-    return np.arange(len(vectors)), roots
+def _link(forest: Forest, cosine: float, vectors: pa.Array, tiles: Tiles) -> tuple[np.ndarray, np.ndarray]:
+    roots = [start + _connect(forest, cosine, _unit(vectors[start:stop])) for start, stop in pairwise(tiles.bounds)]
+    return np.arange(len(vectors)), np.concatenate(roots)
+
+
+def _connect(forest: Forest, cosine: float, unit: np.ndarray) -> np.ndarray:
+    """For each of a tile's vectors, the first one that close pairs within the leaves of ``forest`` lead to."""
+    roots = np.arange(len(unit))
+    for rows, leaves in forest.leaves(unit, np.zeros(len(unit), np.int64), *forest.shape(len(unit), cosine)):
+        order = np.lexsort((roots[rows], leaves))
+        for leaf in np.split(rows[order], run_bounds(leaves[order])[1:-1]):
+            step = math.ceil(PAIRS_AT_ONCE / len(leaf))
+            for start in range(0, len(leaf), step):
+                some, others = leaf[start : start + step], leaf[start + 1 :]
+                # No split parts a crowd of near copies, but once connected they need not be compared again.
+                if (roots[some] == roots[some[0]]).all():
+                    others = others[roots[others] != roots[some[0]]]
+                left, right = np.nonzero((unit[some] @ unit[others].T >= cosine) & (roots[some, None] != roots[others]))
+                if len(left):
+                    roots = local_components(len(unit), roots[some[left]], roots[others[right]])[roots]
+    return roots
 
 
 def _compare(cosine: float, vectors: pa.Array, tiles: Tiles) -> Iterator[tuple[slice, slice, np.ndarray]]:

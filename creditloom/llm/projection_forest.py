@@ -7,7 +7,7 @@ two vectors are to stay together then depends on their angle alone, which gives
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, lru_cache
 from statistics import NormalDist
 
@@ -23,13 +23,20 @@ class Forest:
     """Trees deep enough that evenly spread vectors fill leaves of at most ``leaf_size``.
 
     There are so many that a pair right at the threshold shares no leaf with probability ``miss_rate``; closer pairs
-    are missed far more rarely. ``spill`` is in standard deviations of a projection.
+    are missed far more rarely. ``spill`` is in standard deviations of a projection. A branch whose vectors hold
+    about ``branch_values`` numbers is small enough for one task to split further by itself.
     """
 
     leaf_size: int = 256
     spill: float = 0.1
     miss_rate: float = 0.001
     seed: int = 42
+    branch_values: int = 2**20
+
+    def tiers(self, dimensions: int) -> tuple["Forest", "Forest"]:
+        """The trees that end in branches, and those that split a branch into leaves. They share the ``miss_rate``."""
+        lower = replace(self, miss_rate=self.miss_rate / 2)
+        return replace(lower, leaf_size=max(self.leaf_size, self.branch_values // dimensions)), lower
 
     def shape(self, vectors: int, cosine: float) -> tuple[int, int]:
         """The depth and the number of the trees over so many vectors, to find pairs of at least ``cosine``."""

@@ -38,9 +38,19 @@ def test_pairs_right_at_the_threshold_share_a_leaf_and_strangers_rarely_do(popul
     assert np.mean(list(map(len, leaves))) > 1.2 * trees
 
 
-@pytest.mark.parametrize("per_slice", [512, 16])
-def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, per_slice):
+def test_both_tiers_together_find_pairs_right_at_the_threshold(spark):
+    draw, pairs = np.random.default_rng(2), 3000
+    firsts = unit(draw.normal(size=(pairs, 32)))
+    vectors = np.vstack([firsts, at_cosine(firsts, 0.930001, draw)]).tolist()
+    table = frame(spark, SCHEMA, [(id_, vector, 0) for id_, vector in enumerate(vectors)])
+    found = find_embedding_duplicates(table, forest=Forest(leaf_size=32, branch_values=32 * 500)).toPandas()
+    assert (found.component_id % pairs == found.vec_id % pairs).all() and found.n_links.mean() >= 0.997
+
+
+@pytest.mark.parametrize(("per_slice", "per_branch"), [(512, 10_000), (16, 150), (16, 32)])
+def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, per_slice, per_branch):
     monkeypatch.setattr(embedding_duplicates, "VECTORS_PER_SLICE", per_slice)
+    monkeypatch.setattr(embedding_duplicates, "PAIRS_AT_ONCE", per_slice**2)
     draw = np.random.default_rng(1)
     strangers = unit(draw.normal(size=(400, 24)))
     near_threshold = at_cosine(strangers[:150], draw.uniform(0.91, 0.96, (150, 1)), draw)
@@ -51,7 +61,7 @@ def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, per_s
     linked = (vectors @ vectors.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(ids), dtype=bool)
     lowest = components_of(ids, [(ids[a], ids[b]) for a, b in np.argwhere(linked)])
     table = frame(spark, SCHEMA, zip(ids, (vectors * draw.uniform(1, 9, (len(ids), 1))).tolist(), labels.tolist()))
-    assert rows(find_embedding_duplicates(table, forest=Forest(leaf_size=32))) == sorted(
+    assert rows(find_embedding_duplicates(table, forest=Forest(32, branch_values=24 * per_branch))) == sorted(
         (id_, count, lowest[id_], lowest[id_] == id_) for id_, count in zip(ids, linked.sum(axis=1))
     )
 
