@@ -1,4 +1,4 @@
-"""A toxicity classifier: logistic regression over hashed words, word pairs and skip-grams."""
+"""A toxicity classifier: logistic regression over hashed words, their stems, word pairs and skip-grams."""
 
 import numpy as np
 import pyarrow as pa
@@ -17,27 +17,35 @@ from creditloom.session import materialize
 
 THRESHOLD = 0.3
 # One example adds less than 1 to a feature's evidence per epoch, so no weight rests on a single example.
-TRAINING = Ftrl(alpha=2.0, beta=1.0, l1=3.0, l2=0.01, epochs=3, max_examples=50_000)
+TRAINING = Ftrl(alpha=1.0, beta=1.0, l1=4.0, l2=0.01, epochs=4, max_examples=50_000)
 
 _BITS = 22
 _PAIRS = np.uint32(2 ** (_BITS - 1))
 # Bigrams, and skip-grams over one and two words. They far outnumber words, so each counts for less.
 _DISTANCES, _PAIR_VALUE = (1, 2, 3), np.float32(0.25)
+# A word also counts cut to so many bytes. That needs no stemmer per language, and lets rare inflections share a weight.
+_STEM_BYTES = (5, 6, 7, 8)
+# Words that nearly all texts hold would stand in for an intercept of their size, and short texts would seem suspect.
+_INTERCEPT_VALUE = 3
 
 
 def word_features(texts: pa.Array) -> SparseRows:
-    """Which words and pairs of words each text of a chunk holds.
+    """Which words, stems and pairs of words each text of a chunk holds.
 
-    Feature 0 is the intercept. Words and pairs hash into separate halves, so no pair inherits a word's weight.
+    Feature 0 is the intercept. Pairs hash into a half of their own, so no pair inherits a word's weight.
     """
     words = Words.of(pc.utf8_lower(texts))
     hashes, rows = words.hashes(), owners(words.counts).astype(np.uint32) << _BITS
     keys = [np.arange(len(texts), dtype=np.uint32) << _BITS, rows | (hashes >> (65 - _BITS)).astype(np.uint32)]
+    for stemmed, stems in map(words.stems, _STEM_BYTES):
+        keys.append(rows[stemmed] | (stems >> (65 - _BITS)).astype(np.uint32))
     for distance in _DISTANCES:
         pairs = (hashes[:-distance] * (2 * distance + 1) + hashes[distance:]) * GOLDEN >> (65 - _BITS)
         keys.append((rows[distance:] | _PAIRS | pairs.astype(np.uint32))[rows[distance:] == rows[:-distance]])
     found = SparseRows.count(np.concatenate(keys), len(texts), _BITS)
-    return found._replace(values=np.where(found.features < _PAIRS, np.float32(1), _PAIR_VALUE))
+    values = np.where(found.features < _PAIRS, np.float32(1), _PAIR_VALUE)
+    values[found.bounds[:-1]] = _INTERCEPT_VALUE
+    return found._replace(values=values)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, options: Ftrl = TRAINING) -> SparseWeights:

@@ -45,7 +45,7 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, which is read eight bytes at a time."""
-        octets = np.ndarray(len(self.letters) - 7, "<u8", self.letters, strides=1)
+        octets = self._octets()
         hashes = mix(octets[self.starts] & _FIRST_BYTES[np.minimum(self.lengths, 8)])
         long = np.flatnonzero(self.lengths > 8)
         further = (self.lengths[long] - 1) // 8
@@ -53,3 +53,12 @@ class Words(NamedTuple):
         rest = octets[self.starts[word] + skipped] & _FIRST_BYTES[np.minimum(self.lengths[word] - skipped, 8)]
         np.add.at(hashes, word, mix(rest + skipped.astype(np.uint64) * GOLDEN))
         return hashes
+
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words that have at least ``length`` bytes, up to eight, and a hash of so many first bytes of each."""
+        words = np.flatnonzero(self.lengths >= length)
+        return words, mix(~(self._octets()[self.starts[words]] & _FIRST_BYTES[length]))
+
+    def _octets(self) -> np.ndarray:
+        """The eight bytes from each letter on, as one number."""
+        return np.ndarray(len(self.letters) - 7, "<u8", self.letters, strides=1)

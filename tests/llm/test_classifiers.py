@@ -66,6 +66,13 @@ def test_words_pairs_and_skip_grams_are_learned_by_a_sparse_model(comments, toxi
     assert len(toxicity_model.places) < 1000
 
 
+def test_inflections_that_were_never_seen_share_the_weight_of_their_stem(spark):
+    texts = [(n, f"{prose(n, 30)} {'grokel' if n % 4 == 0 else 'grolem'}{n}", int(n % 4 == 0)) for n in range(500)]
+    docs = frame(spark, "doc_id long, text string, toxic int", texts)
+    unseen = docs.where("doc_id >= 400")
+    assert rows(drop_toxic(unseen, train_toxicity(docs, docs.where("doc_id < 400")))) == rows(unseen.where("toxic = 0"))
+
+
 def test_the_model_ignores_layout_unlabelled_texts_and_unusable_labels(spark, comments, toxicity_model):
     docs = comments.selectExpr("doc_id", "if(doc_id < 2400, text, 'grok') AS text", "1 AS label").repartition(5)
     unusable = frame(spark, comments.schema, [(None, "", 1), (2500, "", None), (2501, "", 7), (0, "", 0), (5, "", 0)])
