@@ -134,8 +134,12 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of those that are not encoded."""
-    found = find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of those that are not encoded.
+
+    A span is the whole match, so that of an assignment starts at its name.
+    """
+    rules = [rule._replace(whole_match=True) for rule in RULES]
+    found = find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"), rules=rules)
     listed = "array_join(transform({}, found -> concat_ws(':', found.kind, found.start, found.end)), ',')".format
     return found.selectExpr("doc_id", "secrets", "filter(secrets, s -> size(s.encodings) = 0) AS plain").selectExpr(
         "doc_id",

@@ -22,12 +22,14 @@ BUDGET_BYTES, BUDGET_FACTOR = 32 * 2**20, 16
 class Rule(NamedTuple):
     """A kind of secret: the last group of each match of ``pattern``, if it has at least ``shortest`` characters.
 
-    The pattern must be valid for both Python and RE2, and match ASCII within one line.
+    The pattern must be valid for both Python and RE2, and match ASCII within one line. With ``whole_match`` the span
+    also covers the rest of the match, such as the name in front of an assigned value.
     """
 
     kind: str
     pattern: re.Pattern
     shortest: int
+    whole_match: bool = False
 
 
 RULES = (
@@ -91,7 +93,7 @@ def scan_text(utf8: bytes, rules: Sequence[Rule] = RULES) -> list[Secret]:
         for rank, rule in enumerate(rules):
             for match in rule.pattern.finditer(layer.data):
                 if len(match[rule.pattern.groups]) >= rule.shortest:
-                    start, end = layer.origin(*match.span(rule.pattern.groups))
+                    start, end = layer.origin(*match.span(0 if rule.whole_match else rule.pattern.groups))
                     found.setdefault((start, rank, end), Secret(rule.kind, start, end, layer.encodings))
     return [found[key] for key in sorted(found)]
 

@@ -9,13 +9,14 @@ from functools import partial
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from creditloom.cli import jobs_in, main
 from creditloom.llm import jobs
 from creditloom.llm.tokens import tokenizer_file
-from tests.helpers import assert_same_rows, compute_together
+from tests.helpers import assert_same_rows, compute_together, rows, write_table
 
 COLUMNS = {
     "page_texts": "page_id bigint, url string, text string, n_chars bigint",
@@ -119,6 +120,20 @@ def test_spans_name_secrets_and_are_digested(results, documents):
     assert found.n_assign.sum() > 0
 
 
+def test_an_assignment_is_reported_from_its_name_on_if_its_value_is_long_enough(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = ['é😀 Token = "0123456789abcdef"', "password=too.short.1", "api_key%3Dmade.up.value", None]
+    write_table(tmp_path, "documents", pa.table({"doc_id": range(len(texts)), "text": texts}))
+    plain = "assign:3:28,hex:12:28"
+    digest, of_nothing = (hashlib.sha256(spans.encode()).hexdigest() for spans in (plain, ""))
+    assert rows(jobs.secret_spans(spark, str(tmp_path))) == [
+        (0, 1, 0, 1, digest, plain),
+        (1, 0, 0, 0, of_nothing, ""),
+        (2, 0, 0, 0, of_nothing, "assign:0:23"),
+        (3, 0, 0, 0, of_nothing, ""),
+    ]
+
+
 def test_a_job_runs_from_the_command_line(spark, tiny_dir, output):
     main(["secret_spans", "--input", tiny_dir, "--output", output.root], jobs_in(jobs))
     assert output.read("results/secret_spans").count() == spark.read.parquet(f"{tiny_dir}/documents.parquet").count()
