@@ -5,9 +5,12 @@ Ensembles" (2018): a feature that is left out is averaged over the training rows
 
 A leaf depends on at most ``depth`` features, and on a row only through which of the leaf's conditions the row
 meets. So each leaf's contributions are tabulated once for all 2^depth patterns, and rows only look them up.
+Neighbouring leaves share most of their splits, so their tables are added up and one look-up serves them all.
 """
 
+import math
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +24,14 @@ from creditloom.session import send_with_tasks
 
 send_with_tasks(__name__)
 
+# A table has two to the power of this many patterns, unless a single leaf needs more.
+SPLITS_PER_TABLE = 8
+
+# The question whether the feature at a position is at most a threshold.
+Split = tuple[int, float]
+# Some splits, and what some leaves give each feature for every pattern whose bit j answers split j.
+SharedTable = tuple[list[Split], dict[int, np.ndarray]]
+
 
 class Condition(NamedTuple):
     """The path to a leaf needs ``low < value <= high``, which a ``share`` of the training rows met on the way."""
@@ -37,9 +48,10 @@ class Leaf(NamedTuple):
     conditions: dict[int, Condition]
 
     @property
-    def ranges(self) -> dict[int, tuple[float, float]]:
-        """The bounds of each condition."""
-        return {feature: (low, high) for feature, (low, high, _) in self.conditions.items()}
+    def splits(self) -> set[Split]:
+        """The questions that decide which conditions a row meets."""
+        bounds = ((feature, bound) for feature, (low, high, _) in self.conditions.items() for bound in (low, high))
+        return {(feature, bound) for feature, bound in bounds if math.isfinite(bound)}
 
 
 def read_leaves(nodes: DataFrame, tree_weights: list[float]) -> list[Leaf]:
@@ -81,16 +93,37 @@ def contribution_table(leaf: Leaf) -> np.ndarray:
     return leaf.value * (met - shares) * ((factors.prod(axis=0) / factors) @ (weights / 2))
 
 
-def look_up(tabulated: list[tuple[dict[int, tuple[float, float]], np.ndarray]], rows: np.ndarray) -> np.ndarray:
-    """The contributions of all features to all ``rows``, from each leaf's ranges and ``contribution_table``."""
+def tabulate(leaves: list[Leaf]) -> list[SharedTable]:
+    """One table for each run of consecutive leaves that ``SPLITS_PER_TABLE`` splits decide."""
+    runs: list[tuple[set[Split], list[Leaf]]] = []
+    for leaf in leaves:
+        if not runs or len(runs[-1][0] | leaf.splits) > SPLITS_PER_TABLE:
+            runs.append((set(), []))
+        splits, members = runs[-1]
+        splits.update(leaf.splits)
+        members.append(leaf)
+    return [_shared_table(sorted(splits), members) for splits, members in runs]
+
+
+def look_up(tables: list[SharedTable], rows: np.ndarray) -> np.ndarray:
+    """The contributions of all features to all ``rows``."""
     values = np.ascontiguousarray(rows.T)
     result = np.zeros_like(values)
-    for ranges, table in tabulated:
-        pattern = np.zeros(len(rows), np.intp)
-        for feature, (low, high) in reversed(ranges.items()):
-            pattern += pattern + ((values[feature] > low) & (values[feature] <= high))
-        for feature, by_pattern in zip(ranges, table):
-            result[feature] += by_pattern[pattern]
+
+    # All trees choose from the same few thresholds of each feature.
+    @cache
+    def at_most(feature: int, threshold: float) -> np.ndarray:
+        return (values[feature] <= threshold).view(np.uint8)
+
+    for splits, by_feature in tables:
+        bits = np.zeros(len(rows), np.min_scalar_type(2 ** len(splits) - 1))
+        for split in reversed(splits):
+            bits += bits
+            bits += at_most(*split)
+        pattern = bits.astype(np.intp)
+        for feature, by_pattern in by_feature.items():
+            # No pattern is out of range; wrapping only spares NumPy the slower check for that.
+            result[feature] += by_pattern.take(pattern, mode="wrap")
     return result.T
 
 
@@ -102,7 +135,7 @@ def explain(model: RiskModel, model_path: str, df: DataFrame) -> DataFrame:
     spark, width = df.sparkSession, len(model.preparation.features)
     weights = [model.calibration.slope * weight for weight in model.trees.treeWeights]
     leaves = read_leaves(spark.read.parquet(f"{model_path}/trees/data"), weights)
-    tabulated = spark.sparkContext.broadcast([(leaf.ranges, contribution_table(leaf)) for leaf in leaves])
+    tabulated = spark.sparkContext.broadcast(tabulate(leaves))
 
     @F.arrow_udf("array<double>")
     def contributions(features: pa.Array) -> pa.Array:
@@ -112,3 +145,16 @@ def explain(model: RiskModel, model_path: str, df: DataFrame) -> DataFrame:
     base_value = literal(model.calibration.intercept + expected_value(leaves))
     scored = with_columns(model.score_features(model.with_features(df)), base_value=base_value)
     return scored.withColumn("contributions", contributions("features")).drop("features")
+
+
+def _shared_table(splits: list[Split], leaves: list[Leaf]) -> SharedTable:
+    patterns = np.arange(2 ** len(splits))
+    at_most = {split: (patterns >> bit) & 1 for bit, split in enumerate(splits)}
+    by_feature = {}
+    for leaf in leaves:
+        met = np.zeros_like(patterns)
+        for bit, (feature, (low, high, _)) in enumerate(leaf.conditions.items()):
+            met += (at_most.get((feature, high), 1) > at_most.get((feature, low), 0)) << bit
+        for feature, by_met in zip(leaf.conditions, contribution_table(leaf)):
+            by_feature[feature] = by_feature.get(feature, 0) + by_met[met]
+    return splits, by_feature
