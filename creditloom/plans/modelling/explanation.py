@@ -44,20 +44,7 @@ def pd_explain_loans(
     stored = output.store(
         "pd_contributions", explain(model, path, tape).selectExpr("row_id", "pd_score", "base_value", *columns)
     )
-
-    by_name = sorted(features)
-    loans = with_columns(stored, parts=f"array({', '.join(by_name)})")
-    loans = with_columns(loans, largest="greatest(array_max(parts), -array_min(parts))")
-    first = "least(nullif(array_position(parts, largest), 0), nullif(array_position(parts, -largest), 0))"
-    return with_columns(loans, position=f"int({first}) - 1").selectExpr(
-        "row_id",
-        "pd_score",
-        f"ln({ratio('pd_score', '1 - pd_score')}) AS log_odds",
-        "base_value",
-        f"{' + '.join(by_name)} AS contribution_sum",
-        f"{at_position(by_name)} AS top_feature",
-        "parts[position] AS top_contribution",
-    )
+    return _main_reasons(stored, features)
 
 
 def pd_explain_by_grade(
@@ -80,6 +67,30 @@ def pd_explain_by_grade(
     return ranked.where(f"ranking <= {REPORTED_CONTRIBUTIONS}")
 
 
+def _main_reasons(contributions: DataFrame, features: list[str]) -> DataFrame:
+    """Each loan's sum of contributions and the largest of them by size, on ties the first by name.
+
+    ``transform`` and ``aggregate`` keep Spark from fusing the searches with the wide scan, into one long method
+    that runs far slower.
+    """
+    by_name = sorted(features)
+    loans = with_columns(contributions, parts=f"array({', '.join(by_name)})")
+    loans = with_columns(
+        loans,
+        sizes="transform(parts, part -> abs(part))",
+        contribution_sum="aggregate(parts, 0D, (so_far, part) -> so_far + part)",
+    )
+    return with_columns(loans, position="int(array_position(sizes, array_max(sizes))) - 1").selectExpr(
+        "row_id",
+        "pd_score",
+        f"ln({ratio('pd_score', '1 - pd_score')}) AS log_odds",
+        "base_value",
+        "contribution_sum",
+        f"{at_position(by_name)} AS top_feature",
+        "parts[position] AS top_contribution",
+    )
+
+
 def _default_model(output: OutputFolder, tape: DataFrame, settings: Settings) -> tuple[RiskModel, str]:
     """The default model in use and where it is saved. A folder without one first gets the standard model."""
     registry = ModelRegistry(output, PD)
