@@ -1,14 +1,17 @@
 """Choosing among rows that share a key.
 
-Both operations are aggregates. Each task reduces a key to one row before the shuffle, so a key that holds
+All operations are aggregates. Each task reduces a key to one row before the shuffle, so a key that holds
 a third of the table costs no more than any other.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from creditloom.functions.sql import named, quote, struct_of
+from creditloom.functions.sql import named, quote, struct_of, with_columns
+from creditloom.operators import joins
+from creditloom.session import input_bytes, materialize
 
 
 def smallest(integer_column: str) -> str:
@@ -28,6 +31,24 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], precedence: Sequence[str]
     return chosen.selectExpr(*(quote(name) if name in keys else f"_row.{quote(name)}" for name in df.columns))
 
 
+def latest_per_repeated_key(df: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """The rows of ``latest_per_key``, for a wide table that is cheaper to read again than to sort and shuffle.
+
+    A first scan of the keys finds the hashes that repeat. Only their rows are compared, by the keys themselves,
+    and the others pass as they are. A small table, or one with too many repeats to broadcast, is compared whole.
+    """
+    if input_bytes(df) <= joins.SMALL_INPUT_BYTES:
+        return latest_per_key(df, keys, precedence)
+    hashed = with_columns(df, _key_hash=f"xxhash64({', '.join(map(quote, keys))})")
+    repeated = materialize(hashed.groupBy("_key_hash").count().where("count > 1").drop("count"))
+    if repeated.count() > joins.BROADCAST_ROWS:
+        return latest_per_key(df, keys, precedence)
+    single, rivals = (
+        hashed.join(F.broadcast(repeated), "_key_hash", how).drop("_key_hash") for how in ("left_anti", "left_semi")
+    )
+    return single.unionByName(latest_per_key(rivals, keys, precedence))
+
+
 def repeated_rows(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Every occurrence of a key after its first by the unique ``row_id``. Keys may be expressions."""
     groups = named(**{f"_key{position}": key for position, key in enumerate(keys)})

@@ -48,7 +48,9 @@ _RUNNING_TOTALS = {
 
 def loan_fact_table(output: OutputFolder) -> KeyedTable:
     """The stored loan fact: one row per loan and cut date, partitioned by that date."""
-    return KeyedTable(output, "fact_prestamos", FACT_PRESTAMOS, LOAN_KEY, "id_fecha", LATEST_CORRECTION)
+    return KeyedTable(
+        output, "fact_prestamos", FACT_PRESTAMOS, LOAN_KEY, "id_fecha", LATEST_CORRECTION, keys_first=True
+    )
 
 
 def resolve_loans(scored: DataFrame, customers: DataFrame, products: DataFrame, scale: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from creditloom.functions.sql import one_of, quote, record, struct_of, with_columns
-from creditloom.operators.dedupe import latest_per_key
+from creditloom.operators.dedupe import latest_per_key, latest_per_repeated_key
 from creditloom.operators.joins import lookup
 from creditloom.operators.reshape import union_all
+from creditloom.session import in_parallel
 from creditloom.sources import files
 from creditloom.sources.output import OutputFolder
 from creditloom.sources.tables import empty_table
@@ -41,6 +42,9 @@ class KeyedTable:
     Replacing partitions is not atomic, so their new content is first written to a staging folder. If a job stops
     while replacing them, that folder remains and the next change completes the replacement before anything else.
     The table expects one writer at a time.
+
+    With ``keys_first``, a delivery is searched for repeated keys before any whole row is compared. That suits wide
+    deliveries that are read from files, but not those that are costly to compute again.
     """
 
     output: OutputFolder
@@ -49,6 +53,7 @@ class KeyedTable:
     keys: tuple[str, ...]
     partition_by: str
     precedence: tuple[str, ...]
+    keys_first: bool = False
 
     def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """The whole table or some partitions, with every column that any delivery had. Missing ones are empty."""
@@ -64,30 +69,40 @@ class KeyedTable:
     def overwrite(self, delivery: DataFrame) -> DataFrame:
         """Make a delivery the whole table, and return it as stored."""
         self.recover()
-        stored = self.output.store(self.name, latest_per_key(delivery, self.keys, self.precedence), self.partition_by)
+        stored = self.output.store(self.name, self._newest(delivery), self.partition_by)
         self._record_columns(delivery)
         return stored
 
     def merge(self, delivery: DataFrame) -> MergeReport:
         """Upsert a delivery at a cost that follows what it changes.
 
-        Of the partitions that it touches, only keys and precedence are compared. Those that merely gain rows are
-        appended to, those in which a row is replaced are rewritten, and a repeated delivery writes no row at all.
+        New partitions are written directly. Of the stored ones that it touches, only keys and precedence are
+        compared. Those that merely gain rows are appended to, those in which a row is replaced are rewritten, and a
+        repeated delivery writes no row at all.
         """
         self.recover()
-        if not self._stored_folders():
+        spark, folders = self.output.spark, self._stored_folders()
+        if not folders:
             return MergeReport(inserted=self.overwrite(delivery).count(), replaced=0)
 
+        touched = self.partitions_of(delivery)
+        stored = [partition for partition in touched if self._folder_of(partition) in folders]
+        new, is_stored = sorted(set(touched) - set(stored)), one_of(quote(self.partition_by), stored)
         key, rank = struct_of(self.keys), record(**{f"term{n}": term for n, term in enumerate(self.precedence)})
-        ranks = self.read(self.partitions_of(delivery)).selectExpr(f"{key} AS _key", f"{rank} AS _stored")
-        newest = with_columns(latest_per_key(delivery, self.keys, self.precedence), _key=key)
-        better = newest.join(ranks, "_key", "left").where(f"_stored IS NULL OR {rank} > _stored")
-        with files.staging_folder(self.output.spark, self._staging) as folder:
-            winners = _staged(with_columns(better, _stored="_stored IS NOT NULL").drop("_key"), f"{folder}/winners")
+        ranks = self.read(stored).selectExpr(f"{key} AS _key", f"{rank} AS _stored")
+        newest = with_columns(latest_per_key(delivery.where(is_stored), self.keys, self.precedence), _key=key)
+        better = newest.join(ranks, "_key", "left").where(f"_stored IS NULL OR {rank} > _stored").drop("_key")
+        self._record_columns(delivery)
+        with files.staging_folder(spark, self._staging) as folder:
+            # A delivery may derive from this table, so it is read to its end before any stored file is replaced.
+            winners, added = in_parallel(
+                spark,
+                lambda: _staged(with_columns(better, _stored="_stored IS NOT NULL"), f"{folder}/winners"),
+                lambda: self._add_partitions(new, delivery.where(f"NOT {is_stored}")),
+            )
             counts = winners.groupBy(self.partition_by, "_stored").count().collect()
             rewritten = sorted(partition for partition, replaces, _ in counts if replaces)
             rows, is_rewritten = winners.drop("_stored"), one_of(quote(self.partition_by), rewritten)
-            self._record_columns(rows)
             if rewritten:
                 superseded = winners.where("_stored").selectExpr(f"{key} AS _key", "_stored")
                 kept = lookup(with_columns(self.read(rewritten), _key=key), superseded, ["_key"])
@@ -95,7 +110,8 @@ class KeyedTable:
                 self._rewrite(folder, rewritten, union_all([kept, rows.where(is_rewritten)]))
             if {partition for partition, *_ in counts} - set(rewritten):
                 self.output.append(self.name, rows.where(f"NOT {is_rewritten}"), self.partition_by)
-        return MergeReport(*(sum(n for _, replaces, n in counts if replaces == wanted) for wanted in (False, True)))
+        inserted, replaced = (sum(n for _, replaces, n in counts if replaces == wanted) for wanted in (False, True))
+        return MergeReport(added + inserted, replaced)
 
     def replace_where(self, partitions: Sequence[Partition], condition: str, rows: DataFrame) -> None:
         """Within ``partitions``, put ``rows`` in place of the stored rows that meet ``condition``; the others stay."""
@@ -113,6 +129,17 @@ class KeyedTable:
                 self._publish(folder, spark.read.parquet(f"{folder}/rows"))
                 files.write_text(spark, f"{folder}/{_RECOVERED}", "")
 
+    def _newest(self, delivery: DataFrame) -> DataFrame:
+        choose = latest_per_repeated_key if self.keys_first else latest_per_key
+        return choose(delivery, self.keys, self.precedence)
+
+    def _add_partitions(self, partitions: Sequence[Partition], rows: DataFrame) -> int:
+        """Write the rows of partitions that the table lacks, and count them as stored."""
+        if not partitions:
+            return 0
+        self.output.append(self.name, self._newest(rows), self.partition_by)
+        return self.read(partitions).count()
+
     def _rewrite(self, folder: str, partitions: Sequence[Partition], rows: DataFrame) -> None:
         replaced = sorted(map(self._folder_of, partitions))
         files.write_text(self.output.spark, f"{folder}/{_PARTITIONS}", json.dumps(replaced))
