@@ -5,6 +5,7 @@ a third of the table costs no more than any other.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,13 @@ from creditloom.operators import joins
 from creditloom.session import input_bytes, materialize
 
 
+class Latest(NamedTuple):
+    """One row per key, and the rows that were compared. Every row that lost is among those ``rivals``."""
+
+    rows: DataFrame
+    rivals: DataFrame
+
+
 def smallest(integer_column: str) -> str:
     """A precedence term under which the smallest value wins. Unlike negation it cannot overflow."""
     return f"~{quote(integer_column)}"
@@ -31,22 +39,27 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], precedence: Sequence[str]
     return chosen.selectExpr(*(quote(name) if name in keys else f"_row.{quote(name)}" for name in df.columns))
 
 
-def latest_per_repeated_key(df: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+def latest_per_repeated_key(
+    df: DataFrame, keys: Sequence[str], precedence: Sequence[str], store_rivals: bool = False
+) -> Latest:
     """The rows of ``latest_per_key``, for a wide table that is cheaper to read again than to sort and shuffle.
 
     A first scan of the keys finds the hashes that repeat. Only their rows are compared, by the keys themselves,
     and the others pass as they are. A small table, or one with too many repeats to broadcast, is compared whole.
+    With ``store_rivals``, the rows picked out for comparing are kept, so that reading them takes no further scan.
     """
     if input_bytes(df) <= joins.SMALL_INPUT_BYTES:
-        return latest_per_key(df, keys, precedence)
+        return Latest(latest_per_key(df, keys, precedence), df)
     hashed = with_columns(df, _key_hash=f"xxhash64({', '.join(map(quote, keys))})")
     repeated = materialize(hashed.groupBy("_key_hash").count().where("count > 1").drop("count"))
     if repeated.count() > joins.BROADCAST_ROWS:
-        return latest_per_key(df, keys, precedence)
+        return Latest(latest_per_key(df, keys, precedence), df)
     single, rivals = (
         hashed.join(F.broadcast(repeated), "_key_hash", how).drop("_key_hash") for how in ("left_anti", "left_semi")
     )
-    return single.unionByName(latest_per_key(rivals, keys, precedence))
+    if store_rivals:
+        rivals = materialize(rivals)
+    return Latest(single.unionByName(latest_per_key(rivals, keys, precedence)), rivals)
 
 
 def repeated_rows(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import json
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.numeric import total
 from creditloom.functions.sql import literal, named, with_columns
+from creditloom.operators.dedupe import latest_per_repeated_key
 from creditloom.operators.imputation import count_nulls, has_missing
 from creditloom.operators.joins import hot_keys, lookup, with_hot_keys
 from creditloom.operators.reshape import union_all
@@ -38,6 +40,14 @@ CONTROL_AMOUNTS = {"fact_prestamos": "saldo_pendiente", "fact_pagos": "monto_tot
 _HOT_KEYS = "_hot_keys.json"
 
 
+class Load(NamedTuple):
+    """A table as stored, the delivery that it was loaded from if any, and the delivered rows that were set aside."""
+
+    stored: DataFrame
+    delivered: DataFrame | None = None
+    superseded: DataFrame | None = None
+
+
 def is_built(output: OutputFolder) -> bool:
     """Whether a folder holds a complete warehouse."""
     return files.exists(output.spark, output.path(_HOT_KEYS))
@@ -54,7 +64,7 @@ def open_warehouse(spark: SparkSession, warehouse_dir: str, settings: Settings =
 
 def record_hot_keys(output: OutputFolder, loans: DataFrame) -> None:
     """Note the customers, products and bands that hold much of the loan fact, for every later join to split."""
-    shares = in_parallel(output.spark, *(partial(hot_keys, loans, [key]) for key in DIMENSION_KEYS))
+    shares = hot_keys(loans, *([key] for key in DIMENSION_KEYS))
     files.write_text(output.spark, output.path(_HOT_KEYS), json.dumps(dict(zip(DIMENSION_KEYS, shares))))
 
 
@@ -67,42 +77,53 @@ def warehouse_build(
     and the others are quarantined. A delivery without a rating scale or product catalogue gets the standard one.
     """
     loans = read_table(spark, data_dir, "fact_prestamos")
-    return build_warehouse(OutputFolder(spark, output_dir), data_dir, loans, settings)
+    output = OutputFolder(spark, output_dir)
+    loads = build_warehouse(output, data_dir, loans, settings)
+    record_hot_keys(output, loads["fact_prestamos"].stored)
+    _register(output, {name: load.stored for name, load in loads.items()}, settings)
+    return union_all(in_parallel(spark, *(partial(_control_figures, name, load) for name, load in loads.items())))
+
 
+def build_warehouse(output: OutputFolder, data_dir: str, loans: DataFrame, settings: Settings) -> dict[str, Load]:
+    """Load the tables of ``warehouse_build`` from the given loan rows, and the other tables of ``data_dir``.
 
-def build_warehouse(output: OutputFolder, data_dir: str, loans: DataFrame, settings: Settings) -> DataFrame:
-    """Do what ``warehouse_build`` does with the given loan rows, and the other tables of ``data_dir``."""
+    The warehouse can then be opened. Until ``record_hot_keys`` has run, each large join finds them for itself.
+    """
     spark = output.spark
 
-    def load_dimension(name: str) -> tuple[DataFrame, int]:
+    def load_dimension(name: str) -> Load:
         is_delivered = name not in STARTER_TABLES or files.exists(spark, table_path(data_dir, name))
         delivered = read_table(spark, data_dir, name) if is_delivered else STARTER_TABLES[name](spark)
         stored = output.publish(name, conform(delivered, DIMENSIONS[name], COLUMN_DEFAULTS))
-        return stored, _cells_to_default(delivered)
-
-    def load_loans() -> tuple[DataFrame, int]:
-        stored = loan_fact_table(output).overwrite(conform(loans, schemas.FACT_PRESTAMOS, COLUMN_DEFAULTS))
-        lost = materialize(loans.select("id_prestamo").join(stored, "id_prestamo", "left_anti"))
-        superseded = materialize(lookup(loans, lost, ["id_prestamo"], "inner"))
-        output.quarantine("superseded_loans", with_columns(superseded, reason="'superseded'"), settings.batch_id)
-        return stored, _cells_to_default(loans) - _cells_to_default(superseded)
+        return Load(stored, delivered)
 
-    def load_payments() -> tuple[DataFrame, int]:
+    def load_payments() -> Load:
         delivered = read_table(spark, data_dir, "payment_feed")
-        return output.store("fact_pagos", payment_fact(delivered), "periodo"), _cells_to_default(delivered)
+        return Load(output.store("fact_pagos", payment_fact(delivered), "periodo"), delivered)
 
     loads = {
-        "dim_tiempo": lambda: (load_calendar(output, settings.calendar), 0),
+        "dim_tiempo": lambda: Load(load_calendar(output, settings.calendar)),
         **{name: partial(load_dimension, name) for name in DIMENSIONS},
-        "fact_prestamos": load_loans,
+        "fact_prestamos": lambda: _load_loans(output, loans, settings),
         "fact_pagos": load_payments,
-        "fact_provisiones": lambda: (_provisions(output), 0),
+        "fact_provisiones": lambda: Load(_provisions(output)),
     }
     loaded = dict(zip(loads, in_parallel(spark, *loads.values())))
-    tables = {name: stored for name, (stored, _) in loaded.items()}
-    record_hot_keys(output, tables["fact_prestamos"])
-    _register(output, tables, settings)
-    return union_all(_control_figures(name, stored, filled) for name, (stored, filled) in loaded.items())
+    files.write_text(spark, output.path(_HOT_KEYS), json.dumps({}))
+    return loaded
+
+
+def _load_loans(output: OutputFolder, loans: DataFrame, settings: Settings) -> Load:
+    """Rows compete in the warehouse's types, but before any default applies, so the losers keep their nulls."""
+    fact = loan_fact_table(output)
+    types = {field.name: field.dataType for field in loans.schema}
+    types |= {name: fact.schema[name].dataType for name in (*fact.keys, *fact.precedence)}
+    comparable = conform(loans, schemas.layout(**types))
+    newest, rivals = latest_per_repeated_key(comparable, fact.keys, fact.precedence, store_rivals=True)
+    stored = fact.overwrite(conform(newest, schemas.FACT_PRESTAMOS, COLUMN_DEFAULTS), one_per_key=True)
+    lost = materialize(rivals.select("id_prestamo").join(stored, "id_prestamo", "left_anti"))
+    superseded = with_columns(lookup(rivals, lost, ["id_prestamo"], "inner"), reason="'superseded'")
+    return Load(stored, loans, output.store_quarantined("superseded_loans", superseded, settings.batch_id))
 
 
 def _provisions(output: OutputFolder) -> DataFrame:
@@ -112,16 +133,19 @@ def _provisions(output: OutputFolder) -> DataFrame:
     return output.read("fact_provisiones", schemas.FACT_PROVISIONES)
 
 
-def _cells_to_default(delivered: DataFrame) -> int:
+def _cells_to_default(delivered: DataFrame | None) -> int:
     """The null cells that take a default, counting rows with the same leading id column once."""
+    if delivered is None:
+        return 0
     columns = [name for name in delivered.columns if name in COLUMN_DEFAULTS]
     gaps = delivered.where(has_missing(columns)).selectExpr(delivered.columns[0], *columns).distinct()
     return sum(count_nulls(gaps, columns).nulls.values())
 
 
-def _control_figures(name: str, stored: DataFrame, defaults_filled: int) -> DataFrame:
+def _control_figures(name: str, load: Load) -> DataFrame:
     amount = total(CONTROL_AMOUNTS[name]) if name in CONTROL_AMOUNTS else "NULL"
-    return stored.agg(
+    defaults_filled = _cells_to_default(load.delivered) - _cells_to_default(load.superseded)
+    return load.stored.agg(
         *named(
             table_name=literal(name),
             n_rows="count(*)",

@@ -17,6 +17,9 @@ from creditloom.sources.output import OutputFolder
 from creditloom.sources.schemas import COLUMN_DEFAULTS, FACT_PRESTAMOS
 from creditloom.sources.tables import StructureError, conform, read_table
 
+# The gate and each view hold their own broadcasts of the dimensions in memory while they run.
+OUTPUTS_AT_ONCE = 2
+
 _GATE_COLUMNS = ("incomplete_rows", "orphan_rows", "invalid_rows", "passed")
 _DASHBOARD_COLUMNS = (
     *("total_prestamos", "saldo_pendiente_millones"),
@@ -48,6 +51,7 @@ def refresh_warehouse(output: OutputFolder, delivery: DataFrame, settings: Setti
         spark,
         lambda: run_gate(output, stored["fact_prestamos"], [stored[name] for name in DIMENSIONS], settings),
         *(partial(output.publish, f"views/{name}", stored[name]) for name in VIEWS),
+        at_once=OUTPUTS_AT_ONCE,
     )
     return Refreshed(gate, dict(zip(VIEWS, views)))
 

@@ -66,10 +66,10 @@ class KeyedTable:
         """The partitions that ``rows`` belong to."""
         return sorted(value for (value,) in rows.select(self.partition_by).distinct().collect())
 
-    def overwrite(self, delivery: DataFrame) -> DataFrame:
-        """Make a delivery the whole table, and return it as stored."""
+    def overwrite(self, delivery: DataFrame, one_per_key: bool = False) -> DataFrame:
+        """Make a delivery the whole table, and return it as stored. With ``one_per_key`` no row is compared."""
         self.recover()
-        stored = self.output.store(self.name, self._newest(delivery), self.partition_by)
+        stored = self.output.store(self.name, delivery if one_per_key else self._newest(delivery), self.partition_by)
         self._record_columns(delivery)
         return stored
 
@@ -130,8 +130,9 @@ class KeyedTable:
                 files.write_text(spark, f"{folder}/{_RECOVERED}", "")
 
     def _newest(self, delivery: DataFrame) -> DataFrame:
-        choose = latest_per_repeated_key if self.keys_first else latest_per_key
-        return choose(delivery, self.keys, self.precedence)
+        if self.keys_first:
+            return latest_per_repeated_key(delivery, self.keys, self.precedence).rows
+        return latest_per_key(delivery, self.keys, self.precedence)
 
     def _add_partitions(self, partitions: Sequence[Partition], rows: DataFrame) -> int:
         """Write the rows of partitions that the table lacks, and count them as stored."""

@@ -14,7 +14,9 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
@@ -71,6 +73,13 @@ def plan_of(df: DataFrame) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+def counting_reads(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """``df``, and a counter of the rows that all jobs read from it."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+    counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    return df.where(counted()), reads
+
+
 def pretend_large(patch: pytest.MonkeyPatch) -> None:
     """Make small tables take the paths meant for large ones: sliced windows, salted joins, rebalanced writes."""
     patch.setattr(cumulative, "ROWS_PER_SLICE", 20)
