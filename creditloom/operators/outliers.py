daily_etl_to_history: work out each day's results only once

Symptom: Each day learned its fills and score quantiles twice, then deduplicated, shuffled and recounted a snapshot that it had just found free of duplicates.
Evidence: On 306,000 applications it read 23,383,319 rows in 70 scans and 179 stages and shuffled 465 MB, of which 275 MB went into moving finished snapshots to the history.
Fix: Share one set of statistics between the clean table and the snapshot, count rows while writing them, copy a new day straight into its history partition, and tell from two stored days, without a full scan, that the history spans days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1289 -> 1030 s, shuffle 4.73 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 3.18 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 4454 -> 3390 s, shuffle 28.43 -> 11.78 GB, spill 0.00 -> 0.00 GB, read 20.78 -> 18.86 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 1359 -> 1110 s, shuffle 4.74 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 3.18 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -1,6 +1,6 @@
 """Marking rows that hold extreme values. The statistics become constants, so the rows are never shuffled."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,18 +11,25 @@ from creditloom.operators.scaling import learn_scales
 
 # A value that lies on a fence must not cross it through the rounding of the fence's own arithmetic.
 FENCE_TOLERANCE = 1e-9
+QUARTILES = (0.25, 0.75)
 
 
 def flag_iqr_outliers(
-    df: DataFrame, columns: Sequence[str], factor: float = 1.5, skip_zero_iqr: bool = True
+    df: DataFrame,
+    columns: Sequence[str],
+    factor: float = 1.5,
+    skip_zero_iqr: bool = True,
+    quartiles: Mapping[str, Sequence[float]] | None = None,
 ) -> DataFrame:
     """Add ``n_extreme``, ``extreme_columns`` and ``is_outlier`` by fences ``factor`` IQRs beyond the quartiles.
 
     Nulls are never extreme. A column whose quartiles coincide flags nothing if ``skip_zero_iqr``, and
-    otherwise every other value.
+    otherwise every other value. Given the columns' ``quartiles``, the table is not scanned for them.
     """
+    if quartiles is None:
+        quartiles = exact_quantiles(df, columns, QUARTILES)
     tests = {}
-    for name, (lower, upper) in exact_quantiles(df, columns, [0.25, 0.75]).items():
+    for name, (lower, upper) in quartiles.items():
         if lower < upper:
             reach = factor * (upper - lower)
             low, high = lower - reach - FENCE_TOLERANCE, upper + reach + FENCE_TOLERANCE

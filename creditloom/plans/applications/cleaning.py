@@ -1,5 +1,8 @@
 """The cleaning job for applications, and its run summary."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
 
@@ -7,9 +10,10 @@ from creditloom.features.applications import ALL_STAGES, CORE_COLUMNS, RISK_TARG
 from creditloom.features.derivation import derive
 from creditloom.functions.bands import UNKNOWN
 from creditloom.functions.sql import named, with_columns
-from creditloom.operators.imputation import NullCounts, count_nulls, fill_missing, has_missing, learn_fills
-from creditloom.operators.outliers import flag_iqr_outliers
+from creditloom.operators.imputation import Fills, NullCounts, count_nulls, fill_missing, has_missing, learn_fills
+from creditloom.operators.outliers import QUARTILES, flag_iqr_outliers
 from creditloom.operators.profiling import herfindahl
+from creditloom.operators.quantiles import exact_quantiles
 from creditloom.session import in_parallel
 from creditloom.settings import DEFAULTS, Cleaning, Settings
 from creditloom.sources.output import OutputFolder
@@ -37,13 +41,36 @@ _SUMMARISED = {
 _COUNTED = {"home_ownerships": "person_home_ownership", "intents": "loan_intent", "grades": "loan_grade"}
 
 
-def prepare_applications(raw: DataFrame, cleaning: Cleaning = DEFAULTS.applications) -> DataFrame:
+class Statistics(NamedTuple):
+    """The fills of some raw applications, and quantiles of their prepared form by column and share."""
+
+    fills: Fills
+    quantiles: dict[str, dict[float, float]]
+
+    def at(self, *shares: float) -> dict[str, list[float]]:
+        """The given quantiles of each column that has values."""
+        return {name: [found[share] for share in shares] for name, found in self.quantiles.items()}
+
+
+def learn_statistics(
+    raw: DataFrame, cleaning: Cleaning, columns: Sequence[str] = OUTLIER_COLUMNS, shares: Sequence[float] = QUARTILES
+) -> Statistics:
+    """Learn the fills and the quantiles of ``columns`` once, for all steps that work on the same applications."""
+    fills = _core_fills(raw, cleaning)
+    found = exact_quantiles(prepare_applications(raw, cleaning, fills), columns, shares)
+    return Statistics(fills, {name: dict(zip(shares, values)) for name, values in found.items()})
+
+
+def prepare_applications(
+    raw: DataFrame, cleaning: Cleaning = DEFAULTS.applications, fills: Fills | None = None
+) -> DataFrame:
     """Applications with risk targets, filled core columns and every derived feature. No row is dropped.
 
     Targets come from the raw values, so a filled-in status or grade never makes a default or earns points.
+    The ``fills`` are learned from ``raw`` unless they are given.
     """
-    require_columns(raw, CORE_COLUMNS, "applications")
-    fills = learn_fills(raw, CORE_COLUMNS, cleaning.number_fill, cleaning.text_fill, UNKNOWN)
+    if fills is None:
+        fills = _core_fills(raw, cleaning)
     scored = with_columns(derive(raw, RISK_TARGETS), had_missing=has_missing(CORE_COLUMNS))
     return derive(fill_missing(scored, fills), *ALL_STAGES)
 
@@ -60,13 +87,16 @@ def etl_clean_applications(
     return clean.selectExpr("row_id", *CORE_COLUMNS, *RISK_TARGETS, "had_missing", "is_outlier")
 
 
-def clean_applications(output: OutputFolder, raw: DataFrame, settings: Settings) -> DataFrame:
+def clean_applications(
+    output: OutputFolder, raw: DataFrame, settings: Settings, statistics: Statistics | None = None
+) -> DataFrame:
     """The clean table as published. It is computed once; its version and its outliers are copied from there."""
     spark, cleaning = output.spark, settings.applications
-    prepared, counts = in_parallel(
-        spark, lambda: prepare_applications(raw, cleaning), lambda: count_nulls(raw, raw.columns)
+    learned, counts = in_parallel(
+        spark, lambda: statistics or learn_statistics(raw, cleaning), lambda: count_nulls(raw, raw.columns)
     )
-    flagged = flag_iqr_outliers(prepared, OUTLIER_COLUMNS, cleaning.outlier_factor)
+    prepared = prepare_applications(raw, cleaning, learned.fills)
+    flagged = flag_iqr_outliers(prepared, OUTLIER_COLUMNS, cleaning.outlier_factor, quartiles=learned.at(*QUARTILES))
     clean = flagged.drop("n_extreme", *_droppable(counts, cleaning))
     incomplete = with_columns(raw.where(has_missing(CORE_COLUMNS)), reason="'missing_values'")
     published, _ = in_parallel(
@@ -126,5 +156,10 @@ def etl_run_summary(
     return summary
 
 
+def _core_fills(raw: DataFrame, cleaning: Cleaning) -> Fills:
+    require_columns(raw, CORE_COLUMNS, "applications")
+    return learn_fills(raw, CORE_COLUMNS, cleaning.number_fill, cleaning.text_fill, UNKNOWN)
+
+
 def _droppable(counts: NullCounts, cleaning: Cleaning) -> list[str]:
     return [name for name in counts.sparse(cleaning.sparse_share) if name not in CORE_COLUMNS]

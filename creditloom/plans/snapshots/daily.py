@@ -2,15 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.features.applications import RISK_TARGETS
-from creditloom.features.derivation import derive
 from creditloom.functions.numeric import flag
-from creditloom.functions.sql import any_of, literal, named, struct_of, with_columns
+from creditloom.functions.sql import any_of, literal, struct_of, with_columns
 from creditloom.operators.dedupe import latest_per_key, smallest
-from creditloom.operators.quantiles import exact_quantiles
-from creditloom.plans.applications.cleaning import prepare_applications
+from creditloom.plans.applications.cleaning import Statistics, learn_statistics, prepare_applications
 from creditloom.plans.snapshots.checks import DATA_VERSION, POINTS_SCALE, row_failures
-from creditloom.session import in_parallel
 from creditloom.settings import DEFAULTS, Settings
 from creditloom.sources.output import OutputFolder
 from creditloom.sources.schemas import BIGINT, SNAPSHOT, layout
@@ -42,13 +38,13 @@ def with_loan_id(applications: DataFrame) -> DataFrame:
     return with_columns(applications, loan_id=f"coalesce({given}, 'L' || sha2(to_json({content}), 256))")
 
 
-def build_snapshot(applications: DataFrame, source_file: str, settings: Settings = DEFAULTS) -> DataFrame:
+def build_snapshot(
+    applications: DataFrame, source_file: str, settings: Settings = DEFAULTS, statistics: Statistics | None = None
+) -> DataFrame:
     """The checked snapshot of raw applications: one row per loan, with the ``row_id`` that it came from."""
-    prepared, cutoffs = in_parallel(
-        applications.sparkSession,
-        lambda: prepare_applications(with_loan_id(applications), settings.applications),
-        lambda: exact_quantiles(derive(applications, RISK_TARGETS), ["risk_score"], [LOW_SCORE_SHARE]),
-    )
+    learned = statistics or learn_statistics(applications, settings.applications, ["risk_score"], [LOW_SCORE_SHARE])
+    prepared = prepare_applications(with_loan_id(applications), settings.applications, learned.fills)
+    cutoffs = learned.at(LOW_SCORE_SHARE)
     low_scores = [f"risk_score < {literal(cutoff)}" for cutoff in cutoffs.get("risk_score", [])]
     day = literal(settings.business_date)
     prepared = with_columns(prepared, status_final=_STATUS)
@@ -69,12 +65,18 @@ def build_snapshot(applications: DataFrame, source_file: str, settings: Settings
     return with_columns(stamped, qc_error=flag(any_of(failures.values())))
 
 
-def write_snapshot(output: OutputFolder, applications: DataFrame, source_file: str, settings: Settings) -> DataFrame:
+def write_snapshot(
+    output: OutputFolder,
+    applications: DataFrame,
+    source_file: str,
+    settings: Settings,
+    statistics: Statistics | None = None,
+) -> DataFrame:
     """Replace the day's partition with the snapshot of raw applications, report its size, and return it as stored."""
-    snapshot = build_snapshot(applications, source_file, settings)
-    stored = output.store(f"{SNAPSHOT_TABLE}/snapshot_date={settings.business_date}", snapshot.drop("snapshot_date"))
-    counts = stored.agg(*named(rows="count(*)", qc_error_rows="count_if(qc_error = 1)")).first()
-    output.report(f"daily_snapshot_{settings.stamp}", {"snapshot_date": settings.business_date, **counts.asDict()})
+    snapshot = build_snapshot(applications, source_file, settings, statistics).drop("snapshot_date")
+    partition = f"{SNAPSHOT_TABLE}/snapshot_date={settings.business_date}"
+    stored, counts = output.store_counted(partition, snapshot, rows="true", qc_error_rows="qc_error = 1")
+    output.report(f"daily_snapshot_{settings.stamp}", {"snapshot_date": settings.business_date, **counts})
     return with_columns(stored, snapshot_date=literal(settings.business_date))
 
 

@@ -6,8 +6,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.sql import literal, named
-from creditloom.plans.applications.cleaning import clean_applications
-from creditloom.plans.snapshots.daily import write_snapshot
+from creditloom.operators.outliers import QUARTILES
+from creditloom.plans.applications.cleaning import clean_applications, learn_statistics
+from creditloom.plans.snapshots.daily import LOW_SCORE_SHARE, write_snapshot
 from creditloom.plans.snapshots.history import HISTORY_KEY, LIFECYCLE, history_table, read_history
 from creditloom.session import in_parallel
 from creditloom.settings import DEFAULTS, Settings
@@ -24,14 +25,15 @@ def run_day(applications: DataFrame, source_file: str, output: OutputFolder, set
     Each step replaces or merges only that day, so days can be repeated or run in any order. The run fails if the
     day or the history lacks a required column or holds a loan twice on one date.
     """
+    statistics = learn_statistics(applications, settings.applications, shares=(*QUARTILES, LOW_SCORE_SHARE))
     _, snapshot = in_parallel(
         output.spark,
-        lambda: clean_applications(output, applications, settings),
-        lambda: write_snapshot(output, applications, source_file, settings),
+        lambda: clean_applications(output, applications, settings, statistics),
+        lambda: write_snapshot(output, applications, source_file, settings, statistics),
     )
     history = history_table(output)
     day = _checked(snapshot, f"the snapshot of {settings.business_date}")
-    merged = history.merge(snapshot)
+    merged = history.merge(snapshot, checked_partition=settings.business_date if day["rows"] else None)
     report = {"day": day, "merge": merged._asdict(), "history": _checked(history.read(), "the snapshot history")}
     output.report(f"daily_run_{settings.stamp}", report)
 

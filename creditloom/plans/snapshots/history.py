@@ -42,18 +42,16 @@ def merge_delivery(output: OutputFolder, delivery: DataFrame, batch: str) -> Mer
     return report
 
 
-def with_lifecycle_dates(history: DataFrame) -> DataFrame:
+def with_lifecycle_dates(history: DataFrame, spans_days: bool) -> DataFrame:
     """Date each loan's origination, default and closure from all its snapshots.
 
-    A history of a single day shows no change and keeps its own dates, as does a loan without such an event.
+    Unless it ``spans_days``, a history shows no change and keeps its own dates, as does a loan without such an event.
     The dates are a table of their own, one row per loan, so a filter on the result still prunes the stored days.
     """
     firsts = {name: f"min(snapshot_date) FILTER (WHERE {event})" for name, event in LIFECYCLE.items()}
     lives = history.groupBy("loan_id").agg(*named(_first=record(**firsts)))
-    spans_days = history.selectExpr("min(snapshot_date) < max(snapshot_date)").scalar()
-    dated = history.join(lives, "loan_id", "left").withColumn("_spans_days", spans_days)
-    dates = {name: f"coalesce(if(_spans_days, _first.{name}, NULL), {name})" for name in LIFECYCLE}
-    return with_columns(dated, **dates).drop("_first", "_spans_days")
+    dates = {name: f"coalesce(_first.{name}, {name})" for name in LIFECYCLE} if spans_days else {}
+    return with_columns(history.join(lives, "loan_id", "left"), **dates).drop("_first")
 
 
 def read_history(output: OutputFolder) -> DataFrame:
@@ -61,7 +59,8 @@ def read_history(output: OutputFolder) -> DataFrame:
 
     The dates are derived on reading. A late correction then rewrites one day rather than all of a loan's days.
     """
-    return with_lifecycle_dates(history_table(output).read())
+    table = history_table(output)
+    return with_lifecycle_dates(table.read(), table.spans_partitions())
 
 
 def read_day(output: OutputFolder, day: date) -> DataFrame:

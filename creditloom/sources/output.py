@@ -4,10 +4,10 @@ import json
 from collections.abc import Iterable, Iterator, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from creditloom.functions.sql import quote
+from creditloom.functions.sql import named, quote
 from creditloom.session import input_bytes, scratch_folder
 from creditloom.sources import files
 from creditloom.sources.tables import empty_table
@@ -72,6 +72,12 @@ class OutputFolder:
         self.write(name, df, partition_by)
         return self.read(name, df.schema)
 
+    def store_counted(self, name: str, df: DataFrame, /, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
+        """Like ``store``, and count the rows that meet each named condition while they are written."""
+        counts, written = {key: f"count_if({condition})" for key, condition in conditions.items()}, Observation()
+        stored = self.store(name, df.observe(written, *named(**counts)))
+        return stored, written.get
+
     def store_split(self, name: str, df: DataFrame, split_by: str) -> DataFrame:
         """Like ``store``, with one subfolder for each of a column's few values and without a shuffle."""
         self._write_split(name, df, split_by)

@@ -4,6 +4,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -66,6 +67,12 @@ class KeyedTable:
         """The partitions that ``rows`` belong to."""
         return sorted(value for (value,) in rows.select(self.partition_by).distinct().collect())
 
+    def spans_partitions(self) -> bool:
+        """Whether more than one partition holds rows. Only the first rows of each are read, until two have some."""
+        partitions = (folder.partition("=")[2] for folder in sorted(self._stored_folders()))
+        filled = (partition for partition in partitions if not self.read([partition]).isEmpty())
+        return len(list(islice(filled, 2))) == 2
+
     def overwrite(self, delivery: DataFrame, one_per_key: bool = False) -> DataFrame:
         """Make a delivery the whole table, and return it as stored. With ``one_per_key`` no row is compared."""
         self.recover()
@@ -73,15 +80,20 @@ class KeyedTable:
         self._record_columns(delivery)
         return stored
 
-    def merge(self, delivery: DataFrame) -> MergeReport:
+    def merge(self, delivery: DataFrame, checked_partition: Partition | None = None) -> MergeReport:
         """Upsert a delivery at a cost that follows what it changes.
 
         New partitions are written directly. Of the stored ones that it touches, only keys and precedence are
         compared. Those that merely gain rows are appended to, those in which a row is replaced are rewritten, and a
         repeated delivery writes no row at all.
+
+        A caller that has found all rows to be of one partition, with no key twice, may name that
+        ``checked_partition``. If the table lacks it, the rows are copied without being compared or shuffled.
         """
         self.recover()
         spark, folders = self.output.spark, self._stored_folders()
+        if checked_partition is not None and self._folder_of(checked_partition) not in folders:
+            return MergeReport(inserted=self._copy_partition(checked_partition, delivery), replaced=0)
         if not folders:
             return MergeReport(inserted=self.overwrite(delivery).count(), replaced=0)
 
@@ -141,6 +153,13 @@ class KeyedTable:
         self.output.append(self.name, self._newest(rows), self.partition_by)
         return self.read(partitions).count()
 
+    def _copy_partition(self, partition: Partition, rows: DataFrame) -> int:
+        """Write a partition that the table lacks. If this stops halfway, the next merge adds the missing rows."""
+        self._record_columns(rows)
+        folder = f"{self.name}/{self._folder_of(partition)}"
+        _, counts = self.output.store_counted(folder, rows.drop(self.partition_by), rows="true")
+        return counts["rows"]
+
     def _rewrite(self, folder: str, partitions: Sequence[Partition], rows: DataFrame) -> None:
         replaced = sorted(map(self._folder_of, partitions))
         files.write_text(self.output.spark, f"{folder}/{_PARTITIONS}", json.dumps(replaced))
